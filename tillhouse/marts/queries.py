@@ -45,9 +45,10 @@ def daily_sales_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_customer_metrics_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily customer metrics with every order counted once."""
+    """Daily customer metrics with every order that has a customer counted once."""
     shop = Snapshot(spark, data_dir)
-    return daily.daily_customer_metrics(shop.orders, shop.customers, daily.Grain.ORDER).drop(daily.DEFECT)
+    orders = shop.orders.dropna(subset="customer_id")
+    return daily.daily_customer_metrics(orders, shop.customers, daily.Grain.ORDER).drop(daily.DEFECT)
 
 
 def order_item_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import DirtyDataError
 from tillhouse.marts.line_items import line_items_sql, unreadable_carts
 from tillhouse.session import small_frame
+from tillhouse.sources import files
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BI, LINE_ITEM_VIEW, MART_TABLES, RAW, RAW_TABLES, TRANSACTIONS
 
@@ -28,6 +29,14 @@ def set_up(warehouse: Warehouse, reset: bool = False) -> None:
     _define_line_item_view(warehouse)
 
 
+def reopen(warehouse: Warehouse) -> Warehouse:
+    """Register the raw tables and marts that have files, for catalogs that end with their session."""
+    for table in (*RAW_TABLES, *MART_TABLES):
+        if files.exists(warehouse.spark, warehouse[table].location):
+            warehouse.create(table)
+    return warehouse
+
+
 def publish_line_items(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Define the line-item view, and report and return the orders whose carts it cannot fully read.
 
