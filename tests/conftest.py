@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_datasets
+from tests.shop import fill
 from tests.support import write_snapshot
 from tillhouse.session import start_session
 from tillhouse.sources.snapshot import sandbox
@@ -61,3 +62,19 @@ def snapshot(request: pytest.FixtureRequest) -> str:
 def warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     with sandbox(spark) as fresh:
         yield fresh
+
+
+@pytest.fixture
+def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from broadcasting small tables and from merging small partitions into one."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def shop(warehouse: Warehouse) -> Warehouse:
+    return fill(warehouse)

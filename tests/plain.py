@@ -111,3 +111,13 @@ def first_copies(folder: str) -> Rows:
     rows = valid_rows(cleaned(folder, CLICK_EXPORT), CLICK_EXPORT)
     rows.sort(key=lambda row: nulls_last(row[name] for name in order), reverse=True)
     return list({row["event_id"]: row for row in rows}.values())
+
+
+def components(edges: list[tuple]) -> list[set]:
+    """The connected components of an undirected graph."""
+    group_of = {}
+    for one, other in edges:
+        smaller, larger = sorted((group_of.setdefault(node, {node}) for node in (one, other)), key=len)
+        larger |= smaller
+        group_of.update(dict.fromkeys(smaller, larger))
+    return list({id(group): group for group in group_of.values()}.values())

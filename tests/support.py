@@ -1,5 +1,6 @@
 """Helpers for building small tables and for comparing results."""
 
+import csv
 import json
 import math
 from collections.abc import Iterable, Mapping
@@ -76,6 +77,15 @@ def write_snapshot(folder: Path, **datasets: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_export(path: Path, export: Export, rows: Iterable[Mapping]) -> str:
+    """One CSV file as another system would deliver it."""
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, export.columns)
+        writer.writeheader()
+        writer.writerows(rows)
+    return str(path)
+
+
 def read_rows(folder: str, dataset: str) -> Rows:
     return pq.read_table(f"{folder}/{dataset}.parquet").to_pylist()
 
