@@ -4,10 +4,11 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, click, frame, tuples_of, uid
+from tests.support import arrow_table, assert_same_rows, click, frame, tuples_of, uid
 from tillhouse.errors import TillhouseError
 from tillhouse.scratch import shared_folder
 from tillhouse.sources.files import BROKEN_RECORD, read_csv, write_csv
@@ -64,6 +65,16 @@ def test_only_an_earlier_csv_output_is_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_csv_is_not_overwritten_from_itself(spark, tmp_path):
+    path = str(tmp_path / "my out")
+    write_csv(spark.range(3), path)
+
+    with pytest.raises(TillhouseError, match="read from"):
+        write_csv(read_csv(spark, path, ["id"]), path)
+
+    assert read_csv(spark, path, ["id"]).count() == 3
+
+
 @pytest.fixture(params=[by_day("day"), by_month("day")], ids=["by day", "by month"])
 def counts(request, warehouse):
     stored = warehouse.create(Table(BI, "counts", {"day": "date", "n": "int"}, ("day",), request.param))
@@ -109,6 +120,22 @@ def test_a_swap_moves_a_row_and_rewrites_only_its_days(spark, warehouse):
     assert stored.read([JULY_2]).select(F.input_file_name()).first() == untouched
 
 
+def test_an_append_ignores_what_a_killed_job_left_behind(spark, warehouse):
+    stored = warehouse.create(CLICKS)
+    stored.append(frame(spark, CLICKS, [click(1, 1, "2022-07-01")]))
+    retried = [click(2, 1, "2022-07-01"), click(3, 1, "2022-07-02")]
+    # One task's output that was never committed, and one day that never reached the catalog.
+    leftovers = ["_temporary/0/task_202207010000_0001_m_000000/day=2022-07-01", "day=2022-07-02"]
+    for row, leftover in zip(retried, leftovers, strict=True):
+        folder = Path(stored.location.removeprefix("file:"), leftover)
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table([row], CLICKS.ddl), folder / "part-killed.parquet")
+
+    stored.append(frame(spark, CLICKS, retried))
+
+    assert tuples_of(stored.read(), "event_id") == [(uid(1),), (uid(2),), (uid(3),)]
+
+
 def test_a_new_catalog_picks_up_the_stored_files(spark, warehouse, counts):
     later = Warehouse(spark, warehouse.root, prefix=f"{warehouse.prefix}later_")
 

@@ -9,6 +9,12 @@ PAYLOAD = "event_metadata"
 
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
+# What the app sends for most views and cart clicks. Matching it costs a fraction of a JSON parse.
+_PLAIN_PRODUCT_PAYLOAD = r'\A\{"product_id": ([0-9]{1,18})(?:, "(?:quantity|item_price)": [0-9.]++)*+\}\z'
+
+# A key, which is kept whole; a string value, of which the quotes are kept; or a number's first digit.
+_KEY_OR_VALUE = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")|-?([0-9])[0-9.eE+-]*+'
+
 # A value's type by its first character, once every string has been marked with a leading "s".
 _TYPE_BY_INITIAL = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -20,7 +26,9 @@ def product_ids() -> Column:
     a plain column would be pushed below the projection and parse it again.
     """
     parsed = f"array(from_json({PAYLOAD}, 'product_id string'))"
-    return F.array_compact(F.expr(f"transform({parsed}, payload -> {field_sql('payload', 'product_id')})"))
+    in_full = F.expr(f"transform({parsed}, payload -> {field_sql('payload', 'product_id')})")[0]
+    at_a_glance = F.regexp_extract(PAYLOAD, _PLAIN_PRODUCT_PAYLOAD, 1).try_cast("bigint")
+    return F.array_compact(F.array(F.coalesce(at_a_glance, in_full)))
 
 
 def strings(field: str) -> Column:
@@ -30,6 +38,11 @@ def strings(field: str) -> Column:
     return F.transform(texts, lambda each: each.cast("string"))
 
 
+def shape() -> Column:
+    """The payload with its strings emptied and its numbers cut to a digit: same fields, same types."""
+    return F.regexp_replace(PAYLOAD, _KEY_OR_VALUE, "$1$2$3$4")
+
+
 def field_types() -> Column:
     """The top-level fields of an object as ``(field_name, value_type)``; null for any other payload.
 

@@ -14,7 +14,6 @@ from tillhouse.ingest.cleaning import clean_file
 from tillhouse.ingest.journal import batch_name, note_days, quarantine
 from tillhouse.ingest.screening import Screened, screen
 from tillhouse.periods import REPORTING_PERIOD, Period, days_of
-from tillhouse.scratch import new_folder
 from tillhouse.sources.exports import (
     CLICK_EXPORT,
     CUSTOMER_EXPORT,
@@ -22,6 +21,7 @@ from tillhouse.sources.exports import (
     TRANSACTION_EXPORT,
     Export,
 )
+from tillhouse.sources.files import work_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CLICKS, CUSTOMERS, PRODUCTS, TRANSACTIONS, Table
 
@@ -73,11 +73,12 @@ def clean_and_load(
     warehouse: Warehouse, export: Export, path: str, period: Period = REPORTING_PERIOD
 ) -> LoadReport:
     """Clean a delivered click or order CSV, quarantine what cleaning reports, and load the result."""
-    cleaned = new_folder(warehouse.spark, f"cleaned-{export.table.name}")
-    cleaning = clean_file(warehouse.spark, export, path, cleaned, period)
-    if cleaning.counts:
-        quarantine(warehouse, batch_name(export.name, cleaning.issues), export.table, cleaning.issues)
-    return {CLICK_EXPORT: load_clicks, TRANSACTION_EXPORT: load_transactions}[export](warehouse, cleaned)
+    load = {CLICK_EXPORT: load_clicks, TRANSACTION_EXPORT: load_transactions}[export]
+    with work_folder(warehouse.spark, f"cleaned-{export.table.name}") as cleaned:
+        cleaning = clean_file(warehouse.spark, export, path, cleaned, period)
+        if cleaning.counts:
+            quarantine(warehouse, batch_name(export.name, cleaning.issues), export.table, cleaning.issues)
+        return load(warehouse, cleaned)
 
 
 def _append(warehouse: Warehouse, export: Export, path: str, parents: dict[str, DataFrame]) -> LoadReport:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import typed
 from tillhouse.ingest.journal import as_record, batch_name
-from tillhouse.operators.joins import SALT, HotKeys
+from tillhouse.operators.joins import HotKeys, join_skewed
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.scratch import materialize
 from tillhouse.sources.files import BROKEN_RECORD
@@ -78,15 +78,15 @@ def screen(
         judged = judged.join(taken.withColumn("taken", F.lit(True)), key, "left")
         reason = reason.when(F.col("taken"), ALREADY_STORED)
     for column, parent in (parents or {}).items():
-        hot, found = HotKeys.find(valid, column), f"found_{column}"
-        known = hot.replicate(parent.select(column, F.lit(True).alias(found)))
-        judged = hot.spread(judged, key).join(known, [column, SALT], "left")
+        found = f"found_{column}"
+        known = parent.select(column, F.lit(True).alias(found))
+        judged = HotKeys.find(valid, column).join(judged, known, spread_by=key, how="left")
         reason = reason.when(F.col(column).isNotNull() & F.col(found).isNull(), f"unknown_{column}")
     judged = materialize(judged.select(*table.columns, reason.alias("reason")))
 
     record = as_record(list(table.columns)).alias("record")
     in_conflict = F.col("reason") == CONFLICTING_KEY
-    conflicting = valid.join(judged.where(in_conflict).select(key), key, "left_semi")
+    conflicting = join_skewed(valid, judged.where(in_conflict).select(key), key, F.hash(*valid.columns), "left_semi")
     rejected = (
         rows.where(F.col("reason").isNotNull())
         .select("reason", "record")

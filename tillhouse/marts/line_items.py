@@ -111,21 +111,18 @@ def item_facts(orders: DataFrame) -> DataFrame:
             }
         )
     )
-    by_weight = _step(F.col("running") - F.col("weight"), F.col("running"), F.col("whole"))
-    evenly = _step(F.col("item_no") - 1, F.col("item_no"), F.col("items"))
-    return weighed.withColumns(
+    by_weight = _share_of_total(F.col("running"), F.col("whole"))
+    evenly = _share_of_total(F.col("item_no"), F.col("items"))
+    shared = weighed.withColumn("reached", F.when(F.col("whole") > 0, by_weight).otherwise(evenly))
+    return shared.withColumns(
         {
             "sales_date": F.to_date("created_at"),
             "item_amount": F.col("amount").cast(MONEY),
-            "allocated_amount": F.when(F.col("whole") > 0, by_weight).otherwise(evenly),
+            "allocated_amount": F.col("reached") - F.lag("reached", default=0).over(cart),
         }
     ).select(*ITEM_FACTS.columns)
 
 
-def _step(before: Column, through: Column, whole: Column) -> Column:
-    return _share_of_total(through, whole) - _share_of_total(before, whole)
-
-
 def _share_of_total(part: Column, whole: Column) -> Column:
     """Floor division. A decimal quotient would be rounded first and could cross a whole number."""
     scaled = F.col("total_amount").cast("bigint") * part

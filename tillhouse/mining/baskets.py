@@ -14,7 +14,7 @@ from tillhouse.operators.joins import join_skewed
 from tillhouse.scratch import materialize
 
 # The most items that one task mines alone. Patterns found in more baskets are grown across the cluster.
-_ITEMS_PER_TASK = 8_000_000
+_ITEMS_PER_TASK = 1_000_000
 
 
 def product_baskets(orders: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def frequent_article_sets(
     A sorted basket is a sequence whose subsequences are its subsets, so PrefixSpan finds the sets. Unlike
     FP-growth it stops at ``max_size``, which keeps a few bulk orders from yielding every subset there is.
     """
-    members = materialize(product_baskets(orders).select("basket", F.explode("items").alias("id")))
+    members = materialize(product_baskets(orders)).select("basket", F.explode("items").alias("id"))
     articles = products.select("id", "articletype").dropna()
     baskets = materialize(
         join_skewed(members, articles, "id", spread_by="basket", how="inner")

@@ -15,7 +15,8 @@ from tillhouse.operators.ordering import top_rows_per_group
 from tillhouse.periods import Period, on_days
 from tillhouse.reports.customers import purchases
 from tillhouse.reports.sessions import paid_sessions, session_clicks
-from tillhouse.scratch import materialize, new_folder
+from tillhouse.scratch import materialize
+from tillhouse.sources.files import work_folder
 
 OPENING_CLICKS = 3
 RECENT_DAYS = 30
@@ -45,9 +46,9 @@ def predict_probability(
         weightCol="weight", probabilityCol="chances", regParam=3 / examples, standardization=False, tol=1e-5
     )
     # A freshly fitted model holds on to its session, which tasks cannot always be sent. A loaded one does not.
-    stored = new_folder(known.sparkSession, f"model-{outcome}")
-    learner.fit(hasher.transform(cases)).save(stored)
-    model = LogisticRegressionModel.load(stored)
+    with work_folder(known.sparkSession, "model") as stored:
+        learner.fit(hasher.transform(cases)).save(stored)
+        model = LogisticRegressionModel.load(stored)
     scored = model.transform(hasher.transform(unknown.withColumns(named)))
     return scored.select(*unknown.columns, vector_to_array("chances")[1].alias("probability"))
 

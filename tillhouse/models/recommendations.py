@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.line_items import paid_items
-from tillhouse.operators.joins import SALT, HotKeys, join_skewed
+from tillhouse.operators.joins import HotKeys, join_skewed
 from tillhouse.operators.ordering import running_totals, top_rows_per_group
 from tillhouse.reports.customers import purchases
 from tillhouse.scratch import materialize
@@ -55,7 +55,7 @@ def recommend_products(
 def _with_likeliest_taste(owned: DataFrame, tastes: int, best_sellers: HotKeys, bulk_buyers: HotKeys) -> DataFrame:
     """Move every customer to the taste whose other members explain the customer's products best."""
     counts, sizes = _buyers_by_taste(owned, tastes)
-    evidence = best_sellers.spread(owned, "customer_id").join(best_sellers.replicate(counts), ["product_id", SALT])
+    evidence = best_sellers.join(owned, counts, spread_by="customer_id")
     # Whole numbers add up alike in any order, which keeps the result independent of partitioning.
     fits = ", ".join(f"sum(bigint(1e6 * ln({share})))" for share in _shares(sizes, without_own=True))
     choices = (
@@ -63,8 +63,7 @@ def _with_likeliest_taste(owned: DataFrame, tastes: int, best_sellers: HotKeys,
         .agg(F.expr(f"array({fits})").alias("fits"))
         .selectExpr("customer_id", "int(array_position(fits, array_max(fits)) - 1) AS taste")
     )
-    spread = bulk_buyers.spread(owned.drop("taste"), "product_id")
-    return spread.join(bulk_buyers.replicate(choices), ["customer_id", SALT]).drop(SALT)
+    return bulk_buyers.join(owned.drop("taste"), choices, spread_by="product_id")
 
 
 def _buyers_by_taste(owned: DataFrame, tastes: int) -> tuple[DataFrame, list[int]]:

@@ -8,10 +8,10 @@ in which bulk baskets have all but vanished, and the baskets set aside are only
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import SALT, HotKeys, join_skewed
+from tillhouse.operators.joins import HotKeys
 from tillhouse.operators.ordering import top_rows_per_group
 from tillhouse.scratch import materialize
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import tasks_for
 
 LARGE_BASKET = 16
 
@@ -33,9 +33,8 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int, large_basket: int = LAR
 
     described = candidates
     for side, other in (("a", "b"), ("b", "a")):
-        hot = HotKeys.find(candidates, f"item_{side}")
         about = items.select(*(F.col(name).alias(f"{name}_{side}") for name in items.columns))
-        described = hot.spread(described, f"item_{other}").join(hot.replicate(about), [hot.key, SALT])
+        described = HotKeys.find(candidates, f"item_{side}").join(described, about, spread_by=f"item_{other}")
 
     # Every shared basket not yet counted was set aside by the item that starts setting aside first.
     a_starts = F.col("cut_b").isNull() | (F.col("cut_a") <= F.col("cut_b"))
@@ -71,9 +70,9 @@ def _candidates(members: DataFrame, items: DataFrame, min_baskets: int) -> DataF
     """Pairs that can still reach ``min_baskets``, with the baskets ``counted`` so far."""
     limits = items.select("item", "cut", F.coalesce(F.array_size("aside"), F.lit(0)).alias("spare"))
     in_company = members.where(F.col("size") > 1)
-    kept = join_skewed(in_company, limits, "item", spread_by="basket", how="inner").where(
-        F.col("cut").isNull() | (F.struct("size", "basket") < F.col("cut"))
-    )
+    hot = HotKeys.find(in_company, "item")
+    limited = hot.join(in_company, limits, spread_by="basket")
+    kept = limited.where(F.col("cut").isNull() | (F.struct("size", "basket") < F.col("cut")))
     rests = kept.groupBy("basket").agg(F.sort_array(F.collect_list(F.struct("item", "spare"))).alias("rest"))
 
     # Should much of a bulk basket remain, its strips are expanded by different tasks.
@@ -81,7 +80,7 @@ def _candidates(members: DataFrame, items: DataFrame, min_baskets: int) -> DataF
     strips = (
         rests.withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(_ITEMS_PER_STRIP))))
         .withColumn("rest", F.slice("rest", F.col("start"), size))
-        .repartition(shuffle_partitions(members.sparkSession), "basket", "start")
+        .repartition(tasks_for(members.sparkSession, hot.rows), "basket", "start")
     )
     firsts = strips.select("rest", F.posexplode(F.slice("rest", 1, _ITEMS_PER_STRIP)).alias("at", "a"))
     pairs = firsts.select("a", F.explode(F.slice("rest", F.col("at") + 2, size)).alias("b"))

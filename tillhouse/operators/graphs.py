@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import SALT, HotKeys, join_skewed
 from tillhouse.operators.local_components import label_edge_batches
 from tillhouse.scratch import materialize
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import tasks_for
 
 EDGES_PER_PASS = 2_000_000
 
@@ -53,9 +53,8 @@ def _lowest_nearby_labels(edges: DataFrame, dice: random.Random, edges_per_pass:
 def _redrawn(edges: DataFrame, labels: DataFrame) -> DataFrame:
     redrawn = edges
     for end, other in (("a", "b"), ("b", "a")):
-        hubs = HotKeys.find(edges, end)
         relabelling = labels.select(F.col("node").alias(end), F.col("label").alias(f"new_{end}"))
-        redrawn = hubs.spread(redrawn, other).join(hubs.replicate(relabelling), [end, SALT])
+        redrawn = HotKeys.find(edges, end).join(redrawn, relabelling, spread_by=other)
     return redrawn.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
 
@@ -73,7 +72,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         return scores.select("node", "score")
 
     hubs = HotKeys.find(edges, "node")
-    links = hubs.spread(edges, "target").repartition(shuffle_partitions(edges.sparkSession), "node", SALT)
+    links = hubs.spread(edges, "target").repartition(tasks_for(edges.sparkSession, hubs.rows), "node", SALT)
     stranded = (size - linked) / size
     links.persist()
     try:

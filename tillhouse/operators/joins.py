@@ -18,9 +18,10 @@ _MOST_HOT_KEYS = round(1 / _SMALLEST_HOT_SHARE)
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` that would overload a task, and over how many tasks each must be spread."""
+    """Among ``rows`` facts, the values of ``key`` that would overload a task, and how many ``ways`` to split each."""
 
     key: str
+    rows: int
     ways: dict[object, int]
 
     @classmethod
@@ -31,7 +32,13 @@ class HotKeys:
         frequent, rows, keyed = facts.agg(sketched, F.count("*"), F.count(key)).first()
         counts = {**dict(frequent or []), None: rows - keyed}
         limit = rows * max(_SMALLEST_HOT_SHARE, 1 / tasks)
-        return cls(key, {value: math.ceil(2 * n * tasks / rows) for value, n in counts.items() if n > limit})
+        return cls(key, rows, {value: math.ceil(2 * n * tasks / rows) for value, n in counts.items() if n > limit})
+
+    def join(self, facts: DataFrame, dimension: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """Join on the key, with the hot ones salted."""
+        if not self.ways:
+            return facts.join(dimension, self.key, how)
+        return self.spread(facts, spread_by).join(self.replicate(dimension), [self.key, SALT], how).drop(SALT)
 
     def spread(self, facts: DataFrame, by: Column | str) -> DataFrame:
         """Give each fact a :data:`SALT`, from the hash of a column that varies within a key."""
@@ -57,7 +64,4 @@ def join_skewed(
     ``facts`` are read twice, so they should be a scan or materialized. The salt depends on row content
     alone, and so a retried task sends every row where it went the first time.
     """
-    hot = HotKeys.find(facts, key)
-    if not hot.ways:
-        return facts.join(dimension, key, how)
-    return hot.spread(facts, spread_by).join(hot.replicate(dimension), [key, SALT], how).drop(SALT)
+    return HotKeys.find(facts, key).join(facts, dimension, spread_by, how)

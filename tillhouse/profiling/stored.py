@@ -13,12 +13,23 @@ from tillhouse.session import small_frame
 
 
 def payload_fields(clicks: DataFrame) -> DataFrame:
-    """Which top-level fields each kind of click carries, with which JSON type, how often and when."""
-    return (
+    """Which top-level fields each kind of click carries, with which JSON type, how often and when.
+
+    Clicks are first counted per shape of payload, and only the few shapes are parsed.
+    """
+    shapes = (
         clicks.where(F.col(payloads.PAYLOAD) != "{}")
-        .select("event_name", F.to_date("event_time").alias("day"), F.inline(payloads.field_types()))
+        .groupBy("event_name", payloads.shape().alias(payloads.PAYLOAD))
+        .agg(F.count("*").alias("clicks"), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    )
+    return (
+        shapes.select("*", F.inline(payloads.field_types()))
         .groupBy("event_name", "field_name", "value_type")
-        .agg(F.count("*").alias("click_count"), F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+        .agg(
+            F.sum("clicks").alias("click_count"),
+            F.to_date(F.min("first")).alias("first_date"),
+            F.to_date(F.max("last")).alias("last_date"),
+        )
     )
 
 

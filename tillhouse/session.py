@@ -17,6 +17,8 @@ from tillhouse.scratch import runs_on_one_machine
 
 T = TypeVar("T")
 
+_FEWEST_ROWS_PER_TASK = 10_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -24,6 +26,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -56,6 +60,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks it is worth spreading some rows over, up to the session's shuffle partitions."""
+    return min(rows // _FEWEST_ROWS_PER_TASK + 1, shuffle_partitions(spark))
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent jobs side by side. If one raises, the others still finish first."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -1,11 +1,14 @@
 """Reading and writing CSV in the dialect of the shop's exports, on any Hadoop file system."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TillhouseError
+from tillhouse.scratch import new_folder
 
 # Holds the text of a record that has too few or too many cells, and is null for every other record.
 BROKEN_RECORD = "broken_record"
@@ -70,9 +73,23 @@ def write_csv(rows: DataFrame, path: str) -> None:
     foreign = [name for name in _names_in(rows.sparkSession, path) if not _is_csv_output(name)]
     if foreign:
         raise TillhouseError(f"{path} is not an earlier CSV output: it holds {foreign[0]}")
+    folder = qualified(rows.sparkSession, path).partition(":")[2].strip("/")
+    if any(unquote(file).partition(":")[2].strip("/").startswith(f"{folder}/") for file in rows.inputFiles()):
+        raise TillhouseError(f"{path} cannot be overwritten by rows that are read from it")
     rows.write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A path for files that are only needed inside the block. It lies in a folder made for the purpose."""
+    file_system, folder = _locate(spark, new_folder(spark, label))
+    file_system.mkdirs(folder)
+    try:
+        yield f"{folder.toString()}/files"
+    finally:
+        file_system.delete(folder, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -5,9 +5,12 @@ place only once all tasks have succeeded, so a job that fails or loses executors
 they were. The move itself is not a transaction: see "Limits" in the README.
 """
 
+import math
+import secrets
 from collections.abc import Collection, Iterable
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 from urllib.parse import unquote
 
@@ -15,13 +18,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.periods import on_days
+from tillhouse.session import small_frame
 from tillhouse.sources import files
 from tillhouse.tables import Table
 
 # A partition is named by its value as text, or by None for rows that have no value.
 Partition = str | None
 
-ROWS_PER_WRITER = 1_000_000
+_MOST_ROWS_PER_TASK = 4_000_000
+_FEWEST_ROWS_PER_TASK = 10_000
+
+# Opening and committing a file takes about as long as writing this many rows.
+_ROWS_WORTH_A_FILE = 2_500
+
+# Hadoop commits every finished task that it finds in the staging folder of this number, which is always 0 by default.
+_STAGING_ID = "mapreduce.job.application.attempt.id"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -97,8 +109,19 @@ class StoredTable:
         return self.spark.read.schema(self.table.ddl).parquet(self.location).select(*self.table.columns)
 
     def append(self, rows: DataFrame) -> dict[Partition, int]:
-        """Add rows. Returns how many went to each partition."""
-        return self._write(rows, overwrite=False)
+        """Add rows. Returns how many went to each partition.
+
+        Whatever a killed job left behind must not come back with them. So partitions that the catalog
+        does not list yet are overwritten, and the others are staged in a folder of this write's own.
+        """
+        placed = self._placed(rows)
+        sizes, listed = self._sizes(placed), self.partitions()
+        self._overwrite(placed, {partition: size for partition, size in sizes.items() if partition not in listed})
+        if extended := {partition: size for partition, size in sizes.items() if partition in listed}:
+            writer = self._spread_evenly(placed, extended).write.option(_STAGING_ID, secrets.randbits(31))
+            writer.parquet(self.location, mode="append", partitionBy=self._layout.column)
+            self.spark.catalog.refreshTable(self.name)
+        return sizes
 
     def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> dict[Partition, int]:
         """Make ``rows`` the content of the whole table, or of ``days``. A day without rows is cleared."""
@@ -131,29 +154,43 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> dict[Partition, int]:
         """Overwrite the partitions that ``rows`` fall in, then clear those of ``partitions`` left over."""
-        written = self._write(rows, overwrite=True)
-        emptied = set(partitions) - set(written)
-        if emptied:
+        placed = self._placed(rows)
+        sizes = self._sizes(placed)
+        self._overwrite(placed, sizes)
+        if emptied := set(partitions) - set(sizes):
             self._clear(emptied & self.partitions())
-        return written
+        return sizes
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> dict[Partition, int]:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's types and column order, which puts the partition column last."""
         column = self._layout.column
         data_columns = [name for name in self.table.columns if name != column]
         conformed = self._conform(rows.select(*self.table.columns))
-        placed = conformed.select(*data_columns, self._partition_value().alias(column))
-        sizes = self._sizes(placed)
-        if not sizes:
-            return sizes
-        if max(sizes.values()) > ROWS_PER_WRITER:
-            # Splits a large partition, such as a sale day, between as many tasks as its size asks for.
-            spread = placed.hint("rebalance", column)
-        else:
-            # Rebalancing would hand all small partitions to one task, which then opens file after file.
-            spread = placed.repartition(min(len(sizes), self.spark.sparkContext.defaultParallelism), column)
-        spread.write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
-        return sizes
+        return conformed.select(*data_columns, self._partition_value().alias(column))
+
+    def _overwrite(self, placed: DataFrame, sizes: dict[Partition, int]) -> None:
+        if sizes:
+            self._spread_evenly(placed, sizes).write.insertInto(self.name, overwrite=True)
+            self.spark.catalog.refreshTable(self.name)
+
+    def _spread_evenly(self, placed: DataFrame, sizes: dict[Partition, int]) -> DataFrame:
+        """Lay the partitions in ``sizes`` end to end and cut them into equal stretches, one per task.
+
+        A sale day is so shared by many tasks, and a quiet one still makes a single file.
+        """
+        lengths = [rows + _ROWS_WORTH_A_FILE for rows in sizes.values()]
+        *starts, whole = accumulate(lengths, initial=0)
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(whole / _MOST_ROWS_PER_TASK), min(cores, whole // _FEWEST_ROWS_PER_TASK))
+        if tasks == 1:
+            return placed.where(self._is_in(sizes)).repartition(1)
+
+        layout = zip(sizes, starts, lengths, strict=True)
+        stretches = small_frame(placed.sparkSession, layout, "_partition string, _start bigint, _length bigint")
+        is_own = F.col(self._layout.column).eqNullSafe(F.col("_partition").cast(self._layout.type))
+        identity = ", ".join(f"`{name}`" for name in self.table.key or self.table.columns)
+        task = F.expr(f"int((_start + pmod(xxhash64({identity}), _length)) DIV {math.ceil(whole / tasks)})")
+        return placed.join(F.broadcast(stretches), is_own).repartitionById(tasks, task).select(*placed.columns)
 
     def _clear(self, partitions: Iterable[Partition]) -> None:
         """Dropping a partition leaves its files for a later session to find, so it is emptied first."""
@@ -171,12 +208,15 @@ class StoredTable:
         return dict(counts.select(F.col(self._layout.column).cast("string"), "count").collect())
 
     def _read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        return self.spark.table(self.name).where(self._is_in(partitions)).select(*self.table.columns)
+
+    def _is_in(self, partitions: Collection[Partition]) -> Column:
         column, kind = self._layout.column, self._layout.type
         values = [f"CAST({sql_literal(each)} AS {kind})" for each in partitions if each is not None]
         tests = [f"`{column}` IN ({', '.join(values)})"] if values else []
         if None in partitions:
             tests.append(f"`{column}` IS NULL")
-        return self.spark.table(self.name).where(" OR ".join(tests) or "false").select(*self.table.columns)
+        return F.expr(" OR ".join(tests) or "false")
 
     def _partitions_of_rows(self, rows: DataFrame) -> set[Partition]:
         sources = self._conform(rows.select(self._layout.source))

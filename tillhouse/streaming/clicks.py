@@ -1,5 +1,6 @@
 """Streaming jobs over clicks: ingest, hourly traffic and visits."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +28,9 @@ VISIT_GAP = timedelta(minutes=30)
 # Of differing copies of one event, the first in this order is kept.
 _PRECEDENCE = ("event_time", "session_id", "event_name", "traffic_source", PAYLOAD)
 
+# A delivered payload is any text. It is converted, and never a reason to reject the click.
+_CLICKS_AS_DELIVERED = replace(CLICKS, columns={**CLICKS.columns, PAYLOAD: "string"})
+
 HOURLY_TRAFFIC = Table(
     BI,
     "hourly_traffic",
@@ -82,12 +86,13 @@ def ingest_clicks(
     are recognised however far apart they arrive.
     """
     cells = CLICK_EXPORT.with_nulls(stream_csv(warehouse.spark, folder, CLICK_EXPORT.columns))
-    typed = type_rows(with_json_payload(cells), CLICKS, required=("event_time",))
+    typed = type_rows(cells, _CLICKS_AS_DELIVERED, required=("event_time",))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         rows, sound = materialize(batch), F.col("reason").isNull()
         quarantine(warehouse, f"click-stream-{batch_id}", CLICKS, rows.where(~sound))
-        _upsert_clicks(warehouse, rows.where(sound & on_days("event_time", period)).select(*CLICKS.columns))
+        kept = rows.where(sound & on_days("event_time", period))
+        _upsert_clicks(warehouse, with_json_payload(kept).select(*CLICKS.columns))
 
     return start(typed, warehouse, CLICKS, absorb, every)
 
