@@ -49,6 +49,7 @@ def awkward_datasets(seed: int) -> dict[str, Rows]:
     products = [_product(dice, number) for number in range(1, 31)]
     customers = [_customer(dice, number) for number in range(1, 61)]
     orders = [_order(dice, number) for number in range(500)]
+    orders[:20] = [row | {"booking_id": uid(number)} for number, row in enumerate(orders[20:40])]
     clicks = [_click(dice, number) for number in range(1700)]
     exports = {
         PRODUCT_EXPORT: _export(dice, PRODUCT_EXPORT, products[5:]),

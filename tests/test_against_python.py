@@ -8,6 +8,7 @@ import pytest
 from tests import plain
 from tests.support import assert_same_rows, nulls_last, read_rows, sql_rows, tuples_of, write_snapshot
 from tillhouse.ingest import queries as ingest
+from tillhouse.periods import REPORTING_PERIOD
 from tillhouse.plans import queries as plans
 from tillhouse.profiling import queries as profiling
 from tillhouse.quality import queries as quality
@@ -49,6 +50,23 @@ def test_late_clicks_give_the_same_mart_as_a_full_rebuild(spark, snapshot, tmp_p
     assert_same_rows(plans.late_click_refresh(spark, snapshot), expected)
 
 
+def test_stale_days_are_those_whose_mart_row_the_corrections_change(spark, snapshot, tmp_path):
+    orders = plain.stored(snapshot, TRANSACTION_EXPORT)
+    merged = [orders[row["booking_id"]] | row for row in sql_rows(snapshot, sql_spec("ingest/merge_order_corrections"))]
+    corrected = write_snapshot(tmp_path, raw_transactions=merged)
+    refused = {row["day"] for row in sql_rows(corrected, sql_spec("marts/refused_days")) if row["mart"] == "daily_sales"}
+    old, new = (
+        {row["sales_date"]: row for row in sql_rows(folder, sql_spec("marts/daily_sales"))}
+        for folder in (snapshot, corrected)
+    )
+
+    assert tuples_of(plans.stale_mart_days(spark, snapshot)) == [
+        ("daily_sales", day, day not in old, day not in new, day in old and day in new)
+        for day in REPORTING_PERIOD
+        if day not in refused and old.get(day) != new.get(day)
+    ]
+
+
 def test_streamed_clicks_keep_the_first_copy_of_each_event(spark, snapshot):
     assert_same_rows(streaming.stream_click_ingest(spark, snapshot), plain.first_copies(snapshot))
 

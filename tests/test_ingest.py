@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests.shop import DAY_WITHOUT_CLICKS, DAY_WITHOUT_ORDERS, FULL_DAY, QUIET_DAY
-from tests.support import click, frame, tuples_of, uid, write_export
+from tests.support import click, frame, order, tuples_of, uid, write_export
 from tillhouse.errors import DirtyDataError, MissingInputError
 from tillhouse.ingest import loads
 from tillhouse.ingest.cleaning import clean_file
 from tillhouse.ingest.corrections import merge_corrections
 from tillhouse.ingest.deliveries import quarantine_malformed
-from tillhouse.ingest.history import CUSTOMER_HISTORY, merge_history
+from tillhouse.ingest.history import CUSTOMER_HISTORY, customers_on, merge_history
 from tillhouse.ingest.journal import QUARANTINE
 from tillhouse.marts.daily import SALES_MART
 from tillhouse.periods import Period
@@ -179,10 +179,11 @@ def test_the_flow_can_be_stopped_and_repeated(warehouse, tmp_path, monkeypatch):
     assert run() == resumed
 
 
-def test_validation_finds_a_key_that_was_stored_twice(spark, shop):
+def test_validation_finds_repeated_keys_and_unknown_customers(spark, shop):
     shop[CLICKS].append(frame(spark, CLICKS, [click(1, 1, "2022-06-04")]))
+    shop[TRANSACTIONS].append(frame(spark, TRANSACTIONS, [order(50, "2022-06-04", customer_id=404)]))
 
-    with pytest.raises(DirtyDataError, match="clicks"):
+    with pytest.raises(DirtyDataError, match="primary_key of clicks.*foreign_key of transactions"):
         flow.validate(shop, JUNE)
 
 
@@ -213,3 +214,5 @@ def test_history_grows_only_with_changes_and_only_forward(spark, warehouse):
         (2, None, july, august, False),
         (3, "Phone", august, None, True),
     ]
+    for day, device in [(FULL_DAY, "Phone"), (july, None), (august, "Phone")]:
+        assert tuples_of(customers_on(warehouse[CUSTOMER_HISTORY].read(), day), "device_type") == [(device,)]

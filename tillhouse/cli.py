@@ -16,6 +16,7 @@ from tillhouse.ingest.cleaning import clean_file
 from tillhouse.marts.daily import MARTS
 from tillhouse.periods import REPORTING_PERIOD, Period
 from tillhouse.plans import flow
+from tillhouse.plans.audit import stale_days
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.outcomes import RefreshReport
 from tillhouse.plans.refresh import nightly_refresh, refresh_mart
@@ -119,6 +120,14 @@ def _refresh(options: argparse.Namespace) -> int:
     return _conclude(refresh_mart(_warehouse(options), _MARTS[options.mart], _period(options)))
 
 
+def _audit(options: argparse.Namespace) -> int:
+    """List the days on which the stored marts no longer match the raw tables."""
+    stale = stale_days(_warehouse(options), _period(options)).orderBy("mart", "mart_date").collect()
+    for mart, day, missing, surplus, outdated in stale:
+        print(f"{mart} {day}: {missing} row(s) missing, {surplus} surplus, {outdated} outdated")
+    return 1 if stale else 0
+
+
 def _flow(options: argparse.Namespace) -> int:
     """Take a landing folder's four CSV files all the way to the marts."""
     report = flow.exports_to_marts(_warehouse(options), options.landing, _period(options))
@@ -219,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     resumable.add_argument("--run-id", help="give the same id again to resume")
 
     command("refresh", _refresh, stored, dated).add_argument("mart", choices=_MARTS)
+    command("audit", _audit, stored, dated)
     command("flow", _flow, stored, dated).add_argument("landing")
     command("late-clicks", _late_clicks, stored, dated).add_argument("source")
     command("corrections", _corrections, stored).add_argument("source")

@@ -54,3 +54,9 @@ def merge_history(warehouse: Warehouse, accounts: DataFrame, effective: date | N
         }
     )
     history.upsert(closed.unionByName(opened))
+
+
+def customers_on(history: DataFrame, day: date) -> DataFrame:
+    """Each customer's attributes as they were on ``day``, to build that day's customer mart with."""
+    outside = (F.col("valid_from") > day).eqNullSafe(True) | (F.col("valid_to") <= day).eqNullSafe(True)
+    return history.where(~outside).select("customer_id", *TRACKED)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import daily
 from tillhouse.marts.line_items import ITEM_FACTS
-from tillhouse.periods import days_of
+from tillhouse.periods import Period, days_of
 from tillhouse.plans.refresh import refresh_item_facts, refresh_mart
 from tillhouse.plans.setup import publish_line_items
 from tillhouse.sources.snapshot import Snapshot, sandbox
@@ -19,24 +19,24 @@ def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.relation(BI, LINE_ITEM_VIEW)
 
 
-def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales mart after all days were built into it."""
-    return _stored_mart(spark, data_dir, daily.SALES_MART)
+def daily_sales(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The stored sales mart after a period, by default all days, was built into it."""
+    return _stored_mart(spark, data_dir, daily.SALES_MART, period)
 
 
-def daily_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product mart after all days were built into it."""
-    return _stored_mart(spark, data_dir, daily.PRODUCT_MART)
+def daily_product_performance(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The stored product mart after a period, by default all days, was built into it."""
+    return _stored_mart(spark, data_dir, daily.PRODUCT_MART, period)
 
 
-def daily_customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer mart after all days were built into it."""
-    return _stored_mart(spark, data_dir, daily.CUSTOMER_MART)
+def daily_customer_metrics(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The stored customer mart after a period, by default all days, was built into it."""
+    return _stored_mart(spark, data_dir, daily.CUSTOMER_MART, period)
 
 
-def daily_traffic_source_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The traffic mart after all days were built into it."""
-    return _stored_mart(spark, data_dir, daily.TRAFFIC_MART)
+def daily_traffic_source_performance(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The stored traffic mart after a period, by default all days, was built into it."""
+    return _stored_mart(spark, data_dir, daily.TRAFFIC_MART, period)
 
 
 def daily_sales_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +59,10 @@ def order_item_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse[ITEM_FACTS].read_files()
 
 
-def _stored_mart(spark: SparkSession, data_dir: str, mart: daily.Mart) -> DataFrame:
+def _stored_mart(spark: SparkSession, data_dir: str, mart: daily.Mart, period: Period | None) -> DataFrame:
+    shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        Snapshot(spark, data_dir).attach_to(warehouse, mart.fact, *mart.dimensions)
-        days = days_of(warehouse[mart.fact].read(), mart.fact.partitioning.source)
+        shop.attach_to(warehouse, mart.fact, *mart.dimensions)
+        days = period or days_of(shop.raw(mart.fact), mart.fact.partitioning.source)
         refresh_mart(warehouse, mart, days).raise_failures()
         return warehouse[mart.table].read_files()

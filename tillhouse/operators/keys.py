@@ -14,9 +14,18 @@ def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(incomplete | (F.col("row_count") > 1))
 
 
-def unknown_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The distinct non-null values of ``key`` that ``parent`` lacks."""
-    return child.select(key).dropna().distinct().join(parent.select(key).distinct(), key, "left_anti")
+def orphan_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that ``parent`` lacks, with their ``row_count`` in ``child``."""
+    return without_match(child.dropna(subset=key).groupBy(key).agg(F.count("*").alias("row_count")), parent, key)
+
+
+def without_match(groups: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate whose ``key`` is not in ``parent``.
+
+    Spark would push an anti join below the aggregate, where all rows of a hot key meet in one task.
+    """
+    marked = groups.join(parent.select(key, F.lit(True).alias("_matched")), key, "left")
+    return marked.where(F.col("_matched").isNull()).drop("_matched")
 
 
 def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.plans.backfill import DAYS_PER_STEP, backfill
 from tillhouse.plans.outcomes import RefreshReport
 from tillhouse.plans.refresh import refresh_mart, refresh_marts
 from tillhouse.plans.setup import set_up
-from tillhouse.quality.stored import broken_keys
+from tillhouse.quality.stored import broken_constraints
 from tillhouse.session import run_together
 from tillhouse.sources.exports import (
     CLICK_EXPORT,
@@ -67,11 +67,11 @@ def load_delivery(warehouse: Warehouse, landing: str, period: Period) -> list[lo
 
 
 def validate(warehouse: Warehouse, period: Period) -> None:
-    """Raise if a raw table is absent, or if the rows that marts of ``period`` read repeat a key."""
+    """Raise if a raw table is absent, or if the rows that the marts of ``period`` read break a key."""
     warehouse.require(RAW_TABLES)
     read = {table: warehouse[table].read(period if table.partitioning.of_day else None) for table in RAW_TABLES}
-    if counts := dict(broken_keys(read).groupBy("table_name").count().collect()):
-        raise DirtyDataError(f"null or repeated keys in the raw layer: {counts}")
+    if broken := broken_constraints(read).where("violations > 0").collect():
+        raise DirtyDataError("; ".join(f"{count} row(s) break the {rule} of {table}" for table, rule, count in broken))
 
 
 def absorb_late_clicks(warehouse: Warehouse, path: str, period: Period = REPORTING_PERIOD) -> RefreshReport:

@@ -7,16 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import NoDataError
-from tillhouse.marts.daily import TRAFFIC_MART
+from tillhouse.ingest.corrections import merge_corrections
+from tillhouse.marts.daily import SALES_MART, TRAFFIC_MART
 from tillhouse.periods import REPORTING_PERIOD, days_of, on_days
 from tillhouse.plans import flow, refresh
+from tillhouse.plans.audit import stale_days
 from tillhouse.plans.backfill import backfill, stored_totals
 from tillhouse.plans.setup import inventory, set_up
 from tillhouse.scratch import materialize, new_folder
 from tillhouse.session import run_together
-from tillhouse.sources.exports import CLICK_EXPORT, EXPORTS
+from tillhouse.sources.exports import CLICK_EXPORT, EXPORTS, TRANSACTION_EXPORT
 from tillhouse.sources.snapshot import Snapshot, sandbox
-from tillhouse.tables import CLICKS, DAILY_TRAFFIC, RAW_TABLES
+from tillhouse.tables import CLICKS, DAILY_TRAFFIC, RAW_TABLES, TRANSACTIONS
 
 DAY_AFTER_THE_SALE = date(2022, 12, 13)
 
@@ -76,3 +78,13 @@ def exports_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         run_together(spark, [*copies, *(partial(shop.deliver, export, landing) for export in EXPORTS)])
         report = flow.exports_to_marts(warehouse, landing, REPORTING_PERIOD, _ONE_STEP).refreshed
         return materialize(stored_totals(warehouse, report.raise_failures()))
+
+
+def stale_mart_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the sales mart that go stale when the pending corrections are merged without a refresh."""
+    shop = Snapshot(spark, data_dir)
+    with sandbox(spark) as warehouse:
+        shop.copy_into(warehouse, TRANSACTIONS)
+        refresh.rebuild_days(warehouse, SALES_MART, shop.orders, REPORTING_PERIOD)
+        merge_corrections(warehouse, shop.deliver(TRANSACTION_EXPORT))
+        return materialize(stale_days(warehouse, REPORTING_PERIOD, [SALES_MART]))

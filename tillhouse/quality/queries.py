@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.periods import REPORTING_PERIOD
-from tillhouse.quality import incoming, reconciliation, stored, volumes
+from tillhouse.quality import incoming, reconciliation, repeats, stored, volumes
 from tillhouse.sources.exports import CUSTOMER_EXPORT, PRODUCT_EXPORT, TRANSACTION_EXPORT
 from tillhouse.sources.snapshot import Snapshot
 
@@ -73,3 +73,23 @@ def checkout_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """Sessions whose checkout clicks and orders differ in number."""
     shop = Snapshot(spark, data_dir)
     return reconciliation.checkout_order_reconciliation(shop.clicks, shop.orders)
+
+
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each primary and foreign key."""
+    return stored.broken_constraints(Snapshot(spark, data_dir).raw_tables())
+
+
+def double_charged_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid orders that repeat another one of the same customer within a minute."""
+    return repeats.double_charges(Snapshot(spark, data_dir).orders)
+
+
+def double_fired_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much clicks that were recorded twice inflate each day and traffic source."""
+    return repeats.double_fired_clicks(Snapshot(spark, data_dir).clicks)
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses, sources and other labels that are a stray spelling of a more common one."""
+    return repeats.label_variants(Snapshot(spark, data_dir).raw_tables())

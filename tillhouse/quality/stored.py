@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions import carts
 from tillhouse.functions.measures import array_total, is_paid, total
 from tillhouse.marts.line_items import CART_NOT_ARRAY, MALFORMED_FIELD, NO_CUSTOMER, NO_PRODUCT, unnest_items
-from tillhouse.operators.keys import key_violations
-from tillhouse.tables import MONEY, Table
+from tillhouse.operators.keys import orphan_keys, without_match
+from tillhouse.tables import CUSTOMERS, MONEY, TRANSACTIONS, Table
 
 
-def broken_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The null and repeated primary keys of stored tables: ``table_name``, ``key_value``, ``row_count``."""
-    findings = (
-        key_violations(rows, table.key).select(
-            F.lit(table.name).alias("table_name"), F.concat_ws("/", *table.key).alias("key_value"), "row_count"
-        )
-        for table, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, findings)
+def broken_constraints(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """For each key of the four raw tables, how many rows would have to go for it to hold."""
+    surplus = {
+        (table, "primary_key"): rows.agg(F.count("*") - F.count_distinct(*table.key)) for table, rows in tables.items()
+    }
+    orphans = orphan_keys(tables[TRANSACTIONS], tables[CUSTOMERS], "customer_id")
+    surplus[TRANSACTIONS, "foreign_key"] = orphans.agg(total("row_count"))
+    findings = (count.select(F.lit(table.name), F.lit(rule), "*") for (table, rule), count in surplus.items())
+    return reduce(DataFrame.union, findings).toDF("table_name", "rule", "violations")
 
 
 def mart_blocking_orders(orders: DataFrame) -> DataFrame:
@@ -54,9 +54,7 @@ def unknown_products(orders: DataFrame, products: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_seen"),
         )
     )
-    # Spark would push an anti join below the aggregate, where a hot product's items meet in one task.
-    catalogued = ordered.join(products.select("id"), F.col("product_id") == F.col("id"), "left")
-    return catalogued.where(F.col("id").isNull()).drop("id")
+    return without_match(ordered, products.select(F.col("id").alias("product_id")), "product_id")
 
 
 def order_total_mismatches(orders: DataFrame) -> DataFrame:

@@ -54,6 +54,10 @@ class Snapshot:
         """The rows of a raw table."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def raw_tables(self) -> dict[Table, DataFrame]:
+        """The rows of all four raw tables."""
+        return {table: self.raw(table) for table in RAW_TABLES}
+
     def stream(self, table: Table) -> DataFrame:
         """The rows of a raw table as a stream. A pattern lets the source be one file as well as a folder."""
         return stream_parquet(self.spark, f"{self.folder}/{{raw_{table.name}.parquet}}", table.ddl)
