@@ -54,7 +54,8 @@ def test_stale_days_are_those_whose_mart_row_the_corrections_change(spark, snaps
     orders = plain.stored(snapshot, TRANSACTION_EXPORT)
     merged = [orders[row["booking_id"]] | row for row in sql_rows(snapshot, sql_spec("ingest/merge_order_corrections"))]
     corrected = write_snapshot(tmp_path, raw_transactions=merged)
-    refused = {row["day"] for row in sql_rows(corrected, sql_spec("marts/refused_days")) if row["mart"] == "daily_sales"}
+    refusals = sql_rows(corrected, sql_spec("marts/refused_days"))
+    refused = {row["day"] for row in refusals if row["mart"] == "daily_sales"}
     old, new = (
         {row["sales_date"]: row for row in sql_rows(folder, sql_spec("marts/daily_sales"))}
         for folder in (snapshot, corrected)
@@ -81,7 +82,8 @@ def test_landed_lines_split_as_the_csv_module_splits_them(spark, snapshot):
                 cells = []
             malformed = len(cells) != len(columns)
             values = {name: None if malformed else cells[at] or None for at, name in enumerate(columns)}
-            expected.append({name: row[name] for name in ("delivery_id", "line_no")} | {"malformed": malformed} | values)
+            place = {name: row[name] for name in ("delivery_id", "line_no")}
+            expected.append(place | {"malformed": malformed} | values)
 
     assert_same_rows(ingest.scan_landed_transactions(spark, snapshot), expected)
 

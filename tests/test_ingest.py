@@ -70,7 +70,8 @@ def test_cleaning_reports_what_it_drops_and_repairs(spark, tmp_path):
 
     assert report.counts == {"invalid_time": 1, "cart_replaced": 1}
     assert [json.loads(record)["booking_id"] for _, record in tuples_of(report.issues)] == [uid(3), uid(2)]
-    assert tuples_of(TRANSACTION_EXPORT.cleaned().read(spark, target), "booking_id", "product_metadata", "promo_code") == [
+    cleaned = TRANSACTION_EXPORT.cleaned().read(spark, target)
+    assert tuples_of(cleaned, "booking_id", "product_metadata", "promo_code") == [
         (uid(1), '[{"product_id": 10}]', "No_Promo"),
         (uid(3), "[]", "No_Promo"),
     ]

@@ -51,7 +51,8 @@ CLASSIFIERS = {
 def test_a_classifier_scores_every_row_however_odd(spark, awkward, query):
     scored = tuples_of(query(spark, awkward))
 
-    assert [row[:2] for row in scored] == sorted(tuple(row.values()) for row in sql_rows(awkward, CLASSIFIERS[query][1]))
+    expected = sql_rows(awkward, CLASSIFIERS[query][1])
+    assert [row[:2] for row in scored] == sorted(tuple(row.values()) for row in expected)
     assert all(0 <= probability <= 1 for _, _, probability in scored)
 
 
@@ -84,8 +85,9 @@ def test_later_outcomes_change_no_prediction(spark, awkward, tmp_path, query, cu
     for row in tables["raw_transactions"]:
         if row["created_at"] and row["created_at"] >= cut_off:
             row["payment_status"] = {"Success": "Failed", "Failed": "Success"}.get(row["payment_status"])
+    altered = write_snapshot(tmp_path, **tables)
 
-    before, after = (tuples_of(query(spark, folder), *columns) for folder in (awkward, write_snapshot(tmp_path, **tables)))
+    before, after = (tuples_of(query(spark, folder), *columns) for folder in (awkward, altered))
 
     assert after == [(*row[:-1], pytest.approx(row[-1], abs=1e-9)) for row in before]
 
@@ -124,9 +126,12 @@ def test_recommendations_beat_the_best_sellers(spark, large_sample):
     buyers = Counter(product for products in owned.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
+    def unowned_best_sellers(customer: int) -> set[int]:
+        return set([product for product in best_sellers if product not in owned[customer]][:10])
+
     returning = owned.keys() & later
     hits = sum(bool(recommended[each] & later[each]) for each in returning)
-    baseline = sum(bool(later[each].intersection([p for p in best_sellers if p not in owned[each]][:10])) for each in returning)
+    baseline = sum(bool(unowned_best_sellers(each) & later[each]) for each in returning)
     assert hits >= 1.1 * baseline
 
 
@@ -159,7 +164,8 @@ def test_the_forecast_beats_the_recent_mean(spark, large_sample):
 
     rows = tuples_of(queries.category_demand_forecast(spark, large_sample))
 
-    assert [row[:3] for row in rows] == [(each, day, units[each, day]) for each in sorted(means) for day in queries.FORECAST_DAYS]
+    actuals = [(each, day, units[each, day]) for each in sorted(means) for day in queries.FORECAST_DAYS]
+    assert [row[:3] for row in rows] == actuals
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
     assert error < sum(abs(actual - means[category]) for category, _, actual, _ in rows)
 

@@ -15,25 +15,54 @@ from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import SALT, HotKeys, join_skewed
 from tillhouse.operators.ordering import running_totals
-from tillhouse.operators.sequences import earliest_after, latest_at_or_before, with_next
+from tillhouse.operators.sequences import earliest_after, latest_at_or_before, trailing_marks, with_next
+from tillhouse.operators.slicing import SLICE, with_slices
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
 EVENTS = "key int, time timestamp_ntz, id int"
 
 
-def events(seed: int, count: int) -> list[dict]:
-    """Events with a hot key, many ties, and gaps that span several slices of time."""
+def events(seed: int, count: int, flood: int = 0) -> list[dict]:
+    """Events with a hot key, many ties, and long gaps. The first ``flood`` share one key and one instant."""
     dice = random.Random(seed)
-    times = [datetime(2022, 10, 2) + timedelta(minutes=minutes) for minutes in (0, 29, 30, 150, 151, 400, 9000)]
-    return [
-        {"key": dice.choice([1, dice.randint(2, 40), None]), "time": dice.choice([*times, None]), "id": number}
-        for number in range(count)
-    ]
+    times = [datetime(2022, 10, 2) + timedelta(minutes=minutes) for minutes in (0, 29, 30, 150, 151, 152, 400, 9000)]
+    keys = [dice.choice([1, dice.randint(2, 40), None]) for _ in range(count)]
+    usual = [{"key": key, "time": dice.choice([*times, None])} for key in keys]
+    return [row | {"id": number} for number, row in enumerate([{"key": 1, "time": times[4]}] * flood + usual)]
+
+
+@pytest.fixture(params=[0, 200], ids=["calm", "flooded"])
+def flood(request) -> int:
+    return request.param
+
+
+def test_a_flood_in_one_instant_is_cut_into_small_ordered_slices(spark):
+    rows = frame(spark, EVENTS, events(0, 4000, flood=4000)).dropna()
+
+    sliced = tuples_of(with_slices(rows, "key", "time", ["id"]).where("key = 1"), "time", "id", SLICE)
+
+    slices = [row[2] for row in sliced]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < 8000 / 8
+
+
+def test_trailing_marks_equal_a_search_through_all_marks(spark, flood):
+    probes, marks = [row for row in events(2, 300, flood) if row["time"]], events(3, 200, flood)
+    length = timedelta(hours=2)
+
+    def summary(probe: dict) -> tuple:
+        times = [mark["time"] for mark in marks if probe["key"] and mark["key"] == probe["key"] and mark["time"]]
+        found = [time for time in times if probe["time"] - length <= time <= probe["time"]]
+        return probe["id"], probe["time"], len(found), min(found, default=None), max(found, default=None)
+
+    result = trailing_marks(frame(spark, EVENTS, probes), frame(spark, EVENTS, marks), "key", "time", "id", length)
+
+    assert tuples_of(result) == [summary(probe) for probe in probes]
 
 
-def test_with_next_equals_lead_over_the_whole_key(spark):
-    rows = frame(spark, EVENTS, events(1, 600)).dropna()
+def test_with_next_equals_lead_over_the_whole_key(spark, flood):
+    rows = frame(spark, EVENTS, events(1, 600, flood)).dropna()
     following = F.lead(F.struct("id")).over(Window.partitionBy("key").orderBy("time", "id"))
 
     result = with_next(rows, "key", "time", "id", ["id"])
@@ -47,13 +76,13 @@ def test_with_next_equals_lead_over_the_whole_key(spark):
     ("operator", "is_eligible", "best"),
     [(latest_at_or_before, datetime.__le__, max), (earliest_after, datetime.__gt__, min)],
 )
-def test_as_of_matches_equal_a_search_through_all_marks(spark, operator, is_eligible, best):
-    probes, marks = events(2, 300), events(3, 200)
+def test_as_of_matches_equal_a_search_through_all_marks(spark, flood, operator, is_eligible, best):
+    probes, marks = events(2, 300, flood), events(3, 200, flood)
 
     def match(probe: dict) -> int | None:
-        rivals = [mark for mark in marks if probe["key"] and mark["key"] == probe["key"] and probe["time"]]
-        found = [(mark["time"], mark["id"]) for mark in rivals if mark["time"] and is_eligible(mark["time"], probe["time"])]
-        return best(found, default=(None, None))[1]
+        rivals = [mark for mark in marks if probe["key"] and mark["key"] == probe["key"] and mark["time"]]
+        found = [mark for mark in rivals if probe["time"] and is_eligible(mark["time"], probe["time"])]
+        return best(((mark["time"], mark["id"]) for mark in found), default=(None, None))[1]
 
     result = operator(frame(spark, EVENTS, probes), frame(spark, EVENTS, marks), "key", "time", "id")
 

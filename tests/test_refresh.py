@@ -41,7 +41,9 @@ def test_only_a_reset_empties_raw_tables_and_marts_survive_it(shop):
     assert (counts["transactions"], counts["raw_transactions_v"], counts["daily_sales"]) == (7, 9, 1)
 
     set_up(shop, reset=True)
-    assert dict(tuples_of(inventory(shop), "relation_name", "row_count")) == dict.fromkeys(counts, 0) | {"daily_sales": 1}
+    counts = dict(tuples_of(inventory(shop), "relation_name", "row_count"))
+    assert len(counts) == 9
+    assert counts == dict.fromkeys(counts, 0) | {"daily_sales": 1}
 
 
 def test_jobs_name_all_missing_tables(warehouse):

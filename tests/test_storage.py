@@ -20,7 +20,8 @@ JULY_1, JULY_2, JULY_3 = (date(2022, 7, day) for day in (1, 2, 3))
 
 @pytest.mark.parametrize("line_breaks", [[], ["two\nlines", "ends\n", "old\rmac", "dos\r\nline"]])
 def test_cells_survive_writing_and_reading(spark, tmp_path, line_breaks):
-    texts = [None, " padded ", " ", '"', '""', 'a "b", c', "\\", 'x\\",', "#first", "\t", "é🎁", "y" * 50_000, *line_breaks]
+    texts = [None, " padded ", " ", '"', '""', 'a "b", c', "\\", 'x\\",', "#first", "\t", "é🎁"]
+    texts += ["y" * 50_000, *line_breaks]
     rows = [{"a": one, "b": other} for one in texts for other in texts]
 
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "cells.csv"))
@@ -78,7 +79,8 @@ def test_a_csv_is_not_overwritten_from_itself(spark, tmp_path):
 @pytest.fixture(params=[by_day("day"), by_month("day")], ids=["by day", "by month"])
 def counts(request, warehouse):
     stored = warehouse.create(Table(BI, "counts", {"day": "date", "n": "int"}, ("day",), request.param))
-    stored.replace(frame(warehouse.spark, stored.table, [{"day": day, "n": 1} for day in (JULY_1, JULY_2, JULY_3, None)]))
+    rows = [{"day": day, "n": 1} for day in (JULY_1, JULY_2, JULY_3, None)]
+    stored.replace(frame(warehouse.spark, stored.table, rows))
     return stored
 
 
@@ -99,7 +101,7 @@ def test_replacing_everything_by_nothing_leaves_no_row_in_the_files(spark, count
 
 def test_a_write_that_fails_keeps_the_old_rows(spark, counts):
     before = tuples_of(counts.read())
-    failing = spark.range(5).select(F.lit(JULY_1).alias("day"), F.when(F.col("id") > 3, F.raise_error("boom")).alias("n"))
+    failing = spark.range(5).withColumns({"day": F.lit(JULY_1), "n": F.when(F.col("id") > 3, F.raise_error("boom"))})
 
     with pytest.raises(Exception, match="boom"):
         counts.replace(failing, [JULY_1, JULY_2])

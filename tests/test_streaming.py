@@ -94,7 +94,7 @@ def test_ingest_keeps_one_row_per_event_across_arrivals(warehouse, awkward, tmp_
     sound = [row for row in plain.valid_rows(cells, CLICK_EXPORT) if row["event_time"]]
     assert batches == [0, 1, 1, 2]
     assert_same_rows(warehouse[CLICKS].read(), plain.first_copies(awkward))
-    assert warehouse[QUARANTINE].read().count() == len(cells) - len(sound)
+    assert sum(copies for (copies,) in tuples_of(warehouse[QUARANTINE].read(), "copies")) == len(cells) - len(sound)
 
 
 def test_a_late_click_joins_two_visits_across_midnight(spark, warehouse, tmp_path, batches):
@@ -104,4 +104,5 @@ def test_a_late_click_joins_two_visits_across_midnight(spark, warehouse, tmp_pat
         return tuples_of(warehouse[clicks.VISITS].read(), "visit_start", "visit_end", "click_count", "checked_out")
 
     assert len(visits_after(0, click(1, 1, "2022-07-01 23:20"), click(2, 1, "2022-07-02 00:20", "CHECKOUT"))) == 2
-    assert visits_after(1, click(3, 1, "2022-07-01 23:50")) == [(at("2022-07-01 23:20"), at("2022-07-02 00:20"), 3, True)]
+    joined = (at("2022-07-01 23:20"), at("2022-07-02 00:20"), 3, True)
+    assert visits_after(1, click(3, 1, "2022-07-01 23:50")) == [joined]

@@ -17,7 +17,7 @@ MALFORMED_LINE = "malformed_line"
 
 def missing_files(spark: SparkSession, landing: str) -> list[str]:
     """The names of the required files that a landing folder lacks."""
-    return [export.file_name for export in EXPORTS if not files.exists(spark, f"{landing}/{export.file_name}")]
+    return [export.file_name for export in EXPORTS if not files.exists(spark, export.path_in(landing))]
 
 
 def check_deliveries(lines: DataFrame) -> DataFrame:

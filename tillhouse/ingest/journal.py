@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.periods import days_of
+from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import OPS, Table, by_label
@@ -18,8 +19,8 @@ from tillhouse.tables import OPS, Table, by_label
 QUARANTINE = Table(
     OPS,
     "quarantine",
-    {"batch": "string", "table_name": "string", "reason": "string", "record": "json"},
-    key=(),
+    {"batch": "string", "table_name": "string", "reason": "string", "record": "json", "copies": "bigint"},
+    key=("batch", "reason", "record"),
     partitioning=by_label("batch"),
 )
 
@@ -44,16 +45,18 @@ def batch_name(label: str, rows: DataFrame) -> str:
     return f"{label}-{int(rows.agg(checksum).first()[0] or 0) % 2**64:016x}"
 
 
-def quarantine(warehouse: Warehouse, batch: str, table: Table, rejected: DataFrame) -> None:
-    """File the rows ``(reason, record)`` that were kept out of ``table``.
+def quarantine(warehouse: Warehouse, batch: str, table: Table, rejected: DataFrame) -> dict[str, int]:
+    """File the rows ``(reason, record)`` that were kept out of ``table``, and count them by reason.
 
     Only a batch's first attempt is filed. A repeat would reject what the first one loaded, as stored.
     """
+    records = materialize(rejected.groupBy("reason", "record").agg(F.count("*").alias("copies")))
     stored = warehouse.create(QUARANTINE)
     if batch not in stored.partitions():
-        labelled = rejected.withColumns({"batch": F.lit(batch), "table_name": F.lit(table.name)})
-        if not stored.replace_partitions(labelled, []):
+        labelled = records.withColumns({"batch": F.lit(batch), "table_name": F.lit(table.name)})
+        if not stored.append(labelled):
             stored.add_partition(batch)
+    return dict(records.groupBy("reason").agg(F.sum("copies")).collect())
 
 
 def note_days(warehouse: Warehouse, batch: str, table: Table, days: Collection[date]) -> list[date]:

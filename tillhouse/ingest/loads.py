@@ -5,8 +5,9 @@ leaves the table as it was, and one that is run twice leaves it as after the fir
 """
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from tillhouse.ingest.cleaning import clean_file
 from tillhouse.ingest.journal import batch_name, note_days, quarantine
 from tillhouse.ingest.screening import Screened, screen
 from tillhouse.periods import REPORTING_PERIOD, Period, days_of
+from tillhouse.session import run_together
 from tillhouse.sources.exports import (
     CLICK_EXPORT,
     CUSTOMER_EXPORT,
@@ -23,7 +25,7 @@ from tillhouse.sources.exports import (
 )
 from tillhouse.sources.files import work_folder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CLICKS, CUSTOMERS, PRODUCTS, TRANSACTIONS, Table
+from tillhouse.tables import CUSTOMERS, PRODUCTS, Table
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,7 @@ class LoadReport:
     table: str
     accepted: int
     rejected: dict[str, int]
-    days: list[date] = field(default_factory=list)
+    days: list[date]
 
     def __str__(self) -> str:
         reasons = ", ".join(f"{count} {reason}" for reason, count in sorted(self.rejected.items()))
@@ -45,7 +47,7 @@ class LoadReport:
 def load_products(warehouse: Warehouse, path: str) -> LoadReport:
     """Replace the whole catalogue by the product CSV."""
     screened = screen(PRODUCT_EXPORT.read(warehouse.spark, path), PRODUCTS)
-    report = _file_rejections(warehouse, PRODUCTS, screened)
+    report = _record(warehouse, PRODUCTS, screened)
     warehouse.create(PRODUCTS).replace(screened.accepted)
     return report
 
@@ -53,7 +55,7 @@ def load_products(warehouse: Warehouse, path: str) -> LoadReport:
 def load_customers(warehouse: Warehouse, path: str) -> LoadReport:
     """Add the accounts of the customer CSV, or replace them whole. No account is ever deleted."""
     screened = screen(CUSTOMER_EXPORT.read(warehouse.spark, path), CUSTOMERS)
-    report = _file_rejections(warehouse, CUSTOMERS, screened)
+    report = _record(warehouse, CUSTOMERS, screened)
     warehouse.create(CUSTOMERS).upsert(screened.accepted)
     return report
 
@@ -84,17 +86,20 @@ def clean_and_load(
 def _append(warehouse: Warehouse, export: Export, path: str, parents: dict[str, DataFrame]) -> LoadReport:
     table, stored = export.table, warehouse.create(export.table)
     screened = screen(export.cleaned().read(warehouse.spark, path), table, stored.read(), parents)
-    days = note_days(warehouse, screened.batch, table, days_of(screened.accepted, export.time))
-    report = _file_rejections(warehouse, table, screened, days)
+    report = _record(warehouse, table, screened)
     stored.append(screened.accepted)
     return report
 
 
-def _file_rejections(
-    warehouse: Warehouse, table: Table, screened: Screened, days: list[date] | None = None
-) -> LoadReport:
-    quarantine(warehouse, screened.batch, table, screened.rejected)
-    rejected = dict(screened.rejected.groupBy("reason").count().collect())
-    report = LoadReport(table.name, screened.accepted.count(), rejected, days or [])
+def _record(warehouse: Warehouse, table: Table, screened: Screened) -> LoadReport:
+    """Write down what a load is about to do: the rows that it rejects and the days that it changes."""
+
+    def touched_days() -> list[date]:
+        if table.partitioning.of_day is None:
+            return []
+        return note_days(warehouse, screened.batch, table, days_of(screened.accepted, table.partitioning.source))
+
+    set_apart = partial(quarantine, warehouse, screened.batch, table, screened.rejected)
+    report = LoadReport(table.name, *run_together(warehouse.spark, [screened.accepted.count, set_apart, touched_days]))
     log.info("screened %s", report)
     return report

@@ -1,7 +1,6 @@
 """Cleaning and loading, run on a snapshot folder. Its pending exports are delivered as CSV files first."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from tillhouse.ingest.cleaning import clean_file
 from tillhouse.ingest.corrections import merge_corrections
 from tillhouse.ingest.history import CUSTOMER_HISTORY, merge_history
 from tillhouse.ingest.screening import acceptable_rows
+from tillhouse.periods import REPORTING_PERIOD, Period
 from tillhouse.scratch import new_folder
-from tillhouse.session import run_together
 from tillhouse.sources.exports import (
     CLICK_EXPORT,
     CUSTOMER_EXPORT,
@@ -39,22 +38,26 @@ def scan_landed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.scan_lines(lines, TRANSACTION_EXPORT)
 
 
-def clean_click_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_click_export(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, strict: bool = False
+) -> DataFrame:
     """The cleaned click CSV, read back."""
-    return _cleaned(Snapshot(spark, data_dir), CLICK_EXPORT)
+    return _cleaned(Snapshot(spark, data_dir), CLICK_EXPORT, period, strict)
 
 
-def clean_transaction_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_transaction_export(
+    spark: SparkSession, data_dir: str, period: Period = REPORTING_PERIOD, strict: bool = False
+) -> DataFrame:
     """The cleaned order CSV, read back."""
-    return _cleaned(Snapshot(spark, data_dir), TRANSACTION_EXPORT)
+    return _cleaned(Snapshot(spark, data_dir), TRANSACTION_EXPORT, period, strict)
 
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after the pending catalogue has replaced the stored one."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        shop.copy_into(warehouse, PRODUCTS)
-        loads.load_products(warehouse, shop.deliver(PRODUCT_EXPORT))
+        landing = shop.stage(warehouse, PRODUCT_EXPORT)
+        loads.load_products(warehouse, PRODUCT_EXPORT.path_in(landing))
         return warehouse[PRODUCTS].read_files()
 
 
@@ -62,8 +65,8 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after the pending accounts were merged into it."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        shop.copy_into(warehouse, CUSTOMERS)
-        loads.load_customers(warehouse, shop.deliver(CUSTOMER_EXPORT))
+        landing = shop.stage(warehouse, CUSTOMER_EXPORT)
+        loads.load_customers(warehouse, CUSTOMER_EXPORT.path_in(landing))
         return warehouse[CUSTOMERS].read_files()
 
 
@@ -71,8 +74,8 @@ def load_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click table after the pending clicks were cleaned and appended."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        shop.copy_into(warehouse, CLICKS)
-        loads.clean_and_load(warehouse, CLICK_EXPORT, shop.deliver(CLICK_EXPORT))
+        landing = shop.stage(warehouse, CLICK_EXPORT)
+        loads.clean_and_load(warehouse, CLICK_EXPORT, CLICK_EXPORT.path_in(landing))
         return warehouse[CLICKS].read_files()
 
 
@@ -80,9 +83,9 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table after the pending customers and then the pending orders were loaded."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        run_together(spark, [partial(shop.copy_into, warehouse, table) for table in (CUSTOMERS, TRANSACTIONS)])
-        loads.load_customers(warehouse, shop.deliver(CUSTOMER_EXPORT))
-        loads.clean_and_load(warehouse, TRANSACTION_EXPORT, shop.deliver(TRANSACTION_EXPORT))
+        landing = shop.stage(warehouse, CUSTOMER_EXPORT, TRANSACTION_EXPORT)
+        loads.load_customers(warehouse, CUSTOMER_EXPORT.path_in(landing))
+        loads.clean_and_load(warehouse, TRANSACTION_EXPORT, TRANSACTION_EXPORT.path_in(landing))
         return warehouse[TRANSACTIONS].read_files()
 
 
@@ -90,8 +93,8 @@ def merge_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored order after the re-sent ones were merged, and whether the merge changed it."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        shop.copy_into(warehouse, TRANSACTIONS)
-        merge_corrections(warehouse, shop.deliver(TRANSACTION_EXPORT))
+        landing = shop.stage(warehouse, TRANSACTION_EXPORT)
+        merge_corrections(warehouse, TRANSACTION_EXPORT.path_in(landing))
         merged = warehouse[TRANSACTIONS].read_files()
     correctable = F.struct("created_at", "payment_status")
     compared = merged.join(shop.orders.select("booking_id", correctable.alias("before")), "booking_id")
@@ -109,7 +112,7 @@ def customer_history_merge(spark: SparkSession, data_dir: str, effective: date =
         return warehouse[CUSTOMER_HISTORY].read_files()
 
 
-def _cleaned(shop: Snapshot, export: Export) -> DataFrame:
+def _cleaned(shop: Snapshot, export: Export, period: Period, strict: bool) -> DataFrame:
     target = new_folder(shop.spark, f"cleaned-{export.table.name}")
-    clean_file(shop.spark, export, shop.deliver(export), target)
+    clean_file(shop.spark, export, shop.deliver(export), target, period, strict)
     return export.cleaned().read(shop.spark, target).select(*export.table.columns)

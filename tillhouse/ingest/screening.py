@@ -94,7 +94,7 @@ def screen(
         .union(judged.where(~in_conflict).select("reason", record))
     )
     accepted = judged.where(F.col("reason").isNull()).select(*table.columns)
-    return Screened(batch_name(table.name, rows), accepted, materialize(rejected))
+    return Screened(batch_name(table.name, rows), accepted, rejected)
 
 
 def _distinct_rows(typed_rows: DataFrame, table: Table) -> DataFrame:

@@ -3,7 +3,8 @@ WITH proposed AS (
            try_cast(regexp_replace(created_at, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) AS new_time,
            if(payment_status IN {{sources/missing_words}}, NULL, payment_status) AS new_status
     FROM transaction_export
-    WHERE regexp_full_match(created_at, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
+    WHERE regexp_full_match(
+        created_at, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
 ), agreed AS (
     SELECT * FROM proposed WHERE new_time IS NOT NULL QUALIFY count(*) OVER (PARTITION BY booking_id) = 1
 )

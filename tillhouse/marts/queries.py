@@ -11,11 +11,11 @@ from tillhouse.sources.snapshot import Snapshot, sandbox
 from tillhouse.tables import BI, LINE_ITEM_VIEW, TRANSACTIONS
 
 
-def order_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_items(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """One typed row per cart item, read through the line-item view."""
     with sandbox(spark) as warehouse:
         Snapshot(spark, data_dir).attach_to(warehouse, TRANSACTIONS)
-        publish_line_items(warehouse)
+        publish_line_items(warehouse, strict)
         return warehouse.relation(BI, LINE_ITEM_VIEW)
 
 

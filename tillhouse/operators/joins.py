@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ SALT = "_salt"
 
 # Keys with a smaller share of the rows are left to Spark's adaptive skew handling.
 _SMALLEST_HOT_SHARE = 0.005
+_FEWEST_HOT_ROWS = 50
 _MOST_HOT_KEYS = round(1 / _SMALLEST_HOT_SHARE)
 
 
@@ -31,8 +33,10 @@ class HotKeys:
         sketched = F.expr(f"approx_top_k(`{key}`, {_MOST_HOT_KEYS}, {5 * _MOST_HOT_KEYS})")
         frequent, rows, keyed = facts.agg(sketched, F.count("*"), F.count(key)).first()
         counts = {**dict(frequent or []), None: rows - keyed}
-        limit = rows * max(_SMALLEST_HOT_SHARE, 1 / tasks)
-        return cls(key, rows, {value: math.ceil(2 * n * tasks / rows) for value, n in counts.items() if n > limit})
+        limit = max(rows * _SMALLEST_HOT_SHARE, rows / tasks, _FEWEST_HOT_ROWS)
+        # Each part gets at most half a task's share. Powers of two keep the lookup to a few set tests.
+        ways = {value: 2 ** math.ceil(math.log2(2 * n * tasks / rows)) for value, n in counts.items() if n > limit}
+        return cls(key, rows, ways)
 
     def join(self, facts: DataFrame, dimension: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
         """Join on the key, with the hot ones salted."""
@@ -42,17 +46,18 @@ class HotKeys:
 
     def spread(self, facts: DataFrame, by: Column | str) -> DataFrame:
         """Give each fact a :data:`SALT`, from the hash of a column that varies within a key."""
-        return facts.withColumn(SALT, F.pmod(F.hash(by), self._ways()))
+        return facts.withColumn(SALT, F.pmod(F.hash(by), self._ways))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat each hot key's row once per :data:`SALT` that its facts can have."""
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways - 1)))
 
+    @cached_property
     def _ways(self) -> Column:
-        ways = F.when(F.col(self.key).isNull(), self.ways.get(None, 1))
-        for value, count in self.ways.items():
-            if value is not None:
-                ways = ways.when(F.col(self.key) == value, count)
+        key = F.col(self.key)
+        ways = F.when(key.isNull(), self.ways.get(None, 1))
+        for count in set(self.ways.values()):
+            ways = ways.when(key.isin([value for value in self.ways if self.ways[value] == count]), count)
         return ways.otherwise(1)
 
 

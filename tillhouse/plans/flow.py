@@ -53,14 +53,14 @@ def load_delivery(warehouse: Warehouse, landing: str, period: Period) -> list[lo
     """Load a landing folder's four files side by side, except that orders wait for their customers."""
 
     def products() -> list[loads.LoadReport]:
-        return [loads.load_products(warehouse, f"{landing}/{PRODUCT_EXPORT.file_name}")]
+        return [loads.load_products(warehouse, PRODUCT_EXPORT.path_in(landing))]
 
     def customers_then_orders() -> list[loads.LoadReport]:
-        customers = loads.load_customers(warehouse, f"{landing}/{CUSTOMER_EXPORT.file_name}")
+        customers = loads.load_customers(warehouse, CUSTOMER_EXPORT.path_in(landing))
         return [customers, *facts(TRANSACTION_EXPORT)]
 
     def facts(export: Export) -> list[loads.LoadReport]:
-        return [loads.clean_and_load(warehouse, export, f"{landing}/{export.file_name}", period)]
+        return [loads.clean_and_load(warehouse, export, export.path_in(landing), period)]
 
     done = run_together(warehouse.spark, [products, customers_then_orders, partial(facts, CLICK_EXPORT)])
     return [report for reports in done for report in reports]

@@ -14,11 +14,11 @@ from tillhouse.plans import flow, refresh
 from tillhouse.plans.audit import stale_days
 from tillhouse.plans.backfill import backfill, stored_totals
 from tillhouse.plans.setup import inventory, set_up
-from tillhouse.scratch import materialize, new_folder
+from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.exports import CLICK_EXPORT, EXPORTS, TRANSACTION_EXPORT
 from tillhouse.sources.snapshot import Snapshot, sandbox
-from tillhouse.tables import CLICKS, DAILY_TRAFFIC, RAW_TABLES, TRANSACTIONS
+from tillhouse.tables import DAILY_TRAFFIC, RAW_TABLES
 
 DAY_AFTER_THE_SALE = date(2022, 12, 13)
 
@@ -63,19 +63,17 @@ def late_click_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic mart after the pending clicks were absorbed, with the rebuilt days marked."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        shop.copy_into(warehouse, CLICKS)
+        landing = shop.stage(warehouse, CLICK_EXPORT)
         refresh.rebuild_days(warehouse, TRAFFIC_MART, shop.clicks, days_of(shop.clicks, "event_time"))
-        report = flow.absorb_late_clicks(warehouse, shop.deliver(CLICK_EXPORT)).raise_failures()
+        report = flow.absorb_late_clicks(warehouse, CLICK_EXPORT.path_in(landing)).raise_failures()
         rebuilt = [outcome.mart_date for outcome in report.outcomes]
         return warehouse[DAILY_TRAFFIC].read_files().withColumn("refreshed", on_days("event_date", rebuilt))
 
 
 def exports_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's outcome and stored totals after the pending exports went through the whole flow."""
-    shop, landing = Snapshot(spark, data_dir), new_folder(spark, "landing")
     with sandbox(spark) as warehouse:
-        copies = [partial(shop.copy_into, warehouse, table) for table in RAW_TABLES]
-        run_together(spark, [*copies, *(partial(shop.deliver, export, landing) for export in EXPORTS)])
+        landing = Snapshot(spark, data_dir).stage(warehouse, *EXPORTS)
         report = flow.exports_to_marts(warehouse, landing, REPORTING_PERIOD, _ONE_STEP).refreshed
         return materialize(stored_totals(warehouse, report.raise_failures()))
 
@@ -84,7 +82,7 @@ def stale_mart_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days of the sales mart that go stale when the pending corrections are merged without a refresh."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
-        shop.copy_into(warehouse, TRANSACTIONS)
+        landing = shop.stage(warehouse, TRANSACTION_EXPORT)
         refresh.rebuild_days(warehouse, SALES_MART, shop.orders, REPORTING_PERIOD)
-        merge_corrections(warehouse, shop.deliver(TRANSACTION_EXPORT))
+        merge_corrections(warehouse, TRANSACTION_EXPORT.path_in(landing))
         return materialize(stale_days(warehouse, REPORTING_PERIOD, [SALES_MART]))

@@ -6,7 +6,7 @@ WITH numbers AS (
     UNION ALL SELECT 'click_export', event_id FROM click_export
 ), spelled AS (
     SELECT table_name,
-           coalesce(if(regexp_full_match(cell, ' *[+-]?[0-9]+ *'), try_cast(cell AS BIGINT), NULL)::TEXT, nullif(cell, '')) AS key_value
+           coalesce(try_cast(regexp_extract(cell, '^ *[+-]?[0-9]+ *$') AS BIGINT)::TEXT, nullif(cell, '')) AS key_value
     FROM numbers
     UNION ALL
     SELECT table_name,

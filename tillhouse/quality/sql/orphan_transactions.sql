@@ -1,6 +1,6 @@
 WITH known AS (
     SELECT customer_id FROM raw_customers
-    UNION SELECT try_cast(customer_id AS BIGINT) FROM customer_export WHERE regexp_full_match(customer_id, ' *[+-]?[0-9]+ *')
+    UNION SELECT try_cast(regexp_extract(customer_id, '^ *[+-]?[0-9]+ *$') AS BIGINT) FROM customer_export
 ), incoming AS (
     SELECT booking_id, try_cast(customer_id AS BIGINT) AS customer_id, created_at
     FROM transaction_export

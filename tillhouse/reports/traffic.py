@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import slice_number
 from tillhouse.functions.measures import is_event, is_paid, source_label, total
-from tillhouse.operators.sequences import SLICE_WIDTH, latest_at_or_before
+from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.sequences import latest_at_or_before
 from tillhouse.reports.sessions import paid_sessions, session_clicks
+from tillhouse.scratch import materialize
 
 NO_CLICK = "No_Click"
 
@@ -27,39 +28,31 @@ def engagement(traffic_mart: DataFrame) -> DataFrame:
 def conversion_funnel(clicks: DataFrame, orders: DataFrame) -> DataFrame:
     """Per entry source, the sessions that view, then add to the cart, then check out, and that pay.
 
-    Sessions are first reduced slice by slice. The first add after the first view lies either in that
-    view's slice, where a window finds it, or is simply the first add of a later slice.
+    The earliest view and the latest checkout come from one aggregate. Only cart clicks need a second
+    look, to find the first one after that view.
     """
 
     def time_of(name: str) -> Column:
         return F.when(is_event(name), F.col("event_time"))
 
-    def once_viewed(time: Column) -> Column:
-        return F.when(time >= F.col("viewed_at"), time)
-
-    slices = (
+    entry = F.min(F.struct("event_time", "event_id", source_label().alias("source")))
+    outlines = materialize(
         session_clicks(clicks)
-        .withColumn("slice", slice_number(F.col("event_time"), SLICE_WIDTH))
-        .withColumn("viewed_at", F.min(time_of("VIEW")).over(Window.partitionBy("session_id", "slice")))
-        .groupBy("session_id", "slice")
+        .groupBy("session_id")
         .agg(
-            F.min(F.struct("event_time", "event_id", source_label().alias("source"))).alias("entry"),
-            F.min("viewed_at").alias("viewed_at"),
-            F.min(time_of("CART")).alias("first_add"),
-            F.min(once_viewed(time_of("CART"))).alias("carted_at"),
+            entry["source"].alias("traffic_source"),
+            F.min(time_of("VIEW")).alias("viewed_at"),
             F.max(time_of("CHECKOUT")).alias("last_checkout"),
         )
     )
-    sessions = (
-        slices.withColumn("viewed_at", F.min("viewed_at").over(Window.partitionBy("session_id")))
+    adds = session_clicks(clicks).where(is_event("CART")).selectExpr("session_id", "event_time", "hash(event_id) AS id")
+    carted = (
+        join_skewed(adds, outlines.select("session_id", "viewed_at"), "session_id", spread_by="id", how="inner")
+        .where(F.col("event_time") >= F.col("viewed_at"))
         .groupBy("session_id")
-        .agg(
-            F.min("entry")["source"].alias("traffic_source"),
-            F.min("viewed_at").alias("viewed_at"),
-            F.min(F.least("carted_at", once_viewed(F.col("first_add")))).alias("carted_at"),
-            F.max("last_checkout").alias("last_checkout"),
-        )
+        .agg(F.min("event_time").alias("carted_at"))
     )
+    sessions = outlines.join(carted, "session_id", "left")
     checked_out = F.col("last_checkout") >= F.col("carted_at")
     return (
         sessions.join(paid_sessions(orders), "session_id", "left")
@@ -78,7 +71,7 @@ def last_click_revenue(orders: DataFrame, clicks: DataFrame) -> DataFrame:
     """Paid orders and revenue per day, credited to the source of the session's last click before each."""
     paid = orders.where(is_paid() & F.col("created_at").isNotNull())
     credited = latest_at_or_before(
-        paid.select("session_id", F.col("created_at").alias("time"), "total_amount"),
+        paid.select("session_id", F.col("created_at").alias("time"), "booking_id", "total_amount"),
         clicks.select("session_id", F.col("event_time").alias("time"), "event_id", source_label().alias("source")),
         key="session_id",
         time="time",

@@ -41,6 +41,10 @@ class Export:
         """The column that dates a click or an order."""
         return self.table.partitioning.source
 
+    def path_in(self, landing: str) -> str:
+        """Where the file lies in a landing folder."""
+        return f"{landing}/{self.file_name}"
+
     def cleaned(self) -> Self:
         """The same export after cleaning: columns in table order, and only empty cells are missing."""
         return replace(self, leading=(), missing_words=())

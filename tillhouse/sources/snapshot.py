@@ -7,10 +7,12 @@ what they would do to the real warehouse without touching it.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import new_folder
+from tillhouse.session import run_together
 from tillhouse.sources.exports import EXPORTS, Export
 from tillhouse.sources.files import stream_parquet, write_csv
 from tillhouse.sources.warehouse import Warehouse
@@ -73,7 +75,7 @@ class Snapshot:
 
     def deliver(self, export: Export, landing: str | None = None) -> str:
         """Write a pending export as the CSV that it stands for, into ``landing`` or a new folder."""
-        path = f"{landing or new_folder(self.spark, 'landing')}/{export.file_name}"
+        path = export.path_in(landing or new_folder(self.spark, "landing"))
         write_csv(self.export(export), path)
         return path
 
@@ -81,6 +83,13 @@ class Snapshot:
         """Store a raw table's rows in a warehouse, for jobs that change them."""
         warehouse.create(table).replace(self.raw(table))
 
+    def stage(self, warehouse: Warehouse, *exports: Export) -> str:
+        """Copy the tables that some exports feed into a warehouse, and deliver those exports to a new folder."""
+        landing = new_folder(self.spark, "landing")
+        copies = [partial(self.copy_into, warehouse, export.table) for export in exports]
+        run_together(self.spark, [*copies, *(partial(self.deliver, export, landing) for export in exports)])
+        return landing
+
     def attach_to(self, warehouse: Warehouse, *tables: Table) -> None:
         """Let a warehouse read raw tables in place, all four unless some are named."""
         for table in tables or RAW_TABLES:
