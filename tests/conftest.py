@@ -52,9 +52,9 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_snapshot(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=["awkward", pytest.param("sample", marks=pytest.mark.exhaustive)])
 def snapshot(request: pytest.FixtureRequest) -> str:
-    """Each test that takes this runs on ordinary data and on data made of edge cases."""
+    """Each test that takes this runs on data made of edge cases and on ordinary data."""
     return request.getfixturevalue(request.param)
 
 

@@ -1,9 +1,11 @@
 """A tiny hand-made shop whose mart figures were worked out by hand."""
 
 from datetime import date
+from functools import partial
 
 from tests.support import cart, click, frame, order
 from tillhouse.plans.setup import set_up
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CLICKS, CUSTOMERS, PRODUCTS, TRANSACTIONS
 
@@ -50,6 +52,6 @@ ROWS = {
 def fill(warehouse: Warehouse) -> Warehouse:
     """Set a warehouse up and store the shop in it."""
     set_up(warehouse)
-    for table, rows in ROWS.items():
-        warehouse[table].append(frame(warehouse.spark, table, rows))
+    spark = warehouse.spark
+    run_together(spark, [partial(warehouse[table].append, frame(spark, table, rows)) for table, rows in ROWS.items()])
     return warehouse

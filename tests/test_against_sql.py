@@ -26,11 +26,13 @@ def test_query_matches_its_sql(spark, snapshot, name):
     assert_same_rows(result, expected)
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_query_matches_its_sql_on_empty_tables(spark, empty, name):
     assert_same_rows(QUERIES[name](spark, empty), sql_rows(empty, sql_spec(f"{PACKAGES[name]}/{name}")))
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFIED])
 def test_other_query_copes_with_empty_tables(spark, empty, name):
     fixed_rows = {"exports_to_marts": 856, "type_violations": 24}

@@ -147,13 +147,17 @@ def test_a_new_catalog_picks_up_the_stored_files(spark, warehouse, counts):
 def cluster_session(setting: str | None, chosen: list[str]) -> SimpleNamespace:
     """A made-up session on a cluster, which records the checkpoint folder that it is given."""
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master="yarn", getCheckpointDir=lambda: next(reversed(chosen), None), setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
 
-def test_a_cluster_uses_the_folder_that_it_names():
-    assert Path(shared_folder(cluster_session("/shared/work", []))) == Path("/shared/work")
+@pytest.mark.parametrize(
+    ("in_use", "expected"),
+    [([], "/shared/work"), (["hdfs:/other/1"], "/shared/work"), (["hdfs:/shared/work/1"], "hdfs:/shared/work/1")],
+)
+def test_a_cluster_uses_the_folder_that_it_names(in_use, expected):
+    assert shared_folder(cluster_session("/shared/work", in_use)) == expected
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

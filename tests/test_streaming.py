@@ -15,6 +15,7 @@ from tillhouse.ingest.journal import QUARANTINE
 from tillhouse.sources.exports import CLICK_EXPORT
 from tillhouse.sources.files import stream_parquet
 from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.stored import StoredTable
 from tillhouse.specs import sql_spec
 from tillhouse.streaming import clicks, orders, sinks
 from tillhouse.streaming.sinks import BATCH_ID
@@ -97,7 +98,15 @@ def test_ingest_keeps_one_row_per_event_across_arrivals(warehouse, awkward, tmp_
     assert sum(copies for (copies,) in tuples_of(warehouse[QUARANTINE].read(), "copies")) == len(cells) - len(sound)
 
 
-def test_a_late_click_joins_two_visits_across_midnight(spark, warehouse, tmp_path, batches):
+def test_a_late_click_joins_two_visits_even_if_stopped_before_the_second_is_cleared(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def stop_once(*_):
+        monkeypatch.undo()
+        raise InterruptedError("stopped")
+
+    monkeypatch.setattr(StoredTable, "_clear", stop_once)
+
     def visits_after(arrival: int, *rows: dict) -> list[tuple]:
         land(tmp_path, CLICKS, arrival, list(rows))
         catch_up(lambda: clicks.maintain_visits(warehouse, stream_parquet(spark, str(tmp_path / "clicks"), CLICKS.ddl)))

@@ -49,6 +49,7 @@ def merge_corrections(warehouse: Warehouse, path: str) -> list[date]:
         orders.read_around(changes)
         .join(changes.select(*corrections.columns), "booking_id")
         .withColumns({"created_at": F.col("new_time"), "payment_status": F.col("new_status")})
+        .dropDuplicates(["booking_id"])
     )
     orders.swap(changes, materialize(corrected))
     log.info("corrections leave the marts stale on: %s", ", ".join(map(str, stale)) or "no day")

@@ -16,7 +16,7 @@ def suggest_categories(products: DataFrame, new_from_year: int) -> DataFrame:
     Naive Bayes learns from the words in the names of all other products. A name without a known word
     gets the most common category.
     """
-    words = F.regexp_extract_all(F.lower("productdisplayname"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = F.regexp_extract_all(F.upper("productdisplayname"), F.lit(r"[\p{L}\p{N}]+"), 0)
     named = products.withColumn("words", F.array_append(F.coalesce(words, F.array()), _ANY_NAME))
     settled = (F.col("mastercategory").isNotNull() & (F.col("year") < new_from_year)).eqNullSafe(True)
     examples, open_cases = named.where(settled), named.where(~settled)
@@ -25,6 +25,6 @@ def suggest_categories(products: DataFrame, new_from_year: int) -> DataFrame:
 
     indexer = StringIndexer(inputCol="mastercategory", outputCol="label").fit(examples)
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True)
-    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.5)]).fit(indexer.transform(examples))
+    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.1)]).fit(indexer.transform(examples))
     spelling = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
     return spelling.transform(model.transform(open_cases)).select("id", "mastercategory", "predicted_category")

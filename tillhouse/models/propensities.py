@@ -30,11 +30,12 @@ def predict_probability(
     """Add to ``unknown`` the ``probability`` of the boolean ``outcome``, by logistic regression on ``known``.
 
     Text features are categories and the others numbers; nulls and unseen categories are allowed. Rows
-    with equal features are trained on as one weighted row, so coarse features make training cheap.
+    with equal features are trained on as one weighted row, in a fixed order, so training is cheap and repeatable.
     """
     named = {f"feature_{name}": feature for name, feature in features.items()}
     label = F.col(outcome).cast("double").alias("label")
-    cases = materialize(known.withColumns(named).groupBy(*named, label).agg(F.count("*").alias("weight")))
+    counted = known.withColumns(named).groupBy(*named, label).agg(F.count("*").alias("weight"))
+    cases = materialize(counted.sortWithinPartitions(*named, "label"))
     seen = dict(cases.groupBy("label").agg(F.sum("weight")).collect())
     examples = sum(seen.values())
     if len(seen) < 2:

@@ -1,10 +1,12 @@
 """Intermediate results, kept on storage that outlives any executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,8 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _temporary_folder(spark))
+        named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if in_use is None or (named and not _lies_in(in_use, named)):
+            context.setCheckpointDir(named or _temporary_folder(spark))
         return context.getCheckpointDir()
 
 
@@ -45,6 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _lies_in(folder: str, parent: str) -> bool:
+    """Spark reports ``folder`` in full, while ``parent`` may be relative or lack its scheme."""
+    return posixpath.dirname(folder).endswith(posixpath.normpath(urlsplit(parent).path).lstrip("./"))
+
+
 def _temporary_folder(spark: SparkSession) -> str:
     if not runs_on_one_machine(spark):
         raise TillhouseError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")

@@ -112,6 +112,7 @@ def maintain_hourly_traffic(warehouse: Warehouse, clicks: DataFrame, every: str
         members = materialize(sets.agg(F.when(F.grouping("event_name") == 1, F.count("*")).alias("clicks")))
         ledger, days = warehouse.create(TRAFFIC_LEDGER), days_of(members, "hour_start")
         append_once(ledger, members, batch_id, days)
+        # At most 24 hours per day, so small enough to broadcast.
         touched = ledger.read(days).join(F.broadcast(members.select("hour_start").distinct()), "hour_start")
         recounted = touched.groupBy(*key).agg(
             F.count_distinct("session_id").alias("total_sessions"),
@@ -157,7 +158,10 @@ def _visit_pieces(clicks: DataFrame) -> DataFrame:
 
 
 def _merge_visits(warehouse: Warehouse, pieces: DataFrame, batch_id: int) -> None:
-    """Join new pieces with the stored visits that they touch, unless this micro-batch already wrote those."""
+    """Join new pieces with the stored visits that they touch.
+
+    A visit that an earlier attempt at this micro-batch wrote already holds all of those, and counts alone.
+    """
     visits = warehouse[VISITS]
     earliest = pieces.agg((F.min("visit_start") - interval(VISIT_GAP)).cast("string")).first()[0]
     recent = visits.read().where(F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz"))
@@ -168,13 +172,17 @@ def _merge_visits(warehouse: Warehouse, pieces: DataFrame, batch_id: int) -> Non
     is_new, is_replay = F.col(BATCH_ID).isNull(), F.col(BATCH_ID).eqNullSafe(batch_id)
     changing = materialize(
         number_runs(spans, "session_id", "visit_start", "visit_end", VISIT_GAP)
-        .withColumn("changes", F.bool_or(is_new).over(run) & ~F.bool_or(is_replay).over(run))
-        .where("changes")
+        .withColumns({"touched": F.bool_or(is_new).over(run), "counts": is_replay | ~F.bool_or(is_replay).over(run)})
+        .where("touched")
     )
-    merged = changing.groupBy("session_id", "run").agg(
-        F.min("visit_start").alias("visit_start"),
-        F.max("visit_end").alias("visit_end"),
-        F.sum("click_count").alias("click_count"),
-        F.bool_or("checked_out").alias("checked_out"),
+    merged = (
+        changing.where("counts")
+        .groupBy("session_id", "run")
+        .agg(
+            F.min("visit_start").alias("visit_start"),
+            F.max("visit_end").alias("visit_end"),
+            F.sum("click_count").alias("click_count"),
+            F.bool_or("checked_out").alias("checked_out"),
+        )
     )
     visits.swap(changing.where(~is_new), materialize(merged.withColumn(BATCH_ID, F.lit(batch_id))))
