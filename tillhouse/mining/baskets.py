@@ -3,19 +3,16 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import carts
-from tillhouse.functions.measures import is_paid
+from tillhouse.functions.measures import is_paid, total
 from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.joins import join_skewed
 from tillhouse.scratch import materialize
 
-# The most items that one task mines alone. Patterns found in more baskets are grown across the cluster.
-_ITEMS_PER_TASK = 1_000_000
-
 
 def product_baskets(orders: DataFrame) -> DataFrame:
     """The set of products, as ``items``, of each paid order, as ``basket``."""
@@ -45,31 +42,20 @@ def frequent_article_sets(
     min_baskets: int = 5,
     min_support: Fraction = Fraction(1, 200),
 ) -> DataFrame:
-    """The sets of article types that are in at least ``min_baskets`` and ``min_support`` of the baskets.
-
-    A sorted basket is a sequence whose subsequences are its subsets, so PrefixSpan finds the sets. Unlike
-    FP-growth it stops at ``max_size``, which keeps a few bulk orders from yielding every subset there is.
-    """
+    """The sets of article types that are in at least ``min_baskets`` and ``min_support`` of the baskets."""
     members = materialize(product_baskets(orders)).select("basket", F.explode("items").alias("id"))
     articles = products.select("id", "articletype").dropna()
     baskets = materialize(
         join_skewed(members, articles, "id", spread_by="basket", how="inner")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("articletype")).alias("types"))
-        .select(F.expr("transform(types, article -> array(article))").alias("sequence"))
+        .agg(F.sort_array(F.collect_set("articletype")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("baskets"))
     )
-    basket_total = baskets.count()
-    needed = max(min_baskets, math.ceil(basket_total * min_support))
-    # Half a basket below the threshold, so that PrefixSpan's own rounding up lands exactly on it.
-    share = min((needed - 0.5) / max(basket_total, 1), 1.0)
-    miner = PrefixSpan(minSupport=share, maxPatternLength=max_size, maxLocalProjDBSize=_ITEMS_PER_TASK)
-    return (
-        miner.findFrequentSequentialPatterns(baskets)
-        .where(F.col("freq") >= needed)
-        .select(
-            F.array_join(F.flatten("sequence"), "|").alias("article_types"),
-            F.array_size("sequence").alias("set_size"),
-            F.col("freq").alias("basket_count"),
-            F.try_divide("freq", F.lit(basket_total)).alias("support"),
-        )
+    basket_total = baskets.agg(total("baskets")).first()[0]
+    return frequent_sets(baskets, max_size, max(min_baskets, math.ceil(basket_total * min_support))).select(
+        F.array_join("members", "|").alias("article_types"),
+        F.array_size("members").alias("set_size"),
+        F.col("baskets").alias("basket_count"),
+        F.try_divide("baskets", F.lit(basket_total)).alias("support"),
     )

@@ -1,6 +1,7 @@
 """Ranks and running totals over a whole table, without sorting it in one task."""
 
 from collections.abc import Mapping, Sequence
+from decimal import localcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,7 @@ from tillhouse.scratch import materialize
 from tillhouse.session import small_frame
 
 _RANGE = "_range"
+_DECIMAL_DIGITS = 38
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
@@ -24,7 +26,8 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
         *(F.sum(amount).alias(f"{name}_before") for name, amount in amounts.items())
     )
     ranges = sorted(subtotals.collect())
-    sums = {name: list(accumulate((r[f"{name}_before"] for r in ranges), initial=0)) for name in amounts}
+    with localcontext(prec=_DECIMAL_DIGITS):
+        sums = {name: list(accumulate((row[f"{name}_before"] for row in ranges), initial=0)) for name in amounts}
     starts = [(row[_RANGE], *(sums[name][at] for name in amounts)) for at, row in enumerate(ranges)]
     offsets = small_frame(rows.sparkSession, starts, subtotals.schema.toDDL())
 

@@ -39,12 +39,14 @@ def exports_to_marts(
 ) -> FlowReport:
     """Check a landing folder, set up, clean and load its four files, validate, and build ``period``.
 
-    Every stage can be repeated, so after a stop at any point the job is simply run again.
+    Clicks and orders are loaded for the whole reporting period, widened to hold ``period``, so that a
+    short run drops no late rows. Every stage can be repeated: after a stop, the job is simply run again.
     """
     if absent := missing_files(warehouse.spark, landing):
         raise MissingInputError("files", absent)
     set_up(warehouse)
-    loaded = load_delivery(warehouse, landing, period)
+    kept = Period(min(period.first, REPORTING_PERIOD.first), max(period.last, REPORTING_PERIOD.last))
+    loaded = load_delivery(warehouse, landing, kept)
     validate(warehouse, period)
     return FlowReport(loaded, backfill(warehouse, period, days_per_step=days_per_step))
 

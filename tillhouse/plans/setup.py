@@ -30,7 +30,7 @@ def set_up(warehouse: Warehouse, reset: bool = False) -> None:
 
 
 def reopen(warehouse: Warehouse) -> Warehouse:
-    """Register the raw tables and marts that have files, for catalogs that end with their session."""
+    """Register the raw tables and marts that have a folder, for catalogs that end with their session."""
     for table in (*RAW_TABLES, *MART_TABLES):
         if files.exists(warehouse.spark, warehouse[table].location):
             warehouse.create(table)

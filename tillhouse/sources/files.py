@@ -90,6 +90,12 @@ def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(folder, True)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)

@@ -61,9 +61,7 @@ class StoredTable:
         return self.spark.catalog.tableExists(self.name)
 
     def create(self) -> None:
-        """Register the table unless it exists, picking up whatever an earlier session stored."""
-        if self.exists():
-            return
+        """Register the table, picking up whatever an earlier session stored."""
         types = {**self.table.spark_types, self._layout.column: self._layout.type}
         columns = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
         self.spark.sql(
@@ -73,6 +71,8 @@ class StoredTable:
         )
         if files.exists(self.spark, self.location):
             self.spark.catalog.recoverPartitions(self.name)
+        else:
+            files.make_folder(self.spark, self.location)
 
     def drop(self) -> None:
         """Empty the table and take it out of the catalog."""
@@ -104,8 +104,6 @@ class StoredTable:
 
     def read_files(self) -> DataFrame:
         """All rows, read straight from the table's folder so that they outlive its catalog entry."""
-        if not self.partitions():
-            return self.spark.createDataFrame([], self.table.ddl)
         return self.spark.read.schema(self.table.ddl).parquet(self.location).select(*self.table.columns)
 
     def append(self, rows: DataFrame) -> dict[Partition, int]:
@@ -176,7 +174,8 @@ class StoredTable:
     def _spread_evenly(self, placed: DataFrame, sizes: dict[Partition, int]) -> DataFrame:
         """Lay the partitions in ``sizes`` end to end and cut them into equal stretches, one per task.
 
-        A sale day is so shared by many tasks, and a quiet one still makes a single file.
+        A sale day is so shared by many tasks, and a quiet one still makes a single file. What is
+        broadcast is one row per partition.
         """
         lengths = [rows + _ROWS_WORTH_A_FILE for rows in sizes.values()]
         *starts, whole = accumulate(lengths, initial=0)

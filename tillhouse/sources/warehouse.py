@@ -1,6 +1,7 @@
 """The warehouse: catalog databases whose tables lie under one root folder."""
 
 import re
+import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
+        self._creating = threading.Lock()
 
     def __getitem__(self, table: Table) -> StoredTable:
         name = f"{self.database(table.layer)}.{table.name}"
@@ -38,10 +40,12 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} LOCATION {location}")
 
     def create(self, table: Table) -> StoredTable:
-        """Create a table and its layer unless they exist."""
-        self.create_layer(table.layer)
+        """Create a table and its layer unless they exist. No thread sees it before its partitions are listed."""
         stored = self[table]
-        stored.create()
+        with self._creating:
+            if not stored.exists():
+                self.create_layer(table.layer)
+                stored.create()
         return stored
 
     def create_view(self, layer: str, name: str, query: str) -> None:
