@@ -4,7 +4,12 @@ import pytest
 
 from tests.support import uid, write_export
 from tillhouse.cli import main
+from tillhouse.ingest.history import CUSTOMER_HISTORY
+from tillhouse.marts.line_items import ITEM_FACTS
+from tillhouse.sketches.sessions import SESSION_SKETCHES
 from tillhouse.sources.exports import CLICK_EXPORT, CUSTOMER_EXPORT, PRODUCT_EXPORT, TRANSACTION_EXPORT
+from tillhouse.streaming.orders import CUSTOMER_TOTALS
+from tillhouse.tables import TRANSACTIONS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -37,6 +42,20 @@ def test_a_delivery_a_late_file_and_the_next_night(warehouse, tmp_path, capsys):
     assert run("nightly", "--run-date", "2022-06-03") == (1, "error: no orders have arrived for 2022-06-02\n")
 
 
+def test_derived_tables_and_a_stream(spark, shop, tmp_path):
+    shop[TRANSACTIONS].read().write.parquet(str(tmp_path / "orders"))
+    commands = {
+        ITEM_FACTS: (["derive", "item-facts"], 9),
+        SESSION_SKETCHES: (["derive", "session-sketches", "--last", "2022-06-03"], 3),
+        CUSTOMER_HISTORY: (["history"], 3),
+        CUSTOMER_TOTALS: (["stream", "customer-totals", str(tmp_path / "orders")], 3),
+    }
+
+    for table, (arguments, rows) in commands.items():
+        assert main([*arguments, "--warehouse", shop.root, "--prefix", shop.prefix]) == 0
+        assert shop[table].read().count() == rows
+
+
 def test_cleaning_writes_its_issues_or_fails_on_them(tmp_path):
     source = write_export(tmp_path / "in.csv", CLICK_EXPORT, [CLICK, CLICK | {"event_time": "soon"}])
     command = ["clean", "clicks", source, str(tmp_path / "out")]

@@ -18,10 +18,10 @@ from tillhouse.tables import BI, CLICKS, Table, by_day, by_month
 JULY_1, JULY_2, JULY_3 = (date(2022, 7, day) for day in (1, 2, 3))
 
 
-@pytest.mark.parametrize("line_breaks", [[], ["two\nlines", "ends\n", "old\rmac", "dos\r\nline"]])
-def test_cells_survive_writing_and_reading(spark, tmp_path, line_breaks):
+@pytest.mark.parametrize("controls", [[], ["two\nlines", "ends\n", "old\rmac", "dos\r\nline"], ["a,\0b"]])
+def test_cells_survive_writing_and_reading(spark, tmp_path, controls):
     texts = [None, " padded ", " ", '"', '""', 'a "b", c', "\\", 'x\\",', "#first", "\t", "é🎁"]
-    texts += ["y" * 50_000, *line_breaks]
+    texts += ["y" * 50_000, *controls]
     rows = [{"a": one, "b": other} for one in texts for other in texts]
 
     write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "cells.csv"))
@@ -138,6 +138,21 @@ def test_an_append_ignores_what_a_killed_job_left_behind(spark, warehouse):
     assert tuples_of(stored.read(), "event_id") == [(uid(1),), (uid(2),), (uid(3),)]
 
 
+def test_the_next_writer_finishes_a_killed_overwrite_once(spark, warehouse):
+    stored = warehouse.create(CLICKS)
+    stored.append(frame(spark, CLICKS, [click(1, 1, "2022-07-01")]))
+    # The kill came after the old 2 July was taken out and before the new one was moved in.
+    staging = Path(stored.location.removeprefix("file:"), ".spark-staging-killed")
+    (staging / "day=2022-07-02").mkdir(parents=True)
+    (staging / "_SUCCESS").touch()
+    pq.write_table(arrow_table([click(2, 1, "2022-07-02")], CLICKS.ddl), staging / "day=2022-07-02/part-0.parquet")
+
+    assert tuples_of(warehouse.take_over(CLICKS).read(), "event_id") == [(uid(1),), (uid(2),)]
+
+    stored.append(frame(spark, CLICKS, [click(3, 1, "2022-07-02")]))
+    assert warehouse.take_over(CLICKS).read().count() == 3
+
+
 def test_a_new_catalog_picks_up_the_stored_files(spark, warehouse, counts):
     later = Warehouse(spark, warehouse.root, prefix=f"{warehouse.prefix}later_")
 

@@ -13,21 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import TillhouseError
 from tillhouse.ingest import loads
 from tillhouse.ingest.cleaning import clean_file
+from tillhouse.ingest.history import merge_history
 from tillhouse.marts.daily import MARTS
 from tillhouse.periods import REPORTING_PERIOD, Period
 from tillhouse.plans import flow
 from tillhouse.plans.audit import stale_days
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.outcomes import RefreshReport
-from tillhouse.plans.refresh import nightly_refresh, refresh_mart
+from tillhouse.plans.refresh import nightly_refresh, refresh_item_facts, refresh_mart
 from tillhouse.plans.setup import inventory, reopen, set_up
 from tillhouse.session import start_session
+from tillhouse.sketches.sessions import refresh_sketches
 from tillhouse.sources.exports import CLICK_EXPORT, TRANSACTION_EXPORT
 from tillhouse.sources.files import stream_parquet, write_csv
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import clicks as click_streams
 from tillhouse.streaming import orders as order_streams
-from tillhouse.tables import CLICKS, TRANSACTIONS
+from tillhouse.tables import CLICKS, CUSTOMERS, TRANSACTIONS
 
 QUERY_PACKAGES = (
     "ingest",
@@ -45,6 +47,7 @@ QUERY_PACKAGES = (
 _FACT_EXPORTS = {"clicks": CLICK_EXPORT, "transactions": TRANSACTION_EXPORT}
 _DIMENSION_LOADS = {"products": loads.load_products, "customers": loads.load_customers}
 _MARTS = {mart.name: mart for mart in MARTS}
+_DERIVED_TABLES = {"item-facts": refresh_item_facts, "session-sketches": refresh_sketches}
 
 # Each streaming job, and the tables whose arriving Parquet files it reads, in order.
 _STREAMS = {
@@ -120,6 +123,17 @@ def _refresh(options: argparse.Namespace) -> int:
     return _conclude(refresh_mart(_warehouse(options), _MARTS[options.mart], _period(options)))
 
 
+def _derive(options: argparse.Namespace) -> None:
+    """Rebuild a range of days in the line-item facts or the session sketches."""
+    _DERIVED_TABLES[options.table](_warehouse(options), _period(options))
+
+
+def _history(options: argparse.Namespace) -> None:
+    """Record the stored customers' changed attributes as new versions."""
+    warehouse = _warehouse(options)
+    merge_history(warehouse, warehouse[CUSTOMERS].read(), options.effective)
+
+
 def _audit(options: argparse.Namespace) -> int:
     """List the days on which the stored marts no longer match the raw tables."""
     stale = stale_days(_warehouse(options), _period(options)).orderBy("mart", "mart_date").collect()
@@ -228,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     resumable.add_argument("--run-id", help="give the same id again to resume")
 
     command("refresh", _refresh, stored, dated).add_argument("mart", choices=_MARTS)
+    command("derive", _derive, stored, dated).add_argument("table", choices=_DERIVED_TABLES)
+    command("history", _history, stored).add_argument("--effective", type=date.fromisoformat, metavar="DAY")
     command("audit", _audit, stored, dated)
     command("flow", _flow, stored, dated).add_argument("landing")
     command("late-clicks", _late_clicks, stored, dated).add_argument("source")

@@ -37,7 +37,7 @@ def merge_corrections(warehouse: Warehouse, path: str) -> list[date]:
     columns of the table are searched for the orders, and only the days that hold them are rewritten.
     """
     warehouse.require([TRANSACTIONS])
-    orders = warehouse[TRANSACTIONS]
+    orders = warehouse.take_over(TRANSACTIONS)
     cells = TRANSACTION_EXPORT.read(warehouse.spark, path).where(F.col(BROKEN_RECORD).isNull())
     corrections = materialize(agreed_corrections(cells))
     matched = orders.read().select("booking_id", "created_at", "payment_status").join(corrections, "booking_id")

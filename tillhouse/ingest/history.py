@@ -34,7 +34,7 @@ def merge_history(warehouse: Warehouse, accounts: DataFrame, effective: date | N
     ``accounts`` has one typed row per customer. A date of ``None`` starts the history and can only add
     customers. Merging the same accounts again changes nothing.
     """
-    history = warehouse.create(CUSTOMER_HISTORY)
+    history = warehouse.take_over(CUSTOMER_HISTORY)
     incoming = accounts.select("customer_id", F.struct(*TRACKED).alias("incoming"))
     compared = incoming.join(history.read().where("is_current"), "customer_id", "left")
     known = F.col("version_no").isNotNull()

@@ -48,7 +48,7 @@ def load_products(warehouse: Warehouse, path: str) -> LoadReport:
     """Replace the whole catalogue by the product CSV."""
     screened = screen(PRODUCT_EXPORT.read(warehouse.spark, path), PRODUCTS)
     report = _record(warehouse, PRODUCTS, screened)
-    warehouse.create(PRODUCTS).replace(screened.accepted)
+    warehouse.take_over(PRODUCTS).replace(screened.accepted)
     return report
 
 
@@ -56,7 +56,7 @@ def load_customers(warehouse: Warehouse, path: str) -> LoadReport:
     """Add the accounts of the customer CSV, or replace them whole. No account is ever deleted."""
     screened = screen(CUSTOMER_EXPORT.read(warehouse.spark, path), CUSTOMERS)
     report = _record(warehouse, CUSTOMERS, screened)
-    warehouse.create(CUSTOMERS).upsert(screened.accepted)
+    warehouse.take_over(CUSTOMERS).upsert(screened.accepted)
     return report
 
 
@@ -84,7 +84,7 @@ def clean_and_load(
 
 
 def _append(warehouse: Warehouse, export: Export, path: str, parents: dict[str, DataFrame]) -> LoadReport:
-    table, stored = export.table, warehouse.create(export.table)
+    table, stored = export.table, warehouse.take_over(export.table)
     screened = screen(export.cleaned().read(warehouse.spark, path), table, stored.read(), parents)
     report = _record(warehouse, table, screened)
     stored.append(screened.accepted)

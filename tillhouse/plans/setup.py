@@ -23,7 +23,7 @@ def set_up(warehouse: Warehouse, reset: bool = False) -> None:
     """
     if reset:
         for table in RAW_TABLES:
-            warehouse.create(table).drop()
+            warehouse.take_over(table).drop()
     for table in (*RAW_TABLES, *MART_TABLES):
         warehouse.create(table)
     _define_line_item_view(warehouse)

@@ -36,7 +36,7 @@ def daily_sketches(clicks: DataFrame) -> DataFrame:
 
 def refresh_sketches(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
     """Rebuild the stored sketches of ``days``, or of all days."""
-    warehouse.create(SESSION_SKETCHES).replace(materialize(daily_sketches(warehouse[CLICKS].read(days))), days)
+    warehouse.take_over(SESSION_SKETCHES).replace(materialize(daily_sketches(warehouse[CLICKS].read(days))), days)
 
 
 def roll_up(sketches: DataFrame) -> DataFrame:

@@ -44,11 +44,13 @@ def read_csv(
     """Read a CSV file, or a folder of them, as text ``columns`` plus :data:`BROKEN_RECORD`.
 
     Spark cannot split a file between tasks if its cells may hold line breaks. Unless ``multiline``
-    says whether they do, a parallel scan for lines that leave a quote open finds out.
+    says whether they do, a parallel scan for lines that leave a quote open finds out. It also looks for
+    NUL characters, which only the multiline reader keeps.
     """
     if multiline is None:
-        open_lines = spark.read.text(path).where(~F.col("value").rlike(rf"\A{CELL}(?:,{CELL})*+\z"))
-        multiline = open_lines.count() > 0
+        line = F.col("value")
+        is_whole_record = line.rlike(rf"\A{CELL}(?:,{CELL})*+\z")
+        multiline = spark.read.text(path).where(~is_whole_record | line.contains("\0")).count() > 0
     return spark.read.options(**_READING, multiLine=multiline).schema(_text_schema(columns)).csv(path)
 
 
@@ -102,6 +104,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
     file_system, location = _locate(spark, path)

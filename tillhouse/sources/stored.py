@@ -2,10 +2,11 @@
 
 Every change is an append or a dynamic partition overwrite. Spark stages the new files and moves them into
 place only once all tasks have succeeded, so a job that fails or loses executors leaves the old rows as
-they were. The move itself is not a transaction: see "Limits" in the README.
+they were. The move itself is not a transaction, so a job finishes one that was cut short before it starts.
 """
 
 import math
+import posixpath
 import secrets
 from collections.abc import Collection, Iterable
 from datetime import date
@@ -74,6 +75,21 @@ class StoredTable:
         else:
             files.make_folder(self.spark, self.location)
 
+    def finish_interrupted_overwrite(self) -> None:
+        """Put in the partitions of an overwrite whose application was killed while moving them into place.
+
+        Spark marks its staging folder as a success before the first move and removes it after the last.
+        Only the table's one writer may call this, since another's overwrite might still be under way.
+        """
+        for marker in files.matching(self.spark, f"{self.location}/.spark-staging-*/_SUCCESS"):
+            staging = posixpath.dirname(marker)
+            if not files.exists(self.spark, f"{staging}/_FINISHED"):
+                if left := files.matching(self.spark, f"{staging}/{self._layout.column}=*"):
+                    staged = self.spark.read.schema(self.table.ddl).option("basePath", staging).parquet(*left)
+                    self.replace_partitions(staged, [])
+                self.spark.catalog.recoverPartitions(self.name)
+                files.make_folder(self.spark, f"{staging}/_FINISHED")
+
     def drop(self) -> None:
         """Empty the table and take it out of the catalog."""
         if self.exists():

@@ -48,6 +48,12 @@ class Warehouse:
                 stored.create()
         return stored
 
+    def take_over(self, table: Table) -> StoredTable:
+        """Open a table as its only writer: create it if absent, and finish what a killed writer left."""
+        stored = self.create(table)
+        stored.finish_interrupted_overwrite()
+        return stored
+
     def create_view(self, layer: str, name: str, query: str) -> None:
         """Define or redefine a view."""
         self.create_layer(layer)

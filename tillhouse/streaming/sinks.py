@@ -27,7 +27,7 @@ def start(
     The job runs ``every`` interval, such as ``"10 minutes"``, or else catches up and stops. Its progress
     is kept beside the warehouse's tables, and a job that is started again goes on from there.
     """
-    warehouse.create(target)
+    warehouse.take_over(target)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.outputMode("update")
