@@ -13,6 +13,7 @@ from tests.support import tuples_of
 from tillhouse.cli import snapshot_queries
 from tillhouse.ingest.cleaning import clean_clicks, clean_transactions
 from tillhouse.marts.daily import MARTS, daily_sales
+from tillhouse.operators.joins import with_ids_of
 from tillhouse.sources.exports import CLICK_EXPORT, TRANSACTION_EXPORT
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.tables import CLICKS, TRANSACTIONS
@@ -37,6 +38,14 @@ def test_a_day_filter_reaches_attached_files(spark, warehouse, sample):
     assert "GreaterThanOrEqual(event_time,2022-06-01T00:00)" in plan_of(warehouse[CLICKS].read([FULL_DAY]))
 
 
+@pytest.mark.parametrize(("most_ids", "join"), [(6, "BroadcastHashJoin"), (5, "SortMergeJoin")])
+def test_a_batch_is_broadcast_only_up_to_its_limit(spark, as_on_a_cluster, most_ids, join):
+    found = with_ids_of(spark.range(100), spark.range(6).selectExpr("id % 2 AS id"), "id", most_ids)
+
+    assert join in plan_of(found)
+    assert tuples_of(found) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("mart", MARTS, ids=lambda mart: mart.name)
 def test_marts_stay_in_the_jvm_and_skip_unused_columns(spark, sample, mart):
     shop = Snapshot(spark, sample)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import typed
 from tillhouse.ingest.journal import batch_name, note_days
+from tillhouse.operators.joins import with_ids_of
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.periods import days_of
 from tillhouse.scratch import materialize
@@ -40,13 +41,15 @@ def merge_corrections(warehouse: Warehouse, path: str) -> list[date]:
     orders = warehouse.take_over(TRANSACTIONS)
     cells = TRANSACTION_EXPORT.read(warehouse.spark, path).where(F.col(BROKEN_RECORD).isNull())
     corrections = materialize(agreed_corrections(cells))
-    matched = orders.read().select("booking_id", "created_at", "payment_status").join(corrections, "booking_id")
+    named = with_ids_of(orders.read().select("booking_id", "created_at", "payment_status"), corrections, "booking_id")
+    matched = named.join(corrections, "booking_id")
     changes = materialize(matched.where("NOT (created_at <=> new_time AND payment_status <=> new_status)"))
 
     times = changes.select(F.explode(F.array("created_at", "new_time")).alias("time"))
     stale = note_days(warehouse, batch_name("corrections", corrections), TRANSACTIONS, days_of(times, "time"))
+    # An attempt that was stopped halfway can have left a moved order on both of its days.
     corrected = (
-        orders.read_around(changes)
+        with_ids_of(orders.read_around(changes), changes, "booking_id")
         .join(changes.select(*corrections.columns), "booking_id")
         .withColumns({"created_at": F.col("new_time"), "payment_status": F.col("new_status")})
         .dropDuplicates(["booking_id"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import typed
 from tillhouse.ingest.journal import as_record, batch_name
-from tillhouse.operators.joins import HotKeys, join_skewed
+from tillhouse.operators.joins import HotKeys, join_skewed, with_ids_of
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.scratch import materialize
 from tillhouse.sources.files import BROKEN_RECORD
@@ -73,8 +73,7 @@ def screen(
     judged = _distinct_rows(rows, table)
     reason = F.when(~F.col("agreed"), CONFLICTING_KEY)
     if stored is not None:
-        # With the stored keys on the left, the table streams past a batch small enough to broadcast.
-        taken = stored.select(key).join(valid.select(key).distinct(), key, "left_semi")
+        taken = with_ids_of(stored.select(key), valid, key)
         judged = judged.join(taken.withColumn("taken", F.lit(True)), key, "left")
         reason = reason.when(F.col("taken"), ALREADY_STORED)
     for column, parent in (parents or {}).items():

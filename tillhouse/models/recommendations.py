@@ -28,56 +28,56 @@ def recommend_products(
     The ``score`` is the product's estimated share of the purchases of the customer's taste.
     """
     earlier = purchases(orders).where(F.to_date("created_at") < before)
-    owned = paid_items(earlier).select("customer_id", "product_id").distinct()
-    owned = materialize(owned.withColumn("taste", F.pmod(F.hash("customer_id"), F.lit(tastes))))
-    best_sellers, bulk_buyers = HotKeys.find(owned, "product_id"), HotKeys.find(owned, "customer_id")
-    for _ in range(iterations):
-        owned = materialize(_with_likeliest_taste(owned, tastes, best_sellers, bulk_buyers))
-
-    # All rankings are equally long and lie end to end, so a slot names a taste and a place in it.
-    counts, sizes = _buyers_by_taste(owned, tastes)
-    products = counts.count()
-    scores = counts.select("product_id", F.expr(f"posexplode(array({', '.join(_shares(sizes))})) AS (taste, score)"))
-    rankings = running_totals(scores, [F.asc("taste"), F.desc("score"), F.asc("product_id")], {"slots": F.lit(1)})
-    rankings = rankings.selectExpr("slots_before AS slot", "product_id", "score")
+    owned = _with_tastes(paid_items(earlier).select("customer_id", "product_id").distinct(), tastes, iterations)
+    products = owned.select("product_id").distinct().count()
 
     # A customer who owns n products finds enough others within the first n + count places.
     first_slot = F.col("taste").cast("bigint") * products
-    depth = F.least(F.count("*") + count, F.lit(products))
-    wanted = owned.groupBy("customer_id", "taste").agg(F.sequence(first_slot, first_slot + depth - 1).alias("slots"))
-    wanted = materialize(wanted.select("customer_id", F.explode("slots").alias("slot")))
-    offers = join_skewed(wanted, rankings, "slot", spread_by="customer_id", how="inner")
+    slots = F.sequence(first_slot, first_slot + F.least(F.count("*") + count, F.lit(products)) - 1)
+    wanted = materialize(owned.groupBy("customer_id", "taste").agg(F.explode(slots).alias("slot")))
+    offers = join_skewed(wanted, _rankings(owned, tastes), "slot", spread_by="customer_id", how="inner")
     new = offers.join(owned, ["customer_id", "product_id"], "left_anti")
     ranked = top_rows_per_group(new, ["customer_id"], ["slot"], count, "product_rank")
     return ranked.select("customer_id", "product_rank", "product_id", "score")
 
 
-def _with_likeliest_taste(owned: DataFrame, tastes: int, best_sellers: HotKeys, bulk_buyers: HotKeys) -> DataFrame:
-    """Move every customer to the taste whose other members explain the customer's products best."""
+def _with_tastes(owned: DataFrame, tastes: int, iterations: int) -> DataFrame:
+    """Deal customers out to tastes, then keep moving each to the one whose other members buy most like them."""
+    owned = materialize(owned.withColumn("taste", F.pmod(F.hash("customer_id"), F.lit(tastes))))
+    best_sellers, bulk_buyers = HotKeys.find(owned, "product_id"), HotKeys.find(owned, "customer_id")
+    for _ in range(iterations):
+        counts, sizes = _buyers_by_taste(owned, tastes)
+        among_others = (_share_sql(f"buyers[{each}] - int(taste = {each})", each, sizes) for each in range(tastes))
+        # Whole numbers add up alike in any order, which keeps the result independent of partitioning.
+        fits = ", ".join(f"sum(bigint(1e6 * ln({share})))" for share in among_others)
+        choices = (
+            best_sellers.join(owned, counts, spread_by="customer_id")
+            .groupBy("customer_id")
+            .agg(F.expr(f"array({fits})").alias("fits"))
+            .selectExpr("customer_id", "int(array_position(fits, array_max(fits)) - 1) AS taste")
+        )
+        owned = materialize(bulk_buyers.join(owned.drop("taste"), choices, spread_by="product_id"))
+    return owned
+
+
+def _rankings(owned: DataFrame, tastes: int) -> DataFrame:
+    """Every taste's ranking of all products. They lie end to end, so a ``slot`` names a taste and a place."""
     counts, sizes = _buyers_by_taste(owned, tastes)
-    evidence = best_sellers.join(owned, counts, spread_by="customer_id")
-    # Whole numbers add up alike in any order, which keeps the result independent of partitioning.
-    fits = ", ".join(f"sum(bigint(1e6 * ln({share})))" for share in _shares(sizes, without_own=True))
-    choices = (
-        evidence.groupBy("customer_id")
-        .agg(F.expr(f"array({fits})").alias("fits"))
-        .selectExpr("customer_id", "int(array_position(fits, array_max(fits)) - 1) AS taste")
-    )
-    return bulk_buyers.join(owned.drop("taste"), choices, spread_by="product_id")
+    shares = ", ".join(_share_sql(f"buyers[{each}]", each, sizes) for each in range(tastes))
+    scores = counts.selectExpr("product_id", f"posexplode(array({shares})) AS (taste, score)")
+    ranked = running_totals(scores, [F.asc("taste"), F.desc("score"), F.asc("product_id")], {"slots": F.lit(1)})
+    return ranked.selectExpr("slots_before AS slot", "product_id", "score")
 
 
 def _buyers_by_taste(owned: DataFrame, tastes: int) -> tuple[DataFrame, list[int]]:
     """Each product's ``buyers`` in every taste and ``overall``, and the number of purchases per taste."""
-    buyers = ", ".join(f"count_if(taste = {taste})" for taste in range(tastes))
+    buyers = ", ".join(f"count_if(taste = {each})" for each in range(tastes))
     counts = owned.groupBy("product_id").agg(F.expr(f"array({buyers}) AS buyers"), F.count("*").alias("overall"))
     sizes = dict(owned.groupBy("taste").count().collect())
-    return counts, [sizes.get(taste, 0) for taste in range(tastes)]
+    return counts, [sizes.get(each, 0) for each in range(tastes)]
 
 
-def _shares(sizes: list[int], without_own: bool = False) -> list[str]:
-    """SQL for a product's smoothed share of each taste, optionally not counting the row's own purchase."""
-    prior = f"overall * double({PRIOR_PURCHASES / max(sum(sizes), 1)})"
-    return [
-        f"(buyers[{taste}] - {f'int(taste = {taste})' if without_own else 0} + {prior}) / {size + PRIOR_PURCHASES}"
-        for taste, size in enumerate(sizes)
-    ]
+def _share_sql(buyers: str, taste: int, sizes: list[int]) -> str:
+    """SQL for the smoothed share of a taste's purchases that goes to a product with so many ``buyers``."""
+    imagined = f"overall * double({PRIOR_PURCHASES / max(sum(sizes), 1)})"
+    return f"({buyers} + {imagined}) / {sizes[taste] + PRIOR_PURCHASES}"

@@ -1,4 +1,4 @@
-"""Joining facts to a dimension when a few keys hold a large share of the facts."""
+"""Lopsided joins: facts of which a few keys hold a large share, and small batches against large tables."""
 
 import math
 from dataclasses import dataclass
@@ -17,6 +17,9 @@ _SMALLEST_HOT_SHARE = 0.005
 _FEWEST_HOT_ROWS = 50
 _MOST_HOT_KEYS = round(1 / _SMALLEST_HOT_SHARE)
 
+# So many UUIDs make a hash table of about 64 MB.
+MOST_IDS_TO_BROADCAST = 500_000
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -70,3 +73,13 @@ def join_skewed(
     alone, and so a retried task sends every row where it went the first time.
     """
     return HotKeys.find(facts, key).join(facts, dimension, spread_by, how)
+
+
+def with_ids_of(table: DataFrame, batch: DataFrame, column: str, most_ids: int = MOST_IDS_TO_BROADCAST) -> DataFrame:
+    """The rows of a large table whose id, a UUID or a number, occurs in a materialized ``batch``.
+
+    Up to ``most_ids`` are broadcast, so that the table is scanned but not shuffled. Spark would not see
+    that by itself, since it can only guess a checkpoint's size. A larger batch is joined by a shuffle.
+    """
+    ids = batch.select(column)
+    return table.join(F.broadcast(ids) if ids.count() <= most_ids else ids.distinct(), column, "left_semi")

@@ -115,6 +115,7 @@ def _isolating_failures(warehouse: Warehouse, mart: Mart, days: list[date]) -> l
     except (PySparkException, Py4JJavaError) as error:
         fails_on_any_day = isinstance(error, AnalysisException)
         if len(days) == 1 or fails_on_any_day:
+            log.debug("%s failed from %s to %s", mart.name, days[0], days[-1], exc_info=True)
             return [Outcome(mart.name, day, Status.FAILED, detail=_first_line(error)) for day in days]
     half = len(days) // 2
     return _isolating_failures(warehouse, mart, days[:half]) + _isolating_failures(warehouse, mart, days[half:])

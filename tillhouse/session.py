@@ -39,20 +39,23 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if runs_on_one_machine(spark):
-        _fit_to_one_machine(spark)
+    fit_to_machine(spark)
     return spark
 
 
-def _fit_to_one_machine(spark: SparkSession) -> None:
-    """Shuffle once per core, and list local folders without starting a job."""
+def fit_to_machine(spark: SparkSession) -> list[str]:
+    """In local mode, shuffle once per core and list folders without starting a job, unless told otherwise.
+
+    Returns the names of the settings that this made.
+    """
     fitted = {
         "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 4096,
     }
-    for name, value in fitted.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    unset = [name for name in fitted if runs_on_one_machine(spark) and spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, fitted[name])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

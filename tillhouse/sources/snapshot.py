@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.scratch import new_folder
-from tillhouse.session import run_together
+from tillhouse.session import fit_to_machine, run_together
 from tillhouse.sources.exports import EXPORTS, Export
 from tillhouse.sources.files import stream_parquet, write_csv
 from tillhouse.sources.warehouse import Warehouse
@@ -100,8 +100,11 @@ class Snapshot:
 def sandbox(spark: SparkSession) -> Iterator[Warehouse]:
     """An empty warehouse in the shared folder. Afterwards it leaves the catalog, and its files stay."""
     warehouse = Warehouse(spark, new_folder(spark, "sandbox"), prefix=f"sandbox_{uuid.uuid4().hex}_")
+    fitted = fit_to_machine(spark)
     try:
         yield warehouse
     finally:
+        for setting in fitted:
+            spark.conf.unset(setting)
         for layer in (BI, OPS, RAW):
             spark.sql(f"DROP DATABASE IF EXISTS {warehouse.database(layer)} CASCADE")

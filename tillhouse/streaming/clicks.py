@@ -13,6 +13,7 @@ from tillhouse.functions.payloads import PAYLOAD
 from tillhouse.ingest.cleaning import with_json_payload
 from tillhouse.ingest.journal import quarantine
 from tillhouse.ingest.screening import type_rows
+from tillhouse.operators.joins import with_ids_of
 from tillhouse.operators.keys import first_row_per_key, nulls_last
 from tillhouse.operators.sequences import number_runs
 from tillhouse.periods import REPORTING_PERIOD, Period, days_of, on_days
@@ -138,9 +139,10 @@ def _upsert_clicks(warehouse: Warehouse, arrived: DataFrame) -> None:
     """Append unknown events, and rewrite only the days on which a stored copy loses to an arrived one."""
     stored = warehouse[CLICKS]
     candidates = materialize(first_row_per_key(arrived, "event_id", _PRECEDENCE))
-    known = materialize(stored.read().select("event_id", "event_time").join(candidates, "event_id", "left_semi"))
+    known = materialize(with_ids_of(stored.read().select("event_id", "event_time"), candidates, "event_id"))
     if not known.isEmpty():
-        rivals = stored.read_around(known).select("event_id", nulls_last(_PRECEDENCE).alias("rival"))
+        copies = with_ids_of(stored.read_around(known), known, "event_id")
+        rivals = copies.select("event_id", nulls_last(_PRECEDENCE).alias("rival"))
         better = materialize(candidates.join(rivals, "event_id").where(nulls_last(_PRECEDENCE) < F.col("rival")))
         stored.swap(known.join(better, "event_id", "left_semi"), better)
     stored.append(candidates.join(known, "event_id", "left_anti"))
@@ -165,7 +167,7 @@ def _merge_visits(warehouse: Warehouse, pieces: DataFrame, batch_id: int) -> Non
     visits = warehouse[VISITS]
     earliest = pieces.agg((F.min("visit_start") - interval(VISIT_GAP)).cast("string")).first()[0]
     recent = visits.read().where(F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz"))
-    stored = recent.join(pieces, "session_id", "left_semi")
+    stored = with_ids_of(recent, pieces, "session_id")
 
     spans = stored.unionByName(pieces, allowMissingColumns=True)
     run = Window.partitionBy("session_id", "run")
