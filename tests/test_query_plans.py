@@ -38,9 +38,10 @@ def test_a_day_filter_reaches_attached_files(spark, warehouse, sample):
     assert "GreaterThanOrEqual(event_time,2022-06-01T00:00)" in plan_of(warehouse[CLICKS].read([FULL_DAY]))
 
 
+@pytest.mark.parametrize("spread_by", [None, "id"])
 @pytest.mark.parametrize(("most_ids", "join"), [(6, "BroadcastHashJoin"), (5, "SortMergeJoin")])
-def test_a_batch_is_broadcast_only_up_to_its_limit(spark, as_on_a_cluster, most_ids, join):
-    found = with_ids_of(spark.range(100), spark.range(6).selectExpr("id % 2 AS id"), "id", most_ids)
+def test_a_batch_is_broadcast_only_up_to_its_limit(spark, as_on_a_cluster, most_ids, join, spread_by):
+    found = with_ids_of(spark.range(100), spark.range(6).selectExpr("id % 2 AS id"), "id", spread_by, most_ids)
 
     assert join in plan_of(found)
     assert tuples_of(found) == [(0,), (1,)]

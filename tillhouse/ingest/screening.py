@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import typed
 from tillhouse.ingest.journal import as_record, batch_name
-from tillhouse.operators.joins import HotKeys, join_skewed, with_ids_of
+from tillhouse.operators.joins import HotKeys, with_ids_of
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.scratch import materialize
 from tillhouse.sources.files import BROKEN_RECORD
@@ -85,7 +85,7 @@ def screen(
 
     record = as_record(list(table.columns)).alias("record")
     in_conflict = F.col("reason") == CONFLICTING_KEY
-    conflicting = join_skewed(valid, judged.where(in_conflict).select(key), key, F.hash(*valid.columns), "left_semi")
+    conflicting = with_ids_of(valid, judged.where(in_conflict), key, spread_by=F.hash(*valid.columns))
     rejected = (
         rows.where(F.col("reason").isNotNull())
         .select("reason", "record")

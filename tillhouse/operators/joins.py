@@ -75,11 +75,22 @@ def join_skewed(
     return HotKeys.find(facts, key).join(facts, dimension, spread_by, how)
 
 
-def with_ids_of(table: DataFrame, batch: DataFrame, column: str, most_ids: int = MOST_IDS_TO_BROADCAST) -> DataFrame:
+def with_ids_of(
+    table: DataFrame,
+    batch: DataFrame,
+    column: str,
+    spread_by: Column | str | None = None,
+    most_ids: int = MOST_IDS_TO_BROADCAST,
+) -> DataFrame:
     """The rows of a large table whose id, a UUID or a number, occurs in a materialized ``batch``.
 
     Up to ``most_ids`` are broadcast, so that the table is scanned but not shuffled. Spark would not see
-    that by itself, since it can only guess a checkpoint's size. A larger batch is joined by a shuffle.
+    that by itself, since it can only guess a checkpoint's size. A larger batch is joined by a shuffle,
+    for which a table that can repeat an id names a column to ``spread_by``.
     """
     ids = batch.select(column)
-    return table.join(F.broadcast(ids) if ids.count() <= most_ids else ids.distinct(), column, "left_semi")
+    if ids.count() <= most_ids:
+        return table.join(F.broadcast(ids), column, "left_semi")
+    if spread_by is None:
+        return table.join(ids.distinct(), column, "left_semi")
+    return join_skewed(table, ids.distinct(), column, spread_by, "left_semi")

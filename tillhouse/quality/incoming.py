@@ -10,7 +10,8 @@ from tillhouse.functions.cells import typed
 from tillhouse.functions.literals import literal_to_json
 from tillhouse.ingest.screening import acceptable_rows
 from tillhouse.operators import keys
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import with_ids_of
+from tillhouse.scratch import materialize
 from tillhouse.sources.exports import PRODUCT_EXPORT, Export
 from tillhouse.tables import PRODUCTS
 
@@ -63,7 +64,8 @@ def orphan_transactions(order_cells: DataFrame, customers: DataFrame, customer_c
     customer_id = typed("customer_id", "bigint").alias("customer_id")
     orders = order_cells.select("booking_id", customer_id, "created_at").dropna(subset="customer_id")
     known = customers.select("customer_id").union(customer_cells.select(customer_id)).distinct()
-    return join_skewed(orders, known, "customer_id", "booking_id", "left_anti").select(*orders.columns)
+    strangers = materialize(keys.orphan_keys(orders, known, "customer_id"))
+    return with_ids_of(orders, strangers, "customer_id", spread_by="booking_id").select(*orders.columns)
 
 
 def catalog_diff(product_cells: DataFrame, products: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def buyer_overlap(orders: DataFrame, products: DataFrame) -> DataFrame:
     Customers are folded into one theta sketch per subcategory, so pairs are formed of sketches only,
     one for each row of the result.
     """
-    bought = materialize(paid_items(orders).select("customer_id", "product_id").dropna())
+    bought = materialize(paid_items(orders).select("customer_id", "product_id").dropna().distinct())
     shelves = product_attributes(products).select("product_id", "sub_category").dropna()
     sketches = (
         join_skewed(bought, shelves, "product_id", spread_by="customer_id", how="inner")
