@@ -1,17 +1,13 @@
 """Ranks and running totals over a whole table, without sorting it in one task."""
 
 from collections.abc import Mapping, Sequence
-from decimal import localcontext
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
-from tillhouse.session import small_frame
 
 _RANGE = "_range"
-_DECIMAL_DIGITS = 38
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
@@ -22,22 +18,18 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
     range, so at most one per shuffle partition, then tells every range what came before it.
     """
     ranged = materialize(rows.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
-    subtotals = ranged.groupBy(_RANGE).agg(
-        *(F.sum(amount).alias(f"{name}_before") for name, amount in amounts.items())
-    )
-    ranges = sorted(subtotals.collect())
-    with localcontext(prec=_DECIMAL_DIGITS):
-        sums = {name: list(accumulate((row[f"{name}_before"] for row in ranges), initial=0)) for name in amounts}
-    starts = [(row[_RANGE], *(sums[name][at] for name in amounts)) for at, row in enumerate(ranges)]
-    offsets = small_frame(rows.sparkSession, starts, subtotals.schema.toDDL())
-
-    earlier = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    added = {}
+    subtotals = ranged.groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+
+    earlier_ranges = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier_rows = Window.partitionBy(_RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets, totals = [], {}
     for name, amount in amounts.items():
         before = f"{name}_before"
-        added[before] = F.col(before) + F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-        added[f"{name}_overall"] = F.lit(sums[name][-1]).cast(subtotals.schema[before].dataType)
-    return ranged.join(F.broadcast(offsets), _RANGE).withColumns(added).drop(_RANGE)
+        offsets.append(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(before))
+        offsets.append(F.sum(name).over(all_ranges).alias(f"{name}_overall"))
+        totals[before] = F.col(before) + F.coalesce(F.sum(amount).over(earlier_rows), F.lit(0))
+    return ranged.join(F.broadcast(subtotals.select(_RANGE, *offsets)), _RANGE).withColumns(totals).drop(_RANGE)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, rank: str) -> DataFrame:

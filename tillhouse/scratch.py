@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import TillhouseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
 
@@ -48,6 +49,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame, label: str) -> DataFrame:
+    """Write bulky ``rows`` as Parquet into the shared folder and return them as read from there.
+
+    Unlike a checkpoint, the table is compressed, its size is known to the planner, and readers skip the
+    columns that they do not need. The shuffle files that led to it are freed at once.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _lies_in(folder: str, parent: str) -> bool:
     """Spark reports ``folder`` in full, while ``parent`` may be relative or lack its scheme."""
     return posixpath.dirname(folder).endswith(posixpath.normpath(urlsplit(parent).path).lstrip("./"))
