@@ -61,8 +61,8 @@ def merge(shards: Sequence[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     common = np.zeros(len(rows), np.min_scalar_type(depth))
     differs = np.ones(len(rows), bool)
     for _ in range(depth):
-        dealt = np.argsort(preceding.take(rows), kind="stable")
-        rows, blocks = step_back.take(rows.take(dealt)), blocks.take(dealt)
+        dealt = np.argsort(_gather(preceding, rows), kind="stable")
+        rows, blocks = _gather(step_back, _gather(rows, dealt)), _gather(blocks, dealt)
         np.not_equal(blocks[1:], blocks[:-1], out=differs[1:])
         differs[new_byte] = True
         common += ~differs
@@ -70,6 +70,11 @@ def merge(shards: Sequence[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([shard.positions for shard in shards])[rows], common
 
 
+def _gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` for places that are known to be in range, which skips the costliest check."""
+    return values.take(places, mode="wrap")
+
+
 def _step_back(shard: Shard) -> np.ndarray:
     """The LF mapping: for each row, the row of the rotation that starts one byte earlier."""
     earlier = np.empty(len(shard.preceding), np.int32)

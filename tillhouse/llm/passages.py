@@ -63,14 +63,14 @@ def with_parts(texts: DataFrame, *partitioned_by: str) -> DataFrame:
 def split_crowded_routes(passages: DataFrame, window: int, route_bytes: int) -> DataFrame:
     """Cut the passages of routes with over ``route_bytes`` anew: by longer anchors, then by whole windows."""
     for anchor_bytes in (window * 4 // 5, window):
-        indexed = passages.where(F.col("bytes").isNotNull())
+        indexed = passages.where("bytes IS NOT NULL")
         sizes = indexed.groupBy("route").agg(F.sum(F.col("end") - F.col("start")).alias("size"))
         crowded = materialize(sizes.where(F.col("size") > route_bytes).select("route"))
         if crowded.isEmpty():
             break
-        moving, staying = (join_checked(passages, crowded, "route", "doc_id", how) for how in ("semi", "anti"))
+        moving, staying = (join_checked(indexed, crowded, "route", "doc_id", how) for how in ("semi", "anti"))
         moved = moving.mapInArrow(_Rerouting(window, anchor_bytes).cut_anew, _PASSAGES)
-        passages = staying.unionByName(stash(moved, "passages"))
+        passages = passages.where("bytes IS NULL").unionByName(staying).unionByName(stash(moved, "passages"))
     return passages
 
 
@@ -150,8 +150,6 @@ class _Rerouting:
 
     def cut_anew(self, batches: Batches) -> Batches:
         for batch in batches:
-            yield batch.filter(batch["bytes"].is_null())
-            batch = batch.drop_null()
             for rows in chunks(lengths(batch["bytes"]), SHELF_BYTES // self.window):
                 chunk = batch[rows]
                 data, offsets = flatten(chunk["bytes"])
