@@ -44,7 +44,7 @@ _ODD_LITERALS = ["(1, 2,)", "{1: None, 'k': True}", "{'a': 1, 'a': 2}", "'caf\\x
 
 
 def awkward_datasets(seed: int) -> dict[str, Rows]:
-    """The rows of all nine datasets."""
+    """The rows of all ten datasets."""
     dice = random.Random(seed)
     products = [_product(dice, number) for number in range(1, 31)]
     customers = [_customer(dice, number) for number in range(1, 61)]
@@ -64,6 +64,7 @@ def awkward_datasets(seed: int) -> dict[str, Rows]:
         "raw_clicks": clicks[:1500],
         **{export.name: rows for export, rows in exports.items()},
         "landing_lines": _landed(dice, exports),
+        "customer_changes": [_change(dice, number) for number in range(150)],
     }
 
 
@@ -92,6 +93,17 @@ def _product(dice: random.Random, number: int) -> dict:
     return _sometimes_null(dice, row, "id")
 
 
+def _change(dice: random.Random, number: int) -> dict:
+    row = {
+        "change_id": number,
+        "customer_id": _hot_or_any(dice, 60),
+        "changed_at": dice.choice([_time(dice), _time(dice).replace(hour=0, minute=0, second=0, microsecond=0)]),
+        "old_gender": dice.choice(["F", "M", None]),
+        "old_device_type": dice.choice([f"Phone {number}", "", None]),
+    }
+    return _sometimes_null(dice, row, "change_id")
+
+
 def _customer(dice: random.Random, number: int) -> dict:
     mailbox = f"user{dice.randint(1, 60)}@shop.example"
     row = {

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.exports import EXPORTS, Export
 from tillhouse.sources.snapshot import LANDING_LINES
-from tillhouse.tables import RAW_TABLES, Table
+from tillhouse.tables import CUSTOMER_CHANGES, RAW_TABLES, Table
 
 Rows = list[dict]
 
@@ -69,6 +69,7 @@ def write_snapshot(folder: Path, **datasets: Iterable[Mapping]) -> str:
         **{f"raw_{table.name}": table.ddl for table in RAW_TABLES},
         **{export.name: text_ddl(export) for export in EXPORTS},
         "landing_lines": LANDING_LINES,
+        "customer_changes": CUSTOMER_CHANGES.ddl,
     }
     assert set(datasets) <= set(schemas)
     folder.mkdir(exist_ok=True)

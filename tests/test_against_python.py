@@ -1,14 +1,14 @@
 """Queries that read Python literals or CSV text, which SQL cannot state, match row-by-row Python."""
 
 import csv
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests import plain
 from tests.support import assert_same_rows, nulls_last, read_rows, sql_rows, tuples_of, write_snapshot
 from tillhouse.ingest import queries as ingest
-from tillhouse.periods import REPORTING_PERIOD
+from tillhouse.marts.daily import MARTS
 from tillhouse.plans import queries as plans
 from tillhouse.profiling import queries as profiling
 from tillhouse.quality import queries as quality
@@ -50,22 +50,31 @@ def test_late_clicks_give_the_same_mart_as_a_full_rebuild(spark, snapshot, tmp_p
     assert_same_rows(plans.late_click_refresh(spark, snapshot), expected)
 
 
-def test_stale_days_are_those_whose_mart_row_the_corrections_change(spark, snapshot, tmp_path):
+def test_stale_days_are_those_whose_mart_rows_the_corrections_change(spark, snapshot, tmp_path):
     orders = plain.stored(snapshot, TRANSACTION_EXPORT)
     merged = [orders[row["booking_id"]] | row for row in sql_rows(snapshot, sql_spec("ingest/merge_order_corrections"))]
-    corrected = write_snapshot(tmp_path, raw_transactions=merged)
-    refusals = sql_rows(corrected, sql_spec("marts/refused_days"))
-    refused = {row["day"] for row in refusals if row["mart"] == "daily_sales"}
-    old, new = (
-        {row["sales_date"]: row for row in sql_rows(folder, sql_spec("marts/daily_sales"))}
-        for folder in (snapshot, corrected)
-    )
-
-    assert tuples_of(plans.stale_mart_days(spark, snapshot)) == [
-        ("daily_sales", day, day not in old, day not in new, day in old and day in new)
-        for day in REPORTING_PERIOD
-        if day not in refused and old.get(day) != new.get(day)
-    ]
+    others = {name: read_rows(snapshot, name) for name in ("raw_products", "raw_customers", "raw_clicks")}
+    corrected = write_snapshot(tmp_path, raw_transactions=merged, **others)
+    refused = {(row["mart"], row["day"]) for row in sql_rows(corrected, sql_spec("marts/refused_days"))}
+    changes = defaultdict(lambda: [0, 0, 0])
+    for mart in MARTS:
+        statement = sql_spec(f"marts/{mart.name}")
+        old, new = (
+            {tuple(row[name] for name in mart.table.key): row for row in sql_rows(folder, statement)}
+            for folder in (snapshot, corrected)
+        )
+        for key in old.keys() | new.keys():
+            if (mart.name, key[0]) not in refused and old.get(key) != new.get(key):
+                changes[mart.name, key[0]][0 if key not in old else 1 if key not in new else 2] += 1
+
+    assert len({mart for mart, _ in changes}) == 3
+    assert tuples_of(plans.stale_mart_days(spark, snapshot)) == sorted((*day, *rows) for day, rows in changes.items())
+
+
+def test_reports_on_the_stored_warehouse_see_what_the_loads_changed(spark, snapshot, tmp_path):
+    after_load = write_snapshot(tmp_path, **plain.loaded(snapshot))
+
+    assert_same_rows(plans.stored_warehouse_reports(spark, snapshot), sql_rows(after_load, sql_spec("plans/briefing")))
 
 
 def test_streamed_clicks_keep_the_first_copy_of_each_event(spark, snapshot):

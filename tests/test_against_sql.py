@@ -5,7 +5,7 @@ from importlib import resources
 import pytest
 
 from tests.support import assert_same_rows, sql_rows
-from tillhouse.cli import snapshot_queries
+from tillhouse.named_queries import snapshot_queries
 from tillhouse.specs import sql_spec
 
 QUERIES = snapshot_queries()
@@ -35,6 +35,6 @@ def test_query_matches_its_sql_on_empty_tables(spark, empty, name):
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFIED])
 def test_other_query_copes_with_empty_tables(spark, empty, name):
-    fixed_rows = {"exports_to_marts": 856, "type_violations": 24}
+    fixed_rows = {"exports_to_marts": 856, "stored_warehouse_reports": 214, "type_violations": 24}
 
     assert len(QUERIES[name](spark, empty).collect()) == fixed_rows.get(name, 0)

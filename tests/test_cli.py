@@ -34,19 +34,29 @@ def test_a_delivery_a_late_file_and_the_next_night(warehouse, tmp_path, capsys):
         return status, "".join(capsys.readouterr())
 
     assert run("nightly") == (1, "error: missing tables: clicks, customers, products, transactions\n")
-    assert run("flow", str(tmp_path), "--last", "2022-06-01")[0] == 0
+    assert run("query", "top_products")[0] == 1
+    assert run("flow", str(tmp_path), "--first", "2022-06-01", "--last", "2022-06-01")[0] == 0
     assert run("load", "clicks", late) == (0, "clicks: 1 accepted\n")
     assert run("audit") == (1, "daily_traffic_source_performance 2022-06-01: 0 row(s) missing, 0 surplus, 1 outdated\n")
     assert run("nightly", "--run-date", "2022-06-02")[0] == 0
     assert run("audit") == (0, "")
     assert run("nightly", "--run-date", "2022-06-03") == (1, "error: no orders have arrived for 2022-06-02\n")
 
+    next_year = {"booking_id": uid(2), "created_at": "2023-01-05 10:00:00", "product_metadata": "{}"}
+    orders = write_export(tmp_path / "orders.csv", TRANSACTION_EXPORT, [ORDER | next_year])
+    left_out = "transactions: 0 accepted; 1 outside the period\n"
+    assert run("load", "transactions", orders, "--last", "2022-12-31") == (0, left_out)
+    assert run("load", "transactions", orders) == (0, "transactions: 1 accepted\n")
+    assert "cart_not_array" in run("query", "mart_blocking_orders")[1]
+    assert "5.0000" in run("query", "top_products")[1]
+    assert run("query", "key_violations") == (1, "error: missing datasets: product_export\n")
+
 
 def test_derived_tables_and_a_stream(spark, shop, tmp_path):
     shop[TRANSACTIONS].read().write.parquet(str(tmp_path / "orders"))
     commands = {
-        ITEM_FACTS: (["derive", "item-facts"], 9),
-        SESSION_SKETCHES: (["derive", "session-sketches", "--last", "2022-06-03"], 3),
+        ITEM_FACTS: (["derive", "item-facts", "--first", "2022-06-01", "--last", "2022-12-31"], 9),
+        SESSION_SKETCHES: (["derive", "session-sketches", "--first", "2022-06-01", "--last", "2022-06-03"], 3),
         CUSTOMER_HISTORY: (["history"], 3),
         CUSTOMER_TOTALS: (["stream", "customer-totals", str(tmp_path / "orders")], 3),
     }

@@ -20,6 +20,7 @@ from tillhouse.periods import Period
 from tillhouse.plans import flow
 from tillhouse.plans.refresh import refresh_mart
 from tillhouse.sources.exports import CLICK_EXPORT, CUSTOMER_EXPORT, PRODUCT_EXPORT, TRANSACTION_EXPORT, Export
+from tillhouse.sources.files import read_csv
 from tillhouse.sources.snapshot import LANDING_LINES
 from tillhouse.tables import (
     CLICKS,
@@ -69,8 +70,9 @@ def test_cleaning_reports_what_it_drops_and_repairs(spark, tmp_path):
     report = clean_file(spark, TRANSACTION_EXPORT, source, target, JUNE)
 
     assert report.counts == {"invalid_time": 1, "cart_replaced": 1}
+    assert report.outside == 1
     assert [json.loads(record)["booking_id"] for _, record in tuples_of(report.issues)] == [uid(3), uid(2)]
-    cleaned = TRANSACTION_EXPORT.cleaned().read(spark, target)
+    cleaned = read_csv(spark, target, list(TRANSACTIONS.columns))
     assert tuples_of(cleaned, "booking_id", "product_metadata", "promo_code") == [
         (uid(1), '[{"product_id": 10}]', "No_Promo"),
         (uid(3), "[]", "No_Promo"),
@@ -93,7 +95,7 @@ def test_every_rejected_order_is_quarantined_once_with_its_reason(shop, tmp_path
         sent_order(56, created_at="2022-06-31 10:00:00"),
     )
 
-    first, second = (loads.clean_and_load(shop, TRANSACTION_EXPORT, path) for _ in range(2))
+    first, second = (loads.load_file(shop, TRANSACTION_EXPORT, path) for _ in range(2))
 
     assert (first.accepted, second.accepted) == (2, 0)
     assert first.days == second.days == [QUIET_DAY]
@@ -114,17 +116,17 @@ def test_a_record_with_too_few_cells_is_quarantined(shop, tmp_path):
     with open(path, "a", newline="") as file:
         file.write("2,Women\r\n")
 
-    assert loads.load_products(shop, path).rejected == {"broken_record": 1}
+    assert loads.load_file(shop, PRODUCT_EXPORT, path).rejected == {"broken_record": 1}
     assert quarantined(shop, "broken_record") == [("broken_record", "2,Women")]
     assert tuples_of(shop[PRODUCTS].read(), "id") == [(1,)]
 
 
-@pytest.mark.parametrize(("load", "table"), [(loads.load_products, PRODUCTS), (loads.load_customers, CUSTOMERS)])
-def test_a_failed_load_keeps_the_old_rows(shop, tmp_path, load, table):
+@pytest.mark.parametrize(("export", "table"), [(PRODUCT_EXPORT, PRODUCTS), (CUSTOMER_EXPORT, CUSTOMERS)])
+def test_a_failed_load_keeps_the_old_rows(shop, tmp_path, export, table):
     before = tuples_of(shop[table].read())
 
     with pytest.raises(Exception, match="header"):
-        load(shop, deliver(tmp_path, CLICK_EXPORT, sent_click(1)))
+        loads.load_file(shop, export, deliver(tmp_path, CLICK_EXPORT, sent_click(1)))
 
     assert tuples_of(shop[table].read()) == before
 
@@ -143,7 +145,7 @@ def test_a_correction_moves_an_order_and_its_revenue_to_another_day(shop, tmp_pa
 
 def test_late_clicks_reach_the_mart_even_if_an_earlier_attempt_only_loaded_them(shop, tmp_path):
     path = deliver(tmp_path, CLICK_EXPORT, sent_click(50))
-    loads.clean_and_load(shop, CLICK_EXPORT, path)
+    loads.load_file(shop, CLICK_EXPORT, path)
 
     flow.absorb_late_clicks(shop, path)
 
@@ -155,7 +157,7 @@ def test_the_flow_names_all_missing_files(warehouse, tmp_path):
     deliver(tmp_path, TRANSACTION_EXPORT)
 
     with pytest.raises(MissingInputError, match="missing files: click_stream.csv, customers.csv"):
-        flow.exports_to_marts(warehouse, str(tmp_path))
+        flow.exports_to_marts(warehouse, str(tmp_path), JUNE)
 
 
 def test_the_flow_can_be_stopped_and_repeated(warehouse, tmp_path, monkeypatch):
@@ -164,15 +166,17 @@ def test_the_flow_can_be_stopped_and_repeated(warehouse, tmp_path, monkeypatch):
     deliver(tmp_path, TRANSACTION_EXPORT, sent_order(1), sent_order(2, customer_id="2"))
     deliver(tmp_path, CLICK_EXPORT, sent_click(1))
 
-    def stop(*_):
-        raise InterruptedError
+    def stop_before_the_orders(warehouse, table, screened, store=loads.store):
+        if table is TRANSACTIONS:
+            raise InterruptedError
+        return store(warehouse, table, screened)
 
     def run() -> list[list[tuple]]:
         assert flow.exports_to_marts(warehouse, str(tmp_path), JUNE).refreshed.succeeded
         return [tuples_of(warehouse[table].read()) for table in (*RAW_TABLES, *MART_TABLES, QUARANTINE)]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loads, "load_transactions", stop)
+        patch.setattr(loads, "store", stop_before_the_orders)
         run()
     resumed = run()
 

@@ -2,8 +2,10 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.shop import DAY_WITHOUT_CLICKS, DAY_WITHOUT_ORDERS, FULL_DAY, QUIET_DAY, ROWS
@@ -12,6 +14,7 @@ from tillhouse.errors import MissingInputError, NoDataError, RefreshError
 from tillhouse.marts.daily import CUSTOMER_MART, MARTS, PRODUCT_MART, SALES_MART, TRAFFIC_MART
 from tillhouse.periods import Period, on_days
 from tillhouse.plans import backfill as backfilling
+from tillhouse.plans import refresh
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.outcomes import RefreshReport
 from tillhouse.plans.refresh import mart_headlines, nightly_refresh, refresh_mart, refresh_marts
@@ -119,6 +122,17 @@ def test_a_day_that_fails_keeps_its_rows_and_does_not_stop_the_others(shop):
         report.raise_failures()
 
 
+@pytest.mark.parametrize(("step", "attempts"), [("_write", 1), ("_compute", 4)])
+def test_an_error_that_hits_every_day_is_not_searched_for(shop, monkeypatch, step, attempts):
+    failing = Mock(side_effect=PySparkException("no space left on device"))
+    monkeypatch.setattr(refresh, step, failing)
+
+    report = refresh_mart(shop, SALES_MART, Period(FULL_DAY, date(2022, 7, 1)))
+
+    assert [each.status for each in report.outcomes] == ["failed"] * 31
+    assert failing.call_count == attempts
+
+
 def test_a_backfill_equals_single_nights_in_any_order(spark, shop):
     report = backfill(shop, ALL_DAYS)
     backfilled = [tuples_of(shop[mart.table].read()) for mart in MARTS]

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, click, frame, tuples_of, uid
-from tillhouse.errors import TillhouseError
+from tillhouse.errors import BadHeaderError, TillhouseError
+from tillhouse.ingest.cleaning import clean_file
 from tillhouse.scratch import shared_folder
-from tillhouse.sources.files import BROKEN_RECORD, read_csv, write_csv
+from tillhouse.sources.exports import CLICK_EXPORT
+from tillhouse.sources.files import read_csv, write_csv
+from tillhouse.sources.records import BROKEN_RECORD
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import BI, CLICKS, Table, by_day, by_month
+from tillhouse.tables import BI, CLICKS, CUSTOMERS, Table, by_day, by_month
 
 JULY_1, JULY_2, JULY_3 = (date(2022, 7, day) for day in (1, 2, 3))
 
@@ -42,16 +45,17 @@ def test_records_with_the_wrong_number_of_cells_are_marked(spark, tmp_path):
 def test_a_header_in_another_order_is_refused(spark, tmp_path):
     (tmp_path / "in.csv").write_text("b,a\n1,2\n")
 
-    with pytest.raises(Exception, match="header does not conform"):
+    with pytest.raises(BadHeaderError, match="in.csv"):
         read_csv(spark, str(tmp_path / "in.csv"), ["a", "b"]).collect()
 
 
-def test_a_large_file_without_line_breaks_in_cells_is_split_between_tasks(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("a,b\n" + f'1,"{"x," * 500}"\n' * 10_000)
+def test_a_large_file_with_a_cut_off_line_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b\n0,"cut\n' + f'1,"{"x," * 500}"\n' * 10_000)
 
-    tasks = read_csv(spark, str(tmp_path / "in.csv"), ["a", "b"]).select("a", F.spark_partition_id()).distinct()
+    sound = read_csv(spark, str(tmp_path / "in.csv"), ["a", "b"]).where("a = '1'")
 
-    assert tasks.count() > 1
+    assert sound.count() == 10_000
+    assert sound.select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_only_an_earlier_csv_output_is_overwritten(spark, tmp_path):
@@ -71,7 +75,7 @@ def test_a_csv_is_not_overwritten_from_itself(spark, tmp_path):
     write_csv(spark.range(3), path)
 
     with pytest.raises(TillhouseError, match="read from"):
-        write_csv(read_csv(spark, path, ["id"]), path)
+        clean_file(spark, CLICK_EXPORT, path, path)
 
     assert read_csv(spark, path, ["id"]).count() == 3
 
@@ -159,6 +163,18 @@ def test_a_new_catalog_picks_up_the_stored_files(spark, warehouse, counts):
     assert_same_rows(later.create(counts.table).read(), counts.read())
 
 
+def test_a_table_remembers_its_shards_and_an_upsert_leaves_the_others_alone(spark, warehouse):
+    warehouse.create(CUSTOMERS).append(frame(spark, CUSTOMERS, [{"customer_id": number} for number in range(200)]))
+    warehouse[CUSTOMERS].reshard(40)
+    later = Warehouse(spark, warehouse.root, prefix=f"{warehouse.prefix}later_").create(CUSTOMERS)
+    before = set(later.read().inputFiles())
+
+    later.upsert(frame(spark, CUSTOMERS, [{"customer_id": number, "gender": "F"} for number in range(3)]))
+
+    assert len(before) > 30 and len(before - set(later.read().inputFiles())) <= 3
+    assert tuples_of(later.read().groupBy("gender").count()) == [("F", 3), (None, 197)]
+
+
 def cluster_session(setting: str | None, chosen: list[str]) -> SimpleNamespace:
     """A made-up session on a cluster, which records the checkpoint folder that it is given."""
     context = SimpleNamespace(
@@ -175,6 +191,12 @@ def test_a_cluster_uses_the_folder_that_it_names(in_use, expected):
     assert shared_folder(cluster_session("/shared/work", in_use)) == expected
 
 
+def test_a_cluster_is_warned_about_a_local_folder(caplog):
+    shared_folder(cluster_session("file:/scratch", []))
+
+    assert "every machine" in caplog.text
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(TillhouseError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None, []))

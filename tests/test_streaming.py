@@ -10,26 +10,39 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import plain
-from tests.support import arrow_table, assert_same_rows, at, click, read_rows, sql_rows, tuples_of, write_export
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    click,
+    frame,
+    order,
+    read_rows,
+    sql_rows,
+    tuples_of,
+    uid,
+    write_export,
+)
 from tillhouse.ingest.journal import QUARANTINE
+from tillhouse.periods import REPORTING_PERIOD
 from tillhouse.sources.exports import CLICK_EXPORT
 from tillhouse.sources.files import stream_parquet
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.stored import StoredTable
 from tillhouse.specs import sql_spec
-from tillhouse.streaming import clicks, orders, sinks
+from tillhouse.streaming import clicks, event_index, orders, sinks
 from tillhouse.streaming.sinks import BATCH_ID
-from tillhouse.tables import CLICKS, PRODUCTS, TRANSACTIONS, Table
+from tillhouse.tables import BI, CLICKS, PRODUCTS, TRANSACTIONS, Table
 
 ARRIVALS = 3
 
 JOBS = {
-    "stream_traffic_mart": (clicks.maintain_hourly_traffic, [CLICKS], clicks.HOURLY_TRAFFIC),
-    "stream_visits": (clicks.maintain_visits, [CLICKS], clicks.VISITS),
-    "stream_product_sales": (orders.maintain_product_sales, [TRANSACTIONS], orders.PRODUCT_SALES),
-    "stream_customer_totals": (orders.maintain_customer_totals, [TRANSACTIONS], orders.CUSTOMER_TOTALS),
-    "stream_payment_failure_alerts": (orders.watch_payment_failures, [TRANSACTIONS], orders.PAYMENT_ALERTS),
-    "stream_cart_to_order": (orders.match_carts_to_orders, [TRANSACTIONS, CLICKS], orders.CART_ACTIVITY),
+    "stream_traffic_mart": (clicks.maintain_hourly_traffic, [CLICKS], "hourly_traffic"),
+    "stream_visits": (clicks.maintain_visits, [CLICKS], "visits"),
+    "stream_product_sales": (orders.maintain_product_sales, [TRANSACTIONS], "live_product_sales"),
+    "stream_customer_totals": (orders.maintain_customer_totals, [TRANSACTIONS], "customer_totals"),
+    "stream_payment_failure_alerts": (orders.watch_payment_failures, [TRANSACTIONS], "payment_failure_alerts"),
+    "stream_cart_to_order": (orders.match_carts_to_orders, [TRANSACTIONS, CLICKS], "order_cart_activity"),
 }
 
 
@@ -82,14 +95,15 @@ def test_shuffled_arrivals_and_a_replay_give_the_batch_result(spark, warehouse,
             land(tmp_path, table, arrival, part_of(read_rows(awkward, f"raw_{table.name}"), arrival))
         catch_up(start)
 
+    stored = warehouse.relation(BI, target).drop(BATCH_ID, "day", "end_day", "month")
     assert batches == [0, 1, 1, 2]
-    assert_same_rows(warehouse[target].read().drop(BATCH_ID), sql_rows(awkward, sql_spec(f"streaming/{name}")))
+    assert_same_rows(stored, sql_rows(awkward, sql_spec(f"streaming/{name}")))
 
 
 def test_ingest_keeps_one_row_per_event_across_arrivals(warehouse, awkward, tmp_path, batches):
     for arrival in range(ARRIVALS):
         write_export(tmp_path / f"{arrival}.csv", CLICK_EXPORT, part_of(read_rows(awkward, "click_export"), arrival))
-        catch_up(lambda: clicks.ingest_clicks(warehouse, str(tmp_path)))
+        catch_up(lambda: clicks.ingest_clicks(warehouse, str(tmp_path), REPORTING_PERIOD))
 
     cells = plain.cells(awkward, CLICK_EXPORT)
     sound = [row for row in plain.valid_rows(cells, CLICK_EXPORT) if row["event_time"]]
@@ -115,3 +129,49 @@ def test_a_late_click_joins_two_visits_even_if_stopped_before_the_second_is_clea
     assert len(visits_after(0, click(1, 1, "2022-07-01 23:20"), click(2, 1, "2022-07-02 00:20", "CHECKOUT"))) == 2
     joined = (at("2022-07-01 23:20"), at("2022-07-02 00:20"), 3, True)
     assert visits_after(1, click(3, 1, "2022-07-01 23:50")) == [joined]
+
+
+def test_a_small_batch_of_totals_touches_no_stored_file_until_compaction(spark, warehouse, tmp_path):
+    def files_after(arrival: int, customers: range) -> set[str]:
+        placed = [order(100 * arrival + each, None, customer_id=each) for each in customers]
+        land(tmp_path, TRANSACTIONS, arrival, placed)
+        source = stream_parquet(spark, str(tmp_path / "transactions"), TRANSACTIONS.ddl)
+        orders.maintain_customer_totals(warehouse, source, compact_every=3).awaitTermination()
+        return set(warehouse[orders.CUSTOMER_TOTALS].read().inputFiles())
+
+    assert files_after(0, range(90)) < files_after(1, range(30))
+    assert len(files_after(2, range(10))) == 1
+    totals = warehouse.relation(BI, "customer_totals")
+    assert tuples_of(totals.groupBy("order_count").count()) == [(1, 60), (2, 20), (3, 10)]
+
+
+def test_only_the_sessions_of_an_arrival_are_matched_again(spark, warehouse, tmp_path, monkeypatch):
+    matched = []
+
+    def recording(probes, *rest, trailing_marks=orders.trailing_marks):
+        matched.append(probes.count())
+        return trailing_marks(probes, *rest)
+
+    monkeypatch.setattr(orders, "trailing_marks", recording)
+    land(tmp_path, TRANSACTIONS, 0, [order(each, "2022-07-01 12:00", session_id=uid(each)) for each in range(20)])
+    for arrival in range(2):
+        land(tmp_path, CLICKS, arrival, [click(arrival, 7, "2022-07-01 11:30", "CART")])
+        sources = (stream_parquet(spark, str(tmp_path / table.name), table.ddl) for table in (TRANSACTIONS, CLICKS))
+        orders.match_carts_to_orders(warehouse, *sources).awaitTermination()
+
+    assert matched == [20, 1]
+    assert tuples_of(warehouse[orders.CART_ACTIVITY].read().groupBy("cart_clicks").count()) == [(0, 19), (2, 1)]
+
+
+@pytest.mark.parametrize("others", [0, 2000])
+def test_an_id_lookup_opens_only_the_days_that_hold_the_ids(spark, shop, monkeypatch, others):
+    monkeypatch.setattr(event_index, "_UPDATES_BETWEEN_MERGES", 1)
+    wanted = frame(spark, "event_id string", [{"event_id": uid(each)} for each in (7, 50, *range(100, 100 + others))])
+    assert tuples_of(event_index.stored_copies(shop, wanted), "event_id") == [(uid(7),)]
+
+    shop[CLICKS].append(frame(spark, CLICKS, [click(50, 1, None)]))
+    # The damage is made up for the test: opening 1 June would now fail.
+    for file in Path(shop[CLICKS].location.removeprefix("file:")).glob("day=2022-06-01/*.parquet"):
+        file.write_text("unreadable")
+
+    assert tuples_of(event_index.stored_copies(shop, wanted), "event_id") == [(uid(7),), (uid(50),)]

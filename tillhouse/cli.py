@@ -1,21 +1,21 @@
 """Run the warehouse's jobs. The exit status is 0 only if a job did everything that it was asked to do."""
 
 import argparse
-import importlib
 import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
 from tillhouse.errors import TillhouseError
 from tillhouse.ingest import loads
 from tillhouse.ingest.cleaning import clean_file
-from tillhouse.ingest.history import merge_history
-from tillhouse.marts.daily import MARTS
-from tillhouse.periods import REPORTING_PERIOD, Period
+from tillhouse.ingest.history import CUSTOMER_HISTORY, merge_history
+from tillhouse.ingest.landing import load_landing
+from tillhouse.marts.daily import CUSTOMER_MART_AS_OF, MARTS
+from tillhouse.marts.star import CUSTOMER_MEMBERS, build_star
+from tillhouse.named_queries import query_warehouse, snapshot_queries
+from tillhouse.periods import ALL_TIME, Period
 from tillhouse.plans import flow
 from tillhouse.plans.audit import stale_days
 from tillhouse.plans.backfill import backfill
@@ -24,29 +24,16 @@ from tillhouse.plans.refresh import nightly_refresh, refresh_item_facts, refresh
 from tillhouse.plans.setup import inventory, reopen, set_up
 from tillhouse.session import start_session
 from tillhouse.sketches.sessions import refresh_sketches
-from tillhouse.sources.exports import CLICK_EXPORT, TRANSACTION_EXPORT
+from tillhouse.sources.exports import EXPORTS
 from tillhouse.sources.files import stream_parquet, write_csv
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import clicks as click_streams
 from tillhouse.streaming import orders as order_streams
-from tillhouse.tables import CLICKS, CUSTOMERS, TRANSACTIONS
-
-QUERY_PACKAGES = (
-    "ingest",
-    "marts",
-    "plans",
-    "quality",
-    "profiling",
-    "reports",
-    "streaming",
-    "sketches",
-    "mining",
-    "models",
-)
-
-_FACT_EXPORTS = {"clicks": CLICK_EXPORT, "transactions": TRANSACTION_EXPORT}
-_DIMENSION_LOADS = {"products": loads.load_products, "customers": loads.load_customers}
-_MARTS = {mart.name: mart for mart in MARTS}
+from tillhouse.tables import CLICKS, CUSTOMER_CHANGES, CUSTOMERS, FACT_TABLES, TRANSACTIONS
+
+_EXPORTS = {export.table.name: export for export in EXPORTS}
+_MARTS = {mart.name: mart for mart in (*MARTS, CUSTOMER_MART_AS_OF)}
+_HASHED_TABLES = {table.name: table for table in (CUSTOMERS, CUSTOMER_HISTORY, CUSTOMER_MEMBERS.table)}
 _DERIVED_TABLES = {"item-facts": refresh_item_facts, "session-sketches": refresh_sketches}
 
 # Each streaming job, and the tables whose arriving Parquet files it reads, in order.
@@ -72,17 +59,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
 
-def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every query that can be run on a snapshot folder, by name."""
-    modules = [importlib.import_module(f"tillhouse.{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _setup(options: argparse.Namespace) -> None:
     """Create the layers, tables and view that are absent, and list what the warehouse holds."""
     warehouse = _warehouse(options)
@@ -92,7 +68,7 @@ def _setup(options: argparse.Namespace) -> None:
 
 def _clean(options: argparse.Namespace) -> None:
     """Clean a click or order CSV into another CSV."""
-    spark, export = start_session(options.master), _FACT_EXPORTS[options.table]
+    spark, export = start_session(options.master), _EXPORTS[options.table]
     report = clean_file(spark, export, options.source, options.target, _period(options), options.strict)
     if options.issues:
         write_csv(report.issues, options.issues)
@@ -100,11 +76,25 @@ def _clean(options: argparse.Namespace) -> None:
 
 def _load(options: argparse.Namespace) -> None:
     """Load one delivered CSV into its raw table."""
-    warehouse = _warehouse(options)
-    if options.table in _FACT_EXPORTS:
-        print(loads.clean_and_load(warehouse, _FACT_EXPORTS[options.table], options.source, _period(options)))
-    else:
-        print(_DIMENSION_LOADS[options.table](warehouse, options.source))
+    print(loads.load_file(_warehouse(options), _EXPORTS[options.table], options.source, _period(options)))
+
+
+def _landing(options: argparse.Namespace) -> int:
+    """Check each delivery of a landing area, load the ready ones, and account for every record."""
+    accounts = load_landing(_warehouse(options), options.landing, _period(options))
+    for row in accounts.orderBy("delivery_id", "file_name").toLocalIterator():
+        print(*(f"{name}={value}" for name, value in row.asDict().items()))
+    return 0 if accounts.where("NOT delivery_ready").isEmpty() else 1
+
+
+def _reshard(options: argparse.Namespace) -> None:
+    """Change the number of partitions of a table that is hashed by its key."""
+    _warehouse(options).take_over(_HASHED_TABLES[options.table]).reshard(options.shards)
+
+
+def _star(options: argparse.Namespace) -> None:
+    """Merge the raw tables into the star schema's dimensions and rebuild its fact."""
+    build_star(_warehouse(options))
 
 
 def _nightly(options: argparse.Namespace) -> int:
@@ -120,7 +110,10 @@ def _backfill(options: argparse.Namespace) -> int:
 
 def _refresh(options: argparse.Namespace) -> int:
     """Rebuild a range of days in one mart, clearing the days that have no data."""
-    return _conclude(refresh_mart(_warehouse(options), _MARTS[options.mart], _period(options)))
+    warehouse = _warehouse(options)
+    if options.changes:
+        warehouse.attach(CUSTOMER_CHANGES, options.changes)
+    return _conclude(refresh_mart(warehouse, _MARTS[options.mart], _period(options)))
 
 
 def _derive(options: argparse.Namespace) -> None:
@@ -177,8 +170,11 @@ def _stream(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a query on a snapshot folder."""
-    result = snapshot_queries()[options.name](start_session(options.master), options.snapshot)
+    """Run a query on a snapshot folder, or a check or report on a stored warehouse."""
+    if options.warehouse:
+        result = query_warehouse(_warehouse(options), options.name)
+    else:
+        result = snapshot_queries()[options.name](start_session(options.master), options.snapshot)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -205,11 +201,12 @@ def _conclude(report: RefreshReport) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, dated, lenient, paced = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, dated, ranged, lenient, paced = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     stored.add_argument("--prefix", default="", help="put before the names of its databases")
-    dated.add_argument("--first", type=date.fromisoformat, default=REPORTING_PERIOD.first, metavar="DAY")
-    dated.add_argument("--last", type=date.fromisoformat, default=REPORTING_PERIOD.last, metavar="DAY")
+    for flag, unlimited in (("--first", ALL_TIME.first), ("--last", ALL_TIME.last)):
+        dated.add_argument(flag, type=date.fromisoformat, default=unlimited, metavar="DAY", help="default: no limit")
+        ranged.add_argument(flag, type=date.fromisoformat, required=True, metavar="DAY")
     lenient.add_argument("--allow-no-orders", action="store_true", help="build traffic on days without orders")
     paced.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 
@@ -225,27 +222,36 @@ def _parser() -> argparse.ArgumentParser:
     command("setup", _setup, stored).add_argument("--reset", action="store_true", help="empty the raw tables")
 
     clean = command("clean", _clean, dated)
-    clean.add_argument("table", choices=_FACT_EXPORTS)
+    clean.add_argument("table", choices=[table.name for table in FACT_TABLES])
     clean.add_argument("source")
     clean.add_argument("target")
     clean.add_argument("--issues", help="write the dropped and repaired records to this CSV")
     clean.add_argument("--strict", action="store_true", help="fail instead of dropping or repairing")
 
     load = command("load", _load, stored, dated)
-    load.add_argument("table", choices=[*_DIMENSION_LOADS, *_FACT_EXPORTS])
+    load.add_argument("table", choices=_EXPORTS)
     load.add_argument("source")
 
     nightly = command("nightly", _nightly, stored, lenient)
     nightly.add_argument("--run-date", type=date.fromisoformat, default=date.today(), metavar="DAY")
 
-    resumable = command("backfill", _backfill, stored, dated, lenient)
+    resumable = command("backfill", _backfill, stored, ranged, lenient)
     resumable.add_argument("--run-id", help="give the same id again to resume")
 
-    command("refresh", _refresh, stored, dated).add_argument("mart", choices=_MARTS)
-    command("derive", _derive, stored, dated).add_argument("table", choices=_DERIVED_TABLES)
+    refresh = command("refresh", _refresh, stored, ranged)
+    refresh.add_argument("mart", choices=_MARTS)
+    refresh.add_argument("--changes", help="the Parquet log of customers' changes, for the as-of mart")
+
+    reshard = command("reshard", _reshard, stored)
+    reshard.add_argument("table", choices=_HASHED_TABLES)
+    reshard.add_argument("shards", type=int)
+
+    command("star", _star, stored)
+    command("derive", _derive, stored, ranged).add_argument("table", choices=_DERIVED_TABLES)
     command("history", _history, stored).add_argument("--effective", type=date.fromisoformat, metavar="DAY")
     command("audit", _audit, stored, dated)
-    command("flow", _flow, stored, dated).add_argument("landing")
+    command("flow", _flow, stored, ranged).add_argument("landing")
+    command("landing", _landing, stored, dated).add_argument("landing")
     command("late-clicks", _late_clicks, stored, dated).add_argument("source")
     command("corrections", _corrections, stored).add_argument("source")
     command("ingest", _ingest, stored, dated, paced).add_argument("folder")
@@ -256,7 +262,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=snapshot_queries(), metavar="name")
-    query.add_argument("snapshot")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("snapshot", nargs="?")
+    source.add_argument("--warehouse", help="the warehouse's root folder")
+    query.add_argument("--prefix", default="", help="put before the names of its databases")
     query.add_argument("--output", help="write the whole result as Parquet to this new folder")
 
     command("list", _list)

@@ -15,6 +15,14 @@ class MissingInputError(TillhouseError):
         super().__init__(f"missing {kind}: {', '.join(self.names)}")
 
 
+class BadHeaderError(TillhouseError):
+    """Delivered files have no header, or not the declared one. ``names`` lists all of them."""
+
+    def __init__(self, names: Iterable[str]):
+        self.names = sorted(names)
+        super().__init__(f"missing or wrong header: {', '.join(self.names)}")
+
+
 class NoDataError(TillhouseError):
     """A day cannot be processed because its orders or its clicks have not arrived."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cells import typed_sql
 
 CART = "product_metadata"
+EMPTY_CART = "[]"
 ITEM_FIELDS = {"product_id": "bigint", "quantity": "int", "item_price": "decimal(18,4)"}
 
 _ITEM_AS_TEXT = "struct<product_id: string, quantity: string, item_price: string>"
@@ -65,6 +66,13 @@ def item_amounts() -> Column:
     return F.expr(f"transform({items_sql()}, item -> {amount})")
 
 
+def priced_items() -> Column:
+    """The cart as an array of typed ``product_id``, ``quantity`` and ``amount``."""
+    product, quantity, price = (field_sql("item", field) for field in ITEM_FIELDS)
+    priced = f"struct({product} AS product_id, {quantity} AS quantity, {quantity} * {price} AS amount)"
+    return F.expr(f"transform({items_sql()}, item -> {priced})")
+
+
 def distinct_products() -> Column:
     """The set of non-null product ids in the cart."""
     ids = F.expr(f"transform({items_sql()}, item -> {field_sql('item', 'product_id')})")

@@ -7,19 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DirtyDataError
-from tillhouse.functions.carts import CART
+from tillhouse.functions.carts import CART, EMPTY_CART
 from tillhouse.functions.cells import typed
 from tillhouse.functions.literals import literal_to_json
 from tillhouse.functions.measures import NO_PROMO
 from tillhouse.functions.payloads import PAYLOAD
 from tillhouse.ingest.journal import as_record
-from tillhouse.periods import REPORTING_PERIOD, Period
-from tillhouse.scratch import materialize
-from tillhouse.sources.exports import CLICK_EXPORT, TRANSACTION_EXPORT, Export
-from tillhouse.sources.files import BROKEN_RECORD, read_csv, write_csv
-from tillhouse.tables import CLICKS, TRANSACTIONS
+from tillhouse.periods import ALL_TIME, Period
+from tillhouse.scratch import stash
+from tillhouse.sources.exports import Export
+from tillhouse.sources.files import refuse_overlap, write_csv
+from tillhouse.sources.records import BROKEN_RECORD
 
 INVALID_TIME = "invalid_time"
+OUTSIDE_PERIOD = "outside_period"
 CART_REPLACED = "cart_replaced"
 
 log = logging.getLogger(__name__)
@@ -27,16 +28,38 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """The records that cleaning dropped or repaired, as ``reason`` and ``record``, and their counts."""
+    """The records that cleaning dropped or repaired, as ``reason`` and ``record``, and their counts.
+
+    ``outside`` counts the sound records that were left out because they lie outside the period.
+    """
 
     issues: DataFrame
     counts: dict[str, int]
+    outside: int
 
 
-def clean_clicks(cells: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """The clicks of ``period`` in warehouse column order, with JSON payloads; ``{}`` if unreadable."""
-    kept = CLICK_EXPORT.with_nulls(CLICK_EXPORT.within(cells, period))
-    return with_json_payload(kept).select(*CLICKS.columns)
+def clean(records: DataFrame, export: Export, period: Period) -> DataFrame:
+    """Repair each click or order, whose missing cells are null, and give a ``reason`` if it is dropped or altered.
+
+    Payloads and carts become JSON, and orders get a promo code. An unreadable cart becomes ``[]``; unlike
+    ``{}``, that does not make the marts refuse the order's day. ``kept`` tells whether a record goes on,
+    and ``record`` holds the delivered text of those that are worth reporting.
+    """
+    day = F.to_date(typed(export.time, "timestamp_ntz"))
+    reason = F.when(F.col(BROKEN_RECORD).isNotNull(), BROKEN_RECORD).when(F.col("day").isNull(), INVALID_TIME)
+    reason = reason.when(F.expr(f"day NOT BETWEEN DATE '{period.first}' AND DATE '{period.last}'"), OUTSIDE_PERIOD)
+    if CART in export.columns:
+        literal, reason = CART, reason.when(F.col("json").isNull(), CART_REPLACED)
+        repairs = {CART: F.ifnull("json", F.lit(EMPTY_CART)), "promo_code": F.ifnull("promo_code", F.lit(NO_PROMO))}
+    else:
+        literal, repairs = PAYLOAD, {PAYLOAD: F.ifnull("json", F.lit("{}"))}
+
+    judged = records.withColumns({"day": day, "json": literal_to_json(F.col(literal))}).withColumn("reason", reason)
+    verdict = {
+        "kept": F.col("reason").isNull() | (F.col("reason") == CART_REPLACED),
+        "record": F.when(F.col("reason") != OUTSIDE_PERIOD, as_record(records.columns)),
+    }
+    return judged.withColumns(verdict).withColumns(repairs).drop("day", "json")
 
 
 def with_json_payload(clicks: DataFrame) -> DataFrame:
@@ -44,50 +67,28 @@ def with_json_payload(clicks: DataFrame) -> DataFrame:
     return clicks.withColumn(PAYLOAD, F.coalesce(literal_to_json(F.col(PAYLOAD)), F.lit("{}")))
 
 
-def clean_transactions(cells: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
-    """The orders of ``period`` in warehouse column order, with a promo code and a JSON cart each.
-
-    An unreadable cart becomes ``[]``. Unlike ``{}``, that does not make the marts refuse the order's day.
-    """
-    kept = TRANSACTION_EXPORT.with_nulls(TRANSACTION_EXPORT.within(cells, period))
-    repairs = {
-        CART: F.coalesce(literal_to_json(F.col(CART)), F.lit("[]")),
-        "promo_code": F.coalesce("promo_code", F.lit(NO_PROMO)),
-    }
-    return kept.withColumns(repairs).select(*TRANSACTIONS.columns)
+def clean_file(
+    spark: SparkSession, export: Export, source: str, target: str, period: Period = ALL_TIME, strict: bool = False
+) -> CleaningReport:
+    """Clean the click or order CSV at ``source`` into the CSV at ``target``, as :func:`write_cleaned` does."""
+    refuse_overlap(spark, source, target)
+    return write_cleaned(export.read(spark, source), export, target, period, strict)
 
 
-def clean_file(
-    spark: SparkSession,
-    export: Export,
-    source: str,
-    target: str,
-    period: Period = REPORTING_PERIOD,
-    strict: bool = False,
+def write_cleaned(
+    records: DataFrame, export: Export, target: str, period: Period, strict: bool = False
 ) -> CleaningReport:
-    """Clean the click or order CSV at ``source`` and overwrite the CSV at ``target`` with the result.
+    """Overwrite the CSV at ``target`` with the cleaned records of ``period``, in warehouse column order.
 
     Broken records, invalid times and replaced carts are reported. With ``strict``, any of them raises
     an error before ``target`` is touched.
     """
-    clean = {CLICK_EXPORT: clean_clicks, TRANSACTION_EXPORT: clean_transactions}[export]
-    records = read_csv(spark, source, export.columns)
-    issues = materialize(_issues(records, export, period))
-    counts = dict(issues.groupBy("reason").count().collect())
+    cleaned = stash(clean(records, export, period), "cleaned")
+    counts = dict(cleaned.where("reason IS NOT NULL").groupBy("reason").count().collect())
+    outside = counts.pop(OUTSIDE_PERIOD, 0)
     if counts and strict:
-        raise DirtyDataError(f"{source} needs repairs: {counts}")
-    write_csv(clean(records.where(F.col(BROKEN_RECORD).isNull()), period), target)
-    if counts:
-        log.warning("cleaning %s dropped or repaired records: %s", export.file_name, counts)
-    return CleaningReport(issues, counts)
-
-
-def _issues(records: DataFrame, export: Export, period: Period) -> DataFrame:
-    day = F.to_date(typed(export.time, "timestamp_ntz"))
-    reason = F.when(F.col(BROKEN_RECORD).isNotNull(), BROKEN_RECORD).when(day.isNull(), INVALID_TIME)
-    if CART in export.columns:
-        unreadable = literal_to_json(export.cell(CART)).isNull()
-        reason = reason.when(unreadable & day.between(period.first, period.last), CART_REPLACED)
-    # Exploding at most one reason keeps the flagged records, where a filter would judge each one twice.
-    flagged = records.withColumn("reason", F.explode(F.array_compact(F.array(reason))))
-    return flagged.select("reason", as_record([*export.columns, BROKEN_RECORD]).alias("record"))
+        raise DirtyDataError(f"{export.file_name} needs repairs: {counts}")
+    write_csv(cleaned.where("kept").select(*export.table.columns), target)
+    if counts or outside:
+        log.warning("cleaning %s: %d outside the period; dropped or repaired: %s", export.file_name, outside, counts)
+    return CleaningReport(cleaned.where("record IS NOT NULL").select("reason", "record"), counts, outside)

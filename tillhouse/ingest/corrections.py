@@ -13,7 +13,7 @@ from tillhouse.operators.keys import one_row_per_key
 from tillhouse.periods import days_of
 from tillhouse.scratch import materialize
 from tillhouse.sources.exports import TRANSACTION_EXPORT
-from tillhouse.sources.files import BROKEN_RECORD
+from tillhouse.sources.records import BROKEN_RECORD
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import TRANSACTIONS
 

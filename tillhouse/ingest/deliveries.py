@@ -3,21 +3,39 @@
 Landed lines are the unparsed text of many deliveries: ``delivery_id``, ``file_name``, ``line_no``, ``line``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import BadHeaderError, MissingInputError
 from tillhouse.ingest.journal import as_record, batch_name, quarantine
 from tillhouse.scratch import materialize
+from tillhouse.session import run_together
 from tillhouse.sources import files
 from tillhouse.sources.exports import EXPORTS, Export
+from tillhouse.sources.records import BROKEN_RECORD, cell_values, is_well_formed, split_cells
 from tillhouse.sources.warehouse import Warehouse
 
 MALFORMED_LINE = "malformed_line"
 
 
-def missing_files(spark: SparkSession, landing: str) -> list[str]:
-    """The names of the required files that a landing folder lacks."""
-    return [export.file_name for export in EXPORTS if not files.exists(spark, export.path_in(landing))]
+def read_delivery(spark: SparkSession, landing: str) -> dict[Export, DataFrame]:
+    """The records of a folder's four files. Raises, naming all of them, if any are absent, zero-byte or misheaded."""
+    if absent := [export.file_name for export in EXPORTS if not files.exists(spark, export.path_in(landing))]:
+        raise MissingInputError("files", absent)
+    records, refused = {}, []
+
+    def read(export: Export) -> None:
+        try:
+            records[export] = export.read(spark, export.path_in(landing))
+        except BadHeaderError as error:
+            refused.extend(error.names)
+
+    run_together(spark, [partial(read, export) for export in EXPORTS])
+    if refused:
+        raise BadHeaderError(refused)
+    return records
 
 
 def check_deliveries(lines: DataFrame) -> DataFrame:
@@ -27,15 +45,21 @@ def check_deliveries(lines: DataFrame) -> DataFrame:
     return checks.select("delivery_id", F.inline("files"), ready.alias("delivery_ready"))
 
 
-def scan_lines(lines: DataFrame, export: Export) -> DataFrame:
+def split_records(lines: DataFrame, export: Export) -> DataFrame:
     """Split the records of one kind of file into the export's columns, by position and untrimmed.
 
-    A line that leaves a quote open or has the wrong number of cells is ``malformed``, with null cells.
+    A line that leaves a quote open or has the wrong number of cells is a ``broken_record``, with null cells.
     """
-    cells = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({files.CELL}),"))
-    split = _records(lines, export).withColumn("cells", F.when(~F.col("malformed"), F.transform(cells, _value)))
-    columns = (F.col("cells")[at].alias(name) for at, name in enumerate(export.columns))
-    return split.select("delivery_id", "line_no", "malformed", *columns)
+    line, malformed = F.col("line"), F.col("malformed")
+    split = _records(lines, export).withColumn("cells", F.when(~malformed, split_cells(line)))
+    broken = F.when(malformed, line).alias(BROKEN_RECORD)
+    return split.select("delivery_id", "file_name", "line_no", *cell_values(export.columns), broken)
+
+
+def scan_lines(lines: DataFrame, export: Export) -> DataFrame:
+    """Like :func:`split_records`, with broken records only flagged as ``malformed``."""
+    malformed = F.col(BROKEN_RECORD).isNotNull().alias("malformed")
+    return split_records(lines, export).select("delivery_id", "line_no", malformed, *export.columns)
 
 
 def quarantine_malformed(warehouse: Warehouse, lines: DataFrame, export: Export) -> None:
@@ -51,25 +75,16 @@ def _is_record(export: Export) -> Column:
 
 
 def _records(lines: DataFrame, export: Export) -> DataFrame:
-    well_formed = rf"\A{files.CELL}(?:,{files.CELL}){{{len(export.columns) - 1}}}\z"
-    return lines.where(_is_record(export)).withColumn("malformed", ~F.col("line").rlike(well_formed))
-
-
-def _value(cell: Column) -> Column:
-    """A cell without its enclosing quotes and with doubled quotes made single; null if empty."""
-    quoted = r'\A"((?:[^"]++|"")*+)"([^,]*)'
-    inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
-    text = F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, quoted, 2))).otherwise(cell)
-    return F.when(~cell.isin("", '""'), text)
+    return lines.where(_is_record(export)).withColumn("malformed", ~is_well_formed(F.col("line"), len(export.columns)))
 
 
 def _check_file(export: Export) -> Column:
-    in_file = F.col("file_name") == export.file_name
+    in_file = F.col("file_name").eqNullSafe(export.file_name)
     is_header = in_file & (F.col("line_no") == 1) & (F.lower("line") == ",".join(export.columns))
     records = F.count_if(_is_record(export))
     status = (
         F.when(~F.bool_or(in_file), "missing")
-        .when(~F.bool_or(is_header), "bad_header")
+        .when(F.count_if(is_header) == 0, "bad_header")
         .when(records == 0, "empty")
         .otherwise("ok")
     )

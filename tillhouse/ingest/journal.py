@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.periods import days_of
 from tillhouse.scratch import materialize
-from tillhouse.session import small_frame
+from tillhouse.session import small_frame, unsplit
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import OPS, Table, by_label
 
@@ -48,15 +48,20 @@ def batch_name(label: str, rows: DataFrame) -> str:
 def quarantine(warehouse: Warehouse, batch: str, table: Table, rejected: DataFrame) -> dict[str, int]:
     """File the rows ``(reason, record)`` that were kept out of ``table``, and count them by reason.
 
-    Only a batch's first attempt is filed. A repeat would reject what the first one loaded, as stored.
+    A row stands for its ``copies``, if it has that column. Only a batch's first attempt is filed. A repeat
+    would reject what the first one loaded, as stored.
     """
-    records = materialize(rejected.groupBy("reason", "record").agg(F.count("*").alias("copies")))
+    copies = F.sum("copies") if "copies" in rejected.columns else F.count("*")
+    records = unsplit(materialize(rejected.groupBy("reason", "record").agg(copies.alias("copies"))))
+    reasons = records.groupBy("reason").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows")).collect()
     stored = warehouse.create(QUARANTINE)
     if batch not in stored.partitions():
         labelled = records.withColumns({"batch": F.lit(batch), "table_name": F.lit(table.name)})
-        if not stored.append(labelled):
+        if reasons:
+            stored.append(labelled, {batch: sum(row.rows for row in reasons)})
+        else:
             stored.add_partition(batch)
-    return dict(records.groupBy("reason").agg(F.sum("copies")).collect())
+    return {row.reason: row.copies for row in reasons}
 
 
 def note_days(warehouse: Warehouse, batch: str, table: Table, days: Collection[date]) -> list[date]:
@@ -67,5 +72,5 @@ def note_days(warehouse: Warehouse, batch: str, table: Table, days: Collection[d
     touched = sorted({*earlier, *days})
     if touched != earlier:
         entries = small_frame(warehouse.spark, [(batch, table.name, day) for day in touched], TOUCHED_DAYS.ddl)
-        stored.replace_partitions(entries, [batch])
+        stored.replace_partitions(entries, [batch], {batch: len(touched)})
     return touched

@@ -1,105 +1,100 @@
 """Loading CSV files into the raw tables.
 
-A load screens all rows and quarantines the rejected ones before it changes its table. One that fails
-leaves the table as it was, and one that is run twice leaves it as after the first time.
+A load checks its file's header, screens all rows and quarantines the rejected ones before it changes its
+table. One that fails leaves the table as it was, and one that is run twice leaves it as after the first time.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.ingest.cleaning import clean_file
-from tillhouse.ingest.journal import batch_name, note_days, quarantine
+from tillhouse.ingest.cleaning import CART_REPLACED, write_cleaned
+from tillhouse.ingest.journal import note_days, quarantine
 from tillhouse.ingest.screening import Screened, screen
-from tillhouse.periods import REPORTING_PERIOD, Period, days_of
+from tillhouse.periods import ALL_TIME, Period
 from tillhouse.session import run_together
-from tillhouse.sources.exports import (
-    CLICK_EXPORT,
-    CUSTOMER_EXPORT,
-    PRODUCT_EXPORT,
-    TRANSACTION_EXPORT,
-    Export,
-)
-from tillhouse.sources.files import work_folder
+from tillhouse.sources.exports import Export
+from tillhouse.sources.files import read_own_csv, work_folder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import CUSTOMERS, PRODUCTS, Table
+from tillhouse.tables import CUSTOMERS, FACT_TABLES, PRODUCTS, TRANSACTIONS, Table
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many rows a table took, how many it rejected and why, and which of its days have changed."""
+    """How many rows a table took, what was quarantined and why, and which of the table's days have changed.
+
+    ``outside`` counts the records that were left out because they lie outside the period.
+    """
 
     table: str
     accepted: int
-    rejected: dict[str, int]
+    quarantined: dict[str, int]
     days: list[date]
+    outside: int = 0
 
-    def __str__(self) -> str:
-        reasons = ", ".join(f"{count} {reason}" for reason, count in sorted(self.rejected.items()))
-        return f"{self.table}: {self.accepted} accepted" + (f"; rejected {reasons}" if reasons else "")
-
-
-def load_products(warehouse: Warehouse, path: str) -> LoadReport:
-    """Replace the whole catalogue by the product CSV."""
-    screened = screen(PRODUCT_EXPORT.read(warehouse.spark, path), PRODUCTS)
-    report = _record(warehouse, PRODUCTS, screened)
-    warehouse.take_over(PRODUCTS).replace(screened.accepted)
-    return report
-
-
-def load_customers(warehouse: Warehouse, path: str) -> LoadReport:
-    """Add the accounts of the customer CSV, or replace them whole. No account is ever deleted."""
-    screened = screen(CUSTOMER_EXPORT.read(warehouse.spark, path), CUSTOMERS)
-    report = _record(warehouse, CUSTOMERS, screened)
-    warehouse.take_over(CUSTOMERS).upsert(screened.accepted)
-    return report
-
-
-def load_clicks(warehouse: Warehouse, cleaned_path: str) -> LoadReport:
-    """Append the clicks of a cleaned CSV whose event id is not yet stored on any day."""
-    return _append(warehouse, CLICK_EXPORT, cleaned_path, parents={})
-
-
-def load_transactions(warehouse: Warehouse, cleaned_path: str) -> LoadReport:
-    """Append the new orders of a cleaned CSV. Their customers must have been loaded first."""
-    warehouse.require([CUSTOMERS])
-    return _append(warehouse, TRANSACTION_EXPORT, cleaned_path, {"customer_id": warehouse[CUSTOMERS].read()})
-
-
-def clean_and_load(
-    warehouse: Warehouse, export: Export, path: str, period: Period = REPORTING_PERIOD
-) -> LoadReport:
-    """Clean a delivered click or order CSV, quarantine what cleaning reports, and load the result."""
-    load = {CLICK_EXPORT: load_clicks, TRANSACTION_EXPORT: load_transactions}[export]
-    with work_folder(warehouse.spark, f"cleaned-{export.table.name}") as cleaned:
-        cleaning = clean_file(warehouse.spark, export, path, cleaned, period)
-        if cleaning.counts:
-            quarantine(warehouse, batch_name(export.name, cleaning.issues), export.table, cleaning.issues)
-        return load(warehouse, cleaned)
-
-
-def _append(warehouse: Warehouse, export: Export, path: str, parents: dict[str, DataFrame]) -> LoadReport:
-    table, stored = export.table, warehouse.take_over(export.table)
-    screened = screen(export.cleaned().read(warehouse.spark, path), table, stored.read(), parents)
-    report = _record(warehouse, table, screened)
-    stored.append(screened.accepted)
-    return report
-
-
-def _record(warehouse: Warehouse, table: Table, screened: Screened) -> LoadReport:
-    """Write down what a load is about to do: the rows that it rejects and the days that it changes."""
-
-    def touched_days() -> list[date]:
-        if table.partitioning.of_day is None:
-            return []
-        return note_days(warehouse, screened.batch, table, days_of(screened.accepted, table.partitioning.source))
+    @property
+    def rejected(self) -> dict[str, int]:
+        """An order whose cart was replaced is quarantined as it came, and loaded all the same."""
+        return {reason: count for reason, count in self.quarantined.items() if reason != CART_REPLACED}
 
+    def __str__(self) -> str:
+        reasons = ", ".join(f"{count} {reason}" for reason, count in sorted(self.quarantined.items()))
+        notes = [reasons and f"quarantined {reasons}", self.outside and f"{self.outside} outside the period"]
+        return "; ".join([f"{self.table}: {self.accepted} accepted", *filter(None, notes)])
+
+
+def load_file(warehouse: Warehouse, export: Export, path: str, period: Period = ALL_TIME) -> LoadReport:
+    """Load a delivered CSV as :func:`load_records` does. A file without the right header is refused."""
+    return load_records(warehouse, export, export.read(warehouse.spark, path), period)
+
+
+def load_records(warehouse: Warehouse, export: Export, records: DataFrame, period: Period) -> LoadReport:
+    """Load an export's records. Clicks and orders first pass through a cleaned CSV that keeps only ``period``."""
+    table = export.table
+    if table not in FACT_TABLES:
+        return store(warehouse, table, screen_for(warehouse, table, records))
+    with work_folder(warehouse.spark, f"cleaned-{table.name}") as cleaned:
+        cleaning = write_cleaned(records, export, cleaned, period)
+        cells = read_own_csv(warehouse.spark, cleaned, list(table.columns))
+        screened = screen_for(warehouse, table, cells, cleaning.issues)
+    return replace(store(warehouse, table, screened), outside=cleaning.outside)
+
+
+def screen_for(
+    warehouse: Warehouse, table: Table, cells: DataFrame, issues: DataFrame | None = None, origin: Sequence[str] = ()
+) -> Screened:
+    """Screen cells for a raw table. A click or order must be new on any day, and an order's customer stored."""
+    parents = {}
+    if table is TRANSACTIONS:
+        warehouse.require([CUSTOMERS])
+        parents["customer_id"] = warehouse[CUSTOMERS].read()
+    stored = warehouse.take_over(table)
+    return screen(cells, table, stored.read() if table in FACT_TABLES else None, parents, issues, origin)
+
+
+def store(warehouse: Warehouse, table: Table, screened: Screened) -> LoadReport:
+    """Write down the rejected rows and the days that will change, and then change the table.
+
+    Products replace the whole catalogue. Accounts are added or replaced whole, and never deleted. Clicks and
+    orders are appended.
+    """
+    stored = warehouse[table]
     set_apart = partial(quarantine, warehouse, screened.batch, table, screened.rejected)
-    report = LoadReport(table.name, *run_together(warehouse.spark, [screened.accepted.count, set_apart, touched_days]))
-    log.info("screened %s", report)
+    sizes, quarantined = run_together(warehouse.spark, [partial(stored.sizes_of, screened.accepted), set_apart])
+    days = []
+    if table is PRODUCTS:
+        stored.replace(screened.accepted, sizes=sizes)
+    elif table is CUSTOMERS:
+        stored.upsert(screened.accepted)
+    else:
+        days = note_days(warehouse, screened.batch, table, [date.fromisoformat(day) for day in sizes if day])
+        stored.append(screened.accepted, sizes)
+    report = LoadReport(table.name, sum(sizes.values()), quarantined, days)
+    log.info("loaded %s", report)
     return report

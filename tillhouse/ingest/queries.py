@@ -1,6 +1,7 @@
 """Cleaning and loading, run on a snapshot folder. Its pending exports are delivered as CSV files first."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,11 @@ from tillhouse.ingest import deliveries, loads
 from tillhouse.ingest.cleaning import clean_file
 from tillhouse.ingest.corrections import merge_corrections
 from tillhouse.ingest.history import CUSTOMER_HISTORY, merge_history
+from tillhouse.ingest.landing import load_landing
 from tillhouse.ingest.screening import acceptable_rows
 from tillhouse.periods import REPORTING_PERIOD, Period
 from tillhouse.scratch import new_folder
+from tillhouse.session import run_together
 from tillhouse.sources.exports import (
     CLICK_EXPORT,
     CUSTOMER_EXPORT,
@@ -19,8 +22,9 @@ from tillhouse.sources.exports import (
     TRANSACTION_EXPORT,
     Export,
 )
+from tillhouse.sources.files import read_own_csv
 from tillhouse.sources.snapshot import Snapshot, sandbox
-from tillhouse.tables import CLICKS, CUSTOMERS, PRODUCTS, TRANSACTIONS
+from tillhouse.tables import CLICKS, CUSTOMERS, PRODUCTS, RAW_TABLES, TRANSACTIONS
 
 NEW_YEAR = date(2023, 1, 1)
 
@@ -57,7 +61,7 @@ def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
         landing = shop.stage(warehouse, PRODUCT_EXPORT)
-        loads.load_products(warehouse, PRODUCT_EXPORT.path_in(landing))
+        loads.load_file(warehouse, PRODUCT_EXPORT, PRODUCT_EXPORT.path_in(landing))
         return warehouse[PRODUCTS].read_files()
 
 
@@ -66,7 +70,7 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
         landing = shop.stage(warehouse, CUSTOMER_EXPORT)
-        loads.load_customers(warehouse, CUSTOMER_EXPORT.path_in(landing))
+        loads.load_file(warehouse, CUSTOMER_EXPORT, CUSTOMER_EXPORT.path_in(landing))
         return warehouse[CUSTOMERS].read_files()
 
 
@@ -75,7 +79,7 @@ def load_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
         landing = shop.stage(warehouse, CLICK_EXPORT)
-        loads.clean_and_load(warehouse, CLICK_EXPORT, CLICK_EXPORT.path_in(landing))
+        loads.load_file(warehouse, CLICK_EXPORT, CLICK_EXPORT.path_in(landing), REPORTING_PERIOD)
         return warehouse[CLICKS].read_files()
 
 
@@ -84,11 +88,21 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
         landing = shop.stage(warehouse, CUSTOMER_EXPORT, TRANSACTION_EXPORT)
-        loads.load_customers(warehouse, CUSTOMER_EXPORT.path_in(landing))
-        loads.clean_and_load(warehouse, TRANSACTION_EXPORT, TRANSACTION_EXPORT.path_in(landing))
+        loads.load_file(warehouse, CUSTOMER_EXPORT, CUSTOMER_EXPORT.path_in(landing))
+        loads.load_file(warehouse, TRANSACTION_EXPORT, TRANSACTION_EXPORT.path_in(landing), REPORTING_PERIOD)
         return warehouse[TRANSACTIONS].read_files()
 
 
+def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each landed file and its records when the ready deliveries were loaded."""
+    shop = Snapshot(spark, data_dir)
+    with sandbox(spark) as warehouse:
+        copies = [partial(shop.copy_into, warehouse, table) for table in RAW_TABLES]
+        landing, *_ = run_together(spark, [shop.land, *copies])
+        accounts = load_landing(warehouse, landing, REPORTING_PERIOD)
+    return accounts.withColumn("delivery_id", F.col("delivery_id").cast("bigint"))
+
+
 def merge_order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored order after the re-sent ones were merged, and whether the merge changed it."""
     shop = Snapshot(spark, data_dir)
@@ -115,4 +129,4 @@ def customer_history_merge(spark: SparkSession, data_dir: str, effective: date =
 def _cleaned(shop: Snapshot, export: Export, period: Period, strict: bool) -> DataFrame:
     target = new_folder(shop.spark, f"cleaned-{export.table.name}")
     clean_file(shop.spark, export, shop.deliver(export), target, period, strict)
-    return export.cleaned().read(shop.spark, target).select(*export.table.columns)
+    return read_own_csv(shop.spark, target, list(export.table.columns))

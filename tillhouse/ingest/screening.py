@@ -1,17 +1,19 @@
 """Deciding which incoming rows a table accepts: types, primary key and foreign keys."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import typed
 from tillhouse.ingest.journal import as_record, batch_name
-from tillhouse.operators.joins import HotKeys, with_ids_of
+from tillhouse.operators.joins import join_checked, join_skewed, with_ids_of
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.scratch import materialize
-from tillhouse.sources.files import BROKEN_RECORD
+from tillhouse.session import unsplit
+from tillhouse.sources.records import BROKEN_RECORD
 from tillhouse.tables import Table
 
 # Why a row is rejected, besides ``missing_<column>``, ``invalid_<column>`` and a broken CSV record.
@@ -21,18 +23,22 @@ ALREADY_STORED = "already_stored"
 
 @dataclass(frozen=True)
 class Screened:
-    """Typed ``accepted`` rows, one per key, and ``rejected`` ones as ``reason`` and ``record``."""
+    """Typed ``accepted`` rows, one per key, and ``rejected`` ones as ``reason``, ``record`` and ``copies``.
+
+    ``accepted_copies`` says how many ``copies`` of each accepted row came from each origin.
+    """
 
     batch: str
     accepted: DataFrame
     rejected: DataFrame
+    accepted_copies: DataFrame
 
 
-def type_rows(cells: DataFrame, table: Table, required: tuple[str, ...] = ()) -> DataFrame:
+def type_rows(cells: DataFrame, table: Table, required: Sequence[str] = (), origin: Sequence[str] = ()) -> DataFrame:
     """Type text cells, null where missing, as the columns of ``table``.
 
     A row that has an invalid cell, or lacks its key or a ``required`` cell, gets the first such
-    ``reason`` and keeps its original text in ``record``.
+    ``reason`` and keeps its original text in ``record``. The ``origin`` columns pass through.
     """
     checked = [name for name, kind in table.columns.items() if kind != "string"]
     values = cells.withColumns({f"typed_{name}": typed(name, table.columns[name]) for name in checked})
@@ -44,6 +50,7 @@ def type_rows(cells: DataFrame, table: Table, required: tuple[str, ...] = ()) ->
     cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in faults.items())
     return values.withColumn("reason", F.expr(f"CASE {cases} END")).select(
         *(F.col(f"typed_{name}").alias(name) if name in checked else name for name in table.columns),
+        *origin,
         "reason",
         F.when(F.col("reason").isNotNull(), as_record(cells.columns)).alias("record"),
     )
@@ -51,7 +58,8 @@ def type_rows(cells: DataFrame, table: Table, required: tuple[str, ...] = ()) ->
 
 def acceptable_rows(cells: DataFrame, table: Table) -> DataFrame:
     """The typed rows that :func:`screen` would accept into an empty table, computed lazily."""
-    return _distinct_rows(type_rows(cells, table), table).where("agreed").select(*table.columns)
+    valid = type_rows(cells, table).where("reason IS NULL").select(*table.columns)
+    return one_row_per_key(valid, *table.key).where("agreed").select(*table.columns)
 
 
 def screen(
@@ -59,42 +67,40 @@ def screen(
     table: Table,
     stored: DataFrame | None = None,
     parents: Mapping[str, DataFrame] | None = None,
+    issues: DataFrame | None = None,
+    origin: Sequence[str] = (),
 ) -> Screened:
-    """Sort text rows into accepted and rejected ones.
+    """Sort text rows into accepted and rejected ones. Earlier ``issues`` are filed with the rejected.
 
     Rows with an invalid cell or without a key go first. Of the rest, equal rows count once, and
     different rows that share a key are all rejected. So is a key that is already in ``stored``, and a
     row that names a parent, by a column of ``parents``, which the given table does not have.
+
+    Whole rows are shuffled and kept once, with copies counted. All verdicts are reached on keys alone.
     """
     (key,) = table.key
-    rows = materialize(type_rows(cells, table))
-    valid = rows.where(F.col("reason").isNull()).select(*table.columns)
+    rows = type_rows(cells, table, origin=origin)
+    rows = rows if issues is None else rows.unionByName(issues, allowMissingColumns=True)
+    rows = unsplit(materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))))
+    valid = rows.where("reason IS NULL").drop("reason", "record")
 
-    judged = _distinct_rows(rows, table)
-    reason = F.when(~F.col("agreed"), CONFLICTING_KEY)
+    def once_each(copies: DataFrame) -> DataFrame:
+        return copies.select(*table.columns).distinct() if origin else copies.select(*table.columns)
+
+    faults = {CONFLICTING_KEY: once_each(valid).groupBy(key).count().where("count > 1")}
     if stored is not None:
-        taken = with_ids_of(stored.select(key), valid, key)
-        judged = judged.join(taken.withColumn("taken", F.lit(True)), key, "left")
-        reason = reason.when(F.col("taken"), ALREADY_STORED)
+        faults[ALREADY_STORED] = with_ids_of(stored, valid, key)
     for column, parent in (parents or {}).items():
-        found = f"found_{column}"
-        known = parent.select(column, F.lit(True).alias(found))
-        judged = HotKeys.find(valid, column).join(judged, known, spread_by=key, how="left")
-        reason = reason.when(F.col(column).isNotNull() & F.col(found).isNull(), f"unknown_{column}")
-    judged = materialize(judged.select(*table.columns, reason.alias("reason")))
-
-    record = as_record(list(table.columns)).alias("record")
-    in_conflict = F.col("reason") == CONFLICTING_KEY
-    conflicting = with_ids_of(valid, judged.where(in_conflict), key, spread_by=F.hash(*valid.columns))
-    rejected = (
-        rows.where(F.col("reason").isNotNull())
-        .select("reason", "record")
-        .union(conflicting.select(F.lit(CONFLICTING_KEY), record))
-        .union(judged.where(~in_conflict).select("reason", record))
+        naming = valid.select(key, column).dropna()
+        faults[f"unknown_{column}"] = join_skewed(naming, parent.select(column), column, spread_by=key, how="anti")
+    ranked = (
+        keys.select(key, F.lit(rank).alias("rank"), F.lit(reason).alias("reason"))
+        for rank, (reason, keys) in enumerate(faults.items())
     )
-    accepted = judged.where(F.col("reason").isNull()).select(*table.columns)
-    return Screened(batch_name(table.name, rows), accepted, rejected)
-
+    refused = reduce(DataFrame.union, ranked).groupBy(key).agg(F.min_by("reason", "rank").alias("reason"))
+    judged = join_checked(valid, materialize(refused), key, spread_by=F.hash(*valid.columns), how="left")
 
-def _distinct_rows(typed_rows: DataFrame, table: Table) -> DataFrame:
-    return one_row_per_key(typed_rows.where(F.col("reason").isNull()).select(*table.columns), *table.key)
+    record = as_record([*origin, *table.columns]).alias("record")
+    rejected = rows.select("reason", "record", "copies").union(judged.select("reason", record, "copies"))
+    accepted = judged.where("reason IS NULL")
+    return Screened(batch_name(table.name, rows), once_each(accepted), rejected.where("reason IS NOT NULL"), accepted)

@@ -9,10 +9,10 @@ trusted and is refused as a whole when the mart is refreshed.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import carts
@@ -20,6 +20,7 @@ from tillhouse.functions.measures import is_failed, is_paid, mean_to_cents, sour
 from tillhouse.marts.line_items import CART_NOT_ARRAY, MALFORMED_FIELD, NO_CUSTOMER, NO_PRODUCT, unnest_items
 from tillhouse.tables import (
     CLICKS,
+    CUSTOMER_CHANGES,
     CUSTOMERS,
     DAILY_CUSTOMERS,
     DAILY_PRODUCTS,
@@ -76,6 +77,26 @@ def daily_customer_metrics(orders: DataFrame, customers: DataFrame, grain: Grain
     return metrics.join(attributes, "customer_id", "left").select(*DAILY_CUSTOMERS.columns, DEFECT)
 
 
+def daily_customer_metrics_as_of(orders: DataFrame, customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The customer mart with the gender and device that each customer had at the end of the day, not today's.
+
+    Those are the old values of the customer's first change on a later day, or else the current ones. Changes
+    are first reduced to one per customer and day, so even a hot customer's timeline has two rows a day at most.
+    """
+    first_change = F.min(F.struct("changed_at", "change_id", "old_gender", "old_device_type"))
+    changed_days = (
+        changes.dropna(subset=["customer_id", "changed_at"])
+        .groupBy("customer_id", F.to_date("changed_at").alias("sales_date"))
+        .agg(first_change.alias("change"))
+    )
+    metrics = daily_customer_metrics(orders, customers)
+    backwards = Window.partitionBy("customer_id").orderBy(F.desc("sales_date"), F.asc_nulls_first("change"))
+    timeline = metrics.unionByName(changed_days, allowMissingColumns=True)
+    followed = timeline.withColumn("next", F.min("change").over(backwards)).where("change IS NULL")
+    then = {name: F.expr(f"IF(next IS NULL, {name}, next.old_{name})") for name in ("gender", "device_type")}
+    return followed.withColumns(then).select(metrics.columns)
+
+
 def daily_product_performance(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units, item revenue and orders per day and product, from paid orders only."""
     paid = _dated(orders).where(is_paid()).withColumn("bad_cart", carts.is_not_array())
@@ -188,5 +209,13 @@ TRAFFIC_MART = Mart(
     DAILY_TRAFFIC, daily_traffic_source_performance, CLICKS, (), "total_sessions", "total_events"
 )
 
+# Built on request, for warehouses that keep the log of their customers' changes.
+CUSTOMER_MART_AS_OF = replace(
+    CUSTOMER_MART,
+    table=replace(DAILY_CUSTOMERS, name="daily_customer_metrics_as_of"),
+    build=daily_customer_metrics_as_of,
+    dimensions=(CUSTOMERS, CUSTOMER_CHANGES),
+)
+
 ORDER_MARTS = (SALES_MART, PRODUCT_MART, CUSTOMER_MART)
 MARTS = (*ORDER_MARTS, TRAFFIC_MART)

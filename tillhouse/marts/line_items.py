@@ -1,6 +1,6 @@
 """Orders unnested into one row per cart item."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DirtyDataError
@@ -97,30 +97,26 @@ def item_facts(orders: DataFrame) -> DataFrame:
 
     Items weigh as much as their positive amount, or all alike if none has one. An item gets the step
     in the rounded-down running share of the total, which makes the steps add up to exactly the total.
+    Shares are worked out on the cart's array, so nothing is shuffled.
     """
-    cart = Window.partitionBy("booking_id").orderBy("item_no")
-    whole_cart = cart.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    weighed = (
-        unnest_items(orders)
-        .withColumn("weight", F.greatest("amount", F.lit(0)))
-        .withColumns(
-            {
-                "running": F.sum("weight").over(cart),
-                "whole": F.sum("weight").over(whole_cart),
-                "items": F.count("*").over(whole_cart),
-            }
-        )
-    )
-    by_weight = _share_of_total(F.col("running"), F.col("whole"))
-    evenly = _share_of_total(F.col("item_no"), F.col("items"))
-    shared = weighed.withColumn("reached", F.when(F.col("whole") > 0, by_weight).otherwise(evenly))
-    return shared.withColumns(
-        {
-            "sales_date": F.to_date("created_at"),
-            "item_amount": F.col("amount").cast(MONEY),
-            "allocated_amount": F.col("reached") - F.lag("reached", default=0).over(cart),
-        }
-    ).select(*ITEM_FACTS.columns)
+
+    def add_weight(sums: Column, item: Column) -> Column:
+        return F.array_append(sums, (F.element_at(sums, -1) + F.greatest(item["amount"], F.lit(0))).cast(MONEY))
+
+    def reached(count: Column) -> Column:
+        whole = F.element_at("running", -1)
+        by_weight = _share_of_total(F.col("running")[count], whole)
+        return F.when(whole > 0, by_weight).otherwise(_share_of_total(count, F.size("items")))
+
+    def fact(item: Column, before: Column) -> Column:
+        step = reached(before + 1) - reached(before)
+        return item.withField("item_no", before + 1).withField("allocated_amount", step)
+
+    running = F.aggregate("items", F.array(F.lit(0).cast(MONEY)), add_weight)
+    weighed = orders.withColumn("items", carts.priced_items()).withColumn("running", running)
+    facts = weighed.select(*orders.columns, F.inline(F.transform("items", fact)))
+    dated = facts.withColumns({"sales_date": F.to_date("created_at"), "item_amount": F.col("amount").cast(MONEY)})
+    return dated.select(*ITEM_FACTS.columns)
 
 
 def _share_of_total(part: Column, whole: Column) -> Column:

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.marts import daily
+from tillhouse.ingest.screening import acceptable_rows
+from tillhouse.marts import daily, star
 from tillhouse.marts.line_items import ITEM_FACTS
 from tillhouse.periods import Period, days_of
 from tillhouse.plans.refresh import refresh_item_facts, refresh_mart
 from tillhouse.plans.setup import publish_line_items
+from tillhouse.sources.exports import PRODUCT_EXPORT
 from tillhouse.sources.snapshot import Snapshot, sandbox
-from tillhouse.tables import BI, LINE_ITEM_VIEW, TRANSACTIONS
+from tillhouse.tables import BI, CUSTOMERS, LINE_ITEM_VIEW, PRODUCTS, TRANSACTIONS
 
 
 def order_line_items(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -34,6 +36,11 @@ def daily_customer_metrics(spark: SparkSession, data_dir: str, period: Period |
     return _stored_mart(spark, data_dir, daily.CUSTOMER_MART, period)
 
 
+def customer_metrics_as_of(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The stored customer mart with each customer's gender and device as they were on the day."""
+    return _stored_mart(spark, data_dir, daily.CUSTOMER_MART_AS_OF, period)
+
+
 def daily_traffic_source_performance(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The stored traffic mart after a period, by default all days, was built into it."""
     return _stored_mart(spark, data_dir, daily.TRAFFIC_MART, period)
@@ -59,6 +66,22 @@ def order_item_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse[ITEM_FACTS].read_files()
 
 
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales fact with its three dimensions, after the pending catalogue was merged into the products."""
+    shop = Snapshot(spark, data_dir)
+    with sandbox(spark) as warehouse:
+        shop.attach_to(warehouse, PRODUCTS, CUSTOMERS, TRANSACTIONS)
+        star.build_star(warehouse)
+        pending = PRODUCT_EXPORT.with_nulls(shop.export(PRODUCT_EXPORT))
+        star.apply_catalogue(warehouse, acceptable_rows(pending, PRODUCTS))
+        return star.star_sales(warehouse).select(
+            *star.SALES_FACT.key,
+            *(dimension.key for dimension in star.DIMENSIONS),
+            *("sales_date", "product_id", "product_name", "category", "customer_id", "home_country"),
+            *("payment_status", "quantity", "allocated_amount"),
+        )
+
+
 def _stored_mart(spark: SparkSession, data_dir: str, mart: daily.Mart, period: Period | None) -> DataFrame:
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:

@@ -76,7 +76,7 @@ def join_skewed(
 
 
 def join_checked(facts: DataFrame, lookup: DataFrame, key: str, spread_by: Column | str, how: str) -> DataFrame:
-    """Join with a materialized ``lookup`` of a few numbers per row: broadcast if it is short, else salted."""
+    """Join with a materialized ``lookup`` of a few short values per row: broadcast if it is short, else salted."""
     if lookup.count() <= MOST_IDS_TO_BROADCAST:
         return facts.join(F.broadcast(lookup), key, how)
     return join_skewed(facts, lookup, key, spread_by, how)

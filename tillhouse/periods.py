@@ -35,6 +35,7 @@ class Period(Collection[date]):
 
 
 REPORTING_PERIOD = Period(date(2022, 6, 1), date(2022, 12, 31))
+ALL_TIME = Period(date.min, date.max)
 
 
 def on_days(column: str, days: Collection[date]) -> Column:
@@ -42,12 +43,12 @@ def on_days(column: str, days: Collection[date]) -> Column:
 
     The test always holds a plain range, which Spark turns into partition pruning or a Parquet filter.
     """
-    wanted = sorted(set(days))
+    wanted = [days.first, days.last] if isinstance(days, Period) else sorted(set(days))
     if not wanted:
         return F.lit(False)
     day = f"CAST(`{column}` AS DATE)"
     test = f"{day} BETWEEN DATE '{wanted[0]}' AND DATE '{wanted[-1]}'"
-    if len(wanted) < len(Period(wanted[0], wanted[-1])):
+    if not isinstance(days, Period) and len(wanted) < len(Period(wanted[0], wanted[-1])):
         listed = ", ".join(f"DATE '{each}'" for each in wanted)
         test += f" AND {day} IN ({listed})"
     return F.expr(test)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.marts.daily import DEFECT, MARTS, Mart
+from tillhouse.periods import ALL_TIME
 from tillhouse.sources.warehouse import Warehouse
 
 
-def stale_days(warehouse: Warehouse, days: Collection[date], marts: Iterable[Mart] = MARTS) -> DataFrame:
+def stale_days(warehouse: Warehouse, days: Collection[date] = ALL_TIME, marts: Iterable[Mart] = MARTS) -> DataFrame:
     """The days that a refresh would change, with the rows that it would add, remove and alter.
 
-    Nothing is written. A day that its mart would refuse cannot change, and so is not listed.
+    By default, every day that a mart or its facts hold is compared. Nothing is written. A day that its mart
+    would refuse cannot change, and so is not listed.
     """
     return reduce(DataFrame.unionByName, (_stale_days_of(warehouse, mart, days) for mart in marts))
 

@@ -1,27 +1,19 @@
 """Jobs that take delivered CSV files all the way to the marts."""
 
 from dataclasses import dataclass
-from functools import partial
 
-from tillhouse.errors import DirtyDataError, MissingInputError
+from tillhouse.errors import DirtyDataError
 from tillhouse.ingest import loads
 from tillhouse.ingest.corrections import merge_corrections
-from tillhouse.ingest.deliveries import missing_files
+from tillhouse.ingest.deliveries import read_delivery
 from tillhouse.marts.daily import ORDER_MARTS, TRAFFIC_MART
-from tillhouse.periods import REPORTING_PERIOD, Period
+from tillhouse.periods import ALL_TIME, Period
 from tillhouse.plans.backfill import DAYS_PER_STEP, backfill
 from tillhouse.plans.outcomes import RefreshReport
 from tillhouse.plans.refresh import refresh_mart, refresh_marts
 from tillhouse.plans.setup import set_up
 from tillhouse.quality.stored import broken_constraints
-from tillhouse.session import run_together
-from tillhouse.sources.exports import (
-    CLICK_EXPORT,
-    CUSTOMER_EXPORT,
-    PRODUCT_EXPORT,
-    TRANSACTION_EXPORT,
-    Export,
-)
+from tillhouse.sources.exports import CLICK_EXPORT, in_loading_order
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import RAW_TABLES
 
@@ -35,37 +27,23 @@ class FlowReport:
 
 
 def exports_to_marts(
-    warehouse: Warehouse, landing: str, period: Period = REPORTING_PERIOD, days_per_step: int = DAYS_PER_STEP
+    warehouse: Warehouse, landing: str, period: Period, days_per_step: int = DAYS_PER_STEP, kept: Period = ALL_TIME
 ) -> FlowReport:
-    """Check a landing folder, set up, clean and load its four files, validate, and build ``period``.
+    """Load a landing folder's four files, validate, and build the marts for ``period``.
 
-    Clicks and orders are loaded for the whole reporting period, widened to hold ``period``, so that a
-    short run drops no late rows. Every stage can be repeated: after a stop, the job is simply run again.
+    Clicks and orders of all ``kept`` days are loaded, so that a short run drops no late rows. Every stage
+    can be repeated: after a stop, the job is simply run again.
     """
-    if absent := missing_files(warehouse.spark, landing):
-        raise MissingInputError("files", absent)
-    set_up(warehouse)
-    kept = Period(min(period.first, REPORTING_PERIOD.first), max(period.last, REPORTING_PERIOD.last))
     loaded = load_delivery(warehouse, landing, kept)
     validate(warehouse, period)
     return FlowReport(loaded, backfill(warehouse, period, days_per_step=days_per_step))
 
 
-def load_delivery(warehouse: Warehouse, landing: str, period: Period) -> list[loads.LoadReport]:
-    """Load a landing folder's four files side by side, except that orders wait for their customers."""
-
-    def products() -> list[loads.LoadReport]:
-        return [loads.load_products(warehouse, PRODUCT_EXPORT.path_in(landing))]
-
-    def customers_then_orders() -> list[loads.LoadReport]:
-        customers = loads.load_customers(warehouse, CUSTOMER_EXPORT.path_in(landing))
-        return [customers, *facts(TRANSACTION_EXPORT)]
-
-    def facts(export: Export) -> list[loads.LoadReport]:
-        return [loads.clean_and_load(warehouse, export, export.path_in(landing), period)]
-
-    done = run_together(warehouse.spark, [products, customers_then_orders, partial(facts, CLICK_EXPORT)])
-    return [report for reports in done for report in reports]
+def load_delivery(warehouse: Warehouse, landing: str, period: Period = ALL_TIME) -> list[loads.LoadReport]:
+    """Set up and load a landing folder. Nothing changes unless all four files are there, with their headers."""
+    records = read_delivery(warehouse.spark, landing)
+    set_up(warehouse)
+    return in_loading_order(warehouse.spark, lambda each: loads.load_records(warehouse, each, records[each], period))
 
 
 def validate(warehouse: Warehouse, period: Period) -> None:
@@ -76,9 +54,9 @@ def validate(warehouse: Warehouse, period: Period) -> None:
         raise DirtyDataError("; ".join(f"{count} row(s) break the {rule} of {table}" for table, rule, count in broken))
 
 
-def absorb_late_clicks(warehouse: Warehouse, path: str, period: Period = REPORTING_PERIOD) -> RefreshReport:
+def absorb_late_clicks(warehouse: Warehouse, path: str, period: Period = ALL_TIME) -> RefreshReport:
     """Load a click export, then rebuild just those days of the traffic mart that gained a click."""
-    loaded = loads.clean_and_load(warehouse, CLICK_EXPORT, path, period)
+    loaded = loads.load_file(warehouse, CLICK_EXPORT, path, period)
     return refresh_mart(warehouse, TRAFFIC_MART, loaded.days)
 
 

@@ -2,13 +2,14 @@
 
 import logging
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import NoDataError
 from tillhouse.ingest.corrections import merge_corrections
-from tillhouse.marts.daily import SALES_MART, TRAFFIC_MART
+from tillhouse.marts.daily import MARTS, TRAFFIC_MART
+from tillhouse.named_queries import query_warehouse
 from tillhouse.periods import REPORTING_PERIOD, days_of, on_days
 from tillhouse.plans import flow, refresh
 from tillhouse.plans.audit import stale_days
@@ -18,13 +19,25 @@ from tillhouse.scratch import materialize
 from tillhouse.session import run_together
 from tillhouse.sources.exports import CLICK_EXPORT, EXPORTS, TRANSACTION_EXPORT
 from tillhouse.sources.snapshot import Snapshot, sandbox
-from tillhouse.tables import DAILY_TRAFFIC, RAW_TABLES
+from tillhouse.tables import CLICKS, CUSTOMERS, DAILY_TRAFFIC, FACT_TABLES, PRODUCTS, RAW_TABLES
 
 DAY_AFTER_THE_SALE = date(2022, 12, 13)
 
 # A sandbox is never resumed, so it gains nothing from a backfill in several steps.
 _ONE_STEP = len(REPORTING_PERIOD)
 
+# The reports of the briefing, and which of their columns fills each role.
+_ROLES = {"entity": "string", "detail": "string", "quantity": "bigint", "measure": "double"}
+_BRIEFING = {
+    "daily_sales_by_order": ("sales_date", "NULL", "total_orders", "total_revenue"),
+    "top_products": ("product_id", "product_name", "total_quantity", "total_revenue"),
+    "traffic_engagement": ("event_date", "traffic_source", "engagement_rank", "events_per_session"),
+    "segment_value": ("gender", "device_type", "paid_orders", "total_spent"),
+    "payment_method_success": ("payment_method", "NULL", "order_count", "success_rate"),
+    "day_freshness": ("check_date", "first_missing", "transaction_rows", "click_rows"),
+    "mart_blocking_orders": ("booking_id", "defect", "NULL", "NULL"),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -74,15 +87,31 @@ def exports_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's outcome and stored totals after the pending exports went through the whole flow."""
     with sandbox(spark) as warehouse:
         landing = Snapshot(spark, data_dir).stage(warehouse, *EXPORTS)
-        report = flow.exports_to_marts(warehouse, landing, REPORTING_PERIOD, _ONE_STEP).refreshed
+        report = flow.exports_to_marts(warehouse, landing, REPORTING_PERIOD, _ONE_STEP, kept=REPORTING_PERIOD).refreshed
         return materialize(stored_totals(warehouse, report.raise_failures()))
 
 
+def stored_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five business reports and two checks in one shape, answered by a warehouse that took the pending exports."""
+    with sandbox(spark) as warehouse:
+        flow.load_delivery(warehouse, Snapshot(spark, data_dir).stage(warehouse, *EXPORTS), REPORTING_PERIOD)
+        answers = (
+            query_warehouse(warehouse, name).selectExpr(
+                f"'{name}' AS report",
+                *(f"{kind}({column}) AS {role}" for column, (role, kind) in zip(columns, _ROLES.items(), strict=True)),
+            )
+            for name, columns in _BRIEFING.items()
+        )
+        return reduce(DataFrame.union, answers)
+
+
 def stale_mart_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of the sales mart that go stale when the pending corrections are merged without a refresh."""
+    """The days of all four marts that go stale when the pending corrections are merged without a refresh."""
     shop = Snapshot(spark, data_dir)
     with sandbox(spark) as warehouse:
+        shop.attach_to(warehouse, PRODUCTS, CUSTOMERS, CLICKS)
         landing = shop.stage(warehouse, TRANSACTION_EXPORT)
-        refresh.rebuild_days(warehouse, SALES_MART, shop.orders, REPORTING_PERIOD)
+        days = {fact: days_of(shop.raw(fact), fact.partitioning.source) for fact in FACT_TABLES}
+        refresh.refresh_marts(warehouse, {mart: days[mart.fact] for mart in MARTS}).raise_failures()
         merge_corrections(warehouse, TRANSACTION_EXPORT.path_in(landing))
-        return materialize(stale_days(warehouse, REPORTING_PERIOD, [SALES_MART]))
+        return materialize(stale_days(warehouse))

@@ -6,7 +6,8 @@ However many days are asked for, a mart takes one pass over its facts and one wr
 import logging
 from collections.abc import Collection, Mapping
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,17 +17,18 @@ from pyspark.sql import functions as F
 from tillhouse.errors import NoDataError
 from tillhouse.marts.daily import DEFECT, MARTS, Mart
 from tillhouse.marts.line_items import ITEM_FACTS, item_facts
-from tillhouse.operators.keys import key_violations
 from tillhouse.periods import Period, on_days
 from tillhouse.plans.outcomes import Outcome, RefreshReport, Status
 from tillhouse.quality.volumes import day_freshness
 from tillhouse.scratch import materialize
-from tillhouse.session import run_together
+from tillhouse.session import run_together, unsplit
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CLICKS, MONEY, RAW_TABLES, TRANSACTIONS
 
 BROKEN_KEY = "broken_key"
 
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 log = logging.getLogger(__name__)
 
 
@@ -75,15 +77,7 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, days: Collection[date]) -> Re
 
 def rebuild_days(warehouse: Warehouse, mart: Mart, facts: DataFrame, days: Collection[date]) -> list[Outcome]:
     """Replace ``days`` of a mart by what ``facts`` give. An error is raised, and leaves the mart as it was."""
-    facts = facts.where(on_days(mart.fact.partitioning.source, days))
-    rows = materialize(mart.build(facts, *(warehouse[table].read() for table in mart.dimensions)))
-    refused = _refusals(mart, rows)
-    sound = [day for day in days if day not in refused]
-    written = warehouse.create(mart.table).replace(rows, sound)
-    return [
-        *(Outcome(mart.name, day, Status.BUILT, written.get(day.isoformat(), 0)) for day in sound),
-        *(Outcome(mart.name, day, Status.REFUSED, detail=refused[day]) for day in days if day in refused),
-    ]
+    return _write(warehouse, mart, _compute(warehouse, mart, facts, days), days)
 
 
 def refresh_item_facts(warehouse: Warehouse, days: Collection[date] | None = None) -> None:
@@ -108,25 +102,63 @@ def mart_headlines(warehouse: Warehouse, days: Collection[date] | None = None) -
     return reduce(DataFrame.unionByName, shaped)
 
 
+def _compute(warehouse: Warehouse, mart: Mart, facts: DataFrame, days: Collection[date]) -> DataFrame:
+    facts = facts.where(on_days(mart.fact.partitioning.source, days))
+    return unsplit(materialize(mart.build(facts, *(warehouse[table].read() for table in mart.dimensions))))
+
+
+def _write(warehouse: Warehouse, mart: Mart, rows: DataFrame, days: Collection[date]) -> list[Outcome]:
+    """One aggregate sizes each day and finds those with a defect, or with a null or repeated key."""
+    incomplete = reduce(or_, (F.col(name).isNull() for name in mart.table.key))
+    defect = F.coalesce(F.min(DEFECT), F.when(incomplete | (F.count("*") > 1), BROKEN_KEY))
+    keys = rows.groupBy(*mart.table.key).agg(defect.alias(DEFECT))
+    summary = keys.groupBy(mart.day).agg(F.count("*"), F.sort_array(F.collect_set(DEFECT))).collect()
+    refused = {day: ", ".join(defects) for day, _, defects in summary if defects}
+    sizes = {day.isoformat(): size for day, size, defects in summary if not defects}
+
+    sound = [day for day in days if day not in refused]
+    warehouse.create(mart.table).replace(rows, sound, sizes)
+    return [
+        *(Outcome(mart.name, day, Status.BUILT, sizes.get(day.isoformat(), 0)) for day in sound),
+        *(Outcome(mart.name, day, Status.REFUSED, detail=detail) for day, detail in refused.items()),
+    ]
+
+
 def _isolating_failures(warehouse: Warehouse, mart: Mart, days: list[date]) -> list[Outcome]:
-    """Try all days at once, and after an error halve them until the days at fault stand alone."""
-    try:
-        return rebuild_days(warehouse, mart, warehouse[mart.fact].read(days), days)
-    except (PySparkException, Py4JJavaError) as error:
-        fails_on_any_day = isinstance(error, AnalysisException)
-        if len(days) == 1 or fails_on_any_day:
-            log.debug("%s failed from %s to %s", mart.name, days[0], days[-1], exc_info=True)
-            return [Outcome(mart.name, day, Status.FAILED, detail=_first_line(error)) for day in days]
-    half = len(days) // 2
-    return _isolating_failures(warehouse, mart, days[:half]) + _isolating_failures(warehouse, mart, days[half:])
-
-
-def _refusals(mart: Mart, rows: DataFrame) -> dict[date, str]:
-    """The days with a defect or with a null or repeated key, and what is wrong with each."""
-    defective = rows.where(F.col(DEFECT).isNotNull()).select(mart.day, DEFECT)
-    miskeyed = key_violations(rows.where(F.col(DEFECT).isNull()), mart.table.key)
-    findings = defective.union(miskeyed.select(mart.day, F.lit(BROKEN_KEY)))
-    return dict(findings.groupBy(mart.day).agg(F.array_join(F.sort_array(F.collect_set(DEFECT)), ", ")).collect())
+    """Compute all days at once, and after an error halve them until the days at fault stand alone.
+
+    An error that also hits the first, the middle and the last day alone is not the data's fault, and fails
+    all days without a search. So does an error in the one write.
+    """
+
+    @cache
+    def attempt(some: tuple[date, ...]) -> DataFrame | Exception:
+        try:
+            return _compute(warehouse, mart, warehouse[mart.fact].read(some), some)
+        except _SPARK_ERRORS as error:
+            return error
+
+    def search(some: tuple[date, ...]) -> list[tuple[date, ...]]:
+        if len(some) == 1 or isinstance(attempt(some), DataFrame | AnalysisException):
+            return [some]
+        return search(some[: len(some) // 2]) + search(some[len(some) // 2 :])
+
+    whole = tuple(days)
+    probes = [whole, *((day,) for day in (days[0], days[len(days) // 2], days[-1]))]
+    parts = [whole] if all(isinstance(attempt(some), Exception) for some in probes) else search(whole)
+    done = [part for part in parts if isinstance(attempt(part), DataFrame)]
+    outcomes = [each for part in parts if part not in done for each in _failures(mart, part, attempt(part))]
+    if computed := [day for part in done for day in part]:
+        try:
+            outcomes += _write(warehouse, mart, reduce(DataFrame.union, map(attempt, done)), computed)
+        except _SPARK_ERRORS as error:
+            outcomes += _failures(mart, computed, error)
+    return outcomes
+
+
+def _failures(mart: Mart, days: Collection[date], error: Exception) -> list[Outcome]:
+    log.debug("%s failed from %s to %s", mart.name, min(days), max(days), exc_info=error)
+    return [Outcome(mart.name, day, Status.FAILED, detail=_first_line(error)) for day in days]
 
 
 def _first_line(error: Exception) -> str:

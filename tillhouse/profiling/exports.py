@@ -5,12 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.carts import CART
+from tillhouse.functions.carts import CART, EMPTY_CART
 from tillhouse.functions.cells import typed
-from tillhouse.functions.literals import literal_size
+from tillhouse.functions.literals import literal_size, literal_to_json
 from tillhouse.functions.measures import NO_PAYLOAD
 from tillhouse.functions.payloads import PAYLOAD
-from tillhouse.ingest.cleaning import clean_transactions
 from tillhouse.operators.ordering import top_rows
 from tillhouse.periods import Period
 from tillhouse.quality.incoming import per_export
@@ -72,4 +71,6 @@ def payload_counts(click_cells: DataFrame, period: Period) -> DataFrame:
 
 def cart_counts(order_cells: DataFrame, period: Period) -> DataFrame:
     """How often each cart occurs once carts are cleaned, so that spelling no longer tells them apart."""
-    return clean_transactions(order_cells, period).groupBy(CART).agg(F.count("*").alias("order_count"))
+    cart = F.coalesce(literal_to_json(TRANSACTION_EXPORT.cell(CART)), F.lit(EMPTY_CART)).alias(CART)
+    cleaned = TRANSACTION_EXPORT.within(order_cells, period).select(cart)
+    return cleaned.groupBy(CART).agg(F.count("*").alias("order_count"))

@@ -14,10 +14,11 @@ def day_freshness(orders: DataFrame, clicks: DataFrame, period: Period) -> DataF
     has_orders = F.col("transaction_rows") > 0
     first_missing = F.when(~has_orders, "transactions").when(F.col("click_rows") == 0, "clicks")
     return (
-        period.calendar(orders.sparkSession, "check_date")
-        .join(_rows_per_day(orders, "created_at", period, "transaction_rows"), "check_date", "left")
-        .join(_rows_per_day(clicks, "event_time", period, "click_rows"), "check_date", "left")
-        .fillna(0)
+        _days_of(orders, "created_at", period, is_order=True)
+        .union(_days_of(clicks, "event_time", period, is_order=False))
+        .unionByName(period.calendar(orders.sparkSession, "check_date"), allowMissingColumns=True)
+        .groupBy("check_date")
+        .agg(F.count_if("is_order").alias("transaction_rows"), F.count_if(~F.col("is_order")).alias("click_rows"))
         .withColumns({"has_transactions": has_orders, "first_missing": first_missing})
     )
 
@@ -42,6 +43,6 @@ def volume_anomalies(orders: DataFrame, clicks: DataFrame, period: Period) -> Da
     return judged.select("table_name", "check_date", count, usual, verdict.alias("verdict"))
 
 
-def _rows_per_day(rows: DataFrame, time: str, period: Period, name: str) -> DataFrame:
-    days = rows.where(on_days(time, period)).groupBy(F.to_date(time).alias("check_date"))
-    return days.agg(F.count("*").alias(name))
+def _days_of(rows: DataFrame, time: str, period: Period, is_order: bool) -> DataFrame:
+    dated = rows.where(on_days(time, period))
+    return dated.select(F.to_date(time).alias("check_date"), F.lit(is_order).alias("is_order"))

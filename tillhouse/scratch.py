@@ -1,11 +1,15 @@
 """Intermediate results, kept on storage that outlives any executor."""
 
 import atexit
+import logging
 import posixpath
 import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +21,8 @@ _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 
 _choosing_folder = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
@@ -35,6 +41,8 @@ def shared_folder(spark: SparkSession) -> str:
         named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
         if in_use is None or (named and not _lies_in(in_use, named)):
             context.setCheckpointDir(named or _temporary_folder(spark))
+        if not runs_on_one_machine(spark):
+            _warn_if_local(context.getCheckpointDir())
         return context.getCheckpointDir()
 
 
@@ -53,17 +61,28 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
     """Write bulky ``rows`` as Parquet into the shared folder and return them as read from there.
 
     Unlike a checkpoint, the table is compressed, its size is known to the planner, and readers skip the
-    columns that they do not need. The shuffle files that led to it are freed at once.
+    columns that they do not need.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each write in the block free its shuffle files when it ends, not when they are garbage-collected."""
     before = spark.conf.get(_FREE_SHUFFLES_SETTING)
     spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
     try:
-        rows.write.parquet(folder, compression="zstd")
+        yield
     finally:
         spark.conf.set(_FREE_SHUFFLES_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _warn_if_local(folder: str) -> None:
+    if urlsplit(folder).scheme == "file":
+        log.warning("%s is on a local file system, so every machine of the cluster must have it mounted", folder)
 
 
 def _lies_in(folder: str, parent: str) -> bool:

@@ -68,6 +68,11 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(rows // _FEWEST_ROWS_PER_TASK + 1, shuffle_partitions(spark))
 
 
+def unsplit(rows: DataFrame) -> DataFrame:
+    """Tell the planner if materialized rows lie in one partition, so that summing them up needs no shuffle."""
+    return rows.coalesce(1) if rows.rdd.getNumPartitions() == 1 else rows
+
+
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent jobs side by side. If one raises, the others still finish first."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -1,16 +1,21 @@
 """The four CSV exports that the shop's systems deliver."""
 
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cells import MISSING_WORDS, typed, unless_missing
 from tillhouse.periods import Period
+from tillhouse.session import run_together
 from tillhouse.sources.files import read_csv
 from tillhouse.tables import CLICKS, CUSTOMERS, PRODUCTS, TRANSACTIONS, Table
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True, eq=False)
 class Export:
@@ -45,10 +50,6 @@ class Export:
         """Where the file lies in a landing folder."""
         return f"{landing}/{self.file_name}"
 
-    def cleaned(self) -> Self:
-        """The same export after cleaning: columns in table order, and only empty cells are missing."""
-        return replace(self, leading=(), missing_words=())
-
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The export's CSV at ``path``, with missing cells null and broken records marked."""
         return self.with_nulls(read_csv(spark, path, self.columns))
@@ -86,3 +87,10 @@ CLICK_EXPORT = Export(
 )
 
 EXPORTS = (PRODUCT_EXPORT, CUSTOMER_EXPORT, TRANSACTION_EXPORT, CLICK_EXPORT)
+
+
+def in_loading_order(spark: SparkSession, load: Callable[[Export], T]) -> list[T]:
+    """Call ``load`` for all four exports side by side, except that orders wait for their customers."""
+    queues = [[PRODUCT_EXPORT], [CUSTOMER_EXPORT, TRANSACTION_EXPORT], [CLICK_EXPORT]]
+    done = run_together(spark, [partial(list, map(load, queue)) for queue in queues])
+    return [result for results in done for result in results]

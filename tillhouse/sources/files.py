@@ -2,16 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.errors import TillhouseError
+from tillhouse.errors import BadHeaderError, TillhouseError
 from tillhouse.scratch import new_folder
-
-# Holds the text of a record that has too few or too many cells, and is null for every other record.
-BROKEN_RECORD = "broken_record"
+from tillhouse.sources.records import parse_records, text_lines
 
 # A quote inside a quoted cell is doubled, a backslash is an ordinary character, and spaces are data.
 _DIALECT = {
@@ -21,45 +19,35 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# The header must name the declared columns. Pruning would hide records with the wrong number of cells.
-_READING = {
-    **_DIALECT,
-    "enforceSchema": "false",
-    "columnPruning": "false",
-    "columnNameOfCorruptRecord": BROKEN_RECORD,
-}
-
-# One cell: quoted and running to its closing quote, or bare and running to the next comma.
-CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-
 # A backlog of arrivals is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
 
 _WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", ".part-", "._SUCCESS")
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool | None = None
-) -> DataFrame:
-    """Read a CSV file, or a folder of them, as text ``columns`` plus :data:`BROKEN_RECORD`.
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a delivered CSV file, or a folder of them, as text ``columns`` plus ``broken_record``.
 
-    Spark cannot split a file between tasks if its cells may hold line breaks. Unless ``multiline``
-    says whether they do, a parallel scan for lines that leave a quote open finds out. It also looks for
-    NUL characters, which only the multiline reader keeps.
+    The text is parsed once and at once, by :mod:`~tillhouse.sources.records`. Raises, naming them, if any
+    files have no bytes or another header.
     """
-    if multiline is None:
-        line = F.col("value")
-        is_whole_record = line.rlike(rf"\A{CELL}(?:,{CELL})*+\z")
-        multiline = spark.read.text(path).where(~is_whole_record | line.contains("\0")).count() > 0
-    return spark.read.options(**_READING, multiLine=multiline).schema(_text_schema(columns)).csv(path)
+    lines = text_lines(spark.read, path)
+    parsed = parse_records(lines, columns)
+    headed = {_plain_path(file) for file, right in parsed.headed.items() if right}
+    if refused := set(map(_plain_path, lines.inputFiles() or [path])) - headed:
+        raise BadHeaderError(refused)
+    return parsed.records
+
+
+def read_own_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read what :func:`write_csv` wrote. Its quotes are all closed, and none of its files exceeds a task."""
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(", ".join(f"`{name}` string" for name in columns)).csv(path)
 
 
-def stream_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """Like :func:`read_csv`, for the files that arrive in a folder. No file is split between tasks."""
-    reader = spark.readStream.options(**_READING, multiLine=True, maxBytesPerTrigger=bytes_per_batch)
-    return reader.schema(_text_schema(columns)).csv(path)
+def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """The lines of the CSV files that arrive in a folder, for ``parse_records`` to parse by micro-batch."""
+    return text_lines(spark.readStream.options(maxBytesPerTrigger=bytes_per_batch), path)
 
 
 def stream_parquet(spark: SparkSession, path: str, ddl: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
@@ -75,12 +63,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     foreign = [name for name in _names_in(rows.sparkSession, path) if not _is_csv_output(name)]
     if foreign:
         raise TillhouseError(f"{path} is not an earlier CSV output: it holds {foreign[0]}")
-    folder = qualified(rows.sparkSession, path).partition(":")[2].strip("/")
-    if any(unquote(file).partition(":")[2].strip("/").startswith(f"{folder}/") for file in rows.inputFiles()):
-        raise TillhouseError(f"{path} cannot be overwritten by rows that are read from it")
     rows.write.options(**_DIALECT).csv(path, mode="overwrite")
 
 
+def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
+    """Raise if overwriting ``target`` would destroy ``source``."""
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, target)}/"):
+        raise TillhouseError(f"{target} cannot be overwritten by rows that are read from it")
+
+
 @contextmanager
 def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A path for files that are only needed inside the block. It lies in a folder made for the purpose."""
@@ -110,14 +101,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in a folder, except the hidden ones that Spark does not read."""
+    file_system, location = _locate(spark, path)
+    folders = (status.getPath() for status in file_system.listStatus(location) if status.isDirectory())
+    return [folder.toString() for folder in folders if not folder.getName().startswith((".", "_"))]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def _text_schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` string" for name in (*columns, BROKEN_RECORD))
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)
 
 
 def _is_csv_output(name: str) -> bool:

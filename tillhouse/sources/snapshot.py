@@ -1,20 +1,23 @@
 """Snapshots: folders with one Parquet dataset per raw table and per pending export.
 
 Reports read a snapshot directly. Jobs that write are run on one inside a :func:`sandbox`, which shows
-what they would do to the real warehouse without touching it.
+what they would do to the real warehouse without touching it. A warehouse's root folder is a snapshot too,
+of its raw tables alone.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.errors import MissingInputError
 from tillhouse.scratch import new_folder
 from tillhouse.session import fit_to_machine, run_together
 from tillhouse.sources.exports import EXPORTS, Export
-from tillhouse.sources.files import stream_parquet, write_csv
+from tillhouse.sources.files import exists, stream_parquet, write_csv
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import BI, CLICKS, CUSTOMERS, OPS, PRODUCTS, RAW, RAW_TABLES, TRANSACTIONS, Table
 
@@ -22,7 +25,7 @@ LANDING_LINES = "delivery_id bigint, file_name string, line_no int, line string"
 
 
 class Snapshot:
-    """The datasets ``raw_<table>.parquet``, ``<export>.parquet`` and ``landing_lines.parquet``."""
+    """The datasets ``raw_<table>.parquet``, ``<export>.parquet``, the landed lines and the customers' changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -46,15 +49,23 @@ class Snapshot:
 
     @property
     def landing_lines(self) -> DataFrame:
-        return self.spark.read.schema(LANDING_LINES).parquet(f"{self.folder}/landing_lines.parquet")
+        return self.spark.read.schema(LANDING_LINES).parquet(self.dataset("landing_lines"))
+
+    def dataset(self, name: str) -> str:
+        """Where a dataset lies that only a snapshot has."""
+        if self._is_warehouse:
+            raise MissingInputError("datasets", [name])
+        return f"{self.folder}/{name}.parquet"
 
     def path(self, table: Table) -> str:
         """Where a raw table lies."""
-        return f"{self.folder}/raw_{table.name}.parquet"
+        if table not in RAW_TABLES:
+            return self.dataset(table.name)
+        return f"{self.folder}/{RAW}/{table.name}" if self._is_warehouse else self.dataset(f"raw_{table.name}")
 
     def raw(self, table: Table) -> DataFrame:
         """The rows of a raw table."""
-        return self.spark.read.schema(table.ddl).parquet(self.path(table))
+        return self.spark.read.schema(table.ddl).parquet(self.path(table)).drop(table.partitioning.column)
 
     def raw_tables(self) -> dict[Table, DataFrame]:
         """The rows of all four raw tables."""
@@ -62,12 +73,13 @@ class Snapshot:
 
     def stream(self, table: Table) -> DataFrame:
         """The rows of a raw table as a stream. A pattern lets the source be one file as well as a folder."""
-        return stream_parquet(self.spark, f"{self.folder}/{{raw_{table.name}.parquet}}", table.ddl)
+        parent, _, name = self.dataset(f"raw_{table.name}").rpartition("/")
+        return stream_parquet(self.spark, f"{parent}/{{{name}}}", table.ddl)
 
     def export(self, export: Export) -> DataFrame:
         """The text cells of a pending export."""
         schema = ", ".join(f"`{name}` string" for name in export.columns)
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{export.name}.parquet")
+        return self.spark.read.schema(schema).parquet(self.dataset(export.name))
 
     def exports(self) -> dict[Export, DataFrame]:
         """The text cells of all four pending exports."""
@@ -79,6 +91,19 @@ class Snapshot:
         write_csv(self.export(export), path)
         return path
 
+    def land(self) -> str:
+        """Write the landed lines as the files that they stand for, into a new landing area.
+
+        A file whose first line is unknown starts with an empty one, so that no record passes for its header.
+        """
+        lines, place = self.landing_lines, ["delivery_id", "file_name", "line_no"]
+        first = F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line"))), F.lit(""))
+        whole = lines.where("line_no > 1").union(lines.groupBy(*place[:2]).agg(F.lit(1), first))
+        landing = new_folder(self.spark, "landing")
+        ordered = whole.repartitionByRange(*place).sortWithinPartitions(*place).drop("line_no")
+        ordered.write.partitionBy(*place[:2]).text(landing)
+        return landing
+
     def copy_into(self, warehouse: Warehouse, table: Table) -> None:
         """Store a raw table's rows in a warehouse, for jobs that change them."""
         warehouse.create(table).replace(self.raw(table))
@@ -95,6 +120,10 @@ class Snapshot:
         for table in tables or RAW_TABLES:
             warehouse.attach(table, self.path(table))
 
+    @cached_property
+    def _is_warehouse(self) -> bool:
+        return exists(self.spark, f"{self.folder}/{RAW}")
+
 
 @contextmanager
 def sandbox(spark: SparkSession) -> Iterator[Warehouse]:

@@ -10,7 +10,7 @@ import posixpath
 import secrets
 from collections.abc import Collection, Iterable
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import accumulate
 from operator import and_
 from urllib.parse import unquote
@@ -18,13 +18,14 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.periods import on_days
+from tillhouse.periods import Period, on_days
 from tillhouse.session import small_frame
 from tillhouse.sources import files
-from tillhouse.tables import Table
+from tillhouse.tables import Partitioning, Table, by_shard
 
 # A partition is named by its value as text, or by None for rows that have no value.
 Partition = str | None
+Sizes = dict[Partition, int]
 
 _MOST_ROWS_PER_TASK = 4_000_000
 _FEWEST_ROWS_PER_TASK = 10_000
@@ -46,8 +47,8 @@ def sql_literal(text: str | None) -> str:
 class StoredTable:
     """One table of a warehouse.
 
-    The methods that write first count their rows per partition, to size the write. Rows that are
-    costly to compute should therefore be materialized before they are passed in.
+    The methods that write first count their rows per partition, to size the write, unless they are given
+    those ``sizes``. Rows that are costly to compute should be materialized before they are passed in.
     """
 
     def __init__(self, spark: SparkSession, table: Table, name: str, location: str):
@@ -55,7 +56,6 @@ class StoredTable:
         self.table = table
         self.name = name
         self.location = location
-        self._layout = table.partitioning
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -93,9 +93,25 @@ class StoredTable:
     def drop(self) -> None:
         """Empty the table and take it out of the catalog."""
         if self.exists():
+            self._note("dropped", 1)
             self._clear(self.partitions())
             self.spark.sql(f"DROP TABLE {self.name}")
 
+    def generation(self) -> int:
+        """How often the table has been dropped. What a job remembers about its rows holds for one generation."""
+        return len(self._noted("dropped"))
+
+    def reshard(self, shards: int) -> None:
+        """Rewrite a hashed table into ``shards`` partitions and remember that number. After a stop, run it again.
+
+        An upsert rewrites the shards that it touches, so a table should have more of them as it grows.
+        """
+        if self._layout.shards is None or shards < 1:
+            raise ValueError(f"{self.name} cannot have {shards} shards")
+        self._layout = by_shard(self._layout.source, shards)
+        self.replace(self.read().dropDuplicates(list(self.table.key)))
+        self._note("shards", shards)
+
     def partitions(self) -> set[Partition]:
         """The partitions that the catalog lists."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -110,43 +126,54 @@ class StoredTable:
         """The declared columns of all rows, or of those on ``days``; other partitions are not opened."""
         rows = self.spark.table(self.name)
         if days is not None:
-            starts = {date.fromisoformat(partition) for partition in self._partitions_of_days(days)}
+            if isinstance(days, Period):
+                starts = Period(date.fromisoformat(*self._partitions_of_days([days.first])), days.last)
+            else:
+                starts = set(map(date.fromisoformat, self._partitions_of_days(days)))
             rows = rows.where(on_days(self._layout.column, starts) & on_days(self._layout.source, days))
         return rows.select(*self.table.columns)
 
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions."""
+        return self.spark.table(self.name).where(self._is_in(partitions)).select(*self.table.columns)
+
     def read_around(self, rows: DataFrame) -> DataFrame:
         """Everything in the partitions that ``rows`` belong to."""
-        return self._read_partitions(self._partitions_of_rows(rows))
+        return self.read_partitions(self._partitions_of_rows(rows))
 
     def read_files(self) -> DataFrame:
         """All rows, read straight from the table's folder so that they outlive its catalog entry."""
         return self.spark.read.schema(self.table.ddl).parquet(self.location).select(*self.table.columns)
 
-    def append(self, rows: DataFrame) -> dict[Partition, int]:
+    def sizes_of(self, rows: DataFrame) -> Sizes:
+        """How many of some rows belong to each partition."""
+        return self._sizes(self._placed(rows))
+
+    def append(self, rows: DataFrame, sizes: Sizes | None = None) -> Sizes:
         """Add rows. Returns how many went to each partition.
 
         Whatever a killed job left behind must not come back with them. So partitions that the catalog
         does not list yet are overwritten, and the others are staged in a folder of this write's own.
         """
         placed = self._placed(rows)
-        sizes, listed = self._sizes(placed), self.partitions()
+        sizes, listed = self._sizes(placed) if sizes is None else sizes, self.partitions()
         self._overwrite(placed, {partition: size for partition, size in sizes.items() if partition not in listed})
         if extended := {partition: size for partition, size in sizes.items() if partition in listed}:
-            writer = self._spread_evenly(placed, extended).write.option(_STAGING_ID, secrets.randbits(31))
+            writer = self._arranged(placed, extended).write.option(_STAGING_ID, secrets.randbits(31))
             writer.parquet(self.location, mode="append", partitionBy=self._layout.column)
             self.spark.catalog.refreshTable(self.name)
         return sizes
 
-    def replace(self, rows: DataFrame, days: Collection[date] | None = None) -> dict[Partition, int]:
+    def replace(self, rows: DataFrame, days: Collection[date] | None = None, sizes: Sizes | None = None) -> Sizes:
         """Make ``rows`` the content of the whole table, or of ``days``. A day without rows is cleared."""
         if days is None:
-            return self.replace_partitions(rows, self.partitions())
+            return self.replace_partitions(rows, self.partitions(), sizes)
         partitions = self._partitions_of_days(days)
         requested = on_days(self._layout.source, days)
         rows = rows.where(requested).select(*self.table.columns)
         if self._layout.spans_days:
-            rows = rows.unionByName(self._read_partitions(partitions).where(~requested))
-        return self.replace_partitions(rows, partitions)
+            rows, sizes = rows.unionByName(self.read_partitions(partitions).where(~requested)), None
+        return self.replace_partitions(rows, partitions, sizes)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows or replace those with the same key, in a table that is partitioned by its key."""
@@ -162,19 +189,33 @@ class StoredTable:
         source, key = self._layout.source, self.table.key
         partitions = self._partitions_of_rows(old.select(source).union(new.select(source)))
         same_key = reduce(and_, (F.col(f"stored.{name}").eqNullSafe(F.col(f"old.{name}")) for name in key))
-        stored = self._read_partitions(partitions).alias("stored")
+        stored = self.read_partitions(partitions).alias("stored")
         kept = stored.join(old.select(*key).alias("old"), same_key, "left_anti")
         self.replace_partitions(kept.unionByName(new.select(*self.table.columns)), partitions)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> dict[Partition, int]:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition], sizes: Sizes | None = None) -> Sizes:
         """Overwrite the partitions that ``rows`` fall in, then clear those of ``partitions`` left over."""
         placed = self._placed(rows)
-        sizes = self._sizes(placed)
+        sizes = self._sizes(placed) if sizes is None else sizes
         self._overwrite(placed, sizes)
         if emptied := set(partitions) - set(sizes):
             self._clear(emptied & self.partitions())
         return sizes
 
+    @cached_property
+    def _layout(self) -> Partitioning:
+        declared = self.table.partitioning
+        resharded = self._noted("shards") if declared.shards else []
+        return by_shard(declared.source, resharded[-1]) if resharded else declared
+
+    def _note(self, topic: str, value: int) -> None:
+        """Keep a number in the name of a hidden folder, where it outlives a catalog that ends with its session."""
+        files.make_folder(self.spark, f"{self.location}/_{topic}-{len(self._noted(topic)):06d}-{value}")
+
+    def _noted(self, topic: str) -> list[int]:
+        folders = sorted(files.matching(self.spark, f"{self.location}/_{topic}-*"))
+        return [int(folder.rpartition("-")[2]) for folder in folders]
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's types and column order, which puts the partition column last."""
         column = self._layout.column
@@ -182,12 +223,15 @@ class StoredTable:
         conformed = self._conform(rows.select(*self.table.columns))
         return conformed.select(*data_columns, self._partition_value().alias(column))
 
-    def _overwrite(self, placed: DataFrame, sizes: dict[Partition, int]) -> None:
+    def _overwrite(self, placed: DataFrame, sizes: Sizes) -> None:
         if sizes:
-            self._spread_evenly(placed, sizes).write.insertInto(self.name, overwrite=True)
+            self._arranged(placed, sizes).write.insertInto(self.name, overwrite=True)
             self.spark.catalog.refreshTable(self.name)
 
-    def _spread_evenly(self, placed: DataFrame, sizes: dict[Partition, int]) -> DataFrame:
+    def _arranged(self, placed: DataFrame, sizes: Sizes) -> DataFrame:
+        return self._spread_evenly(placed, sizes).sortWithinPartitions(self._layout.column, *self.table.sorted_by)
+
+    def _spread_evenly(self, placed: DataFrame, sizes: Sizes) -> DataFrame:
         """Lay the partitions in ``sizes`` end to end and cut them into equal stretches, one per task.
 
         A sale day is so shared by many tasks, and a quiet one still makes a single file. What is
@@ -210,21 +254,20 @@ class StoredTable:
     def _clear(self, partitions: Iterable[Partition]) -> None:
         """Dropping a partition leaves its files for a later session to find, so it is emptied first."""
         nulls = ", ".join("NULL" for name in self.table.columns if name != self._layout.column)
-        for clause in map(self._clause, partitions):
+        clauses = list(map(self._clause, partitions))
+        for clause in clauses:
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} {clause} SELECT {nulls} WHERE false")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(clauses)}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         types = self.table.spark_types
         return rows.selectExpr(*(f"CAST(`{name}` AS {types[name]}) AS `{name}`" for name in rows.columns))
 
-    def _sizes(self, placed: DataFrame) -> dict[Partition, int]:
+    def _sizes(self, placed: DataFrame) -> Sizes:
         counts = placed.groupBy(self._layout.column).count()
         return dict(counts.select(F.col(self._layout.column).cast("string"), "count").collect())
 
-    def _read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        return self.spark.table(self.name).where(self._is_in(partitions)).select(*self.table.columns)
-
     def _is_in(self, partitions: Collection[Partition]) -> Column:
         column, kind = self._layout.column, self._layout.type
         values = [f"CAST({sql_literal(each)} AS {kind})" for each in partitions if each is not None]

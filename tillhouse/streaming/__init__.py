@@ -1,7 +1,8 @@
 """Keeping tables current as clicks and orders arrive, with Structured Streaming.
 
 Rows come days late and must still count, so no job here has a watermark. To keep state from growing for
-ever all the same, jobs whose results grow with time hold it in day-partitioned tables and touch only the
-days that a micro-batch has rows for. Spark may replay the last micro-batch after a stop, and every sink
-is written so that a replay changes nothing.
+ever all the same, jobs whose results grow with time hold it in partitioned tables. A micro-batch rewrites
+only the days that it changes. Most jobs also read no others; visits read the days from a batch's earliest
+click on, and click ingest looks up its ids in an index. Spark may replay the last micro-batch after a stop,
+and every sink is written so that a replay changes nothing.
 """

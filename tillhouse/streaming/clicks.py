@@ -1,5 +1,6 @@
 """Streaming jobs over clicks: ingest, hourly traffic and visits."""
 
+import logging
 from dataclasses import replace
 from datetime import timedelta
 
@@ -16,11 +17,13 @@ from tillhouse.ingest.screening import type_rows
 from tillhouse.operators.joins import with_ids_of
 from tillhouse.operators.keys import first_row_per_key, nulls_last
 from tillhouse.operators.sequences import number_runs
-from tillhouse.periods import REPORTING_PERIOD, Period, days_of, on_days
+from tillhouse.periods import ALL_TIME, Period, days_of, on_days
 from tillhouse.scratch import materialize
 from tillhouse.sources.exports import CLICK_EXPORT
-from tillhouse.sources.files import stream_csv
+from tillhouse.sources.files import stream_lines
+from tillhouse.sources.records import parse_records
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.event_index import stored_copies
 from tillhouse.streaming.sinks import BATCH_ID, append_once, start
 from tillhouse.tables import BI, CLICKS, OPS, Table, by_day, by_month
 
@@ -74,28 +77,32 @@ VISITS = Table(
         BATCH_ID: "bigint",
     },
     key=("session_id", "visit_start"),
-    partitioning=by_day("visit_start"),
+    partitioning=by_day("visit_end", "end_day"),
 )
 
+log = logging.getLogger(__name__)
+
 
 def ingest_clicks(
-    warehouse: Warehouse, folder: str, period: Period = REPORTING_PERIOD, every: str | None = None
+    warehouse: Warehouse, folder: str, period: Period = ALL_TIME, every: str | None = None
 ) -> StreamingQuery:
     """Clean and type the click CSVs that land in ``folder``, and keep one stored row per event.
 
-    Rows with a bad id or time are quarantined. The table itself is the index of known events, so copies
-    are recognised however far apart they arrive.
+    Broken records, rows with a bad id or time, and all rows under a wrong header are quarantined. Rows
+    outside ``period`` are counted in the log. Copies are recognised however far apart they arrive.
     """
-    cells = CLICK_EXPORT.with_nulls(stream_csv(warehouse.spark, folder, CLICK_EXPORT.columns))
-    typed = type_rows(cells, _CLICKS_AS_DELIVERED, required=("event_time",))
+    generation = warehouse[CLICKS].generation()
 
-    def absorb(batch: DataFrame, batch_id: int) -> None:
-        rows, sound = materialize(batch), F.col("reason").isNull()
-        quarantine(warehouse, f"click-stream-{batch_id}", CLICKS, rows.where(~sound))
-        kept = rows.where(sound & on_days("event_time", period))
-        _upsert_clicks(warehouse, with_json_payload(kept).select(*CLICKS.columns))
+    def absorb(lines: DataFrame, batch_id: int) -> None:
+        cells = CLICK_EXPORT.with_nulls(parse_records(lines, CLICK_EXPORT.columns).records)
+        rows = materialize(type_rows(cells, _CLICKS_AS_DELIVERED, required=("event_time",)))
+        sound, in_period = F.col("reason").isNull(), on_days("event_time", period)
+        quarantine(warehouse, f"click-stream-{generation}-{batch_id}", CLICKS, rows.where(~sound))
+        if period != ALL_TIME and (outside := rows.where(sound & ~in_period).count()):
+            log.warning("micro-batch %d: %d click(s) outside the period", batch_id, outside)
+        _upsert_clicks(warehouse, with_json_payload(rows.where(sound & in_period)).select(*CLICKS.columns))
 
-    return start(typed, warehouse, CLICKS, absorb, every)
+    return start(stream_lines(warehouse.spark, folder), warehouse, CLICKS, absorb, every)
 
 
 def maintain_hourly_traffic(warehouse: Warehouse, clicks: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -139,10 +146,9 @@ def _upsert_clicks(warehouse: Warehouse, arrived: DataFrame) -> None:
     """Append unknown events, and rewrite only the days on which a stored copy loses to an arrived one."""
     stored = warehouse[CLICKS]
     candidates = materialize(first_row_per_key(arrived, "event_id", _PRECEDENCE))
-    known = materialize(with_ids_of(stored.read().select("event_id", "event_time"), candidates, "event_id"))
+    known = materialize(stored_copies(warehouse, candidates))
     if not known.isEmpty():
-        copies = with_ids_of(stored.read_around(known), known, "event_id")
-        rivals = copies.select("event_id", nulls_last(_PRECEDENCE).alias("rival"))
+        rivals = known.select("event_id", nulls_last(_PRECEDENCE).alias("rival"))
         better = materialize(candidates.join(rivals, "event_id").where(nulls_last(_PRECEDENCE) < F.col("rival")))
         stored.swap(known.join(better, "event_id", "left_semi"), better)
     stored.append(candidates.join(known, "event_id", "left_anti"))
@@ -165,9 +171,10 @@ def _merge_visits(warehouse: Warehouse, pieces: DataFrame, batch_id: int) -> Non
     A visit that an earlier attempt at this micro-batch wrote already holds all of those, and counts alone.
     """
     visits = warehouse[VISITS]
-    earliest = pieces.agg((F.min("visit_start") - interval(VISIT_GAP)).cast("string")).first()[0]
-    recent = visits.read().where(F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz"))
-    stored = with_ids_of(recent, pieces, "session_id")
+    earliest = pieces.agg(F.to_date(F.min("visit_start") - interval(VISIT_GAP))).first()[0]
+    if earliest is None:
+        return
+    stored = with_ids_of(visits.read(Period(earliest, ALL_TIME.last)), pieces, "session_id")
 
     spans = stored.unionByName(pieces, allowMissingColumns=True)
     run = Window.partitionBy("session_id", "run")

@@ -1,6 +1,7 @@
 """Streaming jobs over orders: product sales, customer totals, payment alerts and cart activity."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from tillhouse.functions.clock import interval
 from tillhouse.functions.measures import is_event, is_failed, is_paid, total
 from tillhouse.marts.daily import product_attributes, product_measures
 from tillhouse.marts.line_items import paid_items
+from tillhouse.operators.joins import with_ids_of
 from tillhouse.operators.sequences import trailing_marks
 from tillhouse.periods import days_of, on_days
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import BATCH_ID, append_once, start
-from tillhouse.tables import BI, MONEY, OPS, PRODUCTS, Table, by_day, by_month, by_shard
+from tillhouse.streaming.sinks import BATCH_ID, append_once, log_changes, start
+from tillhouse.tables import BI, MONEY, OPS, PRODUCTS, Partitioning, Table, by_day, by_month
 
 CART_LOOKBACK = timedelta(minutes=60)
 FEWEST_ORDERS_TO_ALERT = 5
@@ -36,9 +38,10 @@ PRODUCT_SALES = Table(
     partitioning=by_day("sales_date", "sales_date"),
 )
 
+# Every version of a customer's totals since the last compaction. The view ``bi.customer_totals`` shows the newest.
 CUSTOMER_TOTALS = Table(
     BI,
-    "customer_totals",
+    "customer_totals_log",
     {
         "customer_id": "bigint",
         "order_count": "bigint",
@@ -47,9 +50,10 @@ CUSTOMER_TOTALS = Table(
         "last_order_at": "timestamp_ntz",
         "last_booking_id": "uuid",
         "last_status": "string",
+        BATCH_ID: "bigint",
     },
-    key=("customer_id",),
-    partitioning=by_shard("customer_id", 16),
+    key=("customer_id", BATCH_ID),
+    partitioning=Partitioning(BATCH_ID, BATCH_ID, "bigint", BATCH_ID),
 )
 
 PAYMENT_ALERTS = Table(
@@ -117,8 +121,17 @@ def maintain_product_sales(warehouse: Warehouse, orders: DataFrame, every: str |
     return start(items, warehouse, PRODUCT_SALES, absorb, every)
 
 
-def maintain_customer_totals(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each customer's running totals and latest order current. State is one row per customer."""
+def maintain_customer_totals(
+    warehouse: Warehouse, orders: DataFrame, every: str | None = None, compact_every: int = 50
+) -> StreamingQuery:
+    """Keep each customer's running totals and latest order current, in the view ``bi.customer_totals``.
+
+    State is one row per customer. A micro-batch writes only the customers that it changes, except for one in
+    ``compact_every``, which drops the outdated versions.
+    """
+    versions = warehouse.create(CUSTOMER_TOTALS)
+    newest = f"SELECT max_by(struct(* EXCEPT ({BATCH_ID})), {BATCH_ID}) AS newest FROM {versions.name}"
+    warehouse.create_view(BI, "customer_totals", f"SELECT newest.* FROM ({newest} GROUP BY customer_id)")
     dated = F.when(F.col("created_at").isNotNull(), F.struct("created_at", "booking_id", "payment_status"))
     latest = F.max(dated)
     totals = (
@@ -133,7 +146,8 @@ def maintain_customer_totals(warehouse: Warehouse, orders: DataFrame, every: str
             latest["payment_status"].alias("last_status"),
         )
     )
-    return _upserting(totals, warehouse, CUSTOMER_TOTALS, every)
+    absorb = partial(log_changes, versions, compact_every=compact_every)
+    return start(totals, warehouse, CUSTOMER_TOTALS, absorb, every)
 
 
 def watch_payment_failures(warehouse: Warehouse, orders: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -144,7 +158,11 @@ def watch_payment_failures(warehouse: Warehouse, orders: DataFrame, every: str |
         failed.alias("failed_orders"),
         ((order_count >= FEWEST_ORDERS_TO_ALERT) & (failed * 2 >= order_count)).alias("alert"),
     )
-    return _upserting(windows.withColumn("window_start", F.col("window.start")), warehouse, PAYMENT_ALERTS, every)
+
+    def absorb(batch: DataFrame, _: int) -> None:
+        warehouse[PAYMENT_ALERTS].upsert(materialize(batch))
+
+    return start(windows.withColumn("window_start", F.col("window.start")), warehouse, PAYMENT_ALERTS, absorb, every)
 
 
 def match_carts_to_orders(
@@ -152,7 +170,8 @@ def match_carts_to_orders(
 ) -> StreamingQuery:
     """Keep, for each order, the cart clicks of its session in the hour before, whichever arrives first.
 
-    Both streams go into one ledger, from which the days that an arrival can affect are matched anew.
+    Both streams go into one ledger, from which the sessions of an arrival are matched anew, on the days that
+    it can affect.
     """
     placed = orders.select("session_id", F.col("created_at").alias("time"), "booking_id")
     added = clicks.where(is_event("CART") & F.col("session_id").isNotNull())
@@ -164,14 +183,12 @@ def match_carts_to_orders(
         reach = F.explode(F.array(time, F.when(~is_order, time + lookback))).alias("time")
         days = days_of(arrived.select(reach), "time")
         append_once(ledger, arrived, batch_id, days)
-        known = materialize(ledger.read({*days, *(day - timedelta(days=1) for day in days)}))
+        nearby = ledger.read({*days, *(day - timedelta(days=1) for day in days)}).drop(BATCH_ID)
+        in_sessions = with_ids_of(nearby, arrived, "session_id", spread_by=F.hash("time", "booking_id"))
+        known = materialize(in_sessions.unionByName(arrived.where("session_id IS NULL")))
         affected = known.where(is_order & on_days("time", days))
         matched = trailing_marks(affected, known.where(~is_order), "session_id", "time", "booking_id", CART_LOOKBACK)
-        warehouse[CART_ACTIVITY].replace(materialize(matched.toDF(*CART_ACTIVITY.columns)), days)
+        matched = materialize(matched.toDF(*CART_ACTIVITY.columns))
+        warehouse[CART_ACTIVITY].swap(matched, matched)
 
     return start(arrivals.where(time.isNotNull()), warehouse, CART_ACTIVITY, absorb, every)
-
-
-def _upserting(changes: DataFrame, warehouse: Warehouse, target: Table, every: str | None) -> StreamingQuery:
-    """Store an aggregate whose state Spark keeps. Its changed rows are whole, so upserting twice is safe."""
-    return start(changes, warehouse, target, lambda batch, _: warehouse[target].upsert(materialize(batch)), every)

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.periods import REPORTING_PERIOD
 from tillhouse.sources.exports import CLICK_EXPORT
 from tillhouse.sources.snapshot import Snapshot, sandbox
 from tillhouse.sources.stored import StoredTable
 from tillhouse.streaming import clicks, orders
-from tillhouse.streaming.sinks import BATCH_ID
+from tillhouse.streaming.sinks import BATCH_ID, latest_rows
 from tillhouse.tables import CLICKS, PRODUCTS, TRANSACTIONS
 
 
 def stream_click_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """An empty click table after the pending click files were streamed into it."""
     with sandbox(spark) as warehouse:
-        job = clicks.ingest_clicks(warehouse, Snapshot(spark, data_dir).deliver(CLICK_EXPORT))
+        job = clicks.ingest_clicks(warehouse, Snapshot(spark, data_dir).deliver(CLICK_EXPORT), REPORTING_PERIOD)
         return _caught_up(job, warehouse[CLICKS])
 
 
@@ -68,4 +69,5 @@ def _caught_up(job: StreamingQuery, result: StoredTable) -> DataFrame:
         job.awaitTermination()
     finally:
         job.stop()
-    return result.read_files().drop(BATCH_ID)
+    rows = result.read_files()
+    return latest_rows(rows, result.table) if BATCH_ID in result.table.key else rows.drop(BATCH_ID)

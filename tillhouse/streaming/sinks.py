@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.scratch import materialize
 from tillhouse.sources.stored import StoredTable
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
@@ -39,8 +40,29 @@ def start(
 
 
 def progress_folder(warehouse: Warehouse, target: Table) -> str:
-    """Where the job that maintains ``target`` keeps its offsets and state."""
-    return f"{warehouse.root}/streams/{target.name}"
+    """Where the job that maintains ``target`` keeps its offsets and state. Dropping the table starts it anew."""
+    generation = warehouse[target].generation()
+    return f"{warehouse.root}/streams/{target.name}" + (f"-{generation}" if generation else "")
+
+
+def log_changes(log: StoredTable, changes: DataFrame, batch_id: int, compact_every: int) -> None:
+    """Upsert whole rows at the cost of writing just them, into a table with a partition for each micro-batch.
+
+    Readers take :func:`latest_rows`. Now and then a micro-batch folds all partitions into its own.
+    """
+    stamped = changes.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")).select(*log.table.columns)
+    if (batch_id + 1) % compact_every:
+        log.replace_partitions(materialize(stamped), [])
+    else:
+        folded = latest_rows(log.read().union(stamped), log.table).withColumn(BATCH_ID, F.lit(batch_id))
+        log.replace(materialize(folded))
+
+
+def latest_rows(logged: DataFrame, table: Table) -> DataFrame:
+    """Of the rows that :func:`log_changes` wrote, the newest for each key."""
+    key = [name for name in table.key if name != BATCH_ID]
+    values = F.struct(*(name for name in table.columns if name not in table.key))
+    return logged.groupBy(*key).agg(F.max_by(values, BATCH_ID).alias("latest")).select(*key, "latest.*")
 
 
 def append_once(ledger: StoredTable, rows: DataFrame, batch_id: int, days: Collection[date]) -> None:

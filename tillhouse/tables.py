@@ -22,7 +22,7 @@ class Partitioning:
     """A partition ``column`` of the given ``type``, computed from ``source`` by a SQL ``expression``.
 
     For tables that are laid out by time, ``of_day`` names the partition that holds a day, and
-    ``spans_days`` tells whether other days lie in it too.
+    ``spans_days`` tells whether other days lie in it too. Hashed tables have a number of ``shards``.
     """
 
     source: str
@@ -31,6 +31,7 @@ class Partitioning:
     expression: str
     of_day: Callable[[date], str] | None = None
     spans_days: bool = False
+    shards: int | None = None
 
 
 def by_day(source: str, column: str = "day") -> Partitioning:
@@ -47,8 +48,11 @@ def by_month(source: str) -> Partitioning:
 
 
 def by_shard(source: str, shards: int) -> Partitioning:
-    """Hash partitions, for tables without a time. Even one shard lets Spark stage an overwrite."""
-    return Partitioning(source, "shard", "int", f"CAST(pmod(xxhash64({source}), {shards}) AS INT)")
+    """Hash partitions, for tables without a time. Even one shard lets Spark stage an overwrite.
+
+    ``shards`` is the default. A stored table that was resharded remembers its own number.
+    """
+    return Partitioning(source, "shard", "int", f"CAST(pmod(xxhash64({source}), {shards}) AS INT)", shards=shards)
 
 
 def by_label(column: str) -> Partitioning:
@@ -58,13 +62,17 @@ def by_label(column: str) -> Partitioning:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table definition. ``columns`` maps each name to a Spark type, ``uuid`` or ``json``."""
+    """A table definition. ``columns`` maps each name to a Spark type, ``uuid`` or ``json``.
+
+    Each file is written in the order of ``sorted_by``, so that a filter on those columns skips pages.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     partitioning: Partitioning
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def spark_types(self) -> dict[str, str]:
@@ -158,6 +166,22 @@ TRANSACTIONS = Table(
     partitioning=by_day("created_at"),
 )
 
+# The values that an account had until it was edited.
+CUSTOMER_CHANGES = Table(
+    RAW,
+    "customer_changes",
+    {
+        "change_id": "bigint",
+        "customer_id": "bigint",
+        "changed_at": "timestamp_ntz",
+        "old_gender": "string",
+        "old_device_type": "string",
+        "old_home_location": "string",
+    },
+    key=("change_id",),
+    partitioning=by_month("changed_at"),
+)
+
 DAILY_SALES = Table(
     BI,
     "daily_sales",
@@ -224,6 +248,7 @@ DAILY_TRAFFIC = Table(
     partitioning=by_day("event_date", "event_date"),
 )
 
-RAW_TABLES = (PRODUCTS, CUSTOMERS, CLICKS, TRANSACTIONS)
+FACT_TABLES = (CLICKS, TRANSACTIONS)
+RAW_TABLES = (PRODUCTS, CUSTOMERS, *FACT_TABLES)
 MART_TABLES = (DAILY_SALES, DAILY_PRODUCTS, DAILY_CUSTOMERS, DAILY_TRAFFIC)
 LINE_ITEM_VIEW = "raw_transactions_v"
