@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 
 from tests.shop import FULL_DAY
 from tests.support import tuples_of
-from tillhouse.cli import snapshot_queries
-from tillhouse.ingest.cleaning import clean_clicks, clean_transactions
+from tillhouse.ingest.cleaning import clean
 from tillhouse.marts.daily import MARTS, daily_sales
+from tillhouse.marts.line_items import item_facts
+from tillhouse.named_queries import snapshot_queries
+from tillhouse.operators import sequences
 from tillhouse.operators.joins import with_ids_of
+from tillhouse.periods import ALL_TIME, Period
 from tillhouse.sources.exports import CLICK_EXPORT, TRANSACTION_EXPORT
+from tillhouse.sources.records import BROKEN_RECORD
 from tillhouse.sources.snapshot import Snapshot
+from tillhouse.streaming.clicks import VISITS
 from tillhouse.tables import CLICKS, TRANSACTIONS
 
 
@@ -63,14 +68,44 @@ def test_the_sales_mart_counts_items_without_building_them(spark, sample):
     assert len(re.findall("json_array_length|lengthOfJsonArray", plan)) == 1
 
 
-@pytest.mark.parametrize(("clean", "export"), [(clean_clicks, CLICK_EXPORT), (clean_transactions, TRANSACTION_EXPORT)])
-def test_cleaning_takes_one_trip_to_python_and_no_shuffle(spark, sample, clean, export):
-    plan = plan_of(clean(Snapshot(spark, sample).export(export)))
+@pytest.mark.parametrize("export", [CLICK_EXPORT, TRANSACTION_EXPORT])
+def test_cleaning_takes_one_trip_to_python_and_no_shuffle(spark, sample, export):
+    records = Snapshot(spark, sample).export(export).withColumn(BROKEN_RECORD, F.lit(None).cast("string"))
+    plan = plan_of(clean(records, export, ALL_TIME))
 
     assert "Exchange" not in plan
     assert plan.count("_json_batch") == 1
 
 
+def test_item_facts_need_no_shuffle(spark, sample):
+    plan = plan_of(item_facts(Snapshot(spark, sample).orders))
+
+    assert "Exchange" not in plan
+    assert plan.count("from_json(ArrayType(StructType") == 1
+
+
+def test_recent_visits_are_found_by_partition(warehouse):
+    recent = warehouse.create(VISITS).read(Period(FULL_DAY, ALL_TIME.last))
+
+    assert re.search(r"PartitionFilters: .*end_day#\d+ >= 2022-06-01", plan_of(recent))
+
+
+def test_crediting_orders_scans_and_shuffles_only_their_sessions_clicks_once(spark, sample, monkeypatch):
+    steps = []
+
+    def recording(rows: DataFrame, materialize=sequences.materialize) -> DataFrame:
+        steps.append((plan_of(rows), materialize(rows)))
+        return steps[-1][1]
+
+    monkeypatch.setattr(sequences, "materialize", recording)
+    last_plan = plan_of(snapshot_queries()["traffic_source_revenue"](spark, sample))
+
+    _, (scan, timeline), (walk, walked) = steps
+    assert (scan + walk + last_plan).count("raw_clicks.parquet") == 1
+    assert (scan + walk).count("hashpartitioning") == 1
+    assert walked.count() < timeline.count() < Snapshot(spark, sample).clicks.count()
+
+
 @pytest.mark.parametrize(
     "name",
     [

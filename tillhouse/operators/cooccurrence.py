@@ -1,8 +1,9 @@
-"""Exact counts of the item pairs that share several baskets, without expanding large baskets.
+"""Exact counts of the item pairs that share several baskets.
 
 This uses prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A pair that shares ``t`` baskets still
-shares one after each item has set aside its ``t - 1`` largest. So candidates come from what is left,
-in which bulk baskets have all but vanished, and the baskets set aside are only probed for them.
+shares one after each item has set aside its ``t - 1`` largest. Candidates come from what is left, and the
+baskets set aside are only probed for them. That helps where an item is in few large baskets. Where it is
+in many, nearly all of them are expanded, at a cost that grows with the square of a basket's size.
 """
 
 from pyspark.sql import DataFrame
