@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import click, order, read_rows, rows_of, sql_rows, tuples_of, uid, write_snapshot
 from tillhouse.models import queries
+from tillhouse.models.categories import suggest_categories
 from tillhouse.specs import sql_spec
 
 
@@ -89,9 +90,27 @@ def test_later_outcomes_change_no_prediction(spark, awkward, tmp_path, query, cu
 
     before, after = (tuples_of(query(spark, folder), *columns) for folder in (awkward, altered))
 
+    assert before
     assert after == [(*row[:-1], pytest.approx(row[-1], abs=1e-9)) for row in before]
 
 
+def test_a_session_is_scored_by_its_first_three_clicks_alone(spark, sample, tmp_path):
+    before = dict(tuples_of(queries.session_conversion_model(spark, sample), "session_id", "probability"))
+    clicks, seen = read_rows(sample, "raw_clicks"), Counter()
+    scored = (row for row in clicks if row["session_id"] in before and row["event_time"])
+    for row in sorted(scored, key=lambda row: (row["event_time"], row["event_id"])):
+        seen[row["session_id"]] += 1
+        if seen[row["session_id"]] > 3:
+            row |= {"event_name": "CHECKOUT", "traffic_source": "ADS", "event_time": datetime(2023, 2, 1)}
+    orders = [row for row in read_rows(sample, "raw_transactions") if row["session_id"] not in before]
+    altered = write_snapshot(tmp_path, raw_clicks=clicks, raw_transactions=orders)
+
+    after = dict(tuples_of(queries.session_conversion_model(spark, altered), "session_id", "probability"))
+
+    assert before
+    assert after == pytest.approx(before, abs=1e-9)
+
+
 def purchase_sets(folder: str, condition: str) -> dict[int, set[int]]:
     statement = f"""
         SELECT customer_id, list(product_id) AS products FROM ({sql_spec("reports/paid_items")})
@@ -192,6 +211,18 @@ def test_every_open_product_gets_a_category(spark, tmp_path, examples, expected)
     assert [row[2] for row in tuples_of(queries.product_category_model(spark, folder))] == expected
 
 
+def test_the_vocabulary_of_names_has_no_limit(spark):
+    words = 300_000
+    products = spark.range(words + 3000).selectExpr(
+        "id",
+        f"concat('w', id * 97 % {words}) AS productdisplayname",
+        "concat('c', id % 3) AS mastercategory",
+        f"IF(id < {words}, 2020, 2022) AS year",
+    )
+
+    assert suggest_categories(products, 2022).where("mastercategory = predicted_category").count() == 3000
+
+
 def test_planted_robots_are_flagged_and_shoppers_are_not(spark, sample, tmp_path):
     def session(number: int, count: int, seconds: float, payload: str) -> list[dict]:
         times = (datetime(2022, 7, 1) + timedelta(seconds=step * seconds) for step in range(count))

@@ -1,30 +1,47 @@
 """Suggesting a product's category from its name."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Added to every name, so that there is a vocabulary even if no name holds a word.
+from tillhouse.operators.joins import join_checked, join_skewed
+from tillhouse.scratch import materialize
+
+# Added to every name. Its counts are the categories' sizes, and it lets every category compete for every name.
 _ANY_NAME = "*"
 
 
-def suggest_categories(products: DataFrame, new_from_year: int) -> DataFrame:
+def suggest_categories(products: DataFrame, new_from_year: int, smoothing: float = 0.1) -> DataFrame:
     """A ``predicted_category`` for products that lack one, lack a year, or date from ``new_from_year`` on.
 
-    Naive Bayes learns from the words in the names of all other products. A name without a known word
-    gets the most common category.
+    Naive Bayes learns from the words in the names of all other products. The model is a table with a row
+    for every word, so the vocabulary has no limit. A name without a known word gets the most common category.
     """
     words = F.regexp_extract_all(F.upper("productdisplayname"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    named = products.withColumn("words", F.array_append(F.coalesce(words, F.array()), _ANY_NAME))
+    word = F.explode(F.array_union(F.coalesce(words, F.array()), F.lit([_ANY_NAME]))).alias("word")
     settled = (F.col("mastercategory").isNotNull() & (F.col("year") < new_from_year)).eqNullSafe(True)
-    examples, open_cases = named.where(settled), named.where(~settled)
-    if examples.isEmpty():
-        return open_cases.select("id", "mastercategory", F.lit(None).cast("string").alias("predicted_category"))
-
-    indexer = StringIndexer(inputCol="mastercategory", outputCol="label").fit(examples)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", binary=True)
-    model = Pipeline(stages=[vectorizer, NaiveBayes(smoothing=0.1)]).fit(indexer.transform(examples))
-    spelling = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=indexer.labels)
-    return spelling.transform(model.transform(open_cases)).select("id", "mastercategory", "predicted_category")
+    examples, open_cases = products.where(settled), products.where(~settled)
+    model = _fit(examples.select(F.col("mastercategory").alias("category"), word), smoothing)
+
+    evidence = join_skewed(open_cases.select("id", word), model, "word", spread_by="id", how="inner")
+    sums = (
+        evidence.select("id", F.posexplode("categories").alias("place", "seen"))
+        .groupBy("id", "seen.category", "seen.prior", "seen.per_word")
+        .agg(F.sum("seen.gain").alias("gain"), F.count_if(F.col("place") == 0).alias("words"))
+    )
+    known_words = F.sum("words").over(Window.partitionBy("id"))
+    scored = sums.withColumn("score", F.round(F.col("prior") + known_words * F.col("per_word") + F.col("gain"), 9))
+    best = scored.groupBy("id").agg(F.max(F.struct("score", "category"))["category"].alias("predicted_category"))
+    return open_cases.select("id", "mastercategory").join(best, "id", "left")
+
+
+def _fit(mentions: DataFrame, smoothing: float) -> DataFrame:
+    """Each word's ``categories``. A category scores its ``prior``, ``per_word`` for each known word, and its gains."""
+    counts = materialize(mentions.groupBy("word", "category").count())
+    vocabulary = counts.select("word").distinct().count()
+    totals = counts.groupBy("category").agg(
+        F.log(F.max("count") + smoothing).alias("prior"),
+        F.log(smoothing / (F.sum("count") + smoothing * vocabulary)).alias("per_word"),
+    )
+    seen = F.struct("category", "prior", "per_word", F.log1p(F.col("count") / smoothing).alias("gain"))
+    weighed = join_checked(counts, materialize(totals), "category", spread_by="word", how="inner")
+    return weighed.groupBy("word").agg(F.collect_list(seen).alias("categories"))

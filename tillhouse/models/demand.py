@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import total
 from tillhouse.marts.daily import product_attributes
 from tillhouse.marts.line_items import paid_items
-from tillhouse.periods import Period, on_days
+from tillhouse.periods import Period
 from tillhouse.scratch import materialize
 
-PATTERN_DAYS = 182
 LEVEL_DAYS = 42
 
 # The share of a category's best days, and of its worst, that its level leaves out.
 _TRIMMED = 0.2
 
 
-def forecast_category_units(orders: DataFrame, products: DataFrame, horizon: Period) -> DataFrame:
+def forecast_category_units(
+    orders: DataFrame, products: DataFrame, horizon: Period, level_days: int = LEVEL_DAYS
+) -> DataFrame:
     """Forecast and actual units per category for each day of ``horizon``, learned from the days before.
 
-    A forecast is the category's recent level times the shop's weekday pattern. Both come from medians
-    and trimmed means, so that a sale day, a bulk order or an outage does not carry over.
+    A forecast is the category's level in the last ``level_days`` times the shop's weekday pattern over all
+    its history. Both come from medians and trimmed means, so that a sale day, a bulk order or an outage
+    does not carry over.
     """
     units = materialize(_daily_units(orders, products))
     history = units.where(F.col("sales_date") < horizon.first)
-    weekday_factor = _weekday_factor(history.where(on_days("sales_date", _before(horizon, PATTERN_DAYS))))
+    weekday_factor = _weekday_factor(history)
 
-    first_day = F.greatest(F.min("sales_date"), F.lit(_before(horizon, LEVEL_DAYS).first))
+    first_day = F.greatest(F.min("sales_date"), F.lit(horizon.first - timedelta(days=level_days)))
     days = (
         history.groupBy("category")
         .agg(F.sequence(first_day, F.lit(horizon.last)).alias("days"))
@@ -58,10 +60,6 @@ def _daily_units(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _before(period: Period, days: int) -> Period:
-    return Period(period.first - timedelta(days=days), period.first - timedelta(days=1))
-
-
 def _weekday_factor(history: DataFrame) -> Column:
     """How the median day of ``sales_date``'s weekday compares with the others; 1 where nothing is known."""
     shop_days = history.groupBy("sales_date").agg(F.sum("units").alias("units")).where(F.col("units") > 0)
