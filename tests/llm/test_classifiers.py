@@ -60,7 +60,8 @@ def test_quality_is_predicted_on_held_out_documents(spark, data_root, size):
     assert all(row.predicted == (row.score >= 0.3) for row in scored)
     truth = dict(table_rows(str(data_root / size), "labels", "doc_id", "quality"))
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scored if row.held_out and truth.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in scored if row.held_out and truth.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_a_sample_keeps_its_bounds_and_restores_the_shares_of_the_classes(spark):
@@ -78,9 +79,10 @@ def test_a_chain_trusts_an_earlier_model_only_as_far_as_it_holds_out_of_fold():
     labels = np.column_stack([positive, positive])
 
     def trust(words: np.ndarray) -> float:
-        return fit_chain(Occurrences(400, texts, words), 5, labels, np.ones(400), Chaining(folds=4))[1].other_weights[0]
+        return fit_chain(Occurrences(400, texts, words), 5, labels, Chaining(folds=4))[1].other_weights[0]
 
-    assert trust(np.where(positive, texts % 4, 4)) <= 0 < trust(np.where(positive, texts // 20, 4))
+    assert trust(np.where(positive, texts % 4, 4)) == pytest.approx(0, abs=1e-5)
+    assert trust(np.where(positive, texts // 20, 4)) > 1
 
 
 def test_categories_are_learned_in_order_and_found_in_long_and_odd_texts(spark):
@@ -88,7 +90,10 @@ def test_categories_are_learned_in_order_and_found_in_long_and_odd_texts(spark):
     dice = random.Random(3)
     kinds = [(at % 5 == 0, at % 7 == 0) for at in range(300)]
     texts = [prose(dice, 20) + " Grobnik!" * rude + " vexxor" * menacing for rude, menacing in kinds]
-    labels = [(at, int(rude), None if at % 11 == 0 else int(menacing), int(rude or menacing)) for at, (rude, menacing) in enumerate(kinds)]
+    labels = [
+        (at, int(rude), None if at % 11 == 0 else int(menacing), int(rude or menacing))
+        for at, (rude, menacing) in enumerate(kinds)
+    ]
     labelled = frame(spark, labels, "doc_id bigint, rude int, menacing int, toxic int")
     model = ToxicityModel.fit(frame(spark, list(enumerate(texts))), labelled, ["rude", "menacing", "toxic"])
 

@@ -14,12 +14,15 @@ from tillhouse.llm.attention import sigmoid
 
 @dataclass(frozen=True)
 class Chaining:
-    """Each model weighs the ``words`` most typical of its label, under an L1 ``penalty`` per unit of weight."""
+    """Each model weighs the words that are typical of its label, under an L2 ``penalty``.
+
+    A word is typical if its lean to the label has a log-likelihood ratio of at least ``evidence``.
+    """
 
     folds: int = 4
-    words: int = 4096
+    evidence: float = 6.0
     penalty: float = 0.5
-    steps: int = 200
+    steps: int = 300
 
 
 @dataclass(frozen=True)
@@ -43,16 +46,16 @@ class Link:
 
     @classmethod
     def fit(
-        cls,
-        seen: Occurrences,
-        vocabulary: int,
-        earlier: np.ndarray,
-        labels: np.ndarray,
-        weights: np.ndarray,
-        chaining: Chaining,
+        cls, seen: Occurrences, vocabulary: int, earlier: np.ndarray, labels: np.ndarray, chaining: Chaining
     ) -> Self:
-        """Accelerated proximal gradient descent, with a step for each weight that is safe for its frequency."""
-        chosen = _typical_words(seen.where(weights[seen.texts] > 0), vocabulary, labels, chaining.words)
+        """Accelerated projected gradient descent, with a step for each weight that is safe for its frequency.
+
+        The positive texts together weigh at least as much as the negative ones, and those labelled NaN nothing.
+        Only the constant may be negative, so harmless padding cannot talk a score down.
+        """
+        positive, negative = labels == 1, labels == 0
+        weights = negative + positive * max(negative.sum() / max(positive.sum(), 1), 1.0)
+        chosen = _typical_words(seen.where(weights[seen.texts] > 0), vocabulary, positive, chaining.evidence)
         places = np.full(vocabulary, -1, np.int32)
         places[chosen] = np.arange(len(chosen))
         seen = Occurrences(seen.size, seen.texts, places[seen.words])
@@ -63,13 +66,13 @@ class Link:
             return np.append(np.bincount(seen.words, per_text[seen.texts], len(chosen)), per_text @ others)
 
         inputs = np.bincount(seen.texts, minlength=seen.size) + others.sum(axis=1)
-        steps = 4 / (summed(weights * inputs) + 1e-9)
-        shrinkage = chaining.penalty * np.append(steps[:-1], 0)
+        penalties = np.append(np.full(len(chosen) + earlier.shape[1], chaining.penalty), 1e-9)
+        steps = 1 / (summed(weights * inputs) / 4 + penalties)
         current = ahead = np.zeros(len(steps))
         for step in range(chaining.steps):
-            errors = cls(*np.split(ahead, [len(chosen)])).predict(seen, earlier) - labels
-            moved = ahead - steps * summed(weights * errors)
-            moved -= np.clip(moved, -shrinkage, shrinkage)
+            errors = cls(*np.split(ahead, [len(chosen)])).predict(seen, earlier) - positive
+            moved = ahead - steps * (summed(weights * errors) + penalties * ahead)
+            moved[:-1] = np.maximum(moved[:-1], 0)
             current, ahead = moved, moved + (moved - current) * step / (step + 3)
         return cls(np.bincount(chosen, current[: len(chosen)], vocabulary), current[len(chosen) :])
 
@@ -78,17 +81,15 @@ class Link:
         return sigmoid(from_words + earlier @ self.other_weights[:-1] + self.other_weights[-1])
 
 
-def fit_chain(
-    seen: Occurrences, vocabulary: int, labels: np.ndarray, weights: np.ndarray, chaining: Chaining
-) -> list[Link]:
+def fit_chain(seen: Occurrences, vocabulary: int, labels: np.ndarray, chaining: Chaining) -> list[Link]:
     """One link for each column of ``labels``, in order. A label that is NaN is unknown and does not count."""
     folds = np.arange(seen.size) % chaining.folds
     links, out_of_fold = [], np.zeros(labels.shape)
     for at, column in enumerate(labels.T):
-        earlier, targets, known = out_of_fold[:, :at], np.nan_to_num(column), weights * ~np.isnan(column)
-        links.append(Link.fit(seen, vocabulary, earlier, targets, known, chaining))
+        earlier = out_of_fold[:, :at]
+        links.append(Link.fit(seen, vocabulary, earlier, column, chaining))
         for fold in range(chaining.folds if at + 1 < labels.shape[1] else 0):
-            without = Link.fit(seen, vocabulary, earlier, targets, known * (folds != fold), chaining)
+            without = Link.fit(seen, vocabulary, earlier, np.where(folds == fold, np.nan, column), chaining)
             out_of_fold[folds == fold, at] = without.predict(seen, earlier)[folds == fold]
     return links
 
@@ -101,11 +102,12 @@ def predict_chain(links: list[Link], seen: Occurrences) -> np.ndarray:
     return probabilities
 
 
-def _typical_words(seen: Occurrences, vocabulary: int, labels: np.ndarray, count: int) -> np.ndarray:
-    """The words that lean most surely to positive texts, if they do so by at least three standard errors."""
+def _typical_words(seen: Occurrences, vocabulary: int, positive: np.ndarray, evidence: float) -> np.ndarray:
     totals = np.bincount(seen.words, minlength=vocabulary)
-    hits = np.bincount(seen.words[labels[seen.texts] > 0], minlength=vocabulary)
-    usual = hits.sum() / max(totals.sum(), 1)
-    lean = (hits - totals * usual - 1) / np.sqrt(totals * usual * (1 - usual) + 1e-9)
-    leaning = np.flatnonzero(lean >= 3)
-    return leaning[np.argsort(-lean[leaning], kind="stable")[:count]]
+    hits = np.bincount(seen.words[positive[seen.texts]], minlength=vocabulary)
+    expected = totals * hits.sum() / max(totals.sum(), 1)
+    leaning = np.flatnonzero(hits > expected)
+    totals, hits, expected = totals[leaning], hits[leaning], expected[leaning]
+    misses = totals - hits
+    ratios = hits * np.log(hits / expected) + misses * np.log(np.maximum(misses, 1) / (totals - expected))
+    return leaning[ratios >= evidence]

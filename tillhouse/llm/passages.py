@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.anchors import anchored_runs
 from tillhouse.llm.batches import Batches, chunks, excerpts, flatten, lengths, run_starts, spread, utf8
 from tillhouse.operators.joins import join_checked
-from tillhouse.scratch import materialize, stash
+from tillhouse.scratch import freeing_shuffles, materialize, stash
 from tillhouse.session import shuffle_partitions
 
 Ids = TypeVar("Ids", Column, np.ndarray)
@@ -52,7 +52,8 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     anchored = shelved.mapInArrow(routing.anchor, _PACKED)
     routed = anchored.groupBy("shelf").applyInArrow(lambda blocks: routing.route(blocks), _PACKED)
     paired = shelved.groupBy("shelf").cogroup(routed.groupBy("shelf"))
-    return stash(paired.applyInArrow(lambda shelf, blocks: routing.cut_out(shelf, blocks), _PASSAGES), "passages")
+    with freeing_shuffles(texts.sparkSession):
+        return stash(paired.applyInArrow(lambda shelf, blocks: routing.cut_out(shelf, blocks), _PASSAGES), "passages")
 
 
 def with_parts(texts: DataFrame, *partitioned_by: str) -> DataFrame:

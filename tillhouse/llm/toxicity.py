@@ -60,16 +60,14 @@ class ToxicityModel:
         given = [examples[name].cast(pa.float64()).to_numpy() for name in categories]
         cued = [pc.is_in(coded.dictionary, pa.array(cue, pa.string())).to_numpy(False) for cue in cues.values()]
         implied = [given[-1] * (np.bincount(seen.texts[cue[seen.words]], minlength=seen.size) > 0) for cue in cued]
-        weights = examples["weight"].to_numpy()
-        weights = weights / weights.min(initial=np.inf)
-        links = fit_chain(seen, len(coded.dictionary), np.column_stack([*implied, *given]), weights, chaining)
+        links = fit_chain(seen, len(coded.dictionary), np.column_stack([*implied, *given]), chaining)
 
         used = np.flatnonzero(np.any([link.word_weights for link in links], axis=0))
         links = [Link(link.word_weights[used], link.other_weights) for link in links]
         return cls([*cues, *categories], coded.dictionary.take(used), links)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Add or replace ``toxicity``, a struct with the probability of each category.
+        """Add or replace ``toxicity``, a struct with the probability of each category, for even prior odds.
 
         Only the whole ``text`` is read, row by row and without a shuffle. A word counts once wherever it
         stands, so a long text does not dilute it. A null or empty text has no words.
