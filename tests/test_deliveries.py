@@ -20,9 +20,10 @@ from tillhouse.ingest.landing import load_landing
 from tillhouse.ingest.loads import load_file
 from tillhouse.plans.flow import load_delivery
 from tillhouse.plans.setup import set_up
+from tillhouse.scratch import shared_folder
 from tillhouse.sources import records
 from tillhouse.sources.exports import CLICK_EXPORT, CUSTOMER_EXPORT, EXPORTS, PRODUCT_EXPORT, TRANSACTION_EXPORT, Export
-from tillhouse.sources.files import read_csv
+from tillhouse.sources.files import matching, read_csv
 from tillhouse.specs import sql_spec
 from tillhouse.streaming.clicks import ingest_clicks
 from tillhouse.tables import CLICKS, PRODUCTS, RAW_TABLES
@@ -55,9 +56,12 @@ def deliver_with_cut_line(folder: Path, export: Export, count: int) -> str:
 @pytest.mark.parametrize(("export", "count"), [(CLICK_EXPORT, 102), (TRANSACTION_EXPORT, 10), (PRODUCT_EXPORT, 100)])
 def test_a_cut_off_line_costs_no_other_row(warehouse, tmp_path, export, count):
     set_up(warehouse)
+    stashes = f"{shared_folder(warehouse.spark)}/{{records,cleaned}}-*"
+    earlier = set(matching(warehouse.spark, stashes))
 
     report = load_file(warehouse, export, deliver_with_cut_line(tmp_path, export, count))
 
+    assert set(matching(warehouse.spark, stashes)) == earlier
     assert (report.accepted, report.rejected) == (count - 1, {"broken_record": 1})
     assert warehouse[export.table].read().count() == count - 1
     ((record,),) = tuples_of(warehouse[QUARANTINE].read(), "record")

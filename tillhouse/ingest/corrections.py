@@ -11,7 +11,7 @@ from tillhouse.ingest.journal import batch_name, note_days
 from tillhouse.operators.joins import with_ids_of
 from tillhouse.operators.keys import one_row_per_key
 from tillhouse.periods import days_of
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary_stashes
 from tillhouse.sources.exports import TRANSACTION_EXPORT
 from tillhouse.sources.records import BROKEN_RECORD
 from tillhouse.sources.warehouse import Warehouse
@@ -39,8 +39,9 @@ def merge_corrections(warehouse: Warehouse, path: str) -> list[date]:
     """
     warehouse.require([TRANSACTIONS])
     orders = warehouse.take_over(TRANSACTIONS)
-    cells = TRANSACTION_EXPORT.read(warehouse.spark, path).where(F.col(BROKEN_RECORD).isNull())
-    corrections = materialize(agreed_corrections(cells))
+    with temporary_stashes(warehouse.spark):
+        cells = TRANSACTION_EXPORT.read(warehouse.spark, path).where(F.col(BROKEN_RECORD).isNull())
+        corrections = materialize(agreed_corrections(cells))
     named = with_ids_of(orders.read().select("booking_id", "created_at", "payment_status"), corrections, "booking_id")
     matched = named.join(corrections, "booking_id")
     changes = materialize(matched.where("NOT (created_at <=> new_time AND payment_status <=> new_status)"))

@@ -16,7 +16,7 @@ from tillhouse.ingest.cleaning import OUTSIDE_PERIOD, clean
 from tillhouse.ingest.deliveries import check_deliveries, split_records
 from tillhouse.operators.joins import with_ids_of
 from tillhouse.periods import ALL_TIME, Period
-from tillhouse.scratch import materialize, stash
+from tillhouse.scratch import materialize, stash, temporary_stashes
 from tillhouse.session import small_frame
 from tillhouse.sources import files
 from tillhouse.sources.exports import Export, in_loading_order
@@ -63,15 +63,16 @@ def load_landing(warehouse: Warehouse, landing: str, period: Period = ALL_TIME)
     ``outside`` the period, ``accepted``, every equal copy counted, or ``rejected``. Malformed and rejected ones
     are quarantined with their delivery and file. Without a ready delivery, no table changes.
     """
-    lines = landed_lines(warehouse.spark, landing)
-    checked = materialize(check_deliveries(lines))
-    ready, faulty = checked.agg(F.count_if("delivery_ready"), F.count_if(F.col("status") != "ok")).first()
-    if faulty:
-        log.warning("%d file(s) are missing, misheaded or empty, and hold back their deliveries", faulty)
-    due = with_ids_of(lines, checked.where("delivery_ready"), "delivery_id", spread_by="line_no")
-
-    load = partial(_load_export, warehouse, checked, due, period, ready > 0)
-    return materialize(reduce(DataFrame.unionByName, in_loading_order(warehouse.spark, load)))
+    with temporary_stashes(warehouse.spark):
+        lines = landed_lines(warehouse.spark, landing)
+        checked = materialize(check_deliveries(lines))
+        ready, faulty = checked.agg(F.count_if("delivery_ready"), F.count_if(F.col("status") != "ok")).first()
+        if faulty:
+            log.warning("%d file(s) are missing, misheaded or empty, and hold back their deliveries", faulty)
+        due = with_ids_of(lines, checked.where("delivery_ready"), "delivery_id", spread_by="line_no")
+
+        load = partial(_load_export, warehouse, checked, due, period, ready > 0)
+        return materialize(reduce(DataFrame.unionByName, in_loading_order(warehouse.spark, load)))
 
 
 def _load_export(

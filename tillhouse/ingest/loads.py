@@ -16,6 +16,7 @@ from tillhouse.ingest.cleaning import CART_REPLACED, write_cleaned
 from tillhouse.ingest.journal import note_days, quarantine
 from tillhouse.ingest.screening import Screened, screen
 from tillhouse.periods import ALL_TIME, Period
+from tillhouse.scratch import temporary_stashes
 from tillhouse.session import run_together
 from tillhouse.sources.exports import Export
 from tillhouse.sources.files import read_own_csv, work_folder
@@ -51,7 +52,8 @@ class LoadReport:
 
 def load_file(warehouse: Warehouse, export: Export, path: str, period: Period = ALL_TIME) -> LoadReport:
     """Load a delivered CSV as :func:`load_records` does. A file without the right header is refused."""
-    return load_records(warehouse, export, export.read(warehouse.spark, path), period)
+    with temporary_stashes(warehouse.spark):
+        return load_records(warehouse, export, export.read(warehouse.spark, path), period)
 
 
 def load_records(warehouse: Warehouse, export: Export, records: DataFrame, period: Period) -> LoadReport:

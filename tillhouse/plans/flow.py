@@ -13,6 +13,7 @@ from tillhouse.plans.outcomes import RefreshReport
 from tillhouse.plans.refresh import refresh_mart, refresh_marts
 from tillhouse.plans.setup import set_up
 from tillhouse.quality.stored import broken_constraints
+from tillhouse.scratch import temporary_stashes
 from tillhouse.sources.exports import CLICK_EXPORT, in_loading_order
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import RAW_TABLES
@@ -41,9 +42,11 @@ def exports_to_marts(
 
 def load_delivery(warehouse: Warehouse, landing: str, period: Period = ALL_TIME) -> list[loads.LoadReport]:
     """Set up and load a landing folder. Nothing changes unless all four files are there, with their headers."""
-    records = read_delivery(warehouse.spark, landing)
-    set_up(warehouse)
-    return in_loading_order(warehouse.spark, lambda each: loads.load_records(warehouse, each, records[each], period))
+    spark = warehouse.spark
+    with temporary_stashes(spark):
+        records = read_delivery(spark, landing)
+        set_up(warehouse)
+        return in_loading_order(spark, lambda export: loads.load_records(warehouse, export, records[export], period))
 
 
 def validate(warehouse: Warehouse, period: Period) -> None:

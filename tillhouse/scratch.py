@@ -9,9 +9,11 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
@@ -20,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_folder = threading.Lock()
+_temporary_stashes: ContextVar[list[str]] = ContextVar("temporary_stashes")
 
 log = logging.getLogger(__name__)
 
@@ -64,10 +67,31 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
     columns that they do not need.
     """
     folder = new_folder(rows.sparkSession, label)
+    _temporary_stashes.get([]).append(folder)
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stashes(spark: SparkSession) -> Iterator[None]:
+    """Remove the stashes that the block made when it ends. Nothing that outlives the block may read them."""
+    made = []
+    token = _temporary_stashes.set(made)
+    try:
+        yield
+    finally:
+        _temporary_stashes.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let each write in the block free its shuffle files when it ends, not when they are garbage-collected."""

@@ -5,6 +5,7 @@ No result depends on the settings below. They only make jobs faster or tidier.
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -76,7 +77,7 @@ def unsplit(rows: DataFrame) -> DataFrame:
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent jobs side by side. If one raises, the others still finish first."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import BadHeaderError, TillhouseError
-from tillhouse.scratch import new_folder
+from tillhouse.scratch import locate, new_folder
 from tillhouse.sources.records import parse_records, text_lines
 
 # A quote inside a quoted cell is doubled, a backslash is an ordinary character, and spaces are data.
@@ -75,7 +75,7 @@ def refuse_overlap(spark: SparkSession, source: str, target: str) -> None:
 @contextmanager
 def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A path for files that are only needed inside the block. It lies in a folder made for the purpose."""
-    file_system, folder = _locate(spark, new_folder(spark, label))
+    file_system, folder = locate(spark, new_folder(spark, label))
     file_system.mkdirs(folder)
     try:
         yield f"{folder.toString()}/files"
@@ -85,32 +85,32 @@ def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """The folders in a folder, except the hidden ones that Spark does not read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     folders = (status.getPath() for status in file_system.listStatus(location) if status.isDirectory())
     return [folder.toString() for folder in folders if not folder.getName().startswith((".", "_"))]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its file system's scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -123,12 +123,7 @@ def _is_csv_output(name: str) -> bool:
 
 
 def _names_in(spark: SparkSession, path: str) -> list[str]:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -18,7 +18,7 @@ from tillhouse.operators.joins import with_ids_of
 from tillhouse.operators.keys import first_row_per_key, nulls_last
 from tillhouse.operators.sequences import number_runs
 from tillhouse.periods import ALL_TIME, Period, days_of, on_days
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, temporary_stashes
 from tillhouse.sources.exports import CLICK_EXPORT
 from tillhouse.sources.files import stream_lines
 from tillhouse.sources.records import parse_records
@@ -94,8 +94,9 @@ def ingest_clicks(
     generation = warehouse[CLICKS].generation()
 
     def absorb(lines: DataFrame, batch_id: int) -> None:
-        cells = CLICK_EXPORT.with_nulls(parse_records(lines, CLICK_EXPORT.columns).records)
-        rows = materialize(type_rows(cells, _CLICKS_AS_DELIVERED, required=("event_time",)))
+        with temporary_stashes(warehouse.spark):
+            cells = CLICK_EXPORT.with_nulls(parse_records(lines, CLICK_EXPORT.columns).records)
+            rows = materialize(type_rows(cells, _CLICKS_AS_DELIVERED, required=("event_time",)))
         sound, in_period = F.col("reason").isNull(), on_days("event_time", period)
         quarantine(warehouse, f"click-stream-{generation}-{batch_id}", CLICKS, rows.where(~sound))
         if period != ALL_TIME and (outside := rows.where(sound & ~in_period).count()):
