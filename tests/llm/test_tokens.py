@@ -3,7 +3,7 @@ import hashlib
 import random
 import zlib
 from collections import Counter
-from itertools import accumulate, chain
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +57,16 @@ def test_encoding_word_by_word_equals_the_libraries(vocabulary, by_tiktoken, enc
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=60))
 def test_reducing_by_halves_equals_merging_the_whole_for_any_ranks(merges, text):
     ranks = {token.encode(): rank for rank, token in enumerate(["a", "b", *merges])}
-    by_halves, at_once = (bpe.Vocabulary(ranks, leaf).reduce(text.encode()) for leaf in (1, 100))
-    assert by_halves == at_once
+    parts = [letter.encode() for letter in text]
+    while seams := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        at = min(seams)[1]
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    assert [list(bpe.Vocabulary(ranks, leaf).reduce(text.encode())) for leaf in (1, 100)] == [parts, parts]
+
+
+@pytest.mark.parametrize("text", ["b" + "a" * 30_000, " " + "=" * 30_001, "ha" * 15_001, "é" * 9_999], ids=len)
+def test_a_seam_may_ripple_through_a_long_run(vocabulary, by_tiktoken, text):
+    assert vocabulary.encode(pa.array([text])).to_pylist() == [by_tiktoken(text)]
 
 
 def test_a_full_cache_forgets_words_and_stays_right():
@@ -90,7 +98,8 @@ def test_the_round_trip_query_matches_tiktoken(spark, sample, by_tiktoken):
     assert sorted(queries.bpe_round_trip(spark, sample).collect()) == sorted(expected)
 
 
-def test_a_store_holds_odd_rows_in_order_and_reads_any_stretch(spark, tmp_path, encoder, by_tokenizers, as_on_a_cluster):
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_store_holds_odd_rows_in_order_and_reads_any_stretch(spark, tmp_path, encoder, by_tokenizers):
     dice = random.Random(2)
     texts = [*ODD_TEXTS, prose(dice, 30_000), *(prose(dice, 200) for _ in range(200))]
     rows = [(None, "no id"), (-4, "a"), (-4, "a"), (-4, "b"), *enumerate(texts)]

@@ -1,12 +1,14 @@
 """Working on Arrow batches of texts as flat NumPy arrays, a few megabytes at a time."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
@@ -43,6 +45,16 @@ def chunked_udf(
     return F.arrow_udf(apply, return_type).asNondeterministic()
 
 
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of fixed size with its code. A Python worker keeps its copy, and its caches, across tasks."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def lengths(array: pa.Array) -> np.ndarray:
     """The bytes of each text, or the elements of each list. Null counts as empty."""
     measure = pc.list_value_length if pa.types.is_list(array.type) else pc.binary_length

@@ -12,7 +12,7 @@ is a pair from the left side, the window or the right side, and so the result is
 import base64
 from collections.abc import Callable, Mapping
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from heapq import heappop, heappush
 from pathlib import Path
 from typing import Self
 
@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import binary_array, chunked_udf, flatten, flatten_lists, offsets_of, valid_text
+from tillhouse.llm.batches import binary_array, chunked_udf, flatten, flatten_lists, offsets_of, share, valid_text
 from tillhouse.llm.words import BYTES_PER_CALL, SPLIT_PATTERN, WordCache
 
 Tokens = tuple[bytes, ...]
@@ -30,7 +30,7 @@ Tokens = tuple[bytes, ...]
 _LEAF_BYTES = 8
 _LEAF_TOKENS = 1 << 14
 _REMEMBERED_STRINGS = 1 << 16
-_NO_RANK = 1 << 62
+_LONGEST_REMEMBERED = 64
 
 
 class Vocabulary:
@@ -59,10 +59,10 @@ class Vocabulary:
         return binary_array(self._concatenated(ids), offsets_of(self._sizes[ids])[offsets])
 
     def reduce(self, piece: bytes) -> Tokens:
-        """Encode the halves of ``piece``, and join them."""
+        """Encode the halves of ``piece``, and join them. Halving at a power of two keeps runs of a byte in step."""
         if len(piece) <= self._leaf_bytes:
             return self._merged(piece)
-        middle = len(piece) // 2
+        middle = 1 << (len(piece) - 1).bit_length() - 1
         return self.join(self.reduce(piece[:middle]), self.reduce(piece[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -78,20 +78,30 @@ class Vocabulary:
             ahead *= 1 if right_settled else 2
         return left + right
 
+    def _merged(self, piece: bytes) -> Tokens:
+        return self._remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else self._merge(piece)
+
     def _merge(self, piece: bytes) -> Tokens:
         """Plain BPE: merge the neighbours of lowest rank, the leftmost first, while any have a rank."""
-        rank = self._ranks.get
-        parts = [piece[at : at + 1] for at in range(len(piece))]
-        seams = [rank(first + second, _NO_RANK) for first, second in pairwise(parts)]
-        while seams and (lowest := min(seams)) < _NO_RANK:
-            at = seams.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del seams[at]
-            if at:
-                seams[at - 1] = rank(parts[at - 1] + parts[at], _NO_RANK)
-            if at < len(seams):
-                seams[at] = rank(parts[at] + parts[at + 1], _NO_RANK)
-        return tuple(parts)
+        # Where the token that starts at each byte ends, or 0 if none does, and where the token before it starts.
+        ends, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece)))
+        offers = []
+
+        def offer(start: int, end: int) -> None:
+            if (rank := self._ranks.get(piece[start:end])) is not None:
+                heappush(offers, (rank, start, end))
+
+        for start in range(len(piece) - 1):
+            offer(start, start + 2)
+        while offers:
+            _, start, end = heappop(offers)
+            if 0 < (middle := ends[start]) < end and ends[middle] == end:
+                ends[start], ends[middle], before[end] = end, 0, start
+                if start:
+                    offer(before[start], end)
+                if end < len(piece):
+                    offer(start, ends[end])
+        return tuple(piece[start:end] for start, end in enumerate(ends) if end)
 
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         ranks, split = self._ranks, regex.compile(SPLIT_PATTERN).findall
@@ -109,7 +119,7 @@ class Vocabulary:
         return np.concatenate([self._concatenated(ids[:middle]), self._concatenated(ids[middle:])])
 
     @cached_property
-    def _merged(self) -> Callable[[bytes], Tokens]:
+    def _remembered(self) -> Callable[[bytes], Tokens]:
         return lru_cache(_REMEMBERED_STRINGS)(self._merge)
 
     @cached_property
@@ -132,7 +142,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each row is encoded on its own, repeated rows too, and nothing is shuffled. A null or empty text has no
     ids. Bytes that are not UTF-8 are read as replacement characters.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents.sparkSession, vocabulary)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
@@ -146,7 +156,7 @@ def decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty list gives no bytes. A null id, or one beyond the vocabulary, fails the job.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents.sparkSession, vocabulary)
 
     def decode_ids(token_ids: pa.Array) -> pa.Array:
         return shared.value.decode(token_ids)
@@ -156,7 +166,7 @@ def decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode` and then :func:`decode` in one step, which spares the ids a trip to Python."""
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(documents.sparkSession, vocabulary)
 
     def encode_and_decode(texts: pa.Array) -> pa.Array:
         token_ids = shared.value.encode(texts)

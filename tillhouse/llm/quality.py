@@ -71,10 +71,11 @@ class QualityModel:
         Only the whole ``text`` is read, row by row and without a shuffle. A null or empty text is one empty
         passage. Equal texts get equal scores.
         """
+        network, centre = self.network, self.centre
 
         def score_texts(texts: pa.Array) -> pa.Array:
             passages, offsets = describe_passages(texts)
-            result = self.network.forward(passages - self.centre, offsets)
+            result = network.forward(passages - centre, offsets)
             fields = [result.scores.round(9), list_array(result.attention.astype(np.float32), offsets)]
             return pa.StructArray.from_arrays(fields, ["value", "attention"])
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillhouse.llm.batches import Batches, chunks, flatten_lists, lengths, list_array, offsets_of, valid_text
+from tillhouse.llm.batches import Batches, chunks, flatten_lists, lengths, list_array, offsets_of, share, valid_text
 from tillhouse.llm.words import BYTES_PER_CALL, WordCache
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
@@ -118,7 +118,7 @@ class TokenStore:
         text is stored as the end id alone. Every row is stored: rows without an id first, and rows with the
         same id in the order of their texts. Other columns are ignored. No rows give an empty store.
         """
-        shared = self.spark.sparkContext.broadcast(encoder)
+        shared = share(self.spark, encoder)
 
         def encode_shard(batches: Batches) -> Batches:
             written = 0

@@ -72,13 +72,14 @@ class ToxicityModel:
         Only the whole ``text`` is read, row by row and without a shuffle. A word counts once wherever it
         stands, so a long text does not dilute it. A null or empty text has no words.
         """
+        categories, vocabulary, links = self.categories, self.vocabulary, self.links
 
         def score_texts(texts: pa.Array) -> pa.Array:
             words = _words(texts)
-            seen = _occurrences(words, pc.index_in(words.flatten(), self.vocabulary))
-            return pa.StructArray.from_arrays(list(predict_chain(self.links, seen).T), self.categories)
+            seen = _occurrences(words, pc.index_in(words.flatten(), vocabulary))
+            return pa.StructArray.from_arrays(list(predict_chain(links, seen).T), categories)
 
-        fields = ", ".join(f"`{name}` double" for name in self.categories)
+        fields = ", ".join(f"`{name}` double" for name in categories)
         return documents.withColumn("toxicity", chunked_udf(score_texts, f"struct<{fields}>")(valid_text("text")))
 
 
