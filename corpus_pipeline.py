@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
+from tillhouse.llm.batches import utf8
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.queries import BPE_RANKS, SOURCE_WEIGHTS, quality_model, read_table
 from tillhouse.llm.repeats import without_repeats
@@ -38,9 +39,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its ``token_ids`` and ``n_tokens``."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.read(tokenizer_file(BPE_RANKS)))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
+    """Add each row's ``token_ids`` and ``n_tokens``, and whether decoding them gives its text back."""
+    encoded = bpe.round_trip(docs, bpe.Vocabulary.read(tokenizer_file(BPE_RANKS)))
+    added = {"n_tokens": F.size("token_ids").cast("bigint"), "round_trips": F.col("decoded") == utf8("text")}
+    return encoded.withColumns(added).drop("decoded")
 
 
 STAGES = [

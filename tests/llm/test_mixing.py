@@ -76,8 +76,10 @@ def test_the_mixed_documents_hold_just_the_words_taken_whatever_the_order_of_the
     reordered = frame(spark, rows[::-1], SOURCED, CLASHING)
     mixed = mix_sources(reordered, WEIGHTS, block_words=32).apply(reordered)
     assert mixed.columns == reordered.columns
-    texts, held = {doc_id: text for doc_id, text, _ in rows}, Counter()
-    for row in mixed.collect():
+    texts, held, mixed = {doc_id: text for doc_id, text, _ in rows}, Counter(), mixed.collect()
+    openings = mix.schedule.where("first_word = 0").orderBy("slot", "position").collect()
+    assert [row.doc_id for row in mixed] == [row.doc_id for row in openings]
+    for row in mixed:
         assert texts[row.doc_id].startswith(row.text)
         held[row.doc_id] += words(row.text)
     assert held == Counter({row.doc_id: row.taken for row in mix.usage().collect()})

@@ -17,8 +17,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
     clean = [" ".join(dice.choices(vocabulary[:200_000].split(" "), k=400)) for _ in range(13)]
     passage = clean[0][300:900]
     # The junk is made up for the test.
-    planted = {20: "BUY!! NOW!! " * 100, 21: clean[1].replace(" ", "  ", 3), 22: f"{clean.pop()}|{passage}", 23: None, 24: ""}
-    texts = [*enumerate(clean), *planted.items(), (2, clean[2]), (None, clean[3])]
+    planted = {20: "BUY!! NOW!! " * 100, 21: clean[1].replace(" ", "  ", 3), 22: f"{clean.pop()}|{passage}"}
+    texts = [*enumerate(clean), *planted.items(), (23, None), (24, ""), (2, clean[2]), (None, clean[3])]
     rows = [(doc_id, text, None, ["a", "b", None][(doc_id or 0) % 3], len(text or "")) for doc_id, text in texts]
     docs = first = frame(spark, rows, COLUMNS, clashing=["score", "kept", "size", "token_ids"])
 
@@ -27,7 +27,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
         assert docs.dtypes == first.dtypes
         docs = stash(stage(spark, docs, sample), name)
         results.append(docs.collect())
-    filtered, distinct, cut, mixed, _ = results
+    filtered, distinct, cut, mixed, encoded = results
 
     assert {row.doc_id for row in filtered} - {23, 24} == {*range(12), 21, 22, None}
     assert sorted(row.doc_id for row in distinct if row.text) == [*range(12), 22]
@@ -35,6 +35,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
     words = {source: sum(len(row.text.split()) for row in mixed if row.source == source) for source in ("a", "b", None)}
     assert abs(words["a"] - 5 * words[None]) <= 3 and abs(words["b"] - 2 * words[None]) <= 2
     assert all(row.n_chars == len(row.text) for row in mixed)
+    assert all(row.round_trips and row.n_tokens == len(row.token_ids) for row in encoded)
     decoded = bpe.decode(docs, bpe.Vocabulary.read(tokenizer_file(BPE_RANKS))).collect()
     assert sorted((row.doc_id, row.decoded.decode()) for row in decoded) == sorted(row[:2] for row in mixed)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_checked
 from tillhouse.operators.ordering import running_totals
 from tillhouse.scratch import materialize
+from tillhouse.session import shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 2048
@@ -36,6 +37,7 @@ class Mix:
 
     sizes: DataFrame
     schedule: DataFrame
+    slots: int
 
     def usage(self) -> DataFrame:
         """``sizes`` with ``taken``, the words that the mix takes of each document, repeats counted."""
@@ -45,12 +47,18 @@ class Mix:
     def apply(self, documents: DataFrame) -> DataFrame:
         """The mixed documents in their own columns, one row for each time that a document is taken.
 
-        The one document with which a source reaches its target ends after the last word taken.
+        Rows come in the order in which the schedule starts them. The one document with which a source reaches
+        its target ends after the last word taken.
         """
-        passes = self.schedule.groupBy("doc_key", "epoch").agg(F.sum("words").alias("words"))
+        passes = self.schedule.groupBy("doc_key", "epoch").agg(
+            F.sum("words").alias("words"), F.min("slot").alias("slot"), F.min_by("position", "slot").alias("position")
+        )
         passes = passes.join(self.sizes.select("doc_key", "size"), "doc_key")
         keyed = documents.select(_doc_key().alias("doc_key"), F.struct("*").alias("document"))
         taken = keyed.repartition("doc_key").dropDuplicates(["doc_key"]).join(passes, "doc_key")
+        tasks = shuffle_partitions(documents.sparkSession)
+        stretch = F.expr(f"int(slot div {self.slots // tasks + 1})")
+        taken = taken.repartitionById(tasks, stretch).sortWithinPartitions("slot", "position")
         opening = F.array_join(F.slice(F.split("document.text", _WORD_END), 1, F.col("words").cast("int")), "")
         text = F.when(F.col("words") < F.col("size"), opening).otherwise(F.col("document.text"))
         return taken.select(F.col("document").withField("text", text).alias("document")).select("document.*")
@@ -77,15 +85,16 @@ def mix_sources(
     if not weights or min(weights) <= 0:
         raise ValueError("weights must be positive")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    source_key = F.unhex(F.md5(F.to_json(F.struct("source"))))
+    source_key = F.coalesce(F.unhex(F.md5("source")), F.lit(b""))
     measured = documents.select(
         _doc_key().alias("doc_key"), "doc_id", "source", source_key.alias("source_key"), size.alias("size")
     )
     measured = materialize(measured.distinct())
     sources = _plan_sources(measured, weights, share, max_epochs, block_words)
     sized = join_checked(measured, sources, "source_key", "doc_key", "inner")
-    schedule = _slots(sources).join(_blocks(sized, block_words, seed), "block").drop("block")
-    return Mix(sized.select("doc_key", "doc_id", "size", "source_size", "target"), schedule)
+    slots = sources.agg(F.sum("blocks")).first()[0] or 0
+    schedule = _slots(sources, slots).join(_blocks(sized, block_words, seed), "block").drop("block")
+    return Mix(sized.select("doc_key", "doc_id", "size", "source_size", "target"), schedule, slots)
 
 
 def golden_stride(slots: int) -> int:
@@ -144,9 +153,8 @@ def _plan_sources(
     return materialize(running_totals(quotas, [F.col("source_no")], amounts))
 
 
-def _slots(sources: DataFrame) -> DataFrame:
+def _slots(sources: DataFrame, count: int) -> DataFrame:
     """The ``block`` of each ``slot``. Points lie on a grid of one per slot, so each source gets just its blocks."""
-    count = sources.agg(F.sum("blocks")).first()[0] or 0
     point = (F.col("id").cast("decimal(19)") * golden_stride(max(count, 1)) % max(count, 1)).cast("bigint")
     points = sources.sparkSession.range(count).select(F.col("id").alias("slot"), point.alias("point"))
     cells = F.expr(f"sequence(blocks_before div {_CELL_POINTS}, (blocks_before + blocks - 1) div {_CELL_POINTS})")

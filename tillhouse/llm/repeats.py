@@ -65,8 +65,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, route_bytes
 def without_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents, in their own columns, with ``text`` reduced to what :func:`remove_repeats` keeps.
 
-    What is left of a split character is dropped. A document that loses all of its text is dropped too;
-    one that loses nothing is unchanged, even if its text is empty or null.
+    If a cut splits a character, its remains are dropped, and so are the text's replacement characters. A
+    document that loses all of its text is dropped; one that loses nothing is unchanged, even if it is empty.
     """
     wrapped = documents.select("doc_id", "text", F.struct(*documents.drop("text").columns).alias("others"))
     cut = remove_repeats(wrapped, min_bytes).withColumn("touched", F.size("removed") > 0)
