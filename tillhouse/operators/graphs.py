@@ -8,7 +8,7 @@ import random
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import SALT, HotKeys, join_skewed
+from tillhouse.operators.joins import SALT, HotKeys, join_checked
 from tillhouse.operators.local_components import label_edge_batches
 from tillhouse.scratch import materialize
 from tillhouse.session import tasks_for
@@ -26,14 +26,15 @@ def connected_components(edges: DataFrame, edges_per_pass: int = EDGES_PER_PASS)
     """
     steps = []
     edges = _simplified(edges)
-    while not steps or not edges.isEmpty():
+    while (count := edges.count()) or not steps:
+        edges = edges.coalesce(tasks_for(edges.sparkSession, count))
         steps.append(_lowest_nearby_labels(edges, random.Random(len(steps)), edges_per_pass))
         edges = _simplified(_redrawn(edges, steps[-1]))
 
     labels = steps.pop()
     for earlier in reversed(steps):
         final = labels.select(F.col("node").alias("label"), F.col("label").alias("final"))
-        followed = join_skewed(earlier, final, "label", spread_by="node")
+        followed = join_checked(earlier, final, "label", spread_by="node", how="left")
         labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")))
     return labels.withColumnRenamed("label", "component")
 
