@@ -30,7 +30,8 @@ _PAIRS_AT_ONCE = 1 << 15
 def close_pairs(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each pair ``(a, b)`` of distinct, materialized values of ``fingerprint`` within ``max_distance``, once."""
     members, levels = _upper_levels(fingerprints, block_size)
-    pairs = fingerprints.sparkSession.sql("SELECT '' AS a, '' AS b, 0L AS known, 0 AS distance")
+    # Spark would fold a root of constants into the joins, and so turn them into a Cartesian product.
+    pairs = materialize(fingerprints.sparkSession.sql("SELECT '' AS a, '' AS b, 0L AS known, 0 AS distance"))
     for nodes in levels:
         pairs = materialize(_child_pairs(pairs, nodes, max_distance))
 

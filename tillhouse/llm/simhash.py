@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 from tillhouse.llm.batches import chunked_udf, utf8
 from tillhouse.llm.gray_index import BLOCK_SIZE, close_pairs
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import join_skewed
+from tillhouse.operators.joins import join_checked
 from tillhouse.scratch import materialize
 
 SHINGLE_WORDS = 3
@@ -47,13 +47,13 @@ def near_duplicates(
     classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
     classes = materialize(classes)
     labels = connected_components(close_pairs(classes, max_distance, block_size))
-    labelled = classes.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    labelled = join_checked(classes, labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "first_id", "left")
     grouped = labelled.where("component IS NOT NULL OR rows > 1")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
 
-    firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = join_skewed(grouped, firsts, "component", spread_by="fingerprint").select("fingerprint", "component_id")
-    joined = join_skewed(prints, members, "fingerprint", spread_by="doc_id")
+    firsts = materialize(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    members = materialize(join_checked(grouped, firsts, "component", "fingerprint", "inner"))
+    joined = join_checked(prints, members.select("fingerprint", "component_id"), "fingerprint", "doc_id", "left")
     return joined.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
