@@ -32,10 +32,13 @@ def prose(dice: random.Random, words: int) -> str:
     return " ".join(word() for _ in range(words))
 
 
-def frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str = DOCUMENTS, clashing: Sequence[str] = ()) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Sequence[Sequence], ddl: str = DOCUMENTS, clashing: Sequence[str] = ()
+) -> DataFrame:
     """The rows in two partitions, with a constant text column for each of the ``clashing`` names."""
     return small_frame(spark, rows, ddl).coalesce(2).withColumns(dict.fromkeys(clashing, F.lit("mine")))
 
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in table.to_pylist()]

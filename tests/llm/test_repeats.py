@@ -46,7 +46,8 @@ def test_merged_transforms_give_the_order_and_common_prefixes_of_a_plain_sort(va
 
     rotations = sorted((piece.tobytes() * 21)[at : at + depth] for _, piece in pieces for at in range(len(piece)))
     assert common[1:].tolist() == [len(os.path.commonprefix(pair)) for pair in pairwise(rotations)]
-    assert all(data[at : at + depth].tobytes() == text for at, text in zip(positions, rotations, strict=True) if at >= 0)
+    for at, rotation in zip(positions, rotations, strict=True):
+        assert at < 0 or data[at : at + depth].tobytes() == rotation
 
 
 def test_repeats_are_found_across_the_seams_of_shards():
@@ -77,7 +78,7 @@ def test_odd_rows_match_brute_force(spark):
     rows = [(3 * at - 20, text) for at, text in enumerate(texts)]
     rows += [(None, page), (2**62, page), (2**62, page), (2**62, passage), (-99, "z" * 60), (-99, "z" * 70)]
     dice.shuffle(rows)
-    clashing = ["kept", "removed", "bytes", "part", "spans", "cut", "others", "shelf"]
+    clashing = ["kept", "removed", "bytes", "part", "spans", "cut", "document", "shelf", "a.b"]
 
     result = remove_repeats(frame(spark, rows, clashing=clashing))
     assert result.columns == ["doc_id", "text", *clashing]

@@ -51,7 +51,8 @@ def test_top_products_equal_brute_force_on_ties_and_odd_rows(spark, tied_rows, e
 
 
 def test_neighbours_of_ties_and_odd_rows(spark, tied_rows):
-    vectors = frame(spark, [*tied_rows, *tied_rows[:12], *UNUSABLE, (910, [0.0, -0.0, 0.0]), (920, [])], VECTORS, CLASHING)
+    zeros = [(910, [0.0, -0.0, 0.0]), (920, [])]
+    vectors = frame(spark, [*tied_rows, *tied_rows[:12], *UNUSABLE, *zeros], VECTORS, CLASHING)
     asking = vectors.where("vec_id % 10 = 0 OR vec_id > 900")
     found = sorted(nearest_neighbours(asking, vectors, 7, Hashing(miss_rate=1e-9), 10, 60).collect())
     expected = ranked(tied_rows, set(range(-10, 900, 10)), 7, math.dist, 1)
@@ -61,7 +62,8 @@ def test_neighbours_of_ties_and_odd_rows(spark, tied_rows):
 
 def test_no_vectors_give_no_matches(spark):
     nothing = frame(spark, [], VECTORS)
-    assert nearest_neighbours(nothing, nothing, 3).collect() == top_inner_products(nothing, nothing, 3, 64).collect() == []
+    assert nearest_neighbours(nothing, nothing, 3).collect() == []
+    assert top_inner_products(nothing, nothing, 3, 64).collect() == []
 
 
 def test_collisions_spare_most_distances_on_clustered_vectors():

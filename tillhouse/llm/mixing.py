@@ -85,7 +85,7 @@ def mix_sources(
     if not weights or min(weights) <= 0:
         raise ValueError("weights must be positive")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    source_key = F.coalesce(F.unhex(F.md5("source")), F.lit(b""))
+    source_key = F.coalesce(F.md5("source"), F.lit(""))
     measured = documents.select(
         _doc_key().alias("doc_key"), "doc_id", "source", source_key.alias("source_key"), size.alias("size")
     )

@@ -7,7 +7,7 @@ Spark routes all passages that may repeat so that equal strings meet in one inde
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.anchors import WORD_BYTES
@@ -46,10 +46,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, route_bytes
     """
     if not 2 * WORD_BYTES <= min_bytes <= SHARD_BYTES // 2:
         raise ValueError(f"min_bytes must lie between {2 * WORD_BYTES} and {SHARD_BYTES // 2}")
-    others = [name for name in documents.columns if name not in ("text", "removed", "kept")]
-    rows = documents.select(
-        F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("bytes"), F.struct(*others).alias("others")
-    )
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("bytes"), _textless())
     ordered, unordered = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
 
     spans = _repeated_spans(ordered.select("doc_id", "bytes"), min_bytes, route_bytes)
@@ -57,9 +54,9 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, route_bytes
     marked = with_parts(ordered).join(per_text, "doc_id", "left").unionByName(unordered, allowMissingColumns=True)
     cut = chunked_udf(_cut, "removed array<struct<start: int, end: int>>, kept binary")
     own_spans = F.filter("spans", lambda span: span["part"] == F.col("part"))
-    result = marked.withColumn("cut", cut(utf8("bytes"), own_spans))
-    result = result.select("others.*", F.col("bytes").cast("string").alias("text"), "cut.*")
-    return result.select(*dict.fromkeys([*documents.columns, "removed", "kept"]))
+    document = F.col("document").withField("text", F.col("bytes").cast("string"))
+    document = document.withField("removed", F.col("cut.removed")).withField("kept", F.col("cut.kept"))
+    return marked.withColumn("cut", cut(utf8("bytes"), own_spans)).withColumn("document", document).select("document.*")
 
 
 def without_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
@@ -68,13 +65,18 @@ def without_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFra
     If a cut splits a character, its remains are dropped, and so are the text's replacement characters. A
     document that loses all of its text is dropped; one that loses nothing is unchanged, even if it is empty.
     """
-    wrapped = documents.select("doc_id", "text", F.struct(*documents.drop("text").columns).alias("others"))
+    wrapped = documents.select("doc_id", "text", _textless())
     cut = remove_repeats(wrapped, min_bytes).withColumn("touched", F.size("removed") > 0)
     remainder = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
     exact = F.try_validate_utf8(F.col("kept").cast("string"))
     text = F.when(F.col("touched"), F.coalesce(exact, remainder)).otherwise(F.col("text"))
     left = cut.withColumn("text", text).where(~F.col("touched") | (F.col("text") != ""))
-    return left.select("others.*", "text").select(*documents.columns)
+    return left.withColumn("document", F.col("document").withField("text", F.col("text"))).select("document.*")
+
+
+def _textless() -> Column:
+    """A row as one column, safe from clashing names, with a blank where its text goes back."""
+    return F.struct("*").withField("text", F.lit("")).alias("document")
 
 
 def _repeated_spans(texts: DataFrame, window: int, route_bytes: int) -> DataFrame:

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import chunked_udf, list_array, run_starts, valid_text
 from tillhouse.llm.chains import Chaining, Link, Occurrences, fit_chain, predict_chain
