@@ -153,10 +153,12 @@ def test_unready_deliveries_are_held_back_and_a_rerun_changes_nothing(shop, tmp_
     accounts, tables = run()
     assert accounts == [*held_back, ("week 3", "ok", 1, 3)]
     assert run()[1] == tables
-    origins = [json.loads(record) for (record,) in tuples_of(shop[QUARANTINE].read(), "record")]
-    assert sorted((each["delivery_id"], each["file_name"]) for each in origins) == sorted(
-        ("week 3", export.file_name) for export in EXPORTS
-    )
+    filed = [(reason, json.loads(record)) for reason, record in tuples_of(shop[QUARANTINE].read(), "reason", "record")]
+    assert Counter((reason, record["delivery_id"], record["file_name"]) for reason, record in filed) == {
+        **{("broken_record", "week 3", export.file_name): 1 for export in EXPORTS},
+        ("already_stored", "week 3", "transactions.csv"): 2,
+        ("already_stored", "week 3", "click_stream.csv"): 2,
+    }
 
 
 def test_every_landed_record_is_accounted_for(spark, snapshot, tmp_path):

@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.errors import BadHeaderError, TillhouseError
 from tillhouse.scratch import locate, new_folder
