@@ -1,8 +1,10 @@
 import random
 
+import pytest
+
 from tests.llm.corpus import frame, table_rows
 from tillhouse.llm import queries
-from tillhouse.llm.urls import ALLOW, BLOCK, judge_urls, mine_rules
+from tillhouse.llm.urls import ALLOW, BLOCK, Mining, judge_urls, mine_rules
 
 PAGES = "page_id bigint, url string"
 LABELLED = "url string, verdict string"
@@ -36,17 +38,18 @@ def test_the_longest_listed_rule_decides_even_without_labels(spark):
     assert judge_urls(frame(spark, [], PAGES), queries.URL_RULES, no_rules).collect() == []
 
 
-def test_a_combination_of_harmless_tokens_is_learned_and_applied(spark):
+@pytest.mark.parametrize("long_share", [0.2, 0.8])
+def test_a_combination_of_harmless_tokens_is_learned_from_short_and_long_urls(spark, long_share):
     dice = random.Random(1)
 
     def url(first: str, second: str) -> str:
-        padding = "/".join(a + b for a in "abcdef" for b in "uvwxyz")
+        padding = "/".join("qrstuvwxyz" if dice.random() < long_share else "")
         return f"https://{first}-{''.join(dice.choices('bcdfghklm', k=8))}.test/{second}/{padding}"
 
     pairs = [(first, second) for first in ("free", "city") for second in ("prizes", "maps")]
     verdicts = {pair: BLOCK if pair == ("free", "prizes") else ALLOW for pair in pairs}
     labelled = [(url(*pair), verdicts[pair]) for pair in pairs * 30] + [(None, BLOCK), (url(*pairs[0]), None)]
-    rules = mine_rules(frame(spark, labelled, LABELLED, clashing=["host", "label"]))
+    rules = mine_rules(frame(spark, labelled, LABELLED, clashing=["host", "label"]), Mining(min_urls=30))
     blocking = [(row.tokens, row.support, row.confidence) for row in rules.collect() if row.conclusion == BLOCK]
     assert blocking == [(["host:free", "path:prizes"], 30, 1.0)]
 

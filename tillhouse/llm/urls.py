@@ -4,8 +4,10 @@ Everything runs in the JVM, as DataFrame operations and Spark's FP-growth.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -35,16 +37,17 @@ class Mining:
     """Which association rules to keep.
 
     A rule names up to ``max_tokens`` tokens, holds for ``min_support`` of the labelled URLs and for at least
-    ``min_urls``, and is right for ``min_confidence`` of those that it fits. FP-growth lists every subset of a
-    frequent URL, so each labelled URL enters it with its ``tokens_per_url`` most telling frequent tokens. The
-    rules found are then counted and matched on all tokens.
+    ``min_urls``, and is right for ``min_confidence`` of those that it fits. All such rules are found.
+
+    FP-growth lists every subset of a frequent URL, however long. So URLs with more than ``longest_basket``
+    frequent tokens have their short subsets counted directly instead. That does not change the rules.
     """
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.95
     max_tokens: int = 3
-    tokens_per_url: int = 12
+    longest_basket: int = 12
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -105,24 +108,13 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = apply_list(labelled.select("url", F.col("verdict").alias("label")).distinct(), [])
     examples = examples.where(F.col("label").isin(ALLOW, BLOCK)).select("url", "label", url_tokens().alias("held"))
     examples = materialize(examples)
-    total, blocked = examples.agg(F.count("*"), F.count_if(F.col("label") == BLOCK)).first()
-    fewest = max(mining.min_urls, mining.min_support * total, 1)
+    fewest = max(mining.min_urls, math.ceil(mining.min_support * examples.count()), 1)
     postings = examples.withColumn("token", F.explode("held"))
 
-    lean = F.abs(F.avg((F.col("label") == BLOCK).cast("int")) - blocked / max(total, 1))
-    counts = postings.groupBy("token").agg(F.count("*").alias("urls"), lean.alias("lean"))
-    frequent = materialize(counts.where(F.col("urls") >= fewest))
-    telling = F.sort_array(F.collect_list(F.struct(F.expr("lean * sqrt(urls)"), "token")), asc=False)["token"]
+    frequent = materialize(postings.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= fewest))
     baskets = join_checked(postings.drop("held"), frequent, "token", "url", "inner").groupBy("url", "label")
-    baskets = baskets.agg(F.array_append(F.slice(telling, 1, mining.tokens_per_url), F.col("label")).alias("items"))
-
-    support = (fewest - 0.5) / max(total, fewest)
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(labelled.sparkSession))
-    itemsets = miner.fit(materialize(baskets)).freqItemsets
-    candidates = itemsets.select(
-        F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens"),
-        F.explode(F.array_intersect("items", F.lit([ALLOW, BLOCK]))).alias("conclusion"),
-    ).where(F.size("tokens").between(1, mining.max_tokens))
+    baskets = materialize(baskets.agg(F.sort_array(F.collect_list("token")).alias("held")).drop("url"))
+    candidates = _candidates(baskets, fewest, mining)
     filed = candidates.withColumn("token", F.explode("tokens")).join(frequent, "token").groupBy("tokens", "conclusion")
     filed = materialize(filed.agg(F.min_by("token", F.struct("urls", "token")).alias("token")))
 
@@ -144,6 +136,33 @@ def url_tokens() -> Column:
     return F.array_remove(F.array_distinct(F.concat(F.array(*domains), words("host"), words("path"))), "domain:")
 
 
+def _candidates(baskets: DataFrame, fewest: int, mining: Mining) -> DataFrame:
+    """The ``tokens`` and ``conclusion`` that the short or the long baskets have often enough to reach ``fewest``."""
+    is_long = F.size("held") > mining.longest_basket
+    short, long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+    half = fewest // 2
+    support = min((fewest - min(long, half) - 0.5) / max(short, 1), 1.0)
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
+    model = miner.fit(baskets.where(~is_long).select(F.array_append("held", F.col("label")).alias("items")))
+    grown = model.freqItemsets.select(
+        F.array_sort(F.array_except("items", F.lit([ALLOW, BLOCK]))).alias("tokens"),
+        F.explode(F.array_intersect("items", F.lit([ALLOW, BLOCK]))).alias("conclusion"),
+    )
+    found = [grown.where(F.size("tokens").between(1, mining.max_tokens))]
+
+    subsets = baskets.where(is_long).groupBy("held", "label").count().withColumn("tokens", F.slice("held", 1, 0))
+    for _ in range(mining.max_tokens if long > half else 0):
+        subsets = subsets.select("*", F.posexplode("held").alias("at", "token")).select(
+            "label",
+            "count",
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("held", F.col("at") + 2, F.size("held")).alias("held"),
+        )
+        counted = subsets.groupBy("tokens", "label").agg(F.sum("count").alias("urls"))
+        found.append(counted.where(F.col("urls") > half).drop("urls"))
+    return reduce(DataFrame.union, found)
+
+
 def _fitting(postings: DataFrame, rules: DataFrame, spread_by: str) -> DataFrame:
     """Look up each token that a URL holds in the index, and keep the rules whose other tokens it holds too."""
     found = join_checked(postings, rules, "token", spread_by, "inner")
