@@ -2,14 +2,15 @@
 
 import pytest
 
-from tests.support import uid, write_export
+from tests.support import uid, write_export, write_snapshot
 from tillhouse.cli import main
 from tillhouse.ingest.history import CUSTOMER_HISTORY
+from tillhouse.marts.daily import CUSTOMER_MART_AS_OF
 from tillhouse.marts.line_items import ITEM_FACTS
 from tillhouse.sketches.sessions import SESSION_SKETCHES
 from tillhouse.sources.exports import CLICK_EXPORT, CUSTOMER_EXPORT, PRODUCT_EXPORT, TRANSACTION_EXPORT
 from tillhouse.streaming.orders import CUSTOMER_TOTALS
-from tillhouse.tables import TRANSACTIONS
+from tillhouse.tables import CUSTOMERS, TRANSACTIONS
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -54,10 +55,14 @@ def test_a_delivery_a_late_file_and_the_next_night(warehouse, tmp_path, capsys):
 
 def test_derived_tables_and_a_stream(spark, shop, tmp_path):
     shop[TRANSACTIONS].read().write.parquet(str(tmp_path / "orders"))
+    changes = f"{write_snapshot(tmp_path)}/customer_changes.parquet"
+    as_of = ["refresh", CUSTOMER_MART_AS_OF.name, "--changes", changes]
     commands = {
         ITEM_FACTS: (["derive", "item-facts", "--first", "2022-06-01", "--last", "2022-12-31"], 9),
         SESSION_SKETCHES: (["derive", "session-sketches", "--first", "2022-06-01", "--last", "2022-06-03"], 3),
+        CUSTOMERS: (["reshard", "customers", "2"], 3),
         CUSTOMER_HISTORY: (["history"], 3),
+        CUSTOMER_MART_AS_OF.table: ([*as_of, "--first", "2022-06-01", "--last", "2022-06-02"], 4),
         CUSTOMER_TOTALS: (["stream", "customer-totals", str(tmp_path / "orders")], 3),
     }
 

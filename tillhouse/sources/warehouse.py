@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import MissingInputError
 from tillhouse.sources import files
 from tillhouse.sources.stored import StoredTable, sql_literal
-from tillhouse.tables import Table
+from tillhouse.tables import OPS, Table
 
 
 class Warehouse:
@@ -60,11 +60,17 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.database(layer)}.{name} AS {query}")
 
     def attach(self, table: Table, path: str) -> None:
-        """Let Parquet files elsewhere stand in for a table, read-only and without copying them."""
-        layout = table.partitioning
+        """Let Parquet files elsewhere stand in for a table, read-only and without copying them.
+
+        Their schema is declared, since Spark would otherwise start a job to infer it at every use.
+        """
+        layout, source = table.partitioning, f"{self.database(OPS)}.attached_{table.name}"
+        location = sql_literal(files.qualified(self.spark, path))
+        self.create_layer(OPS)
+        self.spark.sql(f"DROP TABLE IF EXISTS {source}")
+        self.spark.sql(f"CREATE EXTERNAL TABLE {source} ({table.ddl}) USING parquet LOCATION {location}")
         columns = ", ".join(f"`{name}`" for name in table.columns if name != layout.column)
-        source = files.qualified(self.spark, path).replace("`", "``")
-        query = f"SELECT {columns}, {layout.expression} AS `{layout.column}` FROM parquet.`{source}`"
+        query = f"SELECT {columns}, {layout.expression} AS `{layout.column}` FROM {source}"
         self.create_view(table.layer, table.name, query)
 
     def relation(self, layer: str, name: str) -> DataFrame:
