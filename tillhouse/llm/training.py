@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize, stash
+from tillhouse.session import small_frame
 
 
 def held_out(folds: int = 5) -> Column:
@@ -30,19 +31,21 @@ class Sample:
         known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(*columns)
         known = materialize(known.join(documents.select("doc_id"), "doc_id", "semi"))
         sizes = dict(known.groupBy(label).count().collect())
-        class_size = F.when(F.col(label) == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
-
-        # About twice what is needed passes the lottery, so the windows below see a bounded number of rows.
         lottery = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / (1 << 40)
-        by_class = Window.partitionBy(label)
-        in_turn = by_class.orderBy(lottery, "doc_id")
-        chosen = known.where(lottery * class_size < self.documents).withColumn("turn", F.row_number().over(in_turn))
-        chosen = chosen.where(F.col("turn") <= self.documents // 2).drop("turn")
-        texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        texts = stash(texts.groupBy(*chosen.columns).agg(F.coalesce(F.max("text"), F.lit("")).alias("text")), "sample")
-
-        sized = texts.select("doc_id", label, F.octet_length("text").alias("size"))
-        sized = sized.where(F.col("size") <= self.text_bytes // 2).withColumn("used", F.sum("size").over(in_turn))
-        fitting = sized.where(F.col("used") <= self.text_bytes // 2)
-        weights = fitting.select("doc_id", (class_size / F.count("*").over(by_class)).alias("weight"))
-        return texts.join(F.broadcast(weights), "doc_id")
+
+        def first_of(kind: int) -> DataFrame:
+            """About twice what is needed passes the lottery, so few rows are sorted however many there are."""
+            entered = known.where((F.col(label) == kind) & (lottery * sizes.get(kind, 0) < self.documents))
+            return entered.orderBy(lottery, "doc_id").limit(self.documents // 2)
+
+        texts = documents.select("doc_id", "text").join(F.broadcast(first_of(0).union(first_of(1))), "doc_id")
+        texts = stash(texts.groupBy(*known.columns).agg(F.coalesce(F.max("text"), F.lit("")).alias("text")), "sample")
+
+        room, taken = dict.fromkeys(sizes, self.text_bytes // 2), {kind: [] for kind in sizes}
+        for _, doc_id, kind, size in sorted(texts.select(lottery, "doc_id", label, F.octet_length("text")).collect()):
+            if size <= room[kind]:
+                room[kind] -= size
+                taken[kind].append(doc_id)
+        weights = [(doc_id, sizes[kind] / len(doc_ids)) for kind, doc_ids in taken.items() for doc_id in doc_ids]
+        weighted = small_frame(documents.sparkSession, weights, "doc_id bigint, weight double")
+        return texts.join(F.broadcast(weighted), "doc_id")
