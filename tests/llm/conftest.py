@@ -7,10 +7,11 @@ import pytest
 from pyspark import cloudpickle
 
 _LOAD_WITHOUT_THE_LIBRARY = """
-import pickle, sys
+import pickle, sys, unittest.mock
 sys.modules["tillhouse"] = None
-for payload in pickle.load(sys.stdin.buffer):
-    pickle.loads(payload)
+with unittest.mock.patch("pyspark.core.broadcast._from_id"):
+    for payload in pickle.load(sys.stdin.buffer):
+        pickle.loads(payload)
 """
 
 

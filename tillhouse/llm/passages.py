@@ -13,12 +13,12 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.anchors import anchored_runs
-from tillhouse.llm.batches import Batches, chunks, excerpts, flatten, lengths, run_starts, spread, utf8
+from tillhouse.llm.batches import Batches, chunks, excerpts, flatten, lengths, run_starts, share, spread, utf8
 from tillhouse.operators.joins import join_checked
 from tillhouse.scratch import freeing_shuffles, materialize, stash
 from tillhouse.session import shuffle_partitions
@@ -33,8 +33,10 @@ _RUN = [("doc_id", "<i8"), ("part", "<i4"), ("start", "<i4"), ("windows", "<i4")
 _ANCHORED = np.dtype([*_RUN, ("anchor", "<u4"), ("frequent", "?")])
 _ROUTED = np.dtype([*_RUN, ("route", "<i8")])
 
-# An anchor is frequent if one chunk of texts has it so often.
+# An anchor is frequent if a sample has it so often. The sample is a share of the texts, between two sizes.
 _FREQUENT_RUNS = 32
+_SAMPLED_SHARE, _MOST_SAMPLED_BYTES = 1 / 256, 1 << 30
+_MOST_FREQUENT_ANCHORS = 4_000_000
 # The modulus and a multiplier of a Lehmer generator.
 _PRIME, _MULTIPLIER = 2**31 - 1, 742938285
 
@@ -46,7 +48,8 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     between them in packed blocks, at about eight bytes a run.
     """
     total = texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    routing = _Routing(window, max(total // SHELF_BYTES + 1, shuffle_partitions(texts.sparkSession)))
+    shelves = max(total // SHELF_BYTES + 1, shuffle_partitions(texts.sparkSession))
+    routing = _Routing(window, shelves, share(texts.sparkSession, _frequent_anchors(texts, window, total)))
     shelved = texts.withColumn("shelf", routing.shelf_of(F.col("doc_id")).cast("int")).repartition("shelf")
     shelved = with_parts(shelved, "shelf").withColumn("bytes", utf8("bytes"))
     anchored = shelved.mapInArrow(routing.anchor, _PACKED)
@@ -62,7 +65,10 @@ def with_parts(texts: DataFrame, *partitioned_by: str) -> DataFrame:
 
 
 def split_crowded_routes(passages: DataFrame, window: int, route_bytes: int) -> DataFrame:
-    """Cut the passages of routes with over ``route_bytes`` anew: by longer anchors, then by whole windows."""
+    """Cut the passages of routes with over ``route_bytes`` anew: by longer anchors, then by whole windows.
+
+    Each step also brings copies side by side and collapses them, so a passage that every shelf has dwindles.
+    """
     for anchor_bytes in (window * 4 // 5, window):
         indexed = passages.where("bytes IS NOT NULL")
         sizes = indexed.groupBy("route").agg(F.sum(F.col("end") - F.col("start")).alias("size"))
@@ -70,7 +76,7 @@ def split_crowded_routes(passages: DataFrame, window: int, route_bytes: int) ->
         if crowded.isEmpty():
             break
         moving, staying = (join_checked(indexed, crowded, "route", "doc_id", how) for how in ("semi", "anti"))
-        moved = moving.mapInArrow(_Rerouting(window, anchor_bytes).cut_anew, _PASSAGES)
+        moved = moving.sortWithinPartitions("bytes").mapInArrow(_Rerouting(window, anchor_bytes).cut_anew, _PASSAGES)
         passages = passages.where("bytes IS NULL").unionByName(staying).unionByName(stash(moved, "passages"))
     return passages
 
@@ -84,30 +90,43 @@ def covered_copies(texts: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     return doc_ids > earliest[kinds]
 
 
+def _frequent_anchors(texts: DataFrame, window: int, total_bytes: int) -> np.ndarray:
+    """The anchors that would overload a shelf, in order. Any choice of them gives the same repeats."""
+
+    def list_anchors(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in chunks(lengths(batch[0]), SHELF_BYTES):
+                *_, anchors = anchored_runs(*flatten(batch[0][rows]), window, window // 2)
+                yield pa.record_batch({"anchor": anchors.view(np.int64)})
+
+    sampled_bytes = min(max(total_bytes * _SAMPLED_SHARE, SHELF_BYTES), _MOST_SAMPLED_BYTES)
+    sample = texts.sample(sampled_bytes / max(total_bytes, sampled_bytes), seed=0).select(utf8("bytes"))
+    counts = sample.mapInArrow(list_anchors, "anchor bigint").groupBy("anchor").count()
+    frequent = counts.where(F.col("count") >= _FREQUENT_RUNS).select("anchor").limit(_MOST_FREQUENT_ANCHORS)
+    return np.sort(frequent.toArrow()["anchor"].to_numpy().view(np.uint64))
+
+
 @dataclass(frozen=True)
 class _Routing:
     window: int
     shelves: int
+    frequent: Broadcast
 
     def shelf_of(self, doc_ids: Ids) -> Ids:
         """Arithmetic on which Spark and NumPy agree, for negative ids too."""
         return (doc_ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % self.shelves
 
     def anchor(self, batches: Batches) -> Batches:
-        """Send each run to its anchor's shelf. Of a frequent anchor one goes there, and the rest anywhere."""
+        """Send each run to its anchor's shelf. Those of a frequent anchor need not meet, and are spread out."""
+        listed = np.append(self.frequent.value, ~np.uint64(0))
         for batch in batches:
             for rows in chunks(lengths(batch["bytes"]), SHELF_BYTES):
                 chunk = batch[rows]
                 texts, starts, windows, anchors = anchored_runs(*flatten(chunk["bytes"]), self.window, self.window // 2)
-                shelves = (anchors >> 32) % self.shelves
-                ordered = np.sort(anchors)
-                later = ordered[_FREQUENT_RUNS - 1 :]
-                frequent = pc.is_in(anchors, pa.array(later[later == ordered[: len(later)]]))
-                frequent = frequent.to_numpy(zero_copy_only=False)
-                salted = np.delete(np.flatnonzero(frequent), np.unique(anchors[frequent], return_index=True)[1])
-
                 doc_ids, parts = chunk["doc_id"].to_numpy()[texts], chunk["part"].to_numpy()[texts]
-                shelves[salted] = self.shelf_of(doc_ids[salted])
+                frequent = listed[listed.searchsorted(anchors)] == anchors
+                shelves = (anchors >> 32) % self.shelves
+                shelves[frequent] = self.shelf_of(doc_ids[frequent])
                 runs = np.rec.fromarrays([doc_ids, parts, starts, windows, anchors, frequent], dtype=_ANCHORED)
                 yield _pack(runs, shelves)
 
