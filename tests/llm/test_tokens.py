@@ -70,7 +70,7 @@ def test_a_seam_may_ripple_through_a_long_run(vocabulary, by_tiktoken, text):
 
 
 def test_a_full_cache_forgets_words_and_stays_right():
-    cache = WordCache(lambda words: pa.array(map(list, words), pa.list_(pa.int32())), capacity=10)
+    cache = WordCache(lambda words: pa.array(map(list, words.to_pylist()), pa.list_(pa.int32())), capacity=10)
     for seed in range(5):
         text = prose(random.Random(seed % 3), 50)
         assert cache.encode(pa.array([text])).to_pylist() == [list(text.encode())]

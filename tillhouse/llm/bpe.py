@@ -103,14 +103,14 @@ class Vocabulary:
                     offer(start, ends[end])
         return tuple(piece[start:end] for start, end in enumerate(ends) if end)
 
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         ranks, split = self._ranks, regex.compile(SPLIT_PATTERN).findall
 
         def ids(word: bytes) -> list[int]:
             pieces = map(str.encode, split(word.decode()))
             return [ranks[token] for piece in pieces for token in ((piece,) if piece in ranks else self.reduce(piece))]
 
-        return pa.array(map(ids, words), pa.list_(pa.int32()))
+        return pa.array(map(ids, words.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
 
     def _concatenated(self, ids: np.ndarray) -> np.ndarray:
         if len(ids) <= _LEAF_TOKENS:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm import bpe
-from tillhouse.llm.batches import chunked_udf, flatten_lists
+from tillhouse.llm.batches import Batches, flatten_lists
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.quality import KEEP_FROM, QualityModel
@@ -87,8 +87,7 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TokenStore(spark, new_folder(spark, "token-store"))
     encoder = TextEncoder.read(tokenizer_file(STORE_TOKENIZER))
     store.write(read_table(spark, data_dir, "documents"), encoder, END_OF_DOCUMENT)
-    checksum = chunked_udf(_checksums, "bigint")("token_ids")
-    return store.read().select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    return store.read().mapInArrow(_with_checksums, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -124,6 +123,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (score > FLAG_FROM).alias("toxic"), score.alias("score"), *kinds)
 
 
-def _checksums(token_ids: pa.ListArray) -> pa.Array:
-    ids, offsets = flatten_lists(token_ids)
-    return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])), pa.int64())
+def _with_checksums(batches: Batches) -> Batches:
+    for batch in batches:
+        ids, offsets = flatten_lists(batch["token_ids"])
+        checksums = [zlib.crc32(own.astype("<u4")) for own in np.split(ids, offsets[1:-1])]
+        yield batch.drop_columns("token_ids").append_column("ids_crc32", pa.array(checksums, pa.int64()))

@@ -4,14 +4,15 @@ A store is a folder of two tables:
 
 ``tokens``
     One row per document, ascending by id within and across files: ``doc_id``, ``shard``, ``offset`` (the ids
-    before it in its shard), ``n_tokens`` and the list ``token_ids``. Ids are dictionary-encoded, at about two
-    bytes each; the other columns are delta-encoded. Row groups and pages have a set size and every page is
+    before it in its shard), ``n_tokens`` and the list ``token_ids``. Ids are dictionary-encoded, at two bytes each
+    or less; the other columns are delta-encoded. Row groups and pages have a set size and every page is
     indexed, so a filter on ``doc_id`` or ``offset`` reads few pages, and reading metadata reads no ids.
 ``shards``
     One row per file, written last: ``shard``, ``shard_start`` (the ids before it) and ``shard_tokens``.
 """
 
 import json
+import os
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import Batches, chunks, flatten_lists, lengths, list_array, offsets_of, share, valid_text
-from tillhouse.llm.words import BYTES_PER_CALL, WordCache
+from tillhouse.llm.words import BYTES_PER_CALL, WordCache, phrases
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_tokens bigint"
-_WORDS_PER_CALL = 512
+_WORDS_PER_PHRASE = 128
+_PHRASES_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -75,15 +77,17 @@ class TextEncoder:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
-    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
-        groups = batched(map(bytes.decode, words), _WORDS_PER_CALL)
-        encodings = (self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False) for group in groups)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
-        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets))
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The library is twice as fast on phrases as on single words. The tokens' lengths tell them apart again."""
+        calls = batched(phrases(words, _WORDS_PER_PHRASE), _PHRASES_PER_CALL)
+        answers = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for answer in answers for encoding in answer), np.int32)
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(lengths(words))))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -137,9 +141,10 @@ class TokenStore:
                     )
                     written += len(ids)
 
-        texts = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
+        texts = documents.select(F.col("doc_id").cast("bigint"), "text")
         ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode_shard, _TOKENS)
+        shards = ordered.withColumns({"text": valid_text("text"), "shard": F.spark_partition_id()})
+        encoded = shards.mapInArrow(encode_shard, _TOKENS)
         encoded.write.options(**layout.options()).parquet(f"{self.folder}/tokens")
 
         sizes = self._tokens().groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))

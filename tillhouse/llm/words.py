@@ -20,7 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # So many words and their tokens take about 50 MB.
 REMEMBERED_WORDS = 1_200_000
 # Each call scans all remembered words, so it should bring about this much text.
-BYTES_PER_CALL = 4 << 20
+BYTES_PER_CALL = 6 << 20
 
 _UNSURE, _SPACE, _BREAK, _LETTER, _MARK, _FOREIGN = range(6)
 _KINDS = np.full(256, _UNSURE, np.uint8)
@@ -43,11 +43,11 @@ class WordCache:
     When the cache is full it forgets its newer half, since frequent words are the first to be seen.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], pa.ListArray], capacity: int = REMEMBERED_WORDS):
+    def __init__(self, encode_words: Callable[[pa.BinaryArray], pa.ListArray], capacity: int = REMEMBERED_WORDS):
         self._encode_words = encode_words
         self._capacity = capacity
-        self._words = pa.array([], pa.binary())
-        self._tokens = pa.array([], pa.list_(pa.int32()))
+        self._words = pa.chunked_array([], pa.binary())
+        self._tokens = pa.chunked_array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of valid UTF-8 texts without nulls."""
@@ -61,15 +61,24 @@ class WordCache:
         if len(self._words) > self._capacity:
             self._words, self._tokens = self._words[: self._capacity // 2], self._tokens[: self._capacity // 2]
         matches = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        seen, remembered = matches.drop_null().to_numpy(), self._tokens.filter(matches.is_valid())
+        unseen = np.delete(np.arange(len(words)), seen)
+        new_words = words.take(unseen)
+        new_tokens = self._encode_words(new_words)
         self._tokens, self._words = (
-            pa.concat_arrays([self._tokens, self._encode_words(unseen.to_pylist())]),
-            pa.concat_arrays([self._words, unseen]),
+            pa.chunked_array([*self._tokens.chunks, new_tokens]),
+            pa.chunked_array([*self._words.chunks, new_words]),
         )
-        return self._tokens.take(places)
+        return pa.concat_arrays([*remembered.chunks, new_tokens]).take(np.argsort(np.append(seen, unseen)))
+
+
+def phrases(words: pa.BinaryArray, most_words: int) -> list[str]:
+    """Join neighbouring words where that changes no match: before a blank with something visible after it."""
+    data, offsets = flatten(words)
+    starts = offsets[:-1]
+    joins = (data[starts] == ord(" ")) & (_KINDS[data[np.minimum(starts + 1, offsets[1:] - 1)]] >= _LETTER)
+    joins[::most_words] = False
+    return binary_array(data, offsets[np.append(~joins, True)]).cast(pa.string()).to_pylist()
 
 
 def word_limits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -78,7 +87,7 @@ def word_limits(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     They are: before the last white space ahead of something visible; after it too, unless it is a blank,
     which joins what follows; and between an ASCII letter and an ASCII digit or sign.
     """
-    kinds = _KINDS.take(data)
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     broken = (before == _BREAK) & (after >= _LETTER)
     cut = np.zeros(len(data) + 1, bool)
