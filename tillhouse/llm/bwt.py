@@ -13,9 +13,10 @@ import numpy as np
 
 from tillhouse.llm.batches import offsets_of, run_starts
 
+SHARD_BYTES = 1 << 14
+
 # Three 16-bit ranks and a 16-bit position make one 64-bit sort key.
 _POSITION_BITS = 16
-SHARD_BYTES = 1 << _POSITION_BITS
 
 
 @dataclass(frozen=True)
@@ -50,23 +51,27 @@ def merge(shards: Sequence[Shard], depth: int) -> tuple[np.ndarray, np.ndarray]:
     The texts are never read. ``rows`` interleaves the shards' rows by their first h bytes. Dealing the rows
     out by their BWT byte, in that order, and stepping each one byte back within its shard, gives the order
     by h + 1 bytes. Two neighbours then share h + 1 bytes if that byte is the same and they shared h before.
+    Each pass takes two such steps at once, so common prefixes are counted in pairs of bytes.
     """
     preceding = np.concatenate([shard.preceding for shard in shards])
     firsts = offsets_of([len(shard.preceding) for shard in shards])[:-1].tolist()
-    step_back = np.concatenate([_step_back(shard) + first for shard, first in zip(shards, firsts, strict=True)])
-    new_byte = run_starts(np.sort(preceding, kind="stable"))
+    one_back = np.concatenate([_step_back(shard) + first for shard, first in zip(shards, firsts, strict=True)])
+    preceding_pair = preceding[one_back].astype(np.uint16) << 8 | preceding
 
     rows = np.arange(len(preceding), dtype=np.int32)
     blocks = np.zeros(len(rows), np.int32)
     common = np.zeros(len(rows), np.min_scalar_type(depth))
     differs = np.ones(len(rows), bool)
-    for _ in range(depth):
-        dealt = np.argsort(_gather(preceding, rows), kind="stable")
-        rows, blocks = _gather(step_back, _gather(rows, dealt)), _gather(blocks, dealt)
-        np.not_equal(blocks[1:], blocks[:-1], out=differs[1:])
-        differs[new_byte] = True
-        common += ~differs
-        np.cumsum(differs, out=blocks)
+    strides = [(1, preceding, one_back, depth % 2), (2, preceding_pair, one_back[one_back], depth // 2)]
+    for stride, symbols, back, passes in strides:
+        new_symbol = run_starts(np.sort(symbols, kind="stable"))
+        for _ in range(passes):
+            dealt = np.argsort(_gather(symbols, rows), kind="stable")
+            rows, blocks = _gather(back, _gather(rows, dealt)), _gather(blocks, dealt)
+            np.not_equal(blocks[1:], blocks[:-1], out=differs[1:])
+            differs[new_symbol] = True
+            common += ~differs * np.uint8(stride)
+            np.cumsum(differs, out=blocks)
     return np.concatenate([shard.positions for shard in shards])[rows], common
 
 

@@ -14,6 +14,7 @@ from tillhouse.llm.anchors import WORD_BYTES
 from tillhouse.llm.batches import (
     binary_array,
     chunked_udf,
+    chunks,
     flatten,
     lengths,
     list_array,
@@ -29,7 +30,8 @@ MIN_BYTES = 50
 ROUTE_BYTES = 2 << 20
 
 # Small routes share an index of about this size, which stays in the processor's cache.
-_INDEX_BYTES = 3 * SHARD_BYTES
+_INDEX_BYTES = 2 * SHARD_BYTES
+_GROUP_BYTES = 4 * _INDEX_BYTES
 _SPAN = ["doc_id", "part", "start", "end"]
 
 
@@ -82,14 +84,18 @@ def _textless() -> Column:
 def _repeated_spans(texts: DataFrame, window: int, route_bytes: int) -> DataFrame:
     passages = split_crowded_routes(candidate_passages(texts, window), window, route_bytes)
     covered, indexed = passages.where("bytes IS NULL"), passages.where("bytes IS NOT NULL")
-    indexes = (indexed.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // _INDEX_BYTES + 1
+    groups = (indexed.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // _GROUP_BYTES + 1
 
-    def search_index(group: pa.Table) -> pa.Table:
+    def search_routes(group: pa.Table) -> pa.Table:
         copies = covered_copies(group["bytes"].combine_chunks(), group["doc_id"].to_numpy())
-        return pa.concat_tables([group.select(_SPAN).filter(copies), _search(group.filter(~copies), window)])
-
-    groups = indexed.withColumn("index", F.pmod(F.xxhash64("route"), F.lit(indexes))).groupBy("index")
-    found = groups.applyInArrow(search_index, covered.select(_SPAN).schema)
+        distinct = group.filter(~copies).sort_by("route")
+        limits = np.append(run_starts(distinct["route"].to_numpy()), len(distinct))
+        sizes = np.diff(offsets_of(lengths(distinct["bytes"]))[limits])
+        indexes = (distinct[limits[routes.start] : limits[routes.stop]] for routes in chunks(sizes, _INDEX_BYTES))
+        return pa.concat_tables([group.select(_SPAN).filter(copies), *(_search(index, window) for index in indexes)])
+
+    grouped = indexed.withColumn("group", F.pmod(F.xxhash64("route"), F.lit(groups))).groupBy("group")
+    found = grouped.applyInArrow(search_routes, covered.select(_SPAN).schema)
     return found.unionByName(covered.select(_SPAN))
 
 
