@@ -78,7 +78,7 @@ def late_click_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     with sandbox(spark) as warehouse:
         landing = shop.stage(warehouse, CLICK_EXPORT)
         refresh.rebuild_days(warehouse, TRAFFIC_MART, shop.clicks, days_of(shop.clicks, "event_time"))
-        report = flow.absorb_late_clicks(warehouse, CLICK_EXPORT.path_in(landing)).raise_failures()
+        report = flow.absorb_late_clicks(warehouse, CLICK_EXPORT.path_in(landing), REPORTING_PERIOD).raise_failures()
         rebuilt = [outcome.mart_date for outcome in report.outcomes]
         return warehouse[DAILY_TRAFFIC].read_files().withColumn("refreshed", on_days("event_date", rebuilt))
 
