@@ -103,6 +103,16 @@ def test_categories_are_learned_in_order_and_found_in_long_and_odd_texts(spark):
     assert verdicts == [(1, 0, 1), (0, 1, 1), (0, 1, 1)] + [(0, 0, 0)] * (len(ODD_TEXTS) + 1)
 
 
+def test_an_unseen_form_of_an_abusive_word_is_known_by_its_stem(spark):
+    # The abuse is made up for the test. No two texts have the same form of it.
+    dice = random.Random(4)
+    texts = [prose(dice, 20) + f" grübn{at}ik" * (at % 4 == 0) for at in range(200)]
+    labels = frame(spark, [(at, 1, int(at % 4 == 0)) for at in range(200)], LABELS)
+    model = ToxicityModel.fit(frame(spark, list(enumerate(texts))), labels)
+    scored = model.score(frame(spark, list(enumerate(["GRÜBNIKOWIE", "grüb", "grübeln"])))).collect()
+    assert [round(row.toxicity.toxic) for row in scored] == [1, 0, 0]
+
+
 def test_toxicity_is_predicted_on_held_out_documents(spark, large_sample):
     documents, labels = (queries.read_table(spark, large_sample, name) for name in ("documents", "labels"))
     model = ToxicityModel.fit(documents, labels.where(~held_out()), cues=CUES)

@@ -27,7 +27,7 @@ class Chaining:
 
 @dataclass(frozen=True)
 class Occurrences:
-    """A sparse matrix of ones with ``size`` rows: text ``texts[i]`` contains word ``words[i]``."""
+    """A sparse matrix of counts with ``size`` rows: text ``texts[i]`` has one more of word ``words[i]``."""
 
     size: int
     texts: np.ndarray

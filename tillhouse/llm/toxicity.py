@@ -14,6 +14,8 @@ from tillhouse.llm.chains import Chaining, Link, Occurrences, fit_chain, predict
 from tillhouse.llm.training import Sample
 
 FLAG_FROM = 0.5
+# Cutting words to their first letters is a stemmer that needs no knowledge of the language.
+STEM_LETTERS = 5
 
 # Common English words that tell which kind of abuse a text is, once it is known to be toxic.
 CUES = {
@@ -25,7 +27,7 @@ CUES = {
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """One link for each of ``categories``, over the ``vocabulary`` of words that any of them weighs."""
+    """One link for each of ``categories``, over the ``vocabulary`` of words and stems that any of them weighs."""
 
     categories: Sequence[str]
     vocabulary: pa.Array
@@ -53,29 +55,29 @@ class ToxicityModel:
         drawn = drawn.withColumn("text", chunked_udf(_distinct_words, "array<string>")(valid_text("text")))
         examples = drawn.toArrow().sort_by("doc_id")
         words = examples["text"].combine_chunks()
-        coded = words.flatten().dictionary_encode()
-        seen = Occurrences(len(words), words.value_parent_indices().to_numpy(), coded.indices.to_numpy())
+        vocabulary = _with_stems(words.flatten().unique()).drop_null().unique()
+        seen = _occurrences(words, vocabulary)
 
         given = [examples[name].cast(pa.float64()).to_numpy() for name in categories]
-        cued = [pc.is_in(coded.dictionary, pa.array(cue, pa.string())).to_numpy(False) for cue in cues.values()]
+        cued = [pc.is_in(vocabulary, pa.array(cue, pa.string())).to_numpy(False) for cue in cues.values()]
         implied = [given[-1] * (np.bincount(seen.texts[cue[seen.words]], minlength=seen.size) > 0) for cue in cued]
-        links = fit_chain(seen, len(coded.dictionary), np.column_stack([*implied, *given]), chaining)
+        links = fit_chain(seen, len(vocabulary), np.column_stack([*implied, *given]), chaining)
 
         used = np.flatnonzero(np.any([link.word_weights for link in links], axis=0))
         links = [Link(link.word_weights[used], link.other_weights) for link in links]
-        return cls([*cues, *categories], coded.dictionary.take(used), links)
+        return cls([*cues, *categories], vocabulary.take(used), links)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add or replace ``toxicity``, a struct with the probability of each category, for even prior odds.
 
         Only the whole ``text`` is read, row by row and without a shuffle. A word counts once wherever it
-        stands, so a long text does not dilute it. A null or empty text has no words.
+        stands, so a long text does not dilute it. Each word also brings its stem, so forms that no labelled
+        text had count too. A null or empty text has no words, and repeated rows are each scored.
         """
         categories, vocabulary, links = self.categories, self.vocabulary, self.links
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            words = _words(texts)
-            seen = _occurrences(words, pc.index_in(words.flatten(), vocabulary))
+            seen = _occurrences(_words(texts), vocabulary)
             return pa.StructArray.from_arrays(list(predict_chain(links, seen).T), categories)
 
         fields = ", ".join(f"`{name}` double" for name in categories)
@@ -86,16 +88,32 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+")
 
 
-def _occurrences(words: pa.ListArray, numbers: pa.Array) -> Occurrences:
-    """Each text's distinct words among those that have a number."""
-    texts = words.value_parent_indices().filter(numbers.is_valid()).to_numpy()
-    keys = np.sort(texts << 32 | numbers.drop_null().to_numpy())
-    keys = keys[run_starts(keys)]
-    return Occurrences(len(words), keys >> 32, keys.astype(np.int32))
+def _with_stems(words: pa.Array) -> pa.Array:
+    """The words, and then their stems, marked with a hyphen. A word that is too short has a null stem."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "-", "")
+    return pa.concat_arrays([words, pc.if_else(pc.less(pc.utf8_length(words), STEM_LETTERS), None, stems)])
+
+
+def _occurrences(words: pa.ListArray, vocabulary: pa.Array) -> Occurrences:
+    """Each text's distinct words and the stem of each, as far as the vocabulary has them."""
+    coded = words.flatten().dictionary_encode()
+    numbers = pc.index_in(_with_stems(coded.dictionary), vocabulary).fill_null(-1).to_numpy().reshape(2, -1)
+    texts, codes = _once_per_text(words, coded, wanted=(numbers >= 0).any(axis=0))
+    seen = Occurrences(len(words), np.tile(texts, 2), numbers.take(codes, axis=1).ravel())
+    return seen.where(seen.words >= 0)
 
 
 def _distinct_words(texts: pa.Array) -> pa.ListArray:
     words = _words(texts)
     coded = words.flatten().dictionary_encode()
-    seen = _occurrences(words, coded.indices)
-    return list_array(coded.dictionary.take(seen.words), np.searchsorted(seen.texts, np.arange(len(texts) + 1)))
+    rows, codes = _once_per_text(words, coded, wanted=np.ones(len(coded.dictionary), bool))
+    return list_array(coded.dictionary.take(codes), np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+
+def _once_per_text(words: pa.ListArray, coded: pa.DictionaryArray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and the code of a ``wanted`` word in it, in order."""
+    codes = coded.indices.to_numpy()
+    chosen = wanted[codes]
+    keys = np.sort(words.value_parent_indices().to_numpy()[chosen] << 32 | codes[chosen])
+    keys = keys[run_starts(keys)]
+    return (keys >> 32).astype(np.int32), keys.astype(np.int32)
