@@ -101,6 +101,13 @@ def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     assert sorted(left.collect()) == [(*row, "mine", "mine") for row in kept]
 
 
+def test_a_split_character_costs_no_other_and_makes_no_new_one(spark):
+    # Of the bytes of "é" and "ĩ" the last is shared, of "é" and "è" the first, and of the two faces three.
+    shared, damaged = "x" * 60, "\N{REPLACEMENT CHARACTER} stays"
+    rows = [(1, f"é{shared}é"), (2, f"aĩ{shared}èz"), (3, f"{shared}🙂"), (4, f"{shared}🙃{damaged}")]
+    assert sorted(without_repeats(frame(spark, rows)).collect()) == [rows[0], (2, "az"), (3, "🙂"), (4, damaged)]
+
+
 def test_the_query_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.001")
     expected = [

@@ -32,15 +32,19 @@ ROUTE_BYTES = 2 << 20
 # Small routes share an index of about this size, which stays in the processor's cache.
 _INDEX_BYTES = 2 * SHARD_BYTES
 _GROUP_BYTES = 4 * _INDEX_BYTES
+_MOST_CONTINUATION_BYTES = 3
 _SPAN = ["doc_id", "part", "start", "end"]
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, route_bytes: int = ROUTE_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, route_bytes: int = ROUTE_BYTES, whole_characters: bool = False
+) -> DataFrame:
     """Cut each byte that lies in a string of ``min_bytes`` which a document with a smaller ``doc_id`` has too.
 
     Every row comes back with ``removed``, the maximal runs ``(start, end)`` of cut bytes of its ``text`` in
     order, and ``kept``, the remaining bytes. Columns of those names are replaced. A cut may split a UTF-8
-    character. Strings are judged on the input, and repeats within one document stay.
+    character, unless ``whole_characters`` widens it. Strings are judged on the input, and repeats within one
+    document stay.
 
     A null text is empty. Rows that share an id are parts of one document and never cut each other. A row
     without an id has no place in the order, so it neither loses bytes nor causes a loss. ``route_bytes``
@@ -48,13 +52,17 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, route_bytes
     """
     if not 2 * WORD_BYTES <= min_bytes <= SHARD_BYTES // 2:
         raise ValueError(f"min_bytes must lie between {2 * WORD_BYTES} and {SHARD_BYTES // 2}")
+
+    def cut_texts(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+        return _cut(texts, spans, whole_characters)
+
     rows = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("bytes"), _textless())
     ordered, unordered = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
 
     spans = _repeated_spans(ordered.select("doc_id", "bytes"), min_bytes, route_bytes)
     per_text = spans.groupBy("doc_id").agg(F.collect_list(F.struct("part", "start", "end")).alias("spans"))
     marked = with_parts(ordered).join(per_text, "doc_id", "left").unionByName(unordered, allowMissingColumns=True)
-    cut = chunked_udf(_cut, "removed array<struct<start: int, end: int>>, kept binary")
+    cut = chunked_udf(cut_texts, "removed array<struct<start: int, end: int>>, kept binary")
     own_spans = F.filter("spans", lambda span: span["part"] == F.col("part"))
     document = F.col("document").withField("text", F.col("bytes").cast("string"))
     document = document.withField("removed", F.col("cut.removed")).withField("kept", F.col("cut.kept"))
@@ -64,14 +72,12 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, route_bytes
 def without_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """The documents, in their own columns, with ``text`` reduced to what :func:`remove_repeats` keeps.
 
-    If a cut splits a character, its remains are dropped, and so are the text's replacement characters. A
-    document that loses all of its text is dropped; one that loses nothing is unchanged, even if it is empty.
+    A character goes whole if any of its bytes is cut, and all others stay as they are. A document that loses
+    all of its text is dropped; one that loses nothing is unchanged, even if it is empty.
     """
     wrapped = documents.select("doc_id", "text", _textless())
-    cut = remove_repeats(wrapped, min_bytes).withColumn("touched", F.size("removed") > 0)
-    remainder = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
-    exact = F.try_validate_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("touched"), F.coalesce(exact, remainder)).otherwise(F.col("text"))
+    cut = remove_repeats(wrapped, min_bytes, whole_characters=True).withColumn("touched", F.size("removed") > 0)
+    text = F.when(F.col("touched"), F.col("kept").cast("string")).otherwise(F.col("text"))
     left = cut.withColumn("text", text).where(~F.col("touched") | (F.col("text") != ""))
     return left.withColumn("document", F.col("document").withField("text", F.col("text"))).select("document.*")
 
@@ -117,11 +123,16 @@ def _search(passages: pa.Table, window: int) -> pa.Table:
     return pa.table([*origins.columns, starts.astype(np.int32), ends.astype(np.int32)], names=_SPAN)
 
 
-def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+def _cut(texts: pa.Array, spans: pa.ListArray, whole_characters: bool) -> pa.StructArray:
     """Merge each text's overlapping or touching spans, and take them out."""
     data, offsets = flatten(texts)
     rows = np.repeat(np.arange(len(texts)), lengths(spans))
     starts, ends = (spans.flatten().field(name).to_numpy() + offsets[rows] for name in ("start", "end"))
+    if whole_characters:
+        continues = np.append((data & 0xC0) == 0x80, False)
+        continues[offsets] = False
+        for _ in range(_MOST_CONTINUATION_BYTES):
+            starts, ends = starts - continues[starts], ends + continues[ends]
     order = np.argsort(starts)
     starts, ends = starts[order], np.maximum.accumulate(ends[order])
     heads = run_starts(rows, np.cumsum(starts > np.roll(ends, 1)))
