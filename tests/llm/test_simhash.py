@@ -78,9 +78,12 @@ def test_odd_rows_match_brute_force(spark, odd_rows):
 
 
 def test_one_document_of_each_group_stays(spark, odd_rows):
-    kept = without_near_duplicates(frame(spark, odd_rows, clashing=["place", "document"])).collect()
+    unique = [(None, "nobody's text"), (99, "another text under a used id")]
+    clashing = ["place", "document", "member", "leader"]
+    kept = without_near_duplicates(frame(spark, [*odd_rows, *unique], clashing=clashing)).collect()
     firsts = {row[2] for row in plain_groups(odd_rows)} - {None}
-    assert sorted(kept) == sorted({(*row, "mine", "mine") for row in odd_rows if row[0] in firsts})
+    expected = {row for row in odd_rows if row[0] in firsts} | set(unique)
+    assert Counter(map(tuple, kept)) == Counter((*row, *["mine"] * len(clashing)) for row in expected)
 
 
 def test_the_query_matches_brute_force(spark, data_root):

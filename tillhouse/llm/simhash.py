@@ -4,7 +4,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -38,36 +38,24 @@ def near_duplicates(
     repeated. A row without an id links too; a component with no id at all has a null ``component_id``.
     Other columns are ignored.
     """
-
-    def fingerprint_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
-
-    fingerprinted = chunked_udf(fingerprint_texts, "bigint")(utf8("text"))
-    prints = materialize(documents.select("doc_id", fingerprinted.alias("fingerprint")))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-    classes = materialize(classes)
-    labels = connected_components(close_pairs(classes, max_distance, block_size))
-    labelled = join_checked(classes, labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "first_id", "left")
-    grouped = labelled.where("component IS NOT NULL OR rows > 1")
-    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
-
-    firsts = materialize(grouped.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    members = materialize(join_checked(grouped, firsts, "component", "fingerprint", "inner"))
-    joined = join_checked(prints, members.select("fingerprint", "component_id"), "fingerprint", "doc_id", "left")
-    return joined.select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+    groups = _groups(documents, F.col("doc_id"), shingle_words, max_distance, block_size)
+    return groups.toDF("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the smallest id of each group, in its own columns.
+    """Exactly one row of each group of :func:`near_duplicates`, in its own columns: the one with the smallest id.
 
-    Rows without an id are dropped. Of rows that share an id, the one whose text sorts first stays.
+    A row without an id stays only if no row of its group has one. Rows that share an id are judged each by
+    its own text. Ties within a group are broken by a hash of the text, and then by the other columns.
     """
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    keyed = documents.select("doc_id", F.struct("*").alias("document")).repartition("doc_id")
-    kept = keyed.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
+    member = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    groups = _groups(documents, member, shingle_words, max_distance, BLOCK_SIZE)
+    keyed = documents.select(member.alias("member"), F.struct("*").alias("document")).repartition("member")
+    kept = keyed.join(groups.where("member = leader").select("member"), "member", "semi")
+    other_columns = F.col("document").withField("text", F.lit("")).cast("string")
+    place = F.row_number().over(Window.partitionBy("member").orderBy(other_columns))
     return kept.withColumn("place", place).where("place = 1").select("document.*")
 
 
@@ -82,3 +70,24 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     places = hashes.view(np.uint8).reshape(-1, 8) + np.arange(0, 8 * 256, 256)
     ones = np.bincount(places.ravel(), minlength=8 * 256).reshape(8, 256) @ _BITS
     return int.from_bytes(np.packbits(2 * ones > len(hashes), bitorder="little"), "little", signed=True)
+
+
+def _groups(documents: DataFrame, member: Column, shingle_words: int, max_distance: int, block_size: int) -> DataFrame:
+    """Each row's ``member`` key, its ``fingerprint``, and its group's smallest key as ``leader``."""
+
+    def fingerprint_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()], pa.int64())
+
+    fingerprinted = chunked_udf(fingerprint_texts, "bigint")(utf8("text"))
+    prints = materialize(documents.select(member.alias("member"), fingerprinted.alias("fingerprint")))
+    classes = prints.groupBy("fingerprint").agg(F.min("member").alias("smallest"), F.count("*").alias("rows"))
+    classes = materialize(classes)
+    labels = connected_components(close_pairs(classes, max_distance, block_size))
+    labelled = join_checked(classes, labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "smallest", "left")
+    grouped = labelled.where("component IS NOT NULL OR rows > 1")
+    grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
+
+    leaders = materialize(grouped.groupBy("component").agg(F.min("smallest").alias("leader")))
+    led = materialize(join_checked(grouped, leaders, "component", "fingerprint", "inner"))
+    joined = join_checked(prints, led.select("fingerprint", "leader"), "fingerprint", "member", "left")
+    return joined.select("member", "fingerprint", F.coalesce("leader", "member").alias("leader"))
