@@ -5,6 +5,9 @@ last return the columns that they were given. What happens to null, empty and re
 the operator that a stage calls.
 """
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from tillhouse.llm.queries import BPE_RANKS, SOURCE_WEIGHTS, quality_model, read
 from tillhouse.llm.repeats import without_repeats
 from tillhouse.llm.simhash import without_near_duplicates
 from tillhouse.llm.words import tokenizer_file
-from tillhouse.scratch import stash
+from tillhouse.scratch import new_folder, temporary_stashes
+from tillhouse.sources.files import matching
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +58,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Results go to ``work_dir``, or to a new place in the shared folder. Giving the same ``work_dir`` for the same
+    documents again resumes after the last stage that finished. Each attempt writes to a folder of its own, so
+    one that was cut short is neither read nor in the way.
+    """
+    work_dir = work_dir or new_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), name)
+        if finished := matching(spark, f"{work_dir}/{name}/*/_SUCCESS"):
+            folder = posixpath.dirname(min(finished))
+        else:
+            folder = f"{work_dir}/{name}/{uuid.uuid4().hex}"
+            with temporary_stashes(spark):
+                stage(spark, docs, sf_dir).write.parquet(folder, compression="zstd")
+        docs = spark.read.parquet(folder)
     return docs
 
 
