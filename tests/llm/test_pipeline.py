@@ -1,5 +1,9 @@
 import random
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.corpus import frame, table_rows
 from tillhouse.llm import bpe
@@ -45,3 +49,18 @@ def test_empty_tables_give_no_tokens(spark, tmp_path):
     frame(spark, [], "doc_id bigint, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and {"doc_id", "token_ids", "n_tokens"} <= set(result.columns)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def run(**endings):
+        def appending(ending):
+            return lambda spark, docs, sf_dir: docs.withColumn("text", F.concat("text", ending))
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, appending(each)) for name, each in endings.items()])
+        return corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))
+
+    frame(spark, [(1, "a")]).write.parquet(str(tmp_path / "documents.parquet"))
+    failing = F.raise_error("stopped").cast("string")
+    with pytest.raises(PySparkException, match="stopped"):
+        run(first=F.lit("b"), second=failing)
+    assert run(first=failing, second=F.lit("c")).collect() == [(1, "abc")]

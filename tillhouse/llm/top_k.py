@@ -39,7 +39,8 @@ def top_inner_products(
     ``floor(scale * x)``, and the score is the integer inner product, clamped to :data:`LARGEST_SCORE`. A query
     never matches its own id, ties go to the smaller id, and a query with fewer than ``k`` candidates gets all.
     Rows take no part if their id or vector is null, or a component is null or not finite. Repeated rows count
-    once. Only vectors of equal length are compared.
+    once, and of queries that share an id only the vector that sorts first is asked. Only vectors of equal length
+    are compared.
     """
     queries = finite_vectors(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     vectors = stash(finite_vectors(vectors).distinct(), "vectors")
