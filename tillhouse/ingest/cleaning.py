@@ -81,9 +81,12 @@ def write_cleaned(
     """Overwrite the CSV at ``target`` with the cleaned records of ``period``, in warehouse column order.
 
     Broken records, invalid times and replaced carts are reported. With ``strict``, any of them raises
-    an error before ``target`` is touched.
+    an error before ``target`` is touched. ``records`` are read more than once, and so should be stored.
     """
-    cleaned = stash(clean(records, export, period), "cleaned")
+    cleaned = clean(records, export, period)
+    # Only an order's reason depends on its converted literal. Counting clicks reads just their stored times.
+    if CART in export.columns:
+        cleaned = stash(cleaned, "cleaned")
     counts = dict(cleaned.where("reason IS NOT NULL").groupBy("reason").count().collect())
     outside = counts.pop(OUTSIDE_PERIOD, 0)
     if counts and strict:

@@ -28,6 +28,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 # A cell is quoted and runs to its closing quote, or is bare and runs to the next comma. Stray quotes are data.
 _CELL = rf'(?:{_QUOTED}|(?!"))[^,]*+'
 _CELL_WITHOUT_STRAY_QUOTES = rf'(?:{_QUOTED}|[^,"]*+)'
+_INSIDE_AND_AFTER_QUOTES = r'\A"((?:[^"]++|"")*+)"([^,]*)'
 
 _LINES_PER_ZONE = 20 * MOST_LINES_PER_RECORD
 
@@ -109,13 +110,12 @@ def split_cells(record: Column) -> Column:
 def cell_values(columns: Sequence[str]) -> list[Column]:
     """Name the split ``cells`` by position, and unquote them. An empty cell is null."""
 
-    def value(cell: Column) -> Column:
-        quoted = r'\A"((?:[^"]++|"")*+)"([^,]*)'
-        inside = F.replace(F.regexp_extract(cell, quoted, 1), F.lit('""'), F.lit('"'))
-        text = F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, quoted, 2))).otherwise(cell)
-        return F.when(~cell.isin("", '""'), text)
+    def value(cell: str) -> Column:
+        inside, after = (f"regexp_extract({cell}, r'{_INSIDE_AND_AFTER_QUOTES}', {group})" for group in (1, 2))
+        unquoted = f"""IF(startswith({cell}, '"'), replace({inside}, '""', '"') || {after}, {cell})"""
+        return F.expr(f"""CASE WHEN {cell} NOT IN ('', '""') THEN {unquoted} END""")
 
-    return [value(F.get("cells", at)).alias(name) for at, name in enumerate(columns)]
+    return [value(f"get(cells, {at})").alias(name) for at, name in enumerate(columns)]
 
 
 def _has_cells(record: Column, width: int, cell: str) -> Column:
