@@ -74,6 +74,23 @@ def test_collisions_spare_most_distances_on_clustered_vectors():
     assert len(found) == 300 and index.verified < 0.02 * 30 * 3000
 
 
+def test_a_known_radius_spares_distances_and_reports_nothing_beyond_it():
+    ids, vectors = np.arange(2000), np.random.default_rng(3).normal(size=(2000, 16))
+    free, bounded = (CollisionIndex(ids, vectors, Hashing(miss_rate=1e-6)) for _ in range(2))
+    ten = free.search(ids[:20], vectors[:20], 10)
+    second_nearest = ten["score"].to_numpy()[1::10]
+    assert bounded.search(ids[:20], vectors[:20], 10, second_nearest) == ten.filter(np.arange(200) % 10 < 2)
+    assert bounded.verified < 0.7 * free.verified
+
+
+def test_recall_holds_when_most_blocks_are_searched_at_a_scouted_radius(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(4000, 24)).tolist()))
+    vectors = frame(spark, rows, VECTORS)
+    found = nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, 10, vectors_per_tile=100).collect()
+    expected = ranked(rows, set(range(0, 4000, 100)), 10, math.dist, 1)
+    assert len(found) == len(expected) and recall(found, expected) >= 0.95
+
+
 def test_the_neighbour_query_has_a_recall_of_nine_tenths(spark, large_sample):
     rows = table_rows(large_sample, "embeddings", "vec_id", "embedding")
     expected = ranked(rows, {row[0] for row in rows if row[0] % 100 == 0}, 10, math.dist, 1)

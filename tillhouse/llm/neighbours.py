@@ -3,6 +3,10 @@
 The index is one sorted array for each of many random projections. A query lays a window around its own
 place in each array, and a vector collides once for every window that holds it. Widening the windows stands
 in for hashing anew at a larger radius. Only vectors that collide often enough have their distance computed.
+
+Each block of vectors has its own arrays. Of B blocks, about the square root are scouted first, which gives
+every query a radius that holds k vectors. In all others its windows open to that radius at once, and only
+what lies within it is reported. So a query's rows in the final shuffle grow with the root of B, not with B.
 """
 
 import math
@@ -15,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.tiles import Blocks, Tiling, finite_vectors, matrix
 from tillhouse.operators.ordering import top_rows_per_group
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, stash
+
+Windows = tuple[np.ndarray, np.ndarray]
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
 _QUERIES_AT_ONCE = 512
@@ -63,13 +69,24 @@ def nearest_neighbours(
     def search_block(asking: pa.Table, block: pa.Table) -> pa.Table:
         index = CollisionIndex(block["vec_id"].to_numpy(), matrix(block), hashing)
         groups = (asking[at : at + _QUERIES_AT_ONCE] for at in range(0, len(asking), _QUERIES_AT_ONCE))
-        return pa.concat_tables(index.search(group["vec_id"].to_numpy(), matrix(group), k) for group in groups)
+        return pa.concat_tables(
+            index.search(group["vec_id"].to_numpy(), matrix(group), k, group["bound"].to_numpy()) for group in groups
+        )
+
+    def search(asking: DataFrame, candidates: DataFrame) -> DataFrame:
+        tiling = Tiling(query_blocks, Blocks.of(candidates, vectors_per_tile))
+        return tiling.apply(asking, candidates, search_block, _FOUND)
 
-    queries, vectors = materialize(usable(queries).distinct()), usable(vectors)
-    tiling = Tiling(Blocks.of(queries, queries_per_tile), Blocks.of(vectors, vectors_per_tile))
-    found = tiling.apply(queries, vectors.distinct(), search_block, _FOUND)
-    nearest = top_rows_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
-    return nearest.select("query_id", "rank", "vec_id", "score")
+    def nearest(found: DataFrame) -> DataFrame:
+        return top_rows_per_group(found, ["query_id"], ["score", "vec_id"], k, "rank")
+
+    queries, vectors = materialize(usable(queries).distinct()), stash(usable(vectors).distinct(), "vectors")
+    query_blocks = Blocks.of(queries, queries_per_tile)
+    scouted = F.xxhash64("vec_id") % (math.isqrt(vectors.count() // vectors_per_tile) + 1) == 0
+    early = materialize(nearest(search(queries.withColumn("bound", F.lit(math.inf)), vectors.where(scouted))))
+    bounds = early.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bound")
+    late = search(queries.join(bounds, "vec_id", "left").fillna({"bound": math.inf}), vectors.where(~scouted))
+    return nearest(early.drop("rank").unionByName(late)).select("query_id", "rank", "vec_id", "score")
 
 
 class CollisionIndex:
@@ -84,11 +101,17 @@ class CollisionIndex:
         self._entries = order.astype(np.min_scalar_type(len(ids))).ravel()
         self.verified = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        """Widen each query's windows until ``k`` verified vectors lie within its radius, or all are verified."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, bounds: np.ndarray | float = math.inf
+    ) -> pa.Table:
+        """Widen each query's windows until ``k`` verified vectors lie within its radius, or all are verified.
+
+        A query with a finite bound starts and ends at that radius, and finds nothing beyond it.
+        """
+        bounds = np.broadcast_to(bounds, len(queries))
         threshold = self._hashing.threshold
         centres = queries @ self._directions.T
-        radii = self._first_radii(centres)
+        radii = np.maximum(self._first_radii(centres), np.where(np.isfinite(bounds), bounds, 0))
         lows = self._places(centres, "left")
         highs = lows.copy()
         collisions = np.zeros((len(queries), len(self._ids)), np.int16)
@@ -101,14 +124,14 @@ class CollisionIndex:
             wider = self._places(centres[active] - reach, "left"), self._places(centres[active] + reach, "right")
             unsettled = []
             for query, low, high in zip(active, *wider, strict=True):
-                collisions[query] += self._count(np.append(low, highs[query]), np.append(lows[query], high))
+                collisions[query] = self._recount(collisions[query], (lows[query], highs[query]), (low, high))
                 lows[query], highs[query] = low, high
                 colliding = (collisions[query] >= threshold) | ~np.isfinite(radii[query])
                 fresh = np.flatnonzero(colliding & unverified[query])
                 unverified[query, fresh] = False
                 distances, _ = best[query] = self._verify(queries[query], fresh, best[query], k)
 
-                kth = distances[-1] if len(distances) == k else np.inf
+                kth = min(distances[-1] if len(distances) == k else np.inf, bounds[query])
                 if kth > radii[query] and unverified[query].any():
                     # Collisions grow more slowly than the radius, so this step does not overshoot the next vector.
                     growth = threshold / collisions[query].max(where=unverified[query], initial=1)
@@ -117,8 +140,9 @@ class CollisionIndex:
             active = np.array(unsettled, np.int64)
 
         scores, ids = (np.concatenate(column) for column in zip(*best, strict=True))
-        askers = np.repeat(query_ids, [len(found) for found, _ in best])
-        return pa.table({"query_id": askers, "vec_id": ids, "score": scores})
+        askers = np.repeat(np.arange(len(queries)), [len(found) for found, _ in best])
+        found = pa.table({"query_id": query_ids[askers], "vec_id": ids, "score": scores})
+        return found.filter(scores <= bounds[askers])
 
     def _first_radii(self, centres: np.ndarray) -> np.ndarray:
         """A sixty-fourth of the arrays' usual interquartile range, and more than any rounding error."""
@@ -131,6 +155,15 @@ class CollisionIndex:
         places = [np.searchsorted(array, column, side) for array, column in zip(self._values, values.T, strict=True)]
         return np.stack(places, axis=1) + np.arange(len(places)) * len(self._ids)
 
+    def _recount(self, collisions: np.ndarray, before: Windows, after: Windows) -> np.ndarray:
+        """The collisions in wider windows, from the entries that they gain or from those they leave out, if fewer."""
+        (old_low, old_high), (low, high) = before, after
+        covered = (high - low).sum()
+        if covered - (old_high - old_low).sum() <= len(self._entries) - covered:
+            return collisions + self._count(np.append(low, old_high), np.append(old_low, high))
+        firsts = np.arange(len(low)) * len(self._ids)
+        return len(low) - self._count(np.append(firsts, high), np.append(low, firsts + len(self._ids)))
+
     def _count(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         entries = [self._entries[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
         return np.bincount(np.concatenate(entries), minlength=len(self._ids))
