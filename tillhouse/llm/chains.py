@@ -4,12 +4,14 @@ Each model also reads the probabilities of all earlier ones. It is trained on ou
 it learns how far they can be trusted on texts that the earlier models have not seen.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
 from tillhouse.llm.attention import sigmoid
+from tillhouse.llm.batches import run_starts
 
 
 @dataclass(frozen=True)
@@ -61,16 +63,17 @@ class Link:
         seen = Occurrences(seen.size, seen.texts, places[seen.words])
         seen = seen.where(seen.words >= 0)
         others = np.column_stack([earlier, np.ones(seen.size)])
+        by_word, by_text = _summing(seen.texts, seen.words, len(chosen)), _summing(seen.words, seen.texts, seen.size)
 
         def summed(per_text: np.ndarray) -> np.ndarray:
-            return np.append(np.bincount(seen.words, per_text[seen.texts], len(chosen)), per_text @ others)
+            return np.append(by_word(per_text), per_text @ others)
 
         inputs = np.bincount(seen.texts, minlength=seen.size) + others.sum(axis=1)
         penalties = np.append(np.full(len(chosen) + earlier.shape[1], chaining.penalty), 1e-9)
         steps = 1 / (summed(weights * inputs) / 4 + penalties)
         current = ahead = np.zeros(len(steps))
         for step in range(chaining.steps):
-            errors = cls(*np.split(ahead, [len(chosen)])).predict(seen, earlier) - positive
+            errors = sigmoid(by_text(ahead) + others @ ahead[len(chosen) :]) - positive
             moved = ahead - steps * (summed(weights * errors) + penalties * ahead)
             moved[:-1] = np.maximum(moved[:-1], 0)
             current, ahead = moved, moved + (moved - current) * step / (step + 3)
@@ -102,6 +105,20 @@ def predict_chain(links: list[Link], seen: Occurrences) -> np.ndarray:
     return probabilities
 
 
+def _summing(sources: np.ndarray, groups: np.ndarray, size: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that sums ``values[sources]`` into ``size`` groups. Sorting once makes each call one sweep."""
+    order = np.argsort(groups, kind="stable")
+    heads = run_starts(groups[order])
+    filled, sources = groups[order[heads]], sources[order].astype(np.intp)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        totals = np.zeros(size)
+        totals[filled] = np.add.reduceat(values.take(sources, mode="wrap"), heads)
+        return totals
+
+    return sums
+
+
 def _typical_words(seen: Occurrences, vocabulary: int, positive: np.ndarray, evidence: float) -> np.ndarray:
     totals = np.bincount(seen.words, minlength=vocabulary)
     hits = np.bincount(seen.words[positive[seen.texts]], minlength=vocabulary)
