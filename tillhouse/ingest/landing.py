@@ -5,10 +5,9 @@ names. Folders may also be named as Spark names partitions, such as ``delivery_i
 """
 
 import logging
-import posixpath
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.ingest import loads
@@ -20,7 +19,8 @@ from tillhouse.scratch import materialize, stash, temporary_stashes
 from tillhouse.session import small_frame
 from tillhouse.sources import files
 from tillhouse.sources.exports import Export, in_loading_order
-from tillhouse.sources.records import BROKEN_RECORD, number_lines, text_lines, without_line_end
+from tillhouse.sources.records import BROKEN_RECORD, without_line_end
+from tillhouse.sources.text_files import read_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import FACT_TABLES
 
@@ -32,27 +32,29 @@ log = logging.getLogger(__name__)
 def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Every ``line`` of a landing area with its ``delivery_id``, ``file_name`` and ``line_no``.
 
-    Each delivery also has a row without a file, so that one without any line is still known.
+    A delivery without any line has one row without a file, so that it is still known.
     """
     root = files.qualified(spark, landing)
-    steps = F.split(F.regexp_replace("file", "/+", "/"), "/")
+    steps = F.split("file", "/+")
     depth = len([step for step in root.split("/") if step])
+    part = F.array_join(F.slice("steps", depth + 3, F.size("steps")), "/")
     place = {
-        "file": F.array_join(F.slice(steps, depth + 1, 2), "/"),
-        "block": F.format_string("%s %020d", "file", "block"),
+        "file": F.array_join(F.slice("steps", depth + 1, 2), "/"),
+        "block": F.format_string("%s %020d", part, "block"),
         "position": F.monotonically_increasing_id(),
     }
-    read = text_lines(spark.read.option("recursiveFileLookup", True), root).withColumns(place)
-    numbered, _ = number_lines(stash(read, "landed"))
-    lines = numbered.where(F.col("file").contains("/")).select(
-        F.url_decode(F.replace(F.substring_index("file", "/", 1), F.lit("+"), F.lit("%2B"))).alias("delivery_id"),
-        F.substring_index("file", "/", -1).alias("file_name"),
+    with files.packing_small_files(spark):
+        read = stash(read_lines(spark, root).withColumn("steps", steps).withColumns(place).drop("steps"), "landed")
+    folder = F.url_decode(F.replace(F.substring_index("file", "/", 1), F.lit("+"), F.lit("%2B")))
+    lines = _numbered(read.where(F.col("file").contains("/"))).select(
+        _value_of("delivery_id", folder),
+        _value_of("file_name", F.substring_index("file", "/", -1)),
         "line_no",
         without_line_end(F.col("line")).alias("line"),
     )
-    names = [(posixpath.basename(folder),) for folder in files.subfolders(spark, root)]
-    lines = lines.unionByName(small_frame(spark, names, "delivery_id string"), allowMissingColumns=True)
-    return lines.withColumns({name: F.regexp_replace(name, f"^{name}=", "") for name in _ORIGIN})
+    # Spark deals files out by size, which would leave all lines of one export to a few tasks.
+    lines = stash(lines.repartition("delivery_id", "line_no"), "numbered")
+    return lines.unionByName(_deliveries_without(lines, root), allowMissingColumns=True)
 
 
 def load_landing(warehouse: Warehouse, landing: str, period: Period = ALL_TIME) -> DataFrame:
@@ -75,6 +77,31 @@ def load_landing(warehouse: Warehouse, landing: str, period: Period = ALL_TIME)
         return materialize(reduce(DataFrame.unionByName, in_loading_order(warehouse.spark, load)))
 
 
+def _numbered(read: DataFrame) -> DataFrame:
+    """Add ``line_no`` to stored lines that have a ``position``, consecutive within each ``block`` of a ``file``.
+
+    Every file is at least one block, so the blocks are too many to collect. The window sees one row for each.
+    """
+    blocks = read.groupBy("file", "block").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
+    shift = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) - F.col("last")
+    shifted = read.join(blocks.select("file", "block", shift.alias("shift")), ["file", "block"])
+    return shifted.withColumn("line_no", F.expr("position + shift"))
+
+
+def _deliveries_without(lines: DataFrame, root: str) -> DataFrame:
+    """The visible folders of ``root`` that gave no line. Only the names without one are looked at one by one."""
+    spark = lines.sparkSession
+    names = [(name,) for name in files.names_in(spark, root) if not name.startswith((".", "_"))]
+    delivery_id, known = _value_of("delivery_id", F.col("name")), lines.select("delivery_id").distinct()
+    unread = small_frame(spark, names, "name string").select("name", delivery_id).join(known, "delivery_id", "anti")
+    folders = [(row.name,) for row in unread.collect() if files.is_folder(spark, f"{root}/{row.name}")]
+    return small_frame(spark, folders, "name string").select(delivery_id)
+
+
+def _value_of(column: str, name: Column) -> Column:
+    return F.regexp_replace(name, f"^{column}=", "").alias(column)
+
+
 def _load_export(
     warehouse: Warehouse, checked: DataFrame, due: DataFrame, period: Period, any_ready: bool, export: Export
 ) -> DataFrame:
